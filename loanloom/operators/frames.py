@@ -1,0 +1,97 @@
+"""Small DataFrame idioms that the other operators share."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
+
+from loanloom.functions.sql import double_array, quoted, text_at
+
+
+def numeric_columns(frame: DataFrame, excluding: Sequence[str] = ()) -> list[str]:
+    return _columns_of_type(frame, NumericType, excluding)
+
+
+def text_columns(frame: DataFrame, excluding: Sequence[str] = ()) -> list[str]:
+    return _columns_of_type(frame, StringType, excluding)
+
+
+def _columns_of_type(frame: DataFrame, kind: type, excluding: Sequence[str]) -> list[str]:
+    return [
+        field.name
+        for field in frame.schema
+        if isinstance(field.dataType, kind) and field.name not in excluding
+    ]
+
+
+def aggregate(frame: DataFrame, groups: Sequence[str], aggregates: Mapping[str, str]) -> DataFrame:
+    """Group a frame and compute named SQL aggregates."""
+    named = [F.expr(f"{sql} AS {quoted(name)}") for name, sql in aggregates.items()]
+    return frame.groupBy(*groups).agg(*named)
+
+
+def report_rows(frame: DataFrame, rows: Sequence[Mapping[str, str]]) -> DataFrame:
+    """A report with fixed rows, whose cells are SQL aggregates over the whole frame.
+
+    All rows come from one aggregation, and they are there even if the frame is empty.
+    """
+    cells = (", ".join(f"{sql} AS {name}" for name, sql in row.items()) for row in rows)
+    structs = ", ".join(f"struct({row})" for row in cells)
+    return frame.selectExpr(f"array({structs}) AS report").selectExpr("inline_outer(report)")
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all frames, matched by column name. A column that a frame lacks is null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def computed_once(frame: DataFrame, name: str, sql: str) -> DataFrame:
+    """Add a costly column so that later filters read its value.
+
+    The optimizer copies a projected expression into every filter that mentions it. It cannot do
+    so with the output of a generator, hence the one-element array.
+    """
+    return frame.selectExpr("*", f"explode_outer(array({sql})) AS {quoted(name)}")
+
+
+def latest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The last row of each key. Tasks reduce their own rows first, so a hot key is harmless."""
+    last = F.max_by(F.struct("*"), F.struct(*order)).alias("last")
+    return frame.groupBy(*keys).agg(last).select("last.*")
+
+
+def top_ranked(frame: DataFrame, order: Sequence[Column], n_rows: int, rank: str) -> DataFrame:
+    """The first `n_rows` rows in an order, numbered from 1. Only those meet in one task."""
+    first = frame.orderBy(*order).limit(n_rows)
+    return first.withColumn(rank, F.row_number().over(Window.orderBy(*order)))
+
+
+def numeric_cells(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """One row per cell: the `keep` columns, `column_no` (the place in `columns`) and `value`.
+
+    Aggregating cells by `column_no` keeps the generated code small for any number of columns.
+    """
+    values = double_array(f"double({quoted(name)})" for name in columns)
+    return frame.selectExpr(*keep, f"posexplode({values}) AS (column_no, value)")
+
+
+def table_cells(frame: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """A wide table in long form: `keep`, `column_name`, and `num_value` or `text_value`."""
+    numbers, texts = numeric_columns(frame, keep), text_columns(frame, keep)
+    values = double_array([f"double({quoted(name)})" for name in numbers] + ["NULL"] * len(texts))
+    packed = frame.selectExpr(
+        *keep,
+        f"{values} AS numbers",
+        f"CAST(array({', '.join(map(quoted, texts))}) AS ARRAY<STRING>) AS texts",
+    )
+    cells = packed.selectExpr(*keep, "texts", "posexplode_outer(numbers) AS (column_no, num_value)")
+    return cells.selectExpr(
+        *keep,
+        f"{text_at(numbers + texts, 'column_no')} AS column_name",
+        "num_value",
+        f"get(texts, column_no - {len(numbers)}) AS text_value",
+    )
