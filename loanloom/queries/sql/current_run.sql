@@ -1,0 +1 @@
+SELECT run_id FROM {{deployments}} WHERE age = 1

@@ -1,0 +1 @@
+SELECT * FROM {{application_cells}} WHERE label IN (0, 1)

@@ -1,0 +1 @@
+SELECT * FROM {{judged_requests}} WHERE outcome = 'valid'
