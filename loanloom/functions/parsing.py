@@ -18,15 +18,17 @@ _WITH_EXPONENT = text_literal(rf"^ *(?:{_MANTISSA}[eE][+-]?\d++|[+-]?\.0++) *\z"
 _PLAIN_NUMBER = text_literal(r"^-?\d{1,18}+(?:\.\d*+)?\z")
 _PLAIN_WHOLE_NUMBER = text_literal(r"^ *[+-]?\d++(?:\.0*+)? *\z")
 
-_QUOTED_OR_BARE_FIELD = text_literal(r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),')
+_COMMA_AND_FIELD = text_literal(r',(?:"([^"]*+(?:""[^"]*+)*+)"(?=,|\z)|([^,]*+))')
 
 
 def csv_fields(line: str) -> str:
-    """The unquoted fields of one CSV line, however many it has."""
-    raw_fields = f"regexp_extract_all(concat({line}, ','), {_QUOTED_OR_BARE_FIELD})"
-    unquote = """field -> if(
-        field LIKE '"%"', replace(substring(field, 2, length(field) - 2), '""', '"'), field)"""
-    return f"""if(contains({line}, '"'), transform({raw_fields}, {unquote}), split({line}, ','))"""
+    """The unquoted fields of one CSV line, however many it has.
+
+    No field holds a line break, so a line with quotes is first rewritten with one field per line.
+    """
+    field_lines = rf"substr(regexp_replace(',' || {line}, {_COMMA_AND_FIELD}, '\n$1$2'), 2)"
+    unquoted = rf"""split(replace({field_lines}, '""', '"'), '\n')"""
+    return f"""if(contains({line}, '"'), {unquoted}, split({line}, ','))"""
 
 
 def is_missing(cell: str) -> str:

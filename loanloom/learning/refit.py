@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import operator
 from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
@@ -18,9 +17,10 @@ from loanloom.learning.objective import (
     BoostingParams,
     loss_derivatives,
 )
-from loanloom.models.forest import Forest, Tree
+from loanloom.models.forest import Forest, Tree, look_up
 from loanloom.models.run import ModelRun
-from loanloom.operators.scoring import ModelInputs, Scenario, as_matrix
+from loanloom.operators.arrays import as_columns
+from loanloom.operators.scoring import ModelInputs, Scenario
 from loanloom.operators.split import ClassCounts
 from loanloom.sources.catalog import LABEL
 
@@ -52,10 +52,8 @@ def refit_leaves(
     with BlockCache(spark, as_blocks(rows, partial(_route, routing))) as cache:
         for tree_no, tree in enumerate(run.forest.trees):
             n_nodes, earlier = len(tree.node_no), [refitted.value for refitted in trees]
-            sums = cache.blocks.map(partial(_leaf_sums, routing.base_margin, earlier, weight, n_nodes))
-            n_rows, gradient, hessian = sums.treeAggregate(
-                np.zeros((3, n_nodes)), operator.add, operator.add, depth=1 + (n_partitions > 64)
-            )
+            summarise = partial(_leaf_sums, routing.base_margin, earlier, weight, n_nodes)
+            n_rows, gradient, hessian = cache.total(summarise, np.zeros((3, n_nodes)))
             value = params.leaf_value(gradient, hessian)
             trees.append(replace(tree, value=value, cover=_covers(tree, hessian)))
             columns = (tree.node_no, n_rows.astype(np.int64), hessian, value)
@@ -68,9 +66,9 @@ def refit_leaves(
 
 def _route(forest: Forest, batch: pa.RecordBatch) -> Block:
     labels, inputs = batch.columns
-    matrix = as_matrix(inputs)
-    places = np.array([tree.leaves_reached(matrix) for tree in forest.trees])
-    return {"labels": labels.to_numpy(), "places": places.astype(np.min_scalar_type(places.max()))}
+    columns = as_columns(inputs)
+    places = np.array([tree.leaves_reached(columns) for tree in forest.trees])
+    return {"labels": labels.to_numpy(), "places": places}
 
 
 def _leaf_sums(
@@ -79,7 +77,7 @@ def _leaf_sums(
     """Rows, gradient and hessian by node of the tree that follows the `earlier` leaf values."""
     margins = np.full(len(block["labels"]), base_margin)
     for values, places in zip(earlier, block["places"]):
-        margins += values.take(places)
+        margins += look_up(values, places)
     amounts = (None, *loss_derivatives(margins, block["labels"], weight))
     return np.array([np.bincount(block["places"][len(earlier)], row, n_nodes) for row in amounts])
 

@@ -1,9 +1,13 @@
-"""Binary decision trees as arrays, evaluated for a batch of rows at a time."""
+"""Binary decision trees as arrays, evaluated for a batch of rows at a time.
+
+A batch is passed as `columns`: a features-by-rows array, so each feature's values are contiguous.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import groupby
 
 import numpy as np
 
@@ -14,6 +18,11 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * margins)
 
 
+def look_up(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """`table[places]` for places that are known to be valid, at twice the speed."""
+    return table.take(places, mode="wrap")
+
+
 @dataclass(frozen=True, eq=False)
 class Tree:
     """Parallel arrays with one place per node, ordered by `node_no`, so the root comes first.
@@ -58,19 +67,27 @@ class Tree:
         leaves = self.is_leaf
         return float(np.average(self.value[leaves], weights=self.cover[leaves]))
 
-    def leaves_reached(self, matrix: np.ndarray) -> np.ndarray:
-        """The place of the leaf in which each row of a rows-by-features matrix ends."""
-        n_rows, width = matrix.shape
-        cells, row_starts = matrix.ravel(), np.arange(n_rows) * width
-        is_leaf = self.is_leaf
-        # Leaves point to themselves, so all rows can take the same number of steps.
-        successors = np.where(is_leaf, np.arange(len(is_leaf)), [self.left, self.right]).T.ravel()
-        column = np.maximum(self.feature, 0)
-        at = np.zeros(n_rows, dtype=np.intp)
-        while not is_leaf.take(at).all():
-            goes_right = cells.take(row_starts + column.take(at)) > self.threshold.take(at)
-            at = successors.take(at + at + goes_right)
-        return at
+    def leaves_reached(self, columns: np.ndarray) -> np.ndarray:
+        """The place of the leaf in which each row ends.
+
+        Every split is tested for all rows. Whole-column operations on bytes are many times
+        faster than following each row's own path.
+        """
+        as_place = np.min_scalar_type(len(self.node_no)).type
+        thresholds = self.threshold.astype(columns.dtype)
+        features, lefts, rights = self.feature.tolist(), self.left.tolist(), self.right.tolist()
+
+        def reached_from(node: int) -> np.ndarray:
+            if features[node] == LEAF:
+                return as_place(node)
+            left, right = reached_from(lefts[node]), reached_from(rights[node])
+            goes_right = (columns[features[node]] > thresholds[node]).view(np.uint8)
+            return left ^ ((left ^ right) * goes_right)
+
+        return np.broadcast_to(reached_from(0), columns.shape[1])
+
+    def values_reached(self, columns: np.ndarray) -> np.ndarray:
+        return look_up(self.value, self.leaves_reached(columns))
 
 
 @dataclass(frozen=True, eq=False)
@@ -80,6 +97,13 @@ class Forest:
     base_margin: float
     trees: tuple[Tree, ...]
 
+    @classmethod
+    def from_nodes(cls, base_margin: float, nodes: Iterable[Sequence]) -> Forest:
+        """Build a forest from the rows that `nodes` gives, in any order."""
+        by_tree = groupby(sorted(nodes), key=lambda node: node[0])
+        trees = (Tree.from_nodes([node[1:] for node in rows]) for _, rows in by_tree)
+        return cls(base_margin, tuple(trees))
+
     @property
     def used_features(self) -> list[int]:
         """The features that some tree splits on, in ascending order."""
@@ -99,7 +123,7 @@ class Forest:
         return replace(self, trees=self.trees[:n_trees])
 
     def on_columns(self, column_of: dict[int, int]) -> Forest:
-        """The same forest for a matrix that holds each used feature in another column."""
+        """The same forest for a batch that holds each used feature in another column."""
         columns = {**column_of, LEAF: LEAF}
         moved = [
             replace(tree, feature=np.array([columns[no] for no in tree.feature.tolist()]))
@@ -107,23 +131,23 @@ class Forest:
         ]
         return replace(self, trees=tuple(moved))
 
-    def staged_margins(self, matrix: np.ndarray) -> Iterator[np.ndarray]:
+    def staged_margins(self, columns: np.ndarray) -> Iterator[np.ndarray]:
         """The rows' margins after each tree."""
-        margins = np.full(len(matrix), self.base_margin)
+        margins = np.full(columns.shape[1], self.base_margin)
         for tree in self.trees:
-            margins = margins + tree.value.take(tree.leaves_reached(matrix))
+            margins = margins + tree.values_reached(columns)
             yield margins
 
-    def margins(self, matrix: np.ndarray) -> np.ndarray:
-        return add_trees(np.full(len(matrix), self.base_margin), self.trees, matrix)
+    def margins(self, columns: np.ndarray) -> np.ndarray:
+        return add_trees(np.full(columns.shape[1], self.base_margin), self.trees, columns)
 
     def nodes(self) -> list[tuple]:
         """The nodes of all trees, each row led by its `tree_no`."""
         return [(no, *node) for no, tree in enumerate(self.trees) for node in tree.nodes()]
 
 
-def add_trees(margins: np.ndarray, trees: tuple[Tree, ...], matrix: np.ndarray) -> np.ndarray:
+def add_trees(margins: np.ndarray, trees: tuple[Tree, ...], columns: np.ndarray) -> np.ndarray:
     """The margins after the rows have passed through further trees."""
     for tree in trees:
-        margins = margins + tree.value.take(tree.leaves_reached(matrix))
+        margins = margins + tree.values_reached(columns)
     return margins

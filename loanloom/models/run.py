@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
-from loanloom.models.encoding import Encoding
+from loanloom.models.encoding import Encoding, Feature
 from loanloom.models.forest import Forest
 
 DEFAULT_EXPERIMENT = "loan_default"
@@ -36,6 +36,11 @@ class ModelRun:
     def feature_names(self) -> list[str]:
         return [feature.name for feature in self.encoding]
 
+    @property
+    def used_inputs(self) -> list[Feature]:
+        """The features that some tree splits on. No other can change a score."""
+        return [self.encoding[no] for no in self.forest.used_features]
+
     def successor(self, forest: Forest, experiment: str, facts: Facts) -> ModelRun:
         """A new run with other trees that keeps this one's encoding and split, and names it."""
         inherited = {"split": self.facts.get("split", {}), "made_from": {self.run_id: None}}

@@ -16,7 +16,7 @@ from loanloom.operators.joins import lookup
 from loanloom.operators.ordering import running_totals
 from loanloom.operators.preprocessing import cleaned
 from loanloom.operators.quantiles import quantile_points
-from loanloom.sources.requests import NUMBER_FIELDS, TEXT_FIELDS, number_field, text_field
+from loanloom.sources.requests import NUMBER_FIELDS, TEXT_FIELDS
 from loanloom.sources.storage import checkpointed
 
 N_VALUE_BINS = 10
@@ -30,9 +30,7 @@ _BIN_SHARES = double_array(f"avg(int(bin = {no}))" for no in range(N_VALUE_BINS
 
 
 def _declared_fields(requests: DataFrame, keep: str) -> DataFrame:
-    numbers = (f"{number_field(name)} AS {name}" for name in NUMBER_FIELDS)
-    texts = (f"{text_field(name)} AS {name}" for name in TEXT_FIELDS)
-    return replace_sentinel(requests.selectExpr(keep, *numbers, *texts))
+    return replace_sentinel(requests.selectExpr(keep, "fields.*"))
 
 
 def out_of_range_values(requests: DataFrame, labelled: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from loanloom.functions.sql import double_array, quoted, text_at
+from loanloom.sources.tables import small_table
 
 
 def numeric_columns(frame: DataFrame, excluding: Sequence[str] = ()) -> list[str]:
@@ -44,18 +45,29 @@ def report_rows(frame: DataFrame, rows: Sequence[Mapping[str, str]]) -> DataFram
     return frame.selectExpr(f"array({structs}) AS report").selectExpr("inline_outer(report)")
 
 
+def with_empty_groups(
+    report: DataFrame, groups: Sequence[tuple], schema: str, counts: Sequence[str]
+) -> DataFrame:
+    """Give a report a row for each expected group; an empty one has counts of 0 and no rates."""
+    expected = small_table(report.sparkSession, groups, schema)
+    keys = [name for name in expected.columns if name in report.columns]
+    return expected.join(report, keys, "left").fillna(0, list(counts))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def computed_once(frame: DataFrame, name: str, sql: str) -> DataFrame:
-    """Add a costly column so that later filters read its value.
+def computed_once(frame: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Add costly columns so that later filters read their values.
 
     The optimizer copies a projected expression into every filter that mentions it. It cannot do
-    so with the output of a generator, hence the one-element array.
+    so with the output of a generator, so the values are passed through a one-element array.
     """
-    return frame.selectExpr("*", f"explode_outer(array({sql})) AS {quoted(name)}")
+    computed = frame.selectExpr("*", *(f"{sql} AS {name}" for name, sql in columns.items()))
+    names = ", ".join(columns)
+    return computed.selectExpr(f"* EXCEPT ({names})", f"inline_outer(array(struct({names})))")
 
 
 def latest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -76,7 +88,9 @@ def numeric_cells(frame: DataFrame, columns: Sequence[str], keep: Sequence[str]
     Aggregating cells by `column_no` keeps the generated code small for any number of columns.
     """
     values = double_array(f"double({quoted(name)})" for name in columns)
-    return frame.selectExpr(*keep, f"posexplode({values}) AS (column_no, value)")
+    packed = frame.selectExpr(*keep, f"{values} AS numbers")
+    cells = packed.selectExpr("*", "posexplode_outer(numbers) AS (column_no, value)")
+    return cells.drop("numbers")
 
 
 def table_cells(frame: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 
 from loanloom.functions.derived import with_domain_features
@@ -23,15 +21,12 @@ def labelled(applications: DataFrame) -> DataFrame:
 def application_features(book: LoanBook) -> DataFrame:
     """Every application, labelled or not, with 46 history and 9 domain features.
 
-    Each table is shuffled once, by applicant: the joins reuse the partitioning of the rollups.
+    Each table is shuffled once, by applicant: the join reuses the partitioning of the rollups.
     An applicant without rows in a history table has nulls in its features, counts included.
     """
-    joined = reduce(
-        lambda rows, rollup: rows.join(rollup.hint("merge"), APPLICANT, "left"),
-        _rollups(book),
-        plain_numbers(book(APPLICATIONS)),
-    )
-    return with_domain_features(joined)
+    applications = plain_numbers(book(APPLICATIONS))
+    history = history_features(book).hint("merge")
+    return with_domain_features(applications.join(history, APPLICANT, "left"))
 
 
 def record_features(book: LoanBook) -> DataFrame:
@@ -49,10 +44,10 @@ def feature_matrix(book: LoanBook) -> DataFrame:
 
 
 def history_features(book: LoanBook) -> DataFrame:
-    """The 46 history features of every applicant who occurs in any history table."""
-    single_values = {name: f"max({name})" for name in HISTORY_FEATURES}
-    return aggregate(union_all(_rollups(book)), [APPLICANT], single_values)
-
+    """The 46 history features of every applicant who occurs in any history table.
 
-def _rollups(book: LoanBook) -> list[DataFrame]:
-    return [rollup.of(book(rollup.table)) for rollup in ROLLUPS]
+    Each rollup has at most one row per applicant, so stacking them and folding each applicant's
+    rows into one is a full outer join that needs neither sorts nor another shuffle.
+    """
+    stacked = union_all(rollup.of(book(rollup.table)) for rollup in ROLLUPS)
+    return aggregate(stacked, [APPLICANT], {name: f"max({name})" for name in HISTORY_FEATURES})

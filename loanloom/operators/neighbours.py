@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from loanloom.functions.sql import double_array
+from loanloom.operators.arrays import as_matrix
 from loanloom.operators.frames import aggregate
 from loanloom.operators.kd_tree import KdTree
-from loanloom.operators.scoring import as_matrix
 from loanloom.sources.storage import checkpointed
 from loanloom.sources.tables import small_table
 

@@ -23,7 +23,7 @@ from loanloom.models.encoding import BINARY, INDICATOR, NUMERIC, Encoding, Featu
 from loanloom.operators.frames import numeric_columns, text_columns
 from loanloom.operators.quantiles import exact_medians
 from loanloom.session import concurrently
-from loanloom.sources.catalog import APPLICANT, LABEL
+from loanloom.sources.catalog import APPLICANT, IS_LABELLED, LABEL
 from loanloom.sources.tables import collect_bounded
 
 NOT_FEATURES = (APPLICANT, LABEL, "split_name")
@@ -118,22 +118,19 @@ def fit_encoding(train: DataFrame, max_missing_share: float = MAX_MISSING_SHARE)
     """
     rows = cleaned(train)
     numbers, texts = numeric_columns(rows, NOT_FEATURES), text_columns(rows, NOT_FEATURES)
-    sparse = count_missing(rows, numbers + texts).sparse_columns(max_missing_share)
-    numbers = [name for name in numbers if name not in sparse]
-    texts = [name for name in texts if name not in sparse]
-    medians, levels = concurrently(
-        rows.sparkSession, lambda: exact_medians(rows, numbers), lambda: count_levels(rows, texts)
+    gaps, medians, levels = concurrently(
+        rows.sparkSession,
+        lambda: count_missing(rows, numbers + texts),
+        lambda: exact_medians(rows, numbers),
+        lambda: count_levels(rows, texts),
     )
-    return [
-        *(Feature(f"{NUMERIC}__{name}", NUMERIC, name, fill) for name, fill in medians.items()),
-        *(binary_feature(name, levels[name]) for name in BINARY_COLUMNS if name in levels),
-        *(
-            feature
-            for name in texts
-            if name not in BINARY_COLUMNS
-            for feature in indicator_features(name, levels[name])
-        ),
-    ]
+    features = [Feature(f"{NUMERIC}__{name}", NUMERIC, name, at) for name, at in medians.items()]
+    features += [binary_feature(name, levels[name]) for name in BINARY_COLUMNS if name in levels]
+    for name in texts:
+        if name not in BINARY_COLUMNS:
+            features += indicator_features(name, levels[name])
+    sparse = gaps.sparse_columns(max_missing_share)
+    return [feature for feature in features if feature.input_column not in sparse]
 
 
 def encode(frame: DataFrame, encoding: Encoding, keep: Sequence[str]) -> DataFrame:
@@ -160,16 +157,18 @@ def encoded_cells(encoded: DataFrame, encoding: Encoding) -> DataFrame:
     )
 
 
-def fill_numbers(frame: DataFrame, fills: Mapping[str, float]) -> DataFrame:
-    """Replace nulls by column. Filled columns become doubles, as a median need not be whole."""
-    return frame.selectExpr(
-        *(
-            f"coalesce(double({quoted(name)}), {double_literal(fills[name])}) AS {quoted(name)}"
-            if name in fills
-            else quoted(name)
-            for name in frame.columns
-        )
+def median_filled(applications: DataFrame) -> DataFrame:
+    """Key, label and all other numbers, as doubles with gaps filled by the labelled rows' medians.
+
+    A column that no labelled row has keeps its gaps.
+    """
+    rows, columns = cleaned(applications), numeric_columns(applications, NOT_FEATURES)
+    medians = exact_medians(rows.where(IS_LABELLED), columns)
+    filled = (
+        f"coalesce(double({quoted(name)}), {double_literal(medians.get(name))}) AS {quoted(name)}"
+        for name in columns
     )
+    return rows.selectExpr(APPLICANT, LABEL, *filled)
 
 
 def set_indicators(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from loanloom.functions.parsing import is_missing, typed_cell
 from loanloom.functions.sql import text_array, text_at
-from loanloom.operators.frames import aggregate, report_rows, union_all
+from loanloom.operators.frames import aggregate, report_rows, union_all, with_empty_groups
 from loanloom.operators.rollups import ROLLUPS
 from loanloom.sources.catalog import (
     APPLICANT,
@@ -23,7 +23,7 @@ from loanloom.sources.catalog import (
     Table,
 )
 from loanloom.sources.delivery import SOURCES, Delivery
-from loanloom.sources.tables import LoanBook, small_table
+from loanloom.sources.tables import LoanBook
 
 
 def schema_conformance(delivery: Delivery) -> DataFrame:
@@ -57,12 +57,12 @@ def schema_conformance(delivery: Delivery) -> DataFrame:
     counted = aggregate(
         cells.selectExpr("*", f"{is_missing('cell')} AS is_missing"), ["field_no"], counts
     )
-    names = small_table(
-        delivery.spark,
+    return with_empty_groups(
+        counted,
         [(no, table.name, field.name) for no, (table, field) in enumerate(declared)],
         "field_no int, table_name string, column_name string",
-    )
-    return names.join(counted, "field_no", "left").drop("field_no").fillna(0)
+        list(counts),
+    ).drop("field_no")
 
 
 def _rows_per_key(

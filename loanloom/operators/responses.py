@@ -1,4 +1,7 @@
-"""The answers to score requests, nested for callers and flat for reports."""
+"""The answers to score requests, nested for callers and flat for reports.
+
+Requests must have been checked with the features that the model needs.
+"""
 
 from __future__ import annotations
 
@@ -34,7 +37,7 @@ def score_requests(
     valid: DataFrame, run: ModelRun, keep: Sequence[str], bands: RiskBands = DEFAULT_BANDS
 ) -> DataFrame:
     """Score checked requests on their payloads alone."""
-    return score(request_features(valid, run.encoding, keep), run, keep, bands)
+    return score(request_features(valid, keep), run, keep, bands)
 
 
 def explain_requests(
@@ -42,7 +45,7 @@ def explain_requests(
 ) -> DataFrame:
     """Score checked requests and give each its strongest `reasons`, all unrounded."""
     keep = ["request_id", CALLER_ID]
-    features = request_features(valid, run.encoding, keep)
+    features = request_features(valid, keep)
     return score_with_reasons(features, run, keep, n_reasons, bands)
 
 
@@ -84,7 +87,7 @@ def response_rows(responses: DataFrame) -> DataFrame:
 
 def reason_bars(explained: DataFrame) -> DataFrame:
     """Each request's reasons as labelled chart bars, from the most helpful to the most harmful."""
-    bars = "transform(reasons, (reason, rank) -> struct(reason.shap_value, rank, reason.feature_name))"
+    bars = "transform(reasons, (it, rank) -> struct(it.shap_value, rank, it.feature_name))"
     requests = explained.selectExpr(
         "request_id",
         "round(default_probability * 100, 1) AS probability_percent",
@@ -105,7 +108,7 @@ def reason_bars(explained: DataFrame) -> DataFrame:
 
 def aligned_inputs(valid: DataFrame, encoding: Encoding) -> DataFrame:
     """Exactly what a model would see of each request, and which of it was filled in."""
-    features = request_features(valid, encoding, ["request_id"])
+    features = request_features(valid, ["request_id"])
     available = set(replace_sentinel(features).columns)
     gaps = ", ".join(f"{feature.source_in(available)} IS NULL" for feature in encoding)
     encoded = encode(features, encoding, ["request_id", f"array({gaps}) AS gaps"])

@@ -21,6 +21,10 @@ from loanloom.functions.risk import DEFAULT_BANDS, RiskBands, probability_of
 from loanloom.functions.sql import double_array
 from loanloom.models.forest import Forest
 from loanloom.models.run import ModelRun
+from loanloom.operators.arrays import as_columns, as_lists
+
+# Takes a features-by-rows batch and returns new columns for those rows.
+BatchFunction = Callable[[np.ndarray], list[pa.Array]]
 
 
 @dataclass(frozen=True)
@@ -69,32 +73,27 @@ class ModelInputs:
         """The `keep` columns and, last, an array of the requested inputs."""
         return self._rows.selectExpr(*keep, f"{double_array(self._columns)} AS inputs")
 
-    def map(
-        self, keep: Sequence[str], schema: str, compute: Callable[[np.ndarray], list[pa.Array]]
-    ) -> DataFrame:
-        """The `keep` columns, and those that `compute` makes from each batch of requested inputs."""
-        encoded = self.encoded(keep)
-        output = StructType(encoded.schema.fields[:-1] + StructType.fromDDL(schema).fields)
-        names = output.names
+    def map(self, keep: Sequence[str], schema: str, compute: BatchFunction) -> DataFrame:
+        """The `keep` columns, and those that `compute` makes from each batch of the inputs."""
+        return _map_inputs(self.encoded(keep), schema, compute)
 
-        def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                *kept, inputs = batch.columns
-                yield pa.record_batch(kept + compute(as_matrix(inputs)), names=names)
 
-        return encoded.mapInArrow(on_batches, output)
+def _map_inputs(encoded: DataFrame, schema: str, compute: BatchFunction) -> DataFrame:
+    """Replace a frame's last column, an array of inputs, by the columns computed from it."""
+    output = StructType(encoded.schema.fields[:-1] + StructType.fromDDL(schema).fields)
+    names = output.names
 
+    def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            *kept, inputs = batch.columns
+            yield pa.record_batch(kept + compute(as_columns(inputs)), names=names)
 
-def as_matrix(rows: pa.ListArray) -> np.ndarray:
-    """Arrow lists of one length as a rows-by-columns matrix, without a copy."""
-    cells = rows.flatten().to_numpy()
-    return cells.reshape(len(rows), len(cells) // max(len(rows), 1))
+    return encoded.mapInArrow(on_batches, output)
 
 
-def as_lists(values: pa.Array | np.ndarray, n_rows: int) -> pa.ListArray:
-    """Flat values, row after row, as `n_rows` Arrow lists of one length."""
-    offsets = np.arange(n_rows + 1, dtype=np.int32) * (len(values) // max(n_rows, 1))
-    return pa.ListArray.from_arrays(offsets, values)
+def with_margin(encoded: DataFrame, forest: Forest) -> DataFrame:
+    """Replace a frame's last column, an array of the forest's features, by the `margin`."""
+    return _map_inputs(encoded, "margin double", lambda batch: [pa.array(forest.margins(batch))])
 
 
 def scenario_margins(
@@ -104,9 +103,9 @@ def scenario_margins(
     inputs = ModelInputs(frame)
     forests = [inputs.bind(scenario) for scenario in scenarios]
 
-    def compute(matrix: np.ndarray) -> list[pa.Array]:
-        margins = np.array([forest.margins(matrix) for forest in forests], dtype=float)
-        return [as_lists(margins.T.ravel(), len(matrix))]
+    def compute(columns: np.ndarray) -> list[pa.Array]:
+        margins = np.array([forest.margins(columns) for forest in forests], dtype=float)
+        return [as_lists(margins.T.ravel(), columns.shape[1])]
 
     return inputs.map(keep, "margins array<double>", compute)
 
@@ -119,11 +118,11 @@ def chosen_margins(
     forests = [inputs.bind(Scenario(run)) for run in runs]
     choice = inputs.request(f"double({run_no})")
 
-    def compute(matrix: np.ndarray) -> list[pa.Array]:
-        margins = np.full(len(matrix), np.nan)
+    def compute(columns: np.ndarray) -> list[pa.Array]:
+        margins = np.full(columns.shape[1], np.nan)
         for no, forest in enumerate(forests):
-            rows = matrix[:, choice] == no
-            margins[rows] = forest.margins(matrix[rows])
+            rows = columns[choice] == no
+            margins[rows] = forest.margins(columns.compress(rows, axis=1))
         return [pa.array(margins, mask=np.isnan(margins))]
 
     return inputs.map(keep, "margin double", compute)
@@ -134,12 +133,12 @@ def staged_margins(frame: DataFrame, runs: Sequence[ModelRun], keep: Sequence[st
     inputs = ModelInputs(frame)
     forests = [inputs.bind(Scenario(run)) for run in runs]
 
-    def compute(matrix: np.ndarray) -> list[pa.Array]:
-        stages = [margins for forest in forests for margins in forest.staged_margins(matrix)]
-        lengths = np.tile([len(forest.trees) for forest in forests], len(matrix))
+    def compute(columns: np.ndarray) -> list[pa.Array]:
+        stages = [margins for forest in forests for margins in forest.staged_margins(columns)]
+        lengths = np.tile([len(forest.trees) for forest in forests], columns.shape[1])
         offsets = np.concatenate([[0], lengths.cumsum()]).astype(np.int32)
         per_run = pa.ListArray.from_arrays(offsets, np.array(stages, dtype=float).T.ravel())
-        return [as_lists(per_run, len(matrix))]
+        return [as_lists(per_run, columns.shape[1])]
 
     nested = inputs.map(keep, "runs array<array<double>>", compute)
     by_run = nested.selectExpr(*keep, "posexplode(runs) AS (run_no, margins)")
@@ -159,5 +158,4 @@ def score(
     """The `keep` columns, `margin`, `default_probability`, `risk_band` and `model_run_id`."""
     inputs = ModelInputs(frame)
     forest = inputs.bind(Scenario(run))
-    margins = inputs.map(keep, "margin double", lambda matrix: [pa.array(forest.margins(matrix))])
-    return with_rating(margins, run, bands)
+    return with_rating(with_margin(inputs.encoded(keep), forest), run, bands)

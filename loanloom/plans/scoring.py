@@ -81,7 +81,7 @@ def answer_requests(
 ) -> DataFrame:
     """Write a response to each valid request to `<output>/responses`, the rest to `rejected`."""
     run = registry.load(run_id)
-    with cached(check_requests(requests)) as checked:
+    with cached(check_requests(requests, run.used_inputs)) as checked:
         replace_table(rejected_requests(checked), f"{output}/rejected")
         explained = explain_requests(valid_requests(checked), run, n_reasons, bands)
         return replace_table(as_responses(explained), f"{output}/responses")

@@ -16,7 +16,8 @@ _PLACEHOLDER = re.compile(r"\{\{(\w+)(?:\((\w+)\))?\}\}")
 
 def sql_definition(name: str, *more_folders: Path) -> str:
     """One self-contained statement over the tables that says what a query returns."""
-    files = {path.stem: path for folder in (SQL_FOLDER, *more_folders) for path in folder.glob("*.sql")}
+    folders = (SQL_FOLDER, *more_folders)
+    files = {path.stem: path for folder in folders for path in folder.glob("*.sql")}
     steps: dict[str, str] = {}
 
     def step(name: str, rows: str | None = None) -> str:

@@ -14,7 +14,6 @@ from loanloom.plans.ingest import ParquetFolder, load_delivery
 from loanloom.session import concurrently
 from loanloom.sources.catalog import APPLICANT, APPLICATIONS, BUREAU, CSV_LINES
 from loanloom.sources.delivery import SOURCES, Delivery, Source, sources_of
-from loanloom.sources.keyed_table import KeyedTable
 from loanloom.sources.storage import scratch_folder
 from loanloom.sources.tables import read_spread, read_table, replace_table
 
@@ -40,15 +39,14 @@ def union_applications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge delivered applications into the held ones, and return the merged table's cells."""
-    output = scratch_folder(spark, "applications")
-    table = KeyedTable(spark, f"{output}/applications", APPLICANT)
+    store = merging.ApplicationStore(spark, scratch_folder(spark, "applications"))
     delivery, _ = concurrently(
         spark,
         lambda: _landed(spark, data_dir, sources_of(APPLICATIONS)),
-        lambda: merging.start_applications(table, read_table(spark, data_dir, APPLICATIONS)),
+        lambda: store.start(read_table(spark, data_dir, APPLICATIONS)),
     )
-    merging.upsert_applications(table, delivery, output)
-    cells = table_cells(plain_numbers(table.read()), [APPLICANT, "merge_action"])
+    store.merge(delivery)
+    cells = table_cells(plain_numbers(store.applications.read()), [APPLICANT, "merge_action"])
     return cells.selectExpr("* EXCEPT (merge_action)", "merge_action")
 
 
@@ -60,5 +58,5 @@ def refresh_bureau_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: _landed(spark, data_dir, sources_of(BUREAU)),
         lambda: store.start(read_table(spark, data_dir, BUREAU)),
     )
-    affected = store.refresh(delivery).selectExpr(APPLICANT, "true AS refreshed")
+    affected = store.merge(delivery).selectExpr(APPLICANT, "true AS refreshed")
     return store.features.read().join(affected, APPLICANT, "left").fillna({"refreshed": False})

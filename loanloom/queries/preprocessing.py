@@ -18,12 +18,12 @@ from loanloom.operators.preprocessing import (
     count_levels,
     count_missing,
     encoded_cells,
-    fill_numbers,
     fit_encoding,
     indicator_features,
+    median_filled,
     set_indicators,
 )
-from loanloom.operators.quantiles import approximate_medians, exact_medians
+from loanloom.operators.quantiles import approximate_medians
 from loanloom.operators.split import fit_split
 from loanloom.plans.features import write_design_matrix, write_feature_matrix
 from loanloom.sources.catalog import APPLICANT, APPLICATIONS, LABEL
@@ -36,14 +36,6 @@ def _clean_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned(read_table(spark, data_dir, APPLICATIONS)).drop("days_employed_anom")
 
 
-def filled_applications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Key, label and the numeric columns of all applications, with gaps filled by medians."""
-    applications = _clean_applications(spark, data_dir)
-    columns = numeric_columns(applications, NOT_FEATURES)
-    medians = exact_medians(labelled(applications), columns)
-    return fill_numbers(applications.selectExpr(APPLICANT, LABEL, *columns), medians)
-
-
 def replace_sentinel(spark: SparkSession, data_dir: str) -> DataFrame:
     """`days_employed` without the never-employed marker, and that marker as a flag."""
     applications = missing.replace_sentinel(read_table(spark, data_dir, APPLICATIONS))
@@ -66,8 +58,8 @@ def drop_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the applications with missing numbers filled by exact medians, and return the cells."""
-    filled = scratch_table(filled_applications(spark, data_dir).drop(LABEL), "filled-applications")
-    return table_cells(filled, [APPLICANT]).drop("text_value")
+    filled = median_filled(read_table(spark, data_dir, APPLICATIONS)).drop(LABEL)
+    return table_cells(scratch_table(filled, "filled-applications"), [APPLICANT]).drop("text_value")
 
 
 def encode_binary(spark: SparkSession, data_dir: str) -> DataFrame:

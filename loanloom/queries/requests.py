@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.models.encoding import Encoding
 from loanloom.operators import drift, responses
 from loanloom.operators.frames import union_all
 from loanloom.operators.matrix import labelled
@@ -19,8 +20,9 @@ def _logged(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_spread(spark, data_dir, SCORE_REQUESTS, "request_id")
 
 
-def _valid_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    return valid_requests(check_requests(_logged(spark, data_dir).dropDuplicates(["request_id"])))
+def _valid_once(spark: SparkSession, data_dir: str, features: Encoding = ()) -> DataFrame:
+    distinct = _logged(spark, data_dir).dropDuplicates(["request_id"])
+    return valid_requests(check_requests(distinct, features))
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +37,7 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def align_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid request as the current run's inputs, with those marked that were filled in."""
     encoding = ModelRegistry(spark, data_dir).load_encoding()
-    return responses.aligned_inputs(_valid_once(spark, data_dir), encoding)
+    return responses.aligned_inputs(_valid_once(spark, data_dir, encoding), encoding)
 
 
 def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +51,8 @@ def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def driver_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid request's reasons with readable labels and signed values, ready to chart."""
     run = ModelRegistry(spark, data_dir).load()
-    return responses.reason_bars(responses.explain_requests(_valid_once(spark, data_dir), run))
+    valid = _valid_once(spark, data_dir, run.used_inputs)
+    return responses.reason_bars(responses.explain_requests(valid, run))
 
 
 def out_of_range_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,5 +70,5 @@ def input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Week by week, how far the requests' scores have shifted, as a signal to retrain."""
     run = ModelRegistry(spark, data_dir).load()
-    scored = responses.score_requests(_valid_once(spark, data_dir), run, ["sent_at"])
-    return drift.score_drift(scored)
+    valid = _valid_once(spark, data_dir, run.used_inputs)
+    return drift.score_drift(responses.score_requests(valid, run, ["sent_at"]))

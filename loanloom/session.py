@@ -14,14 +14,22 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
+SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Let Spark remove a checkpoint once nothing refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A wide plan needs dozens of generated classes, and jobs run the same plans repeatedly.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(
     app_name: str = "loanloom", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Return a session for the jobs. Master, memory and partition counts come from the cluster."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
     builder = SparkSession.builder.appName(app_name)
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def in_parallel(

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.models.encoding import Feature
-from loanloom.models.forest import Forest, Tree
+from loanloom.models.forest import Forest
 from loanloom.models.run import DEFAULT_EXPERIMENT, Facts, ModelRun
 from loanloom.session import in_parallel
 from loanloom.sources.catalog import MODEL_FACTS, MODEL_FEATURES, MODEL_NODES, MODEL_RUNS, Table
@@ -89,7 +89,7 @@ class ModelRegistry:
         return [
             ModelRun(
                 _encoding(features[entry.run_id]),
-                _forest(entry.base_margin, nodes[entry.run_id]),
+                Forest.from_nodes(entry.base_margin, nodes[entry.run_id]),
                 entry.run_id,
                 entry.experiment,
                 entry.started_at,
@@ -106,12 +106,7 @@ class ModelRegistry:
         parts = {
             MODEL_FEATURES: [row for run in runs for row in feature_rows(run.encoding, run.run_id)],
             MODEL_NODES: [(run.run_id, *node) for run in runs for node in run.forest.nodes()],
-            MODEL_FACTS: [
-                (run.run_id, section, name, None if value is None else float(value))
-                for run in runs
-                for section, figures in run.facts.items()
-                for name, value in figures.items()
-            ],
+            MODEL_FACTS: [row for run in runs for row in fact_rows(run)],
         }
         in_parallel(self.spark, lambda table: self._write(table, parts[table]), parts)
         self._write(
@@ -149,6 +144,15 @@ def feature_rows(encoding: Sequence[Feature], run_id: str) -> list[tuple]:
     ]
 
 
+def fact_rows(run: ModelRun) -> list[tuple]:
+    """A run's facts as rows of the `model_facts` table."""
+    return [
+        (run.run_id, section, name, None if value is None else float(value))
+        for section, figures in run.facts.items()
+        for name, value in figures.items()
+    ]
+
+
 def save_encoding(spark: SparkSession, encoding: Sequence[Feature], path: str) -> None:
     """Save an encoding that belongs to no run, with one row per feature."""
     rows = small_table(spark, feature_rows(encoding, ""), MODEL_FEATURES.schema)
@@ -165,13 +169,6 @@ def _encoding(rows: list[tuple]) -> list[Feature]:
     return [Feature(*values, tuple(levels)) for _, *values, levels in sorted(rows)]
 
 
-def _forest(base_margin: float, rows: list[tuple]) -> Forest:
-    nodes = defaultdict(list)
-    for tree_no, *node in rows:
-        nodes[tree_no].append(tuple(node))
-    return Forest(base_margin, tuple(Tree.from_nodes(nodes[no]) for no in sorted(nodes)))
-
-
 def _facts(rows: list[tuple]) -> Facts:
     sections = defaultdict(dict)
     for section, name, value in rows:

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.functions.derived import DOMAIN_FEATURES, OUTSIDE_SCORES, with_domain_features
+from loanloom.functions.derived import OUTSIDE_SCORES, with_domain_features
 from loanloom.functions.parsing import decimal_number
 from loanloom.functions.sql import quoted, text_list, text_literal
-from loanloom.models.encoding import NUMERIC, Encoding
+from loanloom.models.encoding import NUMERIC, Feature
 from loanloom.operators.frames import computed_once
+from loanloom.sources.catalog import SCORE_REQUESTS
 
 # The declared request fields by type. All are optional, and undeclared fields are allowed.
 TEXT_FIELDS = (
@@ -25,88 +26,106 @@ WHOLE_FIELDS = ("days_birth", "days_employed", "region_rating_client", "cnt_chil
 NUMBER_FIELDS = AMOUNT_FIELDS + OUTSIDE_SCORES + WHOLE_FIELDS
 CALLER_ID = "application_id"
 
-# Parsed into a map of strings, 5 and "5" would look alike. So every JSON string, names included,
-# first gets an apostrophe as its first character, which no other JSON value starts with.
-_JSON_STRING = text_literal(r'"([^"\\]*+(?:\\.[^"\\]*+)*+"?)')
-_MARKED_PAYLOAD = f"""regexp_replace(payload, {_JSON_STRING}, {text_literal('''"'$1''')})"""
-_MARK = text_literal("'")
-
-# Spark stops reading after the first JSON value. To see that nothing follows the object, it is
-# parsed inside an array, before a closing object whose name no payload can know in advance.
-_END_NAME = "string(xxhash64(payload))"
-_DOCUMENTS = f"""from_json(
-    concat('[', {_MARKED_PAYLOAD}, ',{{"', {_END_NAME}, '":0}}]'),
-    'array<map<string, string>>',
-    map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
-_IS_ONE_OBJECT = f"size(documents) = 2 AND map_contains_key(get(documents, 1), {_END_NAME})"
-
-_ENTRIES_LAST_FIRST = """reverse(transform(
-    map_entries(documents[0]), entry -> struct(lower(substr(entry.key, 2)) AS key, entry.value)))"""
-_WITHOUT_REPEATS = """if(
-    size(array_distinct(entries.key)) = size(entries),
-    entries,
-    filter(entries, (entry, place) -> array_position(entries.key, entry.key) = place + 1))"""
-
-_TEXTS = f"""transform_values(
-    map_filter(fields, (name, value) -> startswith(value, {_MARK})), (name, value) -> substr(value, 2))"""
-_NUMBERS = f"""transform_values(
-    map_filter(fields, (name, value) -> value IS NOT NULL),
-    (name, value) -> CASE left(value, 1)
-        WHEN {_MARK} THEN {decimal_number("substr(value, 2)")}
-        WHEN 't' THEN 1D
-        WHEN 'f' THEN 0D
-        ELSE try_cast(value AS DOUBLE)
-    END)"""
-
-
-def number_field(name: str) -> str:
-    """SQL for a checked request's field as a number: null if absent, null or of another type."""
-    return f"numbers[{text_literal(name)}]"
-
-
-def text_field(name: str) -> str:
-    """SQL for a checked request's field as text: null unless it is a JSON string."""
-    return f"texts[{text_literal(name)}]"
+_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+
+# Fields are parsed as text, in which 5 and "5" would look alike. So escaped backslashes and quotes
+# are respelled, and then every quote gets a space after it. Outside a string that space means
+# nothing; each string, and each name, now starts with one.
+_RESPELLINGS = (("\\\\", "\\u005c"), ('\\"', "\\u0022"), ('"', '" '))
+
+# Spark stops reading after the first JSON value. To see that nothing follows the payload's object,
+# it is parsed in an array, before an object whose name has no space and so cannot be the payload's.
+_CLOSING_OBJECT = '{"closed":1}'
+
+# Every string is either plain lower case or not followed by a colon.
+_ALL_NAMES_PLAIN = text_literal(r'^(?:[^"]*+" ?+(?:[a-z_0-9]*+"|[^"]*+"(?!\s*+:)))*+[^"]*+\z')
+
+# Rewrites `document` with lower-case names. Only the few payloads that need it pay for this.
+_WITH_LOWER_CASE_NAMES = f"""'[' || array_join(
+    transform(
+        from_json(document, 'array<map<string, string>>', {_STRICT_JSON}),
+        object -> '{{' || array_join(
+            transform(map_entries(object), e -> btrim(to_json(map(lower(e.key), e.value)), '{{}}')),
+            ','
+        ) || '}}'),
+    ',', 'null') || ']'"""
+
+
+def read_requests(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    """Files with the columns of the `score_requests` table."""
+    return spark.read.load(path, file_format, SCORE_REQUESTS.schema)
+
+
+def field(name: str) -> str:
+    """SQL for a field of a checked request: null if it is absent, null or wrongly typed."""
+    return f"fields.{quoted(name)}"
+
+
+def _raw(name: str) -> str:
+    return f"get(objects, 0).{quoted(' ' + name)}"
+
+
+def _typed(name: str, is_number: bool) -> str:
+    raw = _raw(name)
+    if not is_number:
+        return f"if(startswith({raw}, ' '), substr({raw}, 2), NULL)"
+    return f"CASE {raw} WHEN 'true' THEN 1D WHEN 'false' THEN 0D ELSE {decimal_number(raw)} END"
+
+
+def _with_objects(requests: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Add `objects`, whose first element has the named fields of the payload as marked text."""
+    marked = "payload"
+    for old, new in _RESPELLINGS:
+        marked = f"replace({marked}, {text_literal(old)}, {text_literal(new)})"
+    members = ", ".join(f"{quoted(' ' + name)}: string" for name in names)
+    schema = text_literal(f"array<struct<closed: int, {members}>>")
+    normalised = f"if(document RLIKE {_ALL_NAMES_PLAIN}, document, {_WITH_LOWER_CASE_NAMES})"
+    documents = requests.selectExpr("*", f"'[' || {marked} || ',{_CLOSING_OBJECT}]' AS document")
+    objects = f"from_json({normalised}, {schema}, {_STRICT_JSON}) AS objects"
+    return documents.selectExpr(*requests.columns, objects)
 
 
 def _failed_fields() -> str:
     rules = {
-        **{name: f"{text_field(name)} IS NOT NULL" for name in (CALLER_ID, *TEXT_FIELDS)},
-        **{name: f"{number_field(name)} IS NOT NULL" for name in AMOUNT_FIELDS},
-        **{name: f"{number_field(name)} BETWEEN 0 AND 1" for name in OUTSIDE_SCORES},
-        **{name: f"{number_field(name)} % 1 = 0" for name in WHOLE_FIELDS},
+        **dict.fromkeys((CALLER_ID, *TEXT_FIELDS, *AMOUNT_FIELDS), "IS NOT NULL"),
+        **dict.fromkeys(OUTSIDE_SCORES, "BETWEEN 0 AND 1"),
+        **dict.fromkeys(WHOLE_FIELDS, "% 1 = 0"),
     }
     failures = (
-        f"if(({rule}) IS NOT TRUE AND map_contains_key(numbers, '{name}'), '{name}', NULL)"
+        f"if({_raw(name)} IS NULL OR {field(name)} {rule}, NULL, '{name}')"
         for name, rule in sorted(rules.items())
     )
     return f"concat_ws(',', {', '.join(failures)})"
 
 
-def check_requests(requests: DataFrame) -> DataFrame:
+def check_requests(requests: DataFrame, features: Iterable[Feature] = ()) -> DataFrame:
     """Parse the `payload` of each row of a batch or stream, once, and judge it.
 
     Adds `outcome` ('malformed', 'invalid' or 'valid'), the comma-separated `failed_fields` of an
-    invalid request, its `application_id`, and two maps by lower-cased field name, in which the
-    last repeat of a name wins. `texts` holds the strings. `numbers` holds every field that is not
-    null, with its value if that is a number, a boolean or a string in decimal notation.
+    invalid request, its `application_id`, and the struct `fields` with the declared fields and
+    the inputs of `features`. Names match in any case, and the last repeat wins. Text must be a
+    JSON string; a number may also be a boolean or a string in decimal notation.
     """
-    own = requests.columns
-    fields = (
-        requests.selectExpr("*", f"{_DOCUMENTS} AS documents")
-        .selectExpr(*own, f"if({_IS_ONE_OBJECT}, {_ENTRIES_LAST_FIRST}, NULL) AS entries")
-        .selectExpr(*own, f"map_from_entries({_WITHOUT_REPEATS}) AS fields")
-    )
-    maps = computed_once(fields, "maps", f"struct({_NUMBERS} AS numbers, {_TEXTS} AS texts)")
-    judged = computed_once(maps.select(*own, "maps.*"), "failures", _failed_fields())
-    return judged.selectExpr(
-        *own,
-        """CASE WHEN numbers IS NULL THEN 'malformed' WHEN failures != '' THEN 'invalid'
+    is_number = {
+        **{feature.input_column: feature.kind == NUMERIC for feature in features},
+        **dict.fromkeys((CALLER_ID, *TEXT_FIELDS), False),
+        **dict.fromkeys(NUMBER_FIELDS, True),
+    }
+    typed = ", ".join(f"{_typed(*item)} AS {quoted(item[0])}" for item in is_number.items())
+    read = _with_objects(requests, is_number).selectExpr("*", f"struct({typed}) AS fields")
+    findings = {
+        "is_malformed": "(size(objects) = 2 AND get(objects, 1).closed = 1) IS NOT TRUE"
+        " OR get(objects, 0) IS NULL",
+        "failures": _failed_fields(),
+        "caller_id": field(CALLER_ID),
+    }
+    return computed_once(read, findings).selectExpr(
+        *requests.columns,
+        """CASE WHEN is_malformed THEN 'malformed' WHEN failures != '' THEN 'invalid'
             ELSE 'valid' END AS outcome""",
         "nullif(failures, '') AS failed_fields",
-        f"{text_field(CALLER_ID)} AS {CALLER_ID}",
-        "numbers",
-        "texts",
+        f"if(is_malformed, NULL, caller_id) AS {CALLER_ID}",
+        "fields",
     )
 
 
@@ -118,41 +137,32 @@ def rejected_requests(checked: DataFrame) -> DataFrame:
     """The requests that cannot be scored, as they were logged, with a `reason`."""
     reason = """if(outcome = 'malformed', 'the payload is not one JSON object',
         concat('fields of the wrong type or out of range: ', failed_fields)) AS reason"""
-    return checked.where("outcome != 'valid'").drop("numbers", "texts").selectExpr("*", reason)
+    return checked.where("outcome != 'valid'").selectExpr("* EXCEPT (fields)", reason)
 
 
 def typed_requests(valid: DataFrame) -> DataFrame:
-    """Valid requests with a column per declared field, and their other fields by name.
-
-    The payload stays, as it alone holds nested extras.
-    """
+    """Valid requests with a column per declared field, and the others' texts in `extra_fields`."""
     declared = text_list((CALLER_ID, *TEXT_FIELDS, *NUMBER_FIELDS))
-    is_extra = f"(name, value) -> name NOT IN ({declared}) AND value IS NOT NULL"
+    is_extra = f"(name, text) -> lower(name) NOT IN ({declared})"
     return valid.selectExpr(
-        "* EXCEPT (outcome, failed_fields, numbers, texts)",
-        *(f"{text_field(name)} AS {name}" for name in TEXT_FIELDS),
-        *(f"{number_field(name)} AS {name}" for name in AMOUNT_FIELDS + OUTSIDE_SCORES),
-        *(f"try_cast({number_field(name)} AS BIGINT) AS {name}" for name in WHOLE_FIELDS),
-        f"map_filter(numbers, {is_extra}) AS extra_numbers",
-        f"map_filter(texts, {is_extra}) AS extra_texts",
+        "* EXCEPT (payload, outcome, failed_fields, fields)",
+        *map(field, TEXT_FIELDS + AMOUNT_FIELDS + OUTSIDE_SCORES),
+        *(f"try_cast({field(name)} AS BIGINT) AS {name}" for name in WHOLE_FIELDS),
+        f"map_filter(from_json(payload, 'map<string, string>'), {is_extra}) AS extra_fields",
     )
 
 
 def request_features(
-    checked: DataFrame, encoding: Encoding, keep: Sequence[str], fallbacks: Collection[str] = ()
+    checked: DataFrame, keep: Sequence[str], fallbacks: Collection[str] = ()
 ) -> DataFrame:
-    """The `keep` columns and the columns of the feature matrix that a model reads, from payloads.
+    """The `keep` columns and the requests' fields as columns of the feature matrix.
 
     Derived features are always computed from the payload's own fields, whatever the caller sent
-    for them. The columns named in `fallbacks` fill in the numbers that a payload does not give.
+    for them. The columns named in `fallbacks` fill in the fields that a payload does not give.
     """
-    is_number = {feature.input_column: feature.kind == NUMERIC for feature in encoding}
-    is_number |= {name: True for formula in DOMAIN_FEATURES.values() for name in formula.inputs}
-
-    def value_of(name: str) -> str:
-        if name in fallbacks:
-            return f"coalesce({number_field(name)}, {quoted(name)})"
-        return number_field(name) if is_number[name] else text_field(name)
-
-    columns = (f"{value_of(name)} AS {quoted(name)}" for name in is_number if name not in keep)
+    columns = (
+        f"coalesce({field(name)}, {name}) AS {name}" if name in fallbacks else field(name)
+        for name in checked.schema["fields"].dataType.names
+        if name not in keep
+    )
     return with_domain_features(checked.selectExpr(*keep, *columns))

@@ -35,7 +35,7 @@ def ingest_stream(inbox: Inbox, source: Source, output: str) -> StreamingQuery:
         )
 
     landed = inbox.reader("binaryFile", _FILE_SCHEMA).load(inbox.folder)
-    return inbox.start(landed.where(belongs_to(source)).select("path"), write_batch, output)
+    return inbox.start(landed.where(belongs_to([source])).select("path"), write_batch, output)
 
 
 def read_ingested(spark: SparkSession, source: Source, output: str) -> DataFrame:

@@ -36,7 +36,12 @@ class Inbox:
     file_format: str = "parquet"
 
     def reader(self, file_format: str, schema: str) -> DataStreamReader:
-        options = {"maxFilesPerTrigger": self.max_files_per_batch, "recursiveFileLookup": True}
+        options = {
+            "maxFilesPerTrigger": self.max_files_per_batch,
+            "recursiveFileLookup": True,
+            # By default Spark skips a file that arrives with a modification time over a week old.
+            "maxFileAge": "36500d",
+        }
         return self.spark.readStream.format(file_format).schema(schema).options(**options)
 
     def rows(self, table: Table) -> DataFrame:

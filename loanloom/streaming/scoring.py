@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,15 +45,12 @@ def distinct_requests(inbox: Inbox) -> DataFrame:
     return inbox.rows(SCORE_REQUESTS).dropDuplicates(["request_id"])
 
 
-def _serve(
-    inbox: Inbox, requests: DataFrame, answer: Callable[[DataFrame], DataFrame], output: str
-) -> StreamingQuery:
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(check_requests(batch)) as checked:
-            append_batch(rejected_requests(checked), f"{output}/rejected", batch_id)
-            append_batch(answer(valid_requests(checked)), f"{output}/responses", batch_id)
-
-    return inbox.start(requests, write_batch, output)
+def _append_answers(
+    checked: DataFrame, answer: Callable[[DataFrame], DataFrame], output: str, batch_id: int
+) -> None:
+    with cached(checked):
+        append_batch(rejected_requests(checked), f"{output}/rejected", batch_id)
+        append_batch(answer(valid_requests(checked)), f"{output}/responses", batch_id)
 
 
 def answer_stream(
@@ -64,12 +62,14 @@ def answer_stream(
 ) -> StreamingQuery:
     """Give every valid row a nested response with its reasons, from one run loaded at the start."""
     run = registry.load(run_id)
-    return _serve(
-        inbox,
-        inbox.rows(SCORE_REQUESTS),
-        lambda valid: as_responses(explain_requests(valid, run, bands=bands)),
-        output,
-    )
+
+    def answer(valid: DataFrame) -> DataFrame:
+        return as_responses(explain_requests(valid, run, bands=bands))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        _append_answers(check_requests(batch, run.used_inputs), answer, output, batch_id)
+
+    return inbox.start(inbox.rows(SCORE_REQUESTS), write_batch, output)
 
 
 def score_with_history(
@@ -87,10 +87,13 @@ def score_with_history(
 
     def answer(valid: DataFrame) -> DataFrame:
         joined = salted_lookup(valid, known, APPLICANT, "request_id").fillna({"has_history": False})
-        features = request_features(joined, run.encoding, keep, fallbacks=HISTORY_FEATURES)
+        features = request_features(joined, keep, fallbacks=HISTORY_FEATURES)
         return score(features, run, keep, bands).select(*keep, "default_probability", "risk_band")
 
-    return _serve(inbox, distinct_requests(inbox), answer, output)
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        _append_answers(check_requests(batch, run.used_inputs), answer, output, batch_id)
+
+    return inbox.start(distinct_requests(inbox), write_batch, output)
 
 
 class _RunsInService:
@@ -120,8 +123,7 @@ def score_as_of_arrival(
     """Score each request with the last of `runs` that had started when it was received."""
     n_started = [f"int(received_at >= TIMESTAMP_NTZ '{run.started_at}')" for run in runs]
     routed = valid.selectExpr("*", f"{' + '.join(['-1', *n_started])} AS run_no")
-    all_features = [feature for run in runs for feature in run.encoding]
-    features = request_features(routed, all_features, ["request_id", "run_no"])
+    features = request_features(routed, ["request_id", "run_no"])
     margins = chosen_margins(features, runs, "run_no", ["request_id", "run_no"])
     return margins.select(
         "request_id",
@@ -138,10 +140,13 @@ def score_across_deployments(
 
     The registry is consulted for every batch, so a newly saved run takes over without a restart.
     """
-    runs = _RunsInService(registry)
-    return _serve(
-        inbox,
-        distinct_requests(inbox),
-        lambda valid: score_as_of_arrival(valid, runs.serving(valid), bands),
-        output,
-    )
+    in_service = _RunsInService(registry)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            runs = in_service.serving(batch)
+            checked = check_requests(batch, [used for run in runs for used in run.used_inputs])
+            answer = partial(score_as_of_arrival, runs=runs, bands=bands)
+            _append_answers(checked, answer, output, batch_id)
+
+    return inbox.start(distinct_requests(inbox), write_batch, output)

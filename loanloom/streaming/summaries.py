@@ -44,8 +44,9 @@ def monitor_requests(
 ) -> StreamingQuery:
     """Count requests, and late ones, by the day they were sent and their band or rejection."""
     run = registry.load(run_id)
-    checked = check_requests(distinct_requests(inbox))
-    outcomes = score_requests(checked, run, ["sent_at", "received_at", "outcome"], bands).selectExpr(
+    checked = check_requests(distinct_requests(inbox), run.used_inputs)
+    scored = score_requests(checked, run, ["sent_at", "received_at", "outcome"], bands)
+    outcomes = scored.selectExpr(
         "date(sent_at) AS sent_day",
         "if(outcome = 'valid', risk_band, outcome) AS outcome",
         "if(outcome = 'valid', default_probability, NULL) AS probability",
@@ -72,7 +73,7 @@ def track_latest_scores(
 ) -> StreamingQuery:
     """Keep the score of the last request sent for each of the callers' application ids."""
     run = registry.load(run_id)
-    valid = valid_requests(check_requests(distinct_requests(inbox)))
+    valid = valid_requests(check_requests(distinct_requests(inbox), run.used_inputs))
     named = valid.where(f"{CALLER_ID} IS NOT NULL")
     scored = score_requests(named, run, [CALLER_ID, "sent_at", "request_id"], bands)
     last = "max(struct(sent_at, request_id, default_probability, risk_band))"
