@@ -35,7 +35,8 @@ _RESPELLINGS = (("\\\\", "\\u005c"), ('\\"', "\\u0022"), ('"', '" '))
 
 # Spark stops reading after the first JSON value. To see that nothing follows the payload's object,
 # it is parsed in an array, before an object whose name has no space and so cannot be the payload's.
-_CLOSING_OBJECT = '{"closed":1}'
+_CLOSING_OBJECT = '{"closed":""}'
+_IS_MALFORMED = "get(objects, 0) IS NULL OR get(objects, 1).closed IS NULL"
 
 # Every string is either plain lower case or not followed by a colon.
 _ALL_NAMES_PLAIN = text_literal(r'^(?:[^"]*+" ?+(?:[a-z_0-9]*+"|[^"]*+"(?!\s*+:)))*+[^"]*+\z')
@@ -78,7 +79,7 @@ def _with_objects(requests: DataFrame, names: Iterable[str]) -> DataFrame:
     for old, new in _RESPELLINGS:
         marked = f"replace({marked}, {text_literal(old)}, {text_literal(new)})"
     members = ", ".join(f"{quoted(' ' + name)}: string" for name in names)
-    schema = text_literal(f"array<struct<closed: int, {members}>>")
+    schema = text_literal(f"array<struct<closed: string, {members}>>")
     normalised = f"if(document RLIKE {_ALL_NAMES_PLAIN}, document, {_WITH_LOWER_CASE_NAMES})"
     documents = requests.selectExpr("*", f"'[' || {marked} || ',{_CLOSING_OBJECT}]' AS document")
     objects = f"from_json({normalised}, {schema}, {_STRICT_JSON}) AS objects"
@@ -114,8 +115,7 @@ def check_requests(requests: DataFrame, features: Iterable[Feature] = ()) -> Dat
     typed = ", ".join(f"{_typed(*item)} AS {quoted(item[0])}" for item in is_number.items())
     read = _with_objects(requests, is_number).selectExpr("*", f"struct({typed}) AS fields")
     findings = {
-        "is_malformed": "(size(objects) = 2 AND get(objects, 1).closed = 1) IS NOT TRUE"
-        " OR get(objects, 0) IS NULL",
+        "is_malformed": _IS_MALFORMED,
         "failures": _failed_fields(),
         "caller_id": field(CALLER_ID),
     }
