@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from loanloom.frames import small_table
 from loanloom.functions.risk import DEFAULT_BANDS, RiskBands
 from loanloom.learning.objective import DEFAULT_PARAMS, BoostingParams
 from loanloom.learning.search import N_TRIALS
@@ -27,7 +28,7 @@ from loanloom.sources.database import Database
 from loanloom.sources.delivery import SOURCES, Delivery, sources_of
 from loanloom.sources.registry import ModelRegistry, NoModelError, fact_rows
 from loanloom.sources.requests import read_requests
-from loanloom.sources.tables import read_table, replace_table, small_table, stored_book
+from loanloom.sources.tables import read_table, stored_book
 from loanloom.streaming import ingest as streaming_ingest
 from loanloom.streaming import scoring as streaming_scoring
 from loanloom.streaming import summaries
@@ -52,7 +53,7 @@ _ARGUMENTS = {
     "query": {"choices": all_queries(), "metavar": "query", "help": "one of: %(choices)s"},
     "source": {"choices": _SOURCE_BY_NAME},
     "history": {"choices": _ROLLUP_BY_TABLE},
-    "--save": {"help": "write the result to this path as Parquet"},
+    "--save": {"help": "write the result to this new path as Parquet"},
     "--experiment": {"default": DEFAULT_EXPERIMENT},
     "--run-id": {"help": "the run to use instead of the current one"},
     "--medium-from": {"type": float, "default": DEFAULT_BANDS.medium_from},
@@ -220,7 +221,10 @@ def score_requests(spark: SparkSession, args: Namespace) -> None:
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made analysis on a folder that holds the tables it needs."""
     result = all_queries()[args.query](spark, args.tables)
-    return replace_table(result, args.save) if args.save else result
+    if args.save is None:
+        return result
+    result.write.parquet(args.save)
+    return spark.read.parquet(args.save)
 
 
 @_command("inbox", "models", "output", *_RUN, *_BANDS, *_STREAM)

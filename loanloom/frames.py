@@ -1,16 +1,39 @@
-"""Small DataFrame idioms that the other operators share."""
+"""Small DataFrame idioms that all parts of the library share."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import NumericType, StringType, StructType
 
 from loanloom.functions.sql import double_array, quoted, text_at
-from loanloom.sources.tables import small_table
+
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A frame of a few rows that are already in memory, such as a report or a model."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def collect_bounded(frame: DataFrame, max_rows: int, what: str) -> pa.Table:
+    """Collect all rows of something that must be small, or fail before memory runs out."""
+    rows = frame.limit(max_rows + 1).toArrow()
+    if rows.num_rows > max_rows:
+        raise ValueError(f"expected at most {max_rows:,} {what}")
+    return rows
+
+
+def broadcast_if_small(table: DataFrame, n_bytes: int) -> DataFrame:
+    """Mark a table of a measured size for a broadcast join, or else for a shuffle join."""
+    return F.broadcast(table) if n_bytes <= MAX_BROADCAST_BYTES else table.hint("merge")
 
 
 def numeric_columns(frame: DataFrame, excluding: Sequence[str] = ()) -> list[str]:

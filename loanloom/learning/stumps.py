@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanloom.frames import aggregate, numeric_cells
 from loanloom.functions.sql import double_literal, text_at
 from loanloom.learning.objective import DEFAULT_PARAMS, MIN_GAIN, BoostingParams
-from loanloom.operators.frames import aggregate, numeric_cells
 from loanloom.operators.ordering import running_totals
 from loanloom.sources.catalog import LABEL
 

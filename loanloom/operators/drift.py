@@ -9,9 +9,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from loanloom.frames import aggregate, numeric_cells, table_cells
 from loanloom.functions.missing import replace_sentinel
 from loanloom.functions.sql import double_array, double_literal, text_at
-from loanloom.operators.frames import aggregate, numeric_cells, table_cells
 from loanloom.operators.joins import lookup
 from loanloom.operators.ordering import running_totals
 from loanloom.operators.preprocessing import cleaned

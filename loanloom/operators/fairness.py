@@ -6,9 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from loanloom.frames import aggregate
 from loanloom.functions.risk import DEFAULT_BANDS, RiskBands, probability_of
 from loanloom.models.run import ModelRun
-from loanloom.operators.frames import aggregate
 from loanloom.operators.model_reports import by_segment
 from loanloom.operators.neighbours import nearest_on_other_side
 from loanloom.operators.ordering import share_below

@@ -5,21 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from loanloom.frames import broadcast_if_small, text_columns
 from loanloom.functions.sql import quoted
-from loanloom.operators.frames import text_columns
 from loanloom.sources.storage import checkpointed
 
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 N_SALTS = 1024
 
 
-def broadcast_if_small(table: DataFrame, n_bytes: int) -> DataFrame:
-    """Mark a table of a measured size for a broadcast join, or else for a shuffle join."""
-    return F.broadcast(table) if n_bytes <= MAX_BROADCAST_BYTES else table.hint("merge")
-
-
 def lookup_table(table: DataFrame) -> DataFrame:
     """Prepare a table with unique keys as the right side of left joins.
 
@@ -29,7 +22,7 @@ def lookup_table(table: DataFrame) -> DataFrame:
     """
     stored = checkpointed(table)
     lengths = [f"coalesce(octet_length({quoted(name)}), 0)" for name in text_columns(stored)]
-    row_bytes = " + ".join([f"{8 * (len(stored.columns) + 4)}L", *lengths])
+    row_bytes = " + ".join([f"{_fixed_row_bytes(stored)}L", *lengths])
     return broadcast_if_small(stored, stored.selectExpr(f"sum({row_bytes})").first()[0] or 0)
 
 
@@ -39,11 +32,20 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def salted_lookup(rows: DataFrame, table: DataFrame, key: str, row_id: str) -> DataFrame:
-    """As `lookup`, for cached rows that need only a small part of a large table.
+    """As `lookup`, for cached rows that need only a part of a large table of numbers.
 
-    Each row draws a salt from its `row_id`, which spreads a hot key and the null key over many
-    tasks. A row of the table is repeated only for the salts with which it is asked for.
+    While the rows are few, the table is only scanned for their keys. Otherwise it is shuffled,
+    and a salt drawn from `row_id` spreads a hot key and the null key over many tasks. A row of
+    the table is repeated only for the salts with which it is asked for.
     """
+    n_rows = rows.count()
     salted = rows.selectExpr("*", f"pmod(xxhash64({row_id}), {N_SALTS}) AS _salt")
-    matches = salted.select(key, "_salt").distinct().join(table, key)
+    wanted = salted.select(key, "_salt").distinct()
+    matches = table.join(broadcast_if_small(wanted, n_rows * _fixed_row_bytes(wanted)), key)
+    matches = broadcast_if_small(matches, n_rows * _fixed_row_bytes(matches))
     return salted.join(matches, [key, "_salt"], "left").drop("_salt")
+
+
+def _fixed_row_bytes(table: DataFrame) -> int:
+    """What a row takes in a hash table, apart from its text."""
+    return 8 * (len(table.columns) + 4)

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from loanloom.frames import aggregate, union_all
 from loanloom.functions.derived import with_domain_features
 from loanloom.functions.missing import plain_numbers
-from loanloom.operators.frames import aggregate, union_all
 from loanloom.operators.joins import lookup
 from loanloom.operators.rollups import HISTORY_FEATURES, ROLLUPS
 from loanloom.sources.catalog import APPLICANT, APPLICATIONS, IS_LABELLED

@@ -17,12 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from loanloom.frames import aggregate, small_table
 from loanloom.functions.sql import double_array
 from loanloom.operators.arrays import as_matrix
-from loanloom.operators.frames import aggregate
 from loanloom.operators.kd_tree import KdTree
 from loanloom.sources.storage import checkpointed
-from loanloom.sources.tables import small_table
 
 CANDIDATES_PER_CELL = 200_000
 QUERIES_PER_TASK = 500_000
@@ -84,7 +83,8 @@ def _sample_indexes(points: DataFrame) -> dict[bool, _CellIndex]:
         n_cells = max(math.ceil(n_points / CANDIDATES_PER_CELL), cores)
         share = min(n_cells * SAMPLES_PER_CELL, MAX_SAMPLES) / n_points
         sample = points.where(F.col("side") == side).sample(min(share, 1.0), seed=0).toArrow()
-        coordinates, ids = _coordinates(sample), sample["id"].to_numpy()
+        coordinates, firsts = np.unique(_coordinates(sample), axis=0, return_index=True)
+        ids = sample["id"].to_numpy()[firsts]
         indexes[side] = _CellIndex(
             KdTree(coordinates, ids, n_cells),
             KdTree(coordinates, ids, len(ids) // _POINTS_PER_LEAF),

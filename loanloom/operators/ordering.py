@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanloom.frames import aggregate, numeric_cells, union_all
 from loanloom.functions.sql import double_array
-from loanloom.operators.frames import aggregate, numeric_cells, union_all
 from loanloom.operators.joins import lookup_table
 from loanloom.sources.storage import checkpointed
 

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from loanloom.frames import collect_bounded, numeric_columns, text_columns
 from loanloom.functions.missing import plain_numbers, replace_sentinel
 from loanloom.functions.sql import (
     double_array,
@@ -20,11 +21,9 @@ from loanloom.functions.sql import (
     text_literal,
 )
 from loanloom.models.encoding import BINARY, INDICATOR, NUMERIC, Encoding, Feature
-from loanloom.operators.frames import numeric_columns, text_columns
 from loanloom.operators.quantiles import exact_medians
 from loanloom.session import concurrently
 from loanloom.sources.catalog import APPLICANT, IS_LABELLED, LABEL
-from loanloom.sources.tables import collect_bounded
 
 NOT_FEATURES = (APPLICANT, LABEL, "split_name")
 

@@ -10,18 +10,11 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from loanloom.frames import aggregate, report_rows, union_all, with_empty_groups
 from loanloom.functions.parsing import is_missing, typed_cell
 from loanloom.functions.sql import text_array, text_at
-from loanloom.operators.frames import aggregate, report_rows, union_all, with_empty_groups
 from loanloom.operators.rollups import ROLLUPS
-from loanloom.sources.catalog import (
-    APPLICANT,
-    APPLICATIONS,
-    IS_LABELLED,
-    LABEL,
-    LOAN_TABLES,
-    Table,
-)
+from loanloom.sources.catalog import APPLICANT, APPLICATIONS, IS_LABELLED, LABEL, LOAN_TABLES, Table
 from loanloom.sources.delivery import SOURCES, Delivery
 from loanloom.sources.tables import LoanBook
 

@@ -11,9 +11,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from loanloom.frames import aggregate
 from loanloom.functions.derived import with_payment_behaviour, with_utilisation
 from loanloom.functions.missing import plain_numbers
-from loanloom.operators.frames import aggregate
 from loanloom.sources import catalog
 from loanloom.sources.catalog import APPLICANT, CREDIT, Table
 

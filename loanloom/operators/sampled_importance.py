@@ -8,12 +8,13 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
+from loanloom.frames import small_table
 from loanloom.models.forest import Forest
 from loanloom.models.run import ModelRun
 from loanloom.operators.explanations import attribution_moments, ranked_by_importance
 from loanloom.operators.matrix import application_features
 from loanloom.sources.catalog import APPLICANT, APPLICATIONS
-from loanloom.sources.tables import LoanBook, small_table
+from loanloom.sources.tables import LoanBook
 
 _HASH_RANGE = 2**40
 _GROWTH = 4

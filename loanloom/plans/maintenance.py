@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from loanloom.frames import small_table
 from loanloom.functions.risk import probability_of
 from loanloom.functions.sql import double_literal
 from loanloom.learning.calibration import Calibration, fit_calibration
@@ -21,7 +22,7 @@ from loanloom.operators.split import DEFAULT_SPLIT, SplitSettings, fit_split, sp
 from loanloom.sources.catalog import APPLICANT, APPLICATIONS, LABEL
 from loanloom.sources.registry import ModelRegistry
 from loanloom.sources.storage import checkpointed
-from loanloom.sources.tables import LoanBook, small_table
+from loanloom.sources.tables import LoanBook
 
 
 def trim_runs(

@@ -22,6 +22,7 @@ from loanloom.sources.registry import ModelRegistry
 from loanloom.sources.requests import (
     check_requests,
     rejected_requests,
+    triaged,
     typed_requests,
     valid_requests,
 )
@@ -81,9 +82,9 @@ def answer_requests(
 ) -> DataFrame:
     """Write a response to each valid request to `<output>/responses`, the rest to `rejected`."""
     run = registry.load(run_id)
-    with cached(check_requests(requests, run.used_inputs)) as checked:
-        replace_table(rejected_requests(checked), f"{output}/rejected")
-        explained = explain_requests(valid_requests(checked), run, n_reasons, bands)
+    with triaged(requests, run.used_inputs) as (valid, rejected):
+        replace_table(rejected, f"{output}/rejected")
+        explained = explain_requests(valid, run, n_reasons, bands)
         return replace_table(as_responses(explained), f"{output}/responses")
 
 

@@ -1,7 +1,8 @@
 """Plain SQL definitions of the queries, for checking them on small data with DuckDB.
 
-Each file of the `sql` folder is one SELECT. `{{name}}` stands for the result of another file, and
-`{{name(rows)}}` for that of a file whose `$rows` is a table or yet another file's result.
+The `sql` folder has a SELECT for each query, and in `steps` those that they build on. `{{name}}`
+stands for the result of another file, and `{{name(rows)}}` for that of a file whose `$rows` is a
+table or yet another file's result.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ _PLACEHOLDER = re.compile(r"\{\{(\w+)(?:\((\w+)\))?\}\}")
 def sql_definition(name: str, *more_folders: Path) -> str:
     """One self-contained statement over the tables that says what a query returns."""
     folders = (SQL_FOLDER, *more_folders)
-    files = {path.stem: path for folder in folders for path in folder.glob("*.sql")}
+    files = {path.stem: path for folder in folders for path in folder.rglob("*.sql")}
     steps: dict[str, str] = {}
 
     def step(name: str, rows: str | None = None) -> str:

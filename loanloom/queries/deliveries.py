@@ -6,8 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.frames import table_cells
 from loanloom.functions.missing import plain_numbers
-from loanloom.operators.frames import table_cells
 from loanloom.operators.quality import schema_conformance
 from loanloom.plans import merging
 from loanloom.plans.ingest import ParquetFolder, load_delivery

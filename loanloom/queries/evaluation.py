@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.frames import small_table
 from loanloom.functions.risk import probability_of
 from loanloom.operators import fairness, metrics, model_reports
 from loanloom.operators.matrix import application_features, feature_matrix
@@ -13,7 +14,7 @@ from loanloom.plans.scoring import score_book
 from loanloom.sources.catalog import LABEL
 from loanloom.sources.registry import ModelRegistry
 from loanloom.sources.storage import scratch_folder
-from loanloom.sources.tables import small_table, stored_book
+from loanloom.sources.tables import stored_book
 
 _MIGRATION_SCHEMA = """old_band string, new_band string, n_applications bigint, mean_change double,
     n_labelled bigint, default_rate double"""

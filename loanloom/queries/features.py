@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.frames import table_cells
 from loanloom.functions.derived import (
     DOMAIN_FEATURES,
     with_domain_features,
@@ -12,7 +13,6 @@ from loanloom.functions.derived import (
 )
 from loanloom.functions.missing import plain_numbers
 from loanloom.operators import rollups
-from loanloom.operators.frames import table_cells
 from loanloom.plans.features import write_feature_matrix
 from loanloom.sources import catalog
 from loanloom.sources.catalog import APPLICANT, LOAN

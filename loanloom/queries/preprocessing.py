@@ -7,8 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.frames import numeric_columns, small_table, table_cells, text_columns
 from loanloom.functions import missing
-from loanloom.operators.frames import numeric_columns, table_cells, text_columns
 from loanloom.operators.matrix import feature_matrix, labelled
 from loanloom.operators.preprocessing import (
     BINARY_COLUMNS,
@@ -25,15 +25,11 @@ from loanloom.operators.preprocessing import (
 )
 from loanloom.operators.quantiles import approximate_medians
 from loanloom.operators.split import fit_split
-from loanloom.plans.features import write_design_matrix, write_feature_matrix
+from loanloom.plans.features import prepare_design, write_design_matrix, write_feature_matrix
 from loanloom.sources.catalog import APPLICANT, APPLICATIONS, LABEL
 from loanloom.sources.registry import save_encoding
 from loanloom.sources.storage import scratch_folder
-from loanloom.sources.tables import read_table, scratch_table, small_table, stored_book
-
-
-def _clean_applications(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaned(read_table(spark, data_dir, APPLICATIONS)).drop("days_employed_anom")
+from loanloom.sources.tables import read_spread, read_table, scratch_table, stored_book
 
 
 def replace_sentinel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +40,8 @@ def replace_sentinel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the applications without their mostly missing columns, and report on each column."""
-    applications = _clean_applications(spark, data_dir)
+    stored = read_spread(spark, data_dir, APPLICATIONS, APPLICANT)
+    applications = cleaned(stored).drop("days_employed_anom")
     columns = [name for name in applications.columns if name not in NOT_FEATURES]
     gaps = count_missing(labelled(applications), columns)
     sparse = gaps.sparse_columns()
@@ -58,7 +55,7 @@ def drop_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the applications with missing numbers filled by exact medians, and return the cells."""
-    filled = median_filled(read_table(spark, data_dir, APPLICATIONS)).drop(LABEL)
+    filled = median_filled(read_spread(spark, data_dir, APPLICATIONS, APPLICANT)).drop(LABEL)
     return table_cells(scratch_table(filled, "filled-applications"), [APPLICANT]).drop("text_value")
 
 
@@ -91,8 +88,8 @@ def fit_preprocessor(spark: SparkSession, data_dir: str) -> DataFrame:
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the encoded matrix of all three splits; return its cells but for unset indicators."""
     output = scratch_folder(spark, "design")
-    design = write_design_matrix(write_feature_matrix(stored_book(spark, data_dir), output), output)
-    return encoded_cells(design.encoded, design.encoding).select(
+    design = prepare_design(write_feature_matrix(stored_book(spark, data_dir), output))
+    return encoded_cells(write_design_matrix(design, output), design.encoding).select(
         APPLICANT, "feature_no", "split_name", "feature_name", "feature_value"
     )
 

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.frames import union_all
 from loanloom.models.encoding import Encoding
 from loanloom.operators import drift, responses
-from loanloom.operators.frames import union_all
 from loanloom.operators.matrix import labelled
 from loanloom.plans import scoring
 from loanloom.sources.catalog import APPLICATIONS, SCORE_REQUESTS

@@ -9,13 +9,14 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.frames import collect_bounded, small_table
 from loanloom.models.encoding import Feature
 from loanloom.models.forest import Forest
 from loanloom.models.run import DEFAULT_EXPERIMENT, Facts, ModelRun
 from loanloom.session import in_parallel
 from loanloom.sources.catalog import MODEL_FACTS, MODEL_FEATURES, MODEL_NODES, MODEL_RUNS, Table
 from loanloom.sources.storage import exists
-from loanloom.sources.tables import collect_bounded, read_table, small_table, table_path
+from loanloom.sources.tables import read_table, table_path
 
 # Models are sent to every task that scores with them; this keeps them near 100 MB at the most.
 MAX_MODEL_ROWS = 2_000_000

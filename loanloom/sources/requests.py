@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from loanloom.frames import computed_once
 from loanloom.functions.derived import OUTSIDE_SCORES, with_domain_features
 from loanloom.functions.parsing import decimal_number
 from loanloom.functions.sql import quoted, text_list, text_literal
 from loanloom.models.encoding import NUMERIC, Feature
-from loanloom.operators.frames import computed_once
 from loanloom.sources.catalog import SCORE_REQUESTS
+from loanloom.sources.storage import cached
 
 # The declared request fields by type. All are optional, and undeclared fields are allowed.
 TEXT_FIELDS = (
@@ -140,6 +143,19 @@ def rejected_requests(checked: DataFrame) -> DataFrame:
     return checked.where("outcome != 'valid'").selectExpr("* EXCEPT (fields)", reason)
 
 
+@contextmanager
+def triaged(
+    requests: DataFrame, features: Iterable[Feature]
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The valid and the rejected requests, from one parse that is cached for the `with` block.
+
+    Only the rejected ones keep their payload, which is most of a request's size.
+    """
+    payload = F.expr("if(outcome = 'valid', NULL, payload)")
+    with cached(check_requests(requests, features).withColumn("payload", payload)) as checked:
+        yield valid_requests(checked), rejected_requests(checked)
+
+
 def typed_requests(valid: DataFrame) -> DataFrame:
     """Valid requests with a column per declared field, and the others' texts in `extra_fields`."""
     declared = text_list((CALLER_ID, *TEXT_FIELDS, *NUMBER_FIELDS))

@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from loanloom.sources.catalog import Table
 from loanloom.sources.storage import scratch_folder, size_in_bytes
@@ -28,7 +25,7 @@ def table_path(folder: str, table: Table) -> str:
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """A stored table with exactly its declared columns."""
     stored = spark.read.schema(table.schema).parquet(table_path(folder, table))
-    return stored.selectExpr(*table.columns)
+    return stored if stored.columns == table.columns else stored.selectExpr(*table.columns)
 
 
 def read_spread(spark: SparkSession, folder: str, table: Table, *keys: str) -> DataFrame:
@@ -57,18 +54,3 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
 def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
     """Keep a wide intermediate result as Parquet, so that later passes read only their columns."""
     return replace_table(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows")
-
-
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A frame of a few rows that are already in memory, such as a report or a model."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
-
-def collect_bounded(frame: DataFrame, max_rows: int, what: str) -> pa.Table:
-    """Collect all rows of something that must be small, or fail before memory runs out."""
-    rows = frame.limit(max_rows + 1).toArrow()
-    if rows.num_rows > max_rows:
-        raise ValueError(f"expected at most {max_rows:,} {what}")
-    return rows

@@ -8,10 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from loanloom.frames import small_table
 from loanloom.sources.catalog import Table
 from loanloom.sources.keyed_table import KeyedTable
 from loanloom.sources.storage import exists
-from loanloom.sources.tables import small_table
 
 _DISK_BACKED_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (

@@ -24,12 +24,7 @@ from loanloom.operators.rollups import HISTORY_FEATURES
 from loanloom.operators.scoring import chosen_margins, score
 from loanloom.sources.catalog import APPLICANT, SCORE_REQUESTS
 from loanloom.sources.registry import ModelRegistry, RunEntry
-from loanloom.sources.requests import (
-    check_requests,
-    rejected_requests,
-    request_features,
-    valid_requests,
-)
+from loanloom.sources.requests import request_features, triaged
 from loanloom.sources.storage import cached
 from loanloom.streaming.runtime import Inbox, append_batch
 
@@ -45,12 +40,16 @@ def distinct_requests(inbox: Inbox) -> DataFrame:
     return inbox.rows(SCORE_REQUESTS).dropDuplicates(["request_id"])
 
 
-def _append_answers(
-    checked: DataFrame, answer: Callable[[DataFrame], DataFrame], output: str, batch_id: int
+def _answer_batch(
+    batch: DataFrame,
+    batch_id: int,
+    runs: Sequence[ModelRun],
+    answer: Callable[[DataFrame], DataFrame],
+    output: str,
 ) -> None:
-    with cached(checked):
-        append_batch(rejected_requests(checked), f"{output}/rejected", batch_id)
-        append_batch(answer(valid_requests(checked)), f"{output}/responses", batch_id)
+    with triaged(batch, [used for run in runs for used in run.used_inputs]) as (valid, rejected):
+        append_batch(rejected, f"{output}/rejected", batch_id)
+        append_batch(answer(valid), f"{output}/responses", batch_id)
 
 
 def answer_stream(
@@ -66,9 +65,7 @@ def answer_stream(
     def answer(valid: DataFrame) -> DataFrame:
         return as_responses(explain_requests(valid, run, bands=bands))
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _append_answers(check_requests(batch, run.used_inputs), answer, output, batch_id)
-
+    write_batch = partial(_answer_batch, runs=[run], answer=answer, output=output)
     return inbox.start(inbox.rows(SCORE_REQUESTS), write_batch, output)
 
 
@@ -90,9 +87,7 @@ def score_with_history(
         features = request_features(joined, keep, fallbacks=HISTORY_FEATURES)
         return score(features, run, keep, bands).select(*keep, "default_probability", "risk_band")
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _append_answers(check_requests(batch, run.used_inputs), answer, output, batch_id)
-
+    write_batch = partial(_answer_batch, runs=[run], answer=answer, output=output)
     return inbox.start(distinct_requests(inbox), write_batch, output)
 
 
@@ -145,8 +140,7 @@ def score_across_deployments(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             runs = in_service.serving(batch)
-            checked = check_requests(batch, [used for run in runs for used in run.used_inputs])
             answer = partial(score_as_of_arrival, runs=runs, bands=bands)
-            _append_answers(checked, answer, output, batch_id)
+            _answer_batch(batch, batch_id, runs, answer, output)
 
     return inbox.start(distinct_requests(inbox), write_batch, output)

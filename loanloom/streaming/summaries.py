@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from loanloom.frames import aggregate
 from loanloom.functions.risk import DEFAULT_BANDS, RiskBands
-from loanloom.operators.frames import aggregate
 from loanloom.operators.responses import score_requests
 from loanloom.operators.rollups import Rollup
 from loanloom.sources.catalog import APPLICANT

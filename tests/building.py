@@ -9,11 +9,12 @@ from pathlib import Path
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.frames import small_table
 from loanloom.models.encoding import BINARY, INDICATOR, NUMERIC, Feature
 from loanloom.models.forest import LEAF, Forest, Tree
 from loanloom.models.run import ModelRun
 from loanloom.sources.catalog import Table
-from loanloom.sources.tables import LoanBook, small_table
+from loanloom.sources.tables import LoanBook
 
 MONDAY = datetime(2025, 3, 3, 9)
 

@@ -5,8 +5,9 @@ from decimal import Decimal
 
 import pytest
 
+from loanloom import frames
+from loanloom.frames import small_table
 from loanloom.functions.parsing import csv_fields, typed_cell
-from loanloom.operators import joins
 from loanloom.operators.leakage import LeakageRules
 from loanloom.operators.quality import schema_conformance
 from loanloom.plans.end_to_end import audit_leakage
@@ -16,7 +17,7 @@ from loanloom.plans.scoring import score_delivery
 from loanloom.sources.catalog import APPLICATIONS, BUREAU, BUREAU_BALANCE, LOAN_TABLES
 from loanloom.sources.database import Database
 from loanloom.sources.delivery import Delivery, sources_of
-from loanloom.sources.tables import read_table, small_table, table_path
+from loanloom.sources.tables import read_table, table_path
 from tests.building import rows_of, values, write_files
 
 BALANCES = sources_of(BUREAU_BALANCE)
@@ -55,9 +56,9 @@ def test_cells_fit_their_type_or_become_null(spark, sql_type, fitting, unfit):
     assert evaluate(spark, typed_cell("text", sql_type), expected) == expected
 
 
-@pytest.mark.parametrize("max_broadcast_bytes", [joins.MAX_BROADCAST_BYTES, 0])
+@pytest.mark.parametrize("max_broadcast_bytes", [frames.MAX_BROADCAST_BYTES, 0])
 def test_each_file_is_read_by_its_own_header(spark, tmp_path, monkeypatch, max_broadcast_bytes):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
     files = {
         "a/bureau_balance.csv": "\ufeffSK_ID_BUREAU,MONTHS_BALANCE,STATUS\r\n1,-1,C\r\n\r\n2\r\n",
         "b c/bureau_balance.csv": '"Status",note,sk_id_bureau\n"X,Y",n,3\nX,n,4,\nX,n,oops\n',

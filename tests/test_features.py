@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from loanloom.frames import small_table
 from loanloom.functions.derived import (
     with_domain_features,
     with_payment_behaviour,
@@ -17,7 +18,7 @@ from loanloom.operators.quality import history_coverage, key_integrity
 from loanloom.operators.rollups import HISTORY_FEATURES, bureau_balance_rollup
 from loanloom.operators.scoring import score
 from loanloom.sources import catalog
-from loanloom.sources.tables import small_table, stored_book, table_path
+from loanloom.sources.tables import stored_book, table_path
 from tests.building import book_of, rows_of, toy_run, values
 
 

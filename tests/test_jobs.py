@@ -5,6 +5,7 @@ import pytest
 from pyspark.ml import Pipeline, PipelineModel
 
 from loanloom.cli import main
+from loanloom.frames import small_table
 from loanloom.learning.objective import BoostingParams
 from loanloom.learning.search import best_trial
 from loanloom.ml import BoostedTrees, Preprocessor
@@ -12,7 +13,7 @@ from loanloom.operators.scoring import score
 from loanloom.operators.split import SplitSettings, fit_split
 from loanloom.plans.training import TrainingSettings, compare_feature_sets, train_model
 from loanloom.sources.registry import ModelRegistry
-from loanloom.sources.tables import small_table, stored_book
+from loanloom.sources.tables import stored_book
 from tests.building import auc_by_pairs, book_of, precision_by_definition, values, write_files
 
 FEW_TREES = BoostingParams(max_trees=8, max_depth=3, colsample_bytree=1)

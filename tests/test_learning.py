@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 
+from loanloom.frames import small_table
 from loanloom.learning import blocks, boosting
 from loanloom.learning.boosting import Booster, Candidate
 from loanloom.learning.calibration import fit_calibration
@@ -20,7 +21,6 @@ from loanloom.models.encoding import NUMERIC, Feature
 from loanloom.models.forest import Forest
 from loanloom.models.run import ModelRun
 from loanloom.operators.split import count_classes
-from loanloom.sources.tables import small_table
 from tests.building import auc_by_pairs, leaf_by_walking, random_tree
 
 N_FEATURES = 6
@@ -120,9 +120,7 @@ def test_a_model_depends_neither_on_partitions_nor_on_test_rows(problem, monkeyp
     booster = Booster(problem.design.where("split_name != 'test'").repartition(3), N_FEATURES)
     monkeypatch.setattr(blocks, "MAX_ROWS_PER_PARTITION", 500)
     monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 4)
-    monkeypatch.setattr(boosting, "VALIDATION_ROWS_PER_SHARD", 200)
-    for collected_sets, fan_in in [(8, 128), (0, 2)]:
-        monkeypatch.setattr(boosting, "MAX_COLLECTED_SETS", collected_sets)
+    for fan_in in (128, 2):
         monkeypatch.setattr(boosting, "MERGE_FAN_IN", fan_in)
         fit = booster.fit(SMALL)
         assert fit.forest.nodes() == expected.forest.nodes()

@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from loanloom.frames import small_table
 from loanloom.models.forest import LEAF, Forest
 from loanloom.models.run import ModelRun
 from loanloom.models.shapley import Explainer
@@ -22,7 +23,6 @@ from loanloom.sources import keyed_table
 from loanloom.sources.catalog import MODEL_RUNS
 from loanloom.sources.keyed_table import KeyedTable
 from loanloom.sources.registry import ModelRegistry, NoModelError
-from loanloom.sources.tables import small_table
 from tests.building import leaf_by_walking, random_tree, toy_run, values
 
 N_FEATURES = 5

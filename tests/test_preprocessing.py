@@ -4,6 +4,7 @@ import math
 
 import pytest
 
+from loanloom.frames import small_table
 from loanloom.functions.missing import replace_sentinel
 from loanloom.operators import preprocessing
 from loanloom.operators.preprocessing import (
@@ -14,7 +15,6 @@ from loanloom.operators.preprocessing import (
     set_indicators,
 )
 from loanloom.sources.registry import load_encoding, save_encoding
-from loanloom.sources.tables import small_table
 from tests.building import values
 
 # A made-up level with every character that could break out of an SQL literal.

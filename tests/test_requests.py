@@ -2,6 +2,7 @@
 
 import pytest
 
+from loanloom.frames import small_table
 from loanloom.functions.risk import RiskBands, readable_label, signed_text
 from loanloom.models.encoding import NUMERIC, Feature
 from loanloom.models.forest import sigmoid
@@ -11,7 +12,6 @@ from loanloom.plans.scoring import answer_requests, validate_requests
 from loanloom.sources.catalog import APPLICATIONS, SCORE_REQUESTS
 from loanloom.sources.registry import ModelRegistry, NoModelError
 from loanloom.sources.requests import check_requests
-from loanloom.sources.tables import small_table
 from tests.building import request, rows_of, toy_run, values
 
 MALFORMED = [

@@ -8,14 +8,14 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
+from loanloom import frames
+from loanloom.frames import numeric_cells, small_table
 from loanloom.operators import neighbours
-from loanloom.operators.frames import numeric_cells
-from loanloom.operators.joins import salted_lookup
+from loanloom.operators.joins import lookup, salted_lookup
 from loanloom.operators.metrics import approximate_ranking_metrics, ranking_metrics, roc_auc
 from loanloom.operators.ordering import running_totals
 from loanloom.operators.quantiles import approximate_medians, exact_medians, quantile_points
 from loanloom.operators.split import DEFAULT_SPLIT, ClassCounts, SplitSettings, fit_split
-from loanloom.sources.tables import small_table
 from tests.building import auc_by_pairs, precision_by_definition, values
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -106,11 +106,14 @@ def test_copies_of_an_application_share_a_split(spark):
     assert fit_split(frame).assign(frame).distinct().count() == 4
 
 
-def test_a_salted_lookup_is_a_left_join(spark):
+@pytest.mark.parametrize("max_broadcast_bytes", [frames.MAX_BROADCAST_BYTES, 0])
+def test_lookups_are_left_joins_at_any_size(spark, monkeypatch, max_broadcast_bytes):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
     rows = frame_of(spark, id=range(400), key=[1, 1, None, 2] * 100)
     table = frame_of(spark, key=[1, 3], found=["one", "three"])
     expected = values(rows.join(table, "key", "left"))
     assert values(salted_lookup(rows, table, "key", "id")) == expected
+    assert values(lookup(rows, table, ["key"])) == expected
 
 
 @pytest.mark.parametrize("shift", [0.0, 5.0], ids=["mixed", "far_apart"])
