@@ -50,3 +50,9 @@ def text_array(texts: Iterable[str]) -> str:
 def text_at(texts: Iterable[str], position: str) -> str:
     """The text at a position, counted from 0, of a fixed list."""
     return f"{text_array(texts)}[{position}]"
+
+
+def int_at(numbers: Iterable[int | None], position: str) -> str:
+    """The whole number at a position, counted from 0, of a fixed list."""
+    literals = ", ".join("NULL" if number is None else str(number) for number in numbers)
+    return f"CAST(array({literals}) AS ARRAY<INT>)[{position}]"

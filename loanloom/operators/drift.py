@@ -9,13 +9,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from loanloom.frames import aggregate, numeric_cells, table_cells
+from loanloom.frames import aggregate, table_cells
 from loanloom.functions.missing import replace_sentinel
 from loanloom.functions.sql import double_array, double_literal, text_at
 from loanloom.operators.joins import lookup
 from loanloom.operators.ordering import running_totals
 from loanloom.operators.preprocessing import cleaned
-from loanloom.operators.quantiles import quantile_points
+from loanloom.operators.quantiles import cut_points
 from loanloom.sources.requests import NUMBER_FIELDS, TEXT_FIELDS
 from loanloom.sources.storage import checkpointed
 
@@ -68,13 +68,13 @@ def input_drift(requests: DataFrame, labelled: DataFrame) -> DataFrame:
     The bins are the labelled rows' deciles, and one more for missing values.
     """
     baseline = cleaned(labelled)
-    deciles = quantile_points(numeric_cells(baseline, NUMBER_FIELDS), N_VALUE_BINS)
+    deciles = cut_points(baseline, NUMBER_FIELDS, N_VALUE_BINS)
 
-    def bin_of(field_no: int, name: str) -> str:
-        cuts_below = [f"int({name} > {double_literal(cut)})" for cut in deciles.get(field_no, ())]
+    def bin_of(name: str) -> str:
+        cuts_below = [f"int({name} > {double_literal(cut)})" for cut in deciles.get(name, ())]
         return f"if({name} IS NULL, {_MISSING_BIN}, {' + '.join(cuts_below) or 0})"
 
-    bins = ", ".join(bin_of(no, name) for no, name in enumerate(NUMBER_FIELDS))
+    bins = ", ".join(map(bin_of, NUMBER_FIELDS))
     binned = f"posexplode_outer(array({bins})) AS (field_no, bin)"
     expected = aggregate(baseline.selectExpr(binned), ["field_no"], {"expected": _BIN_SHARES})
     weekly = aggregate(

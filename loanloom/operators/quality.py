@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from loanloom.frames import aggregate, report_rows, union_all, with_empty_groups
 from loanloom.functions.parsing import is_missing, typed_cell
-from loanloom.functions.sql import text_array, text_at
+from loanloom.functions.sql import int_at, text_array, text_at
 from loanloom.operators.rollups import ROLLUPS
 from loanloom.sources.catalog import APPLICANT, APPLICATIONS, IS_LABELLED, LABEL, LOAN_TABLES, Table
 from loanloom.sources.delivery import SOURCES, Delivery
@@ -30,12 +30,11 @@ def schema_conformance(delivery: Delivery) -> DataFrame:
 
     layouts = " ".join(f"WHEN '{s.file_name}' THEN {layout_of(s.table)}" for s in SOURCES)
     records = delivery.records(SOURCES, f"CASE file_name {layouts} END AS layout")
-    max_lengths = ", ".join(str(field.max_length or "NULL") for _, field in declared)
     cells = records.selectExpr("fields", "inline_outer(layout)").selectExpr(
         "field_no",
         "get(fields, place) AS cell",
         f"{text_at((field.sql_type for _, field in declared), 'field_no')} AS sql_type",
-        f"array({max_lengths})[field_no] AS max_length",
+        f"{int_at((field.max_length for _, field in declared), 'field_no')} AS max_length",
     )
     is_null_when_typed = " ".join(
         f"WHEN '{sql_type}' THEN ({typed_cell('cell', sql_type)}) IS NULL"

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from loanloom.frames import small_table
-from loanloom.models.forest import Forest
+from loanloom.models.forest import LEAF, Forest, Tree
 from loanloom.models.run import ModelRun
 from loanloom.operators.explanations import attribution_moments, ranked_by_importance
 from loanloom.operators.matrix import application_features
@@ -77,12 +78,25 @@ def _sampled(book: LoanBook, share: float) -> LoanBook:
 
 
 def _spans(forest: Forest) -> np.ndarray:
-    """For each used feature, a bound on its absolute attribution: its trees' ranges of values."""
-    spans = dict.fromkeys(forest.used_features, 0.0)
+    """For each used feature, a bound on its absolute attribution.
+
+    Knowing a feature can change a tree's expected value by no more than the range of the leaf
+    values under one of its splits.
+    """
+    spans = Counter()
     for tree in forest.trees:
-        for feature_no in set(tree.feature[~tree.is_leaf].tolist()):
-            spans[feature_no] += np.ptp(tree.value[tree.is_leaf])
-    return np.array(list(spans.values()))
+        widest = Counter()
+        _value_range(tree, 0, widest)
+        spans.update(widest)
+    return np.array([spans[feature_no] for feature_no in forest.used_features])
+
+
+def _value_range(tree: Tree, node: int, widest: Counter) -> tuple[float, float]:
+    if tree.feature[node] == LEAF:
+        return tree.value[node], tree.value[node]
+    lows, highs = zip(*(_value_range(tree, side[node], widest) for side in (tree.left, tree.right)))
+    widest[tree.feature[node]] = max(widest[tree.feature[node]], max(highs) - min(lows))
+    return min(lows), max(highs)
 
 
 def _error_bounds(

@@ -9,12 +9,12 @@ import pyarrow as pa
 import pytest
 
 from loanloom import frames
-from loanloom.frames import numeric_cells, small_table
-from loanloom.operators import neighbours
+from loanloom.frames import small_table
+from loanloom.operators import neighbours, quantiles
 from loanloom.operators.joins import lookup, salted_lookup
 from loanloom.operators.metrics import approximate_ranking_metrics, ranking_metrics, roc_auc
 from loanloom.operators.ordering import running_totals
-from loanloom.operators.quantiles import approximate_medians, exact_medians, quantile_points
+from loanloom.operators.quantiles import approximate_medians, cut_points, exact_medians
 from loanloom.operators.split import DEFAULT_SPLIT, ClassCounts, SplitSettings, fit_split
 from tests.building import auc_by_pairs, precision_by_definition, values
 
@@ -37,7 +37,8 @@ def test_running_totals_cross_slices_within_a_hot_group(spark, descending):
     assert found.n_total.equals(found.groupby("g", dropna=False).n.transform("sum"))
 
 
-def test_quantiles_are_exact_for_awkward_distributions(spark):
+def test_quantiles_are_exact_for_awkward_distributions(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "PARTS_PER_PASS", 16)
     random, n = np.random.default_rng(1), 1000
     columns = {
         "wide": random.choice([-1, 1], n) * 10.0 ** random.uniform(-300, 300, n),
@@ -47,9 +48,9 @@ def test_quantiles_are_exact_for_awkward_distributions(spark):
     }
     frame = frame_of(spark, **columns, empty=pa.nulls(n, pa.float64()))
     assert exact_medians(frame, frame.columns) == {k: np.median(v) for k, v in columns.items()}
-    deciles = quantile_points(numeric_cells(frame, list(columns)), 10)
-    for column_no, column in enumerate(columns.values()):
-        np.testing.assert_array_equal(deciles[column_no], np.sort(column)[99:900:100])
+    deciles = cut_points(frame, list(columns), 10)
+    for name, column in columns.items():
+        np.testing.assert_array_equal(deciles[name], np.sort(column)[99:900:100])
     assert values(approximate_medians(frame, ["empty", "two_points"]), "n_values") == [(0,), (n,)]
 
 
