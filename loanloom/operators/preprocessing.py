@@ -124,7 +124,9 @@ def fit_encoding(train: DataFrame, max_missing_share: float = MAX_MISSING_SHARE)
         lambda: count_levels(rows, texts),
     )
     features = [Feature(f"{NUMERIC}__{name}", NUMERIC, name, at) for name, at in medians.items()]
-    features += [binary_feature(name, levels[name]) for name in BINARY_COLUMNS if name in levels]
+    for name in BINARY_COLUMNS:
+        if levels.get(name):
+            features.append(binary_feature(name, levels[name]))
     for name in texts:
         if name not in BINARY_COLUMNS:
             features += indicator_features(name, levels[name])

@@ -1,21 +1,27 @@
-WITH key_values AS (
-    SELECT 'applications' AS table_name, 'sk_id_curr' AS column_name, 'primary' AS key_kind,
-        sk_id_curr AS id FROM applications
-    UNION ALL SELECT 'bureau', 'sk_id_bureau', 'primary', sk_id_bureau FROM bureau
-    UNION ALL SELECT 'previous_applications', 'sk_id_prev', 'primary', sk_id_prev FROM previous_applications
-    UNION ALL SELECT 'bureau', 'sk_id_curr', 'foreign', sk_id_curr FROM bureau
-    UNION ALL SELECT 'bureau_balance', 'sk_id_bureau', 'foreign', sk_id_bureau FROM bureau_balance
-    UNION ALL SELECT 'previous_applications', 'sk_id_curr', 'foreign', sk_id_curr FROM previous_applications
-    UNION ALL SELECT 'pos_cash_balance', 'sk_id_prev', 'foreign', sk_id_prev FROM pos_cash_balance
-    UNION ALL SELECT 'pos_cash_balance', 'sk_id_curr', 'foreign', sk_id_curr FROM pos_cash_balance
-    UNION ALL SELECT 'installments_payments', 'sk_id_prev', 'foreign', sk_id_prev FROM installments_payments
-    UNION ALL SELECT 'installments_payments', 'sk_id_curr', 'foreign', sk_id_curr FROM installments_payments
-    UNION ALL SELECT 'credit_card_balance', 'sk_id_prev', 'foreign', sk_id_prev FROM credit_card_balance
-    UNION ALL SELECT 'credit_card_balance', 'sk_id_curr', 'foreign', sk_id_curr FROM credit_card_balance),
+WITH declared_keys AS (
+    SELECT table_name, column_name,
+        if((table_name, column_name) IN (
+            ('applications', 'sk_id_curr'), ('bureau', 'sk_id_bureau'),
+            ('previous_applications', 'sk_id_prev')), 'primary', 'foreign') AS key_kind
+    FROM {{declared_columns}} WHERE starts_with(column_name, 'sk_id_')),
+all_rows AS (
+    SELECT 'applications' AS table_name, COLUMNS('sk_id_') FROM applications
+    UNION ALL BY NAME SELECT 'bureau' AS table_name, COLUMNS('sk_id_') FROM bureau
+    UNION ALL BY NAME SELECT 'bureau_balance' AS table_name, COLUMNS('sk_id_') FROM bureau_balance
+    UNION ALL BY NAME
+    SELECT 'previous_applications' AS table_name, COLUMNS('sk_id_') FROM previous_applications
+    UNION ALL BY NAME
+    SELECT 'pos_cash_balance' AS table_name, COLUMNS('sk_id_') FROM pos_cash_balance
+    UNION ALL BY NAME
+    SELECT 'installments_payments' AS table_name, COLUMNS('sk_id_') FROM installments_payments
+    UNION ALL BY NAME
+    SELECT 'credit_card_balance' AS table_name, COLUMNS('sk_id_') FROM credit_card_balance),
 judged AS (
     SELECT *, count(*) FILTER (key_kind = 'primary') OVER (PARTITION BY column_name, id) AS n_parents,
         id IS NOT NULL AND if(key_kind = 'primary', n_parents > 1, n_parents = 0) AS is_bad
-    FROM key_values)
-SELECT table_name, column_name, key_kind, count(*) AS n_rows, count(*) - count(id) AS n_null,
+    FROM all_rows UNPIVOT INCLUDE NULLS (id FOR column_name IN (sk_id_curr, sk_id_bureau, sk_id_prev))
+    JOIN declared_keys USING (table_name, column_name))
+SELECT table_name, column_name, key_kind, count(is_bad) AS n_rows, n_rows - count(id) AS n_null,
     count(DISTINCT id) FILTER (is_bad) AS n_bad_keys, count(*) FILTER (is_bad) AS n_bad_rows
-FROM judged GROUP BY ALL
+FROM declared_keys LEFT JOIN judged USING (table_name, column_name, key_kind)
+GROUP BY table_name, column_name, key_kind

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from loanloom.frames import computed_once
 from loanloom.functions.derived import OUTSIDE_SCORES, with_domain_features
-from loanloom.functions.parsing import decimal_number
-from loanloom.functions.sql import quoted, text_list, text_literal
+from loanloom.functions.sql import quoted, text_list
+from loanloom.functions.strict_json import IS_MALFORMED, as_number, as_text, is_given, with_parsed
 from loanloom.models.encoding import NUMERIC, Feature
 from loanloom.sources.catalog import SCORE_REQUESTS
 from loanloom.sources.storage import cached
@@ -29,31 +29,6 @@ WHOLE_FIELDS = ("days_birth", "days_employed", "region_rating_client", "cnt_chil
 NUMBER_FIELDS = AMOUNT_FIELDS + OUTSIDE_SCORES + WHOLE_FIELDS
 CALLER_ID = "application_id"
 
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-
-# Fields are parsed as text, in which 5 and "5" would look alike. So escaped backslashes and quotes
-# are respelled, and then every quote gets a space after it. Outside a string that space means
-# nothing; each string, and each name, now starts with one.
-_RESPELLINGS = (("\\\\", "\\u005c"), ('\\"', "\\u0022"), ('"', '" '))
-
-# Spark stops reading after the first JSON value. To see that nothing follows the payload's object,
-# it is parsed in an array, before an object whose name has no space and so cannot be the payload's.
-_CLOSING_OBJECT = '{"closed":""}'
-_IS_MALFORMED = "get(objects, 0) IS NULL OR get(objects, 1).closed IS NULL"
-
-# Every string is either plain lower case or not followed by a colon.
-_ALL_NAMES_PLAIN = text_literal(r'^(?:[^"]*+" ?+(?:[a-z_0-9]*+"|[^"]*+"(?!\s*+:)))*+[^"]*+\z')
-
-# Rewrites `document` with lower-case names. Only the few payloads that need it pay for this.
-_WITH_LOWER_CASE_NAMES = f"""'[' || array_join(
-    transform(
-        from_json(document, 'array<map<string, string>>', {_STRICT_JSON}),
-        object -> '{{' || array_join(
-            transform(map_entries(object), e -> btrim(to_json(map(lower(e.key), e.value)), '{{}}')),
-            ','
-        ) || '}}'),
-    ',', 'null') || ']'"""
-
 
 def read_requests(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """Files with the columns of the `score_requests` table."""
@@ -65,30 +40,6 @@ def field(name: str) -> str:
     return f"fields.{quoted(name)}"
 
 
-def _raw(name: str) -> str:
-    return f"get(objects, 0).{quoted(' ' + name)}"
-
-
-def _typed(name: str, is_number: bool) -> str:
-    raw = _raw(name)
-    if not is_number:
-        return f"if(startswith({raw}, ' '), substr({raw}, 2), NULL)"
-    return f"CASE {raw} WHEN 'true' THEN 1D WHEN 'false' THEN 0D ELSE {decimal_number(raw)} END"
-
-
-def _with_objects(requests: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Add `objects`, whose first element has the named fields of the payload as marked text."""
-    marked = "payload"
-    for old, new in _RESPELLINGS:
-        marked = f"replace({marked}, {text_literal(old)}, {text_literal(new)})"
-    members = ", ".join(f"{quoted(' ' + name)}: string" for name in names)
-    schema = text_literal(f"array<struct<closed: string, {members}>>")
-    normalised = f"if(document RLIKE {_ALL_NAMES_PLAIN}, document, {_WITH_LOWER_CASE_NAMES})"
-    documents = requests.selectExpr("*", f"'[' || {marked} || ',{_CLOSING_OBJECT}]' AS document")
-    objects = f"from_json({normalised}, {schema}, {_STRICT_JSON}) AS objects"
-    return documents.selectExpr(*requests.columns, objects)
-
-
 def _failed_fields() -> str:
     rules = {
         **dict.fromkeys((CALLER_ID, *TEXT_FIELDS, *AMOUNT_FIELDS), "IS NOT NULL"),
@@ -96,7 +47,7 @@ def _failed_fields() -> str:
         **dict.fromkeys(WHOLE_FIELDS, "% 1 = 0"),
     }
     failures = (
-        f"if({_raw(name)} IS NULL OR {field(name)} {rule}, NULL, '{name}')"
+        f"if({is_given(name)} AND ({field(name)} {rule}) IS NOT TRUE, '{name}', NULL)"
         for name, rule in sorted(rules.items())
     )
     return f"concat_ws(',', {', '.join(failures)})"
@@ -110,15 +61,15 @@ def check_requests(requests: DataFrame, features: Iterable[Feature] = ()) -> Dat
     the inputs of `features`. Names match in any case, and the last repeat wins. Text must be a
     JSON string; a number may also be a boolean or a string in decimal notation.
     """
-    is_number = {
-        **{feature.input_column: feature.kind == NUMERIC for feature in features},
-        **dict.fromkeys((CALLER_ID, *TEXT_FIELDS), False),
-        **dict.fromkeys(NUMBER_FIELDS, True),
+    readers = {
+        **{f.input_column: as_number if f.kind == NUMERIC else as_text for f in features},
+        **dict.fromkeys((CALLER_ID, *TEXT_FIELDS), as_text),
+        **dict.fromkeys(NUMBER_FIELDS, as_number),
     }
-    typed = ", ".join(f"{_typed(*item)} AS {quoted(item[0])}" for item in is_number.items())
-    read = _with_objects(requests, is_number).selectExpr("*", f"struct({typed}) AS fields")
+    typed = ", ".join(f"{reader(name)} AS {quoted(name)}" for name, reader in readers.items())
+    read = with_parsed(requests, "payload", readers).selectExpr("*", f"struct({typed}) AS fields")
     findings = {
-        "is_malformed": _IS_MALFORMED,
+        "is_malformed": IS_MALFORMED,
         "failures": _failed_fields(),
         "caller_id": field(CALLER_ID),
     }
@@ -126,7 +77,7 @@ def check_requests(requests: DataFrame, features: Iterable[Feature] = ()) -> Dat
         *requests.columns,
         """CASE WHEN is_malformed THEN 'malformed' WHEN failures != '' THEN 'invalid'
             ELSE 'valid' END AS outcome""",
-        "nullif(failures, '') AS failed_fields",
+        "if(is_malformed, NULL, nullif(failures, '')) AS failed_fields",
         f"if(is_malformed, NULL, caller_id) AS {CALLER_ID}",
         "fields",
     )

@@ -1,5 +1,8 @@
 """Checking and answering JSON requests. The payloads, broken ones included, are made up."""
 
+import json
+from random import Random
+
 import pytest
 
 from loanloom.frames import small_table
@@ -11,7 +14,7 @@ from loanloom.operators.responses import aligned_inputs, score_requests
 from loanloom.plans.scoring import answer_requests, validate_requests
 from loanloom.sources.catalog import APPLICATIONS, SCORE_REQUESTS
 from loanloom.sources.registry import ModelRegistry, NoModelError
-from loanloom.sources.requests import check_requests
+from loanloom.sources.requests import CALLER_ID, check_requests
 from tests.building import request, rows_of, toy_run, values
 
 MALFORMED = [
@@ -19,6 +22,7 @@ MALFORMED = [
     '{"a": NaN}', '{"a": 01}', '{"A": TRUE}', '{"a": "\\x"}', '{"a": "two\nlines"}', "{} x", "{}{}",
     "{},{}", "{}]", 'null,{"A": 1}', '{},{"closed":""}]', '{"application_id": "LN-1"} {}',
     "a=1&b=2", '{"application_id": "LN-1"},7', '[{"A": 1}]', '{"a": 1} // note',
+    '{"amt_credit": "a lot"}]}', '{"amt_credit": [1,,2]}',
 ]
 VALID = [
     "{}",
@@ -53,6 +57,34 @@ def test_payloads_are_judged_by_the_request_schema(spark):
     }
 
 
+def as_python_reads_it(payload):
+    def refuse(constant):
+        raise ValueError(constant)
+
+    try:
+        pairs = json.loads(payload, parse_constant=refuse, object_pairs_hook=tuple)
+    except ValueError:
+        return True, None
+    if not isinstance(pairs, tuple):
+        return True, None
+    caller_id = {name.lower(): value for name, value in pairs}.get("application_id")
+    return False, caller_id if isinstance(caller_id, str) else None
+
+
+def test_randomly_damaged_payloads_are_read_as_a_strict_parser_reads_them(spark):
+    random, payloads = Random(0), set()
+    intact = r'{"application_id":"a\\\"b","amt_credit":[1,{"x":"y"}],"note":{"a":[null]},"b":-1e3}'
+    while len(payloads) < 20_000:
+        characters = list(intact.replace("note", random.choice(["note", "NOTE"])))
+        for _ in range(random.randint(1, 3)):
+            place, junk = random.randrange(len(characters)), random.choice(["", *'{}[]",:\\ 0Ax\n'])
+            characters[place] = junk + random.choice(["", characters[place]])
+        payloads.add("".join(characters))
+    checked = check_requests(logged(spark, *payloads))
+    for payload, outcome, caller_id in checked.select("payload", "outcome", CALLER_ID).collect():
+        assert (outcome == "malformed", caller_id) == as_python_reads_it(payload), payload
+
+
 @pytest.mark.parametrize("name", ["application_id", "Application_ID"])
 def test_text_arrives_unchanged(spark, name):
     texts = ["", " padded ", '"a":"b"', "ends in \\", '\\"', "}{", "Ünï 🙂", "5", "null", "a\nb"]
