@@ -67,6 +67,7 @@ _ARGUMENTS = {
     "--reasons": {"type": int, "default": N_REASONS},
     "--format": {"default": "parquet", "help": "format of the input files, such as json"},
     "--every": {"help": "keep running, and look for new files this often, as in '10 seconds'"},
+    "--max-delay": {"help": "forget request ids after this long, as in '7 days'"},
 }
 _RUN = ("--experiment", "--run-id")
 _BANDS = ("--medium-from", "--high-from")
@@ -99,7 +100,8 @@ def _settings(args: Namespace) -> training.TrainingSettings:
 
 
 def _inbox(spark: SparkSession, args: Namespace) -> Inbox:
-    return Inbox(spark, args.inbox, poll_interval=args.every, file_format=args.format)
+    options = {"poll_interval": args.every, "file_format": args.format}
+    return Inbox(spark, args.inbox, max_delay=getattr(args, "max_delay", None), **options)
 
 
 @_command("csv", "output", *_TRAINING, *_BANDS)
@@ -235,7 +237,7 @@ def stream_responses(spark: SparkSession, args: Namespace) -> StreamingQuery:
     )
 
 
-@_command("inbox", "models", "store", "output", *_RUN, *_BANDS, *_STREAM)
+@_command("inbox", "models", "store", "output", *_RUN, *_BANDS, *_STREAM, "--max-delay")
 def stream_with_history(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Score arriving requests, filling in history features from the feature store."""
     inbox, store = _inbox(spark, args), spark.read.parquet(args.store)
@@ -244,7 +246,7 @@ def stream_with_history(spark: SparkSession, args: Namespace) -> StreamingQuery:
     )
 
 
-@_command("inbox", "models", "output", "--experiment", *_BANDS, *_STREAM)
+@_command("inbox", "models", "output", "--experiment", *_BANDS, *_STREAM, "--max-delay")
 def stream_rollover(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Score arriving requests with whichever run was in service when they came."""
     return streaming_scoring.score_across_deployments(
@@ -252,7 +254,7 @@ def stream_rollover(spark: SparkSession, args: Namespace) -> StreamingQuery:
     )
 
 
-@_command("inbox", "models", "output", *_RUN, *_BANDS, *_STREAM)
+@_command("inbox", "models", "output", *_RUN, *_BANDS, *_STREAM, "--max-delay")
 def stream_monitor(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep daily counts of scored, rejected and late requests."""
     return summaries.monitor_requests(
@@ -260,7 +262,7 @@ def stream_monitor(spark: SparkSession, args: Namespace) -> StreamingQuery:
     )
 
 
-@_command("inbox", "models", "output", *_RUN, *_BANDS, *_STREAM)
+@_command("inbox", "models", "output", *_RUN, *_BANDS, *_STREAM, "--max-delay")
 def stream_latest(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep one current score for each of the callers' application ids."""
     return summaries.track_latest_scores(

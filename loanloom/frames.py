@@ -116,15 +116,20 @@ def numeric_cells(frame: DataFrame, columns: Sequence[str], keep: Sequence[str]
     return cells.drop("numbers")
 
 
+def text_cells(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """As `numeric_cells`, for text columns."""
+    return frame.selectExpr(*keep, f"posexplode({_texts(columns)}) AS (column_no, value)")
+
+
+def _texts(columns: Sequence[str]) -> str:
+    return f"CAST(array({', '.join(map(quoted, columns))}) AS ARRAY<STRING>)"
+
+
 def table_cells(frame: DataFrame, keep: Sequence[str]) -> DataFrame:
     """A wide table in long form: `keep`, `column_name`, and `num_value` or `text_value`."""
     numbers, texts = numeric_columns(frame, keep), text_columns(frame, keep)
     values = double_array([f"double({quoted(name)})" for name in numbers] + ["NULL"] * len(texts))
-    packed = frame.selectExpr(
-        *keep,
-        f"{values} AS numbers",
-        f"CAST(array({', '.join(map(quoted, texts))}) AS ARRAY<STRING>) AS texts",
-    )
+    packed = frame.selectExpr(*keep, f"{values} AS numbers", f"{_texts(texts)} AS texts")
     cells = packed.selectExpr(*keep, "texts", "posexplode_outer(numbers) AS (column_no, num_value)")
     return cells.selectExpr(
         *keep,

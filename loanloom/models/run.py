@@ -23,7 +23,10 @@ def utc_now() -> datetime:
 
 @dataclass(frozen=True, eq=False)
 class ModelRun:
-    """All that scoring needs, and what is known about how it came about."""
+    """All that scoring needs, and what is known about how it came about.
+
+    `started_at` is when the run enters service: it answers the requests received from then on.
+    """
 
     encoding: Encoding
     forest: Forest

@@ -31,6 +31,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.join(lookup_table(table), list(keys), "left")
 
 
+def lookup_columns(rows: DataFrame, columns: Sequence[str], table: DataFrame) -> DataFrame:
+    """Add the array `found`: what a table of (`column_no`, `value`, `found`) has per column."""
+    table, joined = lookup_table(table), rows
+    for no, name in enumerate(columns):
+        own = table.where(f"column_no = {no}").select("value", "found").toDF(name, f"_{no}")
+        joined = joined.join(own, name, "left")
+    found = ", ".join(f"_{no}" for no in range(len(columns)))
+    return joined.selectExpr(*map(quoted, rows.columns), f"array({found}) AS found")
+
+
 def salted_lookup(rows: DataFrame, table: DataFrame, key: str, row_id: str) -> DataFrame:
     """As `lookup`, for cached rows that need only a part of a large table of numbers.
 

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.frames import aggregate, numeric_cells, union_all
-from loanloom.functions.sql import double_array
-from loanloom.operators.joins import lookup_table
+from loanloom.operators.joins import lookup_columns
 from loanloom.sources.storage import checkpointed
 
 
@@ -61,14 +60,7 @@ def running_totals(
 def share_below(frame: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
     """Add an array with, for each gap-free column, the share of rows that have a smaller value."""
     counts = aggregate(numeric_cells(frame, columns), ["column_no", "value"], {"n": "count(*)"})
-    shares = lookup_table(
-        running_totals(counts, ["column_no"], "value", ["n"]).selectExpr(
-            "column_no", "value", "(n_through - n) / n_total AS share"
-        )
+    shares = running_totals(counts, ["column_no"], "value", ["n"]).selectExpr(
+        "column_no", "value", "(n_through - n) / n_total AS found"
     )
-    rows = frame
-    for no, column in enumerate(columns):
-        own = shares.where(f"column_no = {no}").selectExpr(f"value AS {column}", f"share AS _{no}")
-        rows = rows.join(own, column, "left")
-    point = double_array(f"_{no}" for no in range(len(columns)))
-    return rows.selectExpr(*frame.columns, f"{point} AS {name}")
+    return lookup_columns(frame, columns, shares).withColumnRenamed("found", name)

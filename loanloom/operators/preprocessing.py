@@ -10,16 +10,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from loanloom.frames import collect_bounded, numeric_columns, text_columns
+from loanloom.frames import collect_bounded, numeric_columns, text_cells, text_columns
 from loanloom.functions.missing import plain_numbers, replace_sentinel
-from loanloom.functions.sql import (
-    double_array,
-    double_literal,
-    quoted,
-    text_array,
-    text_at,
-    text_literal,
-)
+from loanloom.functions.sql import double_array, double_literal, quoted, text_at
 from loanloom.models.encoding import BINARY, INDICATOR, NUMERIC, Encoding, Feature
 from loanloom.operators.quantiles import exact_medians
 from loanloom.session import concurrently
@@ -65,17 +58,21 @@ def count_missing(train: DataFrame, columns: Sequence[str]) -> Missingness:
 
 def count_levels(train: DataFrame, columns: Sequence[str]) -> dict[str, dict[str | None, int]]:
     """How often each value of each text column occurs, null included."""
-    texts = f"CAST(array({', '.join(map(quoted, columns))}) AS ARRAY<STRING>)"
-    cells = train.selectExpr(f"posexplode({texts}) AS (column_no, level)")
-    rows = collect_bounded(
-        cells.groupBy("column_no", "level").count(),
-        MAX_LEVELS,
-        "distinct values in the text columns; leave out identifiers and free text",
-    )
-    counts = {name: {} for name in columns}
+    return collect_levels(text_cells(train, columns).groupBy("column_no", "value").count(), columns)
+
+
+def collect_levels(counts: DataFrame, columns: Sequence[str]) -> dict[str, dict[str | None, int]]:
+    """Rows of (column number, level, count) by column name."""
+    what = "distinct values in the text columns; leave out identifiers and free text"
+    rows = collect_bounded(counts, MAX_LEVELS, what)
+    levels = {name: {} for name in columns}
     for column_no, level, n_rows in zip(*rows.to_pydict().values()):
-        counts[columns[column_no]][level] = n_rows
-    return counts
+        levels[columns[column_no]][level] = n_rows
+    return levels
+
+
+def numeric_feature(column: str, fill_value: float) -> Feature:
+    return Feature(f"{NUMERIC}__{column}", NUMERIC, column, fill_value)
 
 
 def binary_feature(column: str, counts: Mapping[str | None, int]) -> Feature:
@@ -117,20 +114,21 @@ def fit_encoding(train: DataFrame, max_missing_share: float = MAX_MISSING_SHARE)
     """
     rows = cleaned(train)
     numbers, texts = numeric_columns(rows, NOT_FEATURES), text_columns(rows, NOT_FEATURES)
-    gaps, medians, levels = concurrently(
+    n_rows, medians, levels = concurrently(
         rows.sparkSession,
-        lambda: count_missing(rows, numbers + texts),
+        rows.count,
         lambda: exact_medians(rows, numbers),
         lambda: count_levels(rows, texts),
     )
-    features = [Feature(f"{NUMERIC}__{name}", NUMERIC, name, at) for name, at in medians.items()]
-    for name in BINARY_COLUMNS:
-        if levels.get(name):
-            features.append(binary_feature(name, levels[name]))
+    features = [numeric_feature(name, median.value) for name, median in medians.items()]
+    features += [binary_feature(name, levels[name]) for name in BINARY_COLUMNS if levels.get(name)]
     for name in texts:
         if name not in BINARY_COLUMNS:
             features += indicator_features(name, levels[name])
-    sparse = gaps.sparse_columns(max_missing_share)
+
+    n_missing = {name: n_rows - median.n_values for name, median in medians.items()}
+    n_missing |= {name: counts.get(None, 0) for name, counts in levels.items()}
+    sparse = Missingness(n_rows, n_missing).sparse_columns(max_missing_share)
     return [feature for feature in features if feature.input_column not in sparse]
 
 
@@ -165,35 +163,9 @@ def median_filled(applications: DataFrame) -> DataFrame:
     """
     rows, columns = cleaned(applications), numeric_columns(applications, NOT_FEATURES)
     medians = exact_medians(rows.where(IS_LABELLED), columns)
+    fills = {name: median.value for name, median in medians.items()}
     filled = (
-        f"coalesce(double({quoted(name)}), {double_literal(medians.get(name))}) AS {quoted(name)}"
+        f"coalesce(double({quoted(name)}), {double_literal(fills.get(name))}) AS {quoted(name)}"
         for name in columns
     )
     return rows.selectExpr(APPLICANT, LABEL, *filled)
-
-
-def set_indicators(
-    frame: DataFrame, indicators: Mapping[str, Sequence[Feature]], keep: Sequence[str]
-) -> DataFrame:
-    """The sparse form of one-hot encoding: for each row and column, the indicator that is 1."""
-    numbers = ", ".join(_indicator_no(name, features) for name, features in indicators.items())
-    names = ", ".join(
-        text_array(feature.name for feature in features) for features in indicators.values()
-    )
-    cells = frame.selectExpr(*keep, f"posexplode(array({numbers})) AS (column_no, indicator_no)")
-    return cells.selectExpr(
-        *keep,
-        f"{text_at(indicators, 'column_no')} AS column_name",
-        "indicator_no",
-        f"array({names})[column_no][indicator_no] AS feature_name",
-        f"size(array({names})[column_no]) AS n_indicators",
-    )
-
-
-def _indicator_no(column: str, features: Sequence[Feature]) -> str:
-    pairs = ", ".join(
-        f"{text_literal(level)}, {no}"
-        for no, feature in enumerate(features)
-        for level in feature.levels
-    )
-    return f"CAST(map({pairs}) AS MAP<STRING, INT>)[coalesce({quoted(column)}, '{UNKNOWN_LEVEL}')]"

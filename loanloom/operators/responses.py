@@ -52,7 +52,7 @@ def explain_requests(
 def as_responses(explained: DataFrame) -> DataFrame:
     """One rounded response per request. Band and directions come from the unrounded figures."""
 
-    def as_driver(reason: Column) -> Column:
+    def as_shown(reason: Column) -> Column:
         return F.struct(
             reason["feature_name"].alias("feature"),
             F.round(reason["shap_value"], DECIMAL_PLACES).alias("shap_value"),
@@ -65,7 +65,7 @@ def as_responses(explained: DataFrame) -> DataFrame:
         F.round("default_probability", DECIMAL_PLACES).alias("default_probability"),
         "risk_band",
         "model_run_id",
-        F.struct(F.transform("reasons", as_driver).alias("top_drivers")).alias("shap_explanation"),
+        F.struct(F.transform("reasons", as_shown).alias("top_drivers")).alias("shap_explanation"),
     )
 
 

@@ -20,17 +20,13 @@ from loanloom.sources.catalog import APPLICANT, CREDIT, Table
 
 @dataclass(frozen=True)
 class Rollup:
-    """The features of one history table: SQL aggregates, named `<prefix>_<name>`."""
+    """The features of one history table as SQL aggregates. All names start with `prefix`."""
 
     table: Table
     prefix: str
-    aggregates: Mapping[str, str]
+    features: Mapping[str, str]
     derive: Callable[[DataFrame], DataFrame] | None = None
 
-    @property
-    def features(self) -> dict[str, str]:
-        return {f"{self.prefix}_{name}": sql for name, sql in self.aggregates.items()}
-
     def of(self, history: DataFrame) -> DataFrame:
         """One row per applicant of a batch or streaming frame. Rows without one are left out."""
         rows = plain_numbers(history.where(f"{APPLICANT} IS NOT NULL"))
@@ -45,85 +41,88 @@ def _with_status(status: str) -> str:
     return f"count_if(name_contract_status = '{status}')"
 
 
+_N_ACTIVE_CREDITS = "count_if(credit_active = 'Active')"
+_PAID, _OWED = _total("amt_payment"), _total("amt_instalment")
+
 BUREAU_ROLLUP = Rollup(
     catalog.BUREAU,
-    "bureau",
+    "bureau_",
     {
-        "count": "count(sk_id_bureau)",
-        "active_count": "count_if(credit_active = 'Active')",
-        "closed_count": "count_if(credit_active = 'Closed')",
-        "days_credit_max": "max(days_credit)",
-        "days_credit_mean": "avg(days_credit)",
-        "days_enddate_max": "max(days_credit_enddate)",
-        "days_overdue_max": "max(credit_day_overdue)",
-        "amt_credit_sum": _total("amt_credit_sum"),
-        "amt_credit_mean": "avg(amt_credit_sum)",
-        "amt_debt_sum": _total("amt_credit_sum_debt"),
-        "amt_overdue_max": "max(amt_credit_sum_overdue)",
-        "active_ratio": "try_divide(count_if(credit_active = 'Active'), count(sk_id_bureau))",
+        "bureau_count": "count(sk_id_bureau)",
+        "bureau_active_count": _N_ACTIVE_CREDITS,
+        "bureau_closed_count": "count_if(credit_active = 'Closed')",
+        "bureau_days_credit_max": "max(days_credit)",
+        "bureau_days_credit_mean": "avg(days_credit)",
+        "bureau_days_enddate_max": "max(days_credit_enddate)",
+        "bureau_days_overdue_max": "max(credit_day_overdue)",
+        "bureau_amt_credit_sum": _total("amt_credit_sum"),
+        "bureau_amt_credit_mean": "avg(amt_credit_sum)",
+        "bureau_amt_debt_sum": _total("amt_credit_sum_debt"),
+        "bureau_amt_overdue_max": "max(amt_credit_sum_overdue)",
+        "bureau_active_ratio": f"try_divide({_N_ACTIVE_CREDITS}, count(sk_id_bureau))",
     },
 )
 
 PREVIOUS_ROLLUP = Rollup(
     catalog.PREVIOUS_APPLICATIONS,
-    "prev",
+    "prev_",
     {
-        "count": "count(sk_id_prev)",
-        "approved_count": _with_status("Approved"),
-        "refused_count": _with_status("Refused"),
-        "amt_credit_mean": "avg(amt_credit)",
-        "amt_credit_max": "max(amt_credit)",
-        "days_decision_max": "max(days_decision)",
-        "days_decision_mean": "avg(days_decision)",
-        "cnt_payment_mean": "avg(cnt_payment)",
-        "approval_rate": f"try_divide({_with_status('Approved')}, count(sk_id_prev))",
+        "prev_count": "count(sk_id_prev)",
+        "prev_approved_count": _with_status("Approved"),
+        "prev_refused_count": _with_status("Refused"),
+        "prev_amt_credit_mean": "avg(amt_credit)",
+        "prev_amt_credit_max": "max(amt_credit)",
+        "prev_days_decision_max": "max(days_decision)",
+        "prev_days_decision_mean": "avg(days_decision)",
+        "prev_cnt_payment_mean": "avg(cnt_payment)",
+        "prev_approval_rate": f"try_divide({_with_status('Approved')}, count(sk_id_prev))",
     },
 )
 
 INSTALLMENT_ROLLUP = Rollup(
     catalog.INSTALLMENTS_PAYMENTS,
-    "inst",
+    "inst_",
     {
-        "count": "count(num_instalment_number)",
-        "days_late_max": "max(days_late)",
-        "days_late_mean": "avg(days_late)",
-        "days_late_sum": _total("days_late"),
-        "payment_diff_mean": "avg(payment_diff)",
-        "payment_diff_min": "min(payment_diff)",
-        "amt_payment_sum": _total("amt_payment"),
-        "amt_instalment_sum": _total("amt_instalment"),
-        "payment_ratio": f"try_divide({_total('amt_payment')}, {_total('amt_instalment')} + 1e-9)",
+        "inst_count": "count(num_instalment_number)",
+        "inst_days_late_max": "max(days_late)",
+        "inst_days_late_mean": "avg(days_late)",
+        "inst_days_late_sum": _total("days_late"),
+        "inst_payment_diff_mean": "avg(payment_diff)",
+        "inst_payment_diff_min": "min(payment_diff)",
+        "inst_amt_payment_sum": _PAID,
+        "inst_amt_instalment_sum": _OWED,
+        "inst_payment_ratio": f"try_divide({_PAID}, {_OWED} + 1e-9)",
     },
     with_payment_behaviour,
 )
 
 POS_CASH_ROLLUP = Rollup(
     catalog.POS_CASH_BALANCE,
-    "pos",
+    "pos_",
     {
-        "count": "count(months_balance)",
-        "months_balance_min": "min(months_balance)",
-        "sk_dpd_max": "max(sk_dpd)",
-        "sk_dpd_mean": "avg(sk_dpd)",
-        "sk_dpd_def_max": "max(sk_dpd_def)",
-        "completed_count": _with_status("Completed"),
-        "active_count": _with_status("Active"),
-        "completed_ratio": f"try_divide({_with_status('Completed')}, count(months_balance))",
+        "pos_count": "count(months_balance)",
+        "pos_months_balance_min": "min(months_balance)",
+        "pos_sk_dpd_max": "max(sk_dpd)",
+        "pos_sk_dpd_mean": "avg(sk_dpd)",
+        "pos_sk_dpd_def_max": "max(sk_dpd_def)",
+        "pos_completed_count": _with_status("Completed"),
+        "pos_active_count": _with_status("Active"),
+        "pos_completed_ratio": f"try_divide({_with_status('Completed')}, count(months_balance))",
     },
 )
 
 CARD_ROLLUP = Rollup(
     catalog.CREDIT_CARD_BALANCE,
-    "cc",
+    "cc_",
     {
-        "count": "count(months_balance)",
-        "utilisation_max": "max(utilisation)",
-        "utilisation_mean": "avg(utilisation)",
-        "amt_balance_max": "max(amt_balance)",
-        "amt_balance_mean": "avg(amt_balance)",
-        "amt_drawings_mean": "avg(amt_drawings_current)",
-        "sk_dpd_max": "max(sk_dpd)",
-        "sk_dpd_mean": "avg(sk_dpd)",
+        "cc_count": "count(months_balance)",
+        "cc_utilisation_max": "max(utilisation)",
+        "cc_utilisation_mean": "avg(utilisation)",
+        "cc_amt_balance_max": "max(amt_balance)",
+        "cc_amt_balance_mean": "avg(amt_balance)",
+        "cc_amt_drawings_mean": "avg(amt_drawings_current)",
+        "cc_sk_dpd_max": "max(sk_dpd)",
+        "cc_sk_dpd_mean": "avg(sk_dpd)",
     },
     with_utilisation,
 )

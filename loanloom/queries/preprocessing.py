@@ -9,19 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.frames import numeric_columns, small_table, table_cells, text_columns
 from loanloom.functions import missing
+from loanloom.operators.categories import one_hot_positions, ordinal_codes
 from loanloom.operators.matrix import feature_matrix, labelled
 from loanloom.operators.preprocessing import (
     BINARY_COLUMNS,
     NOT_FEATURES,
-    binary_feature,
     cleaned,
-    count_levels,
     count_missing,
     encoded_cells,
     fit_encoding,
-    indicator_features,
     median_filled,
-    set_indicators,
 )
 from loanloom.operators.quantiles import approximate_medians
 from loanloom.operators.split import fit_split
@@ -62,17 +59,14 @@ def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_binary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four binary text columns as codes: the mode's if missing, and -1 if never seen."""
     applications = read_table(spark, data_dir, APPLICATIONS)
-    levels = count_levels(labelled(applications), BINARY_COLUMNS)
-    codes = (f"int({binary_feature(name, levels[name]).sql(name)}) AS {name}" for name in levels)
-    return applications.selectExpr(APPLICANT, *codes)
+    return ordinal_codes(applications, labelled(applications), BINARY_COLUMNS, [APPLICANT])
 
 
 def encode_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each application and other text column, which of its at most 20 indicators is set."""
     applications = read_table(spark, data_dir, APPLICATIONS)
-    levels = count_levels(labelled(applications), text_columns(applications, BINARY_COLUMNS))
-    indicators = {name: indicator_features(name, counts) for name, counts in levels.items()}
-    return set_indicators(applications, indicators, [APPLICANT])
+    columns = text_columns(applications, BINARY_COLUMNS)
+    return one_hot_positions(applications, labelled(applications), columns, [APPLICANT])
 
 
 def fit_preprocessor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,11 +80,9 @@ APPLICATIONS = Table(
         _text(20, "weekday_appr_process_start"),
         _typed("smallint", "hour_appr_process_start"),
         _text(100, "organization_type"),
-        [
-            Field(f"{one}_{area}_not_{other}_{area}", "smallint")
-            for area in ("region", "city")
-            for one, other in (("reg", "live"), ("reg", "work"), ("live", "work"))
-        ],
+        _typed("smallint", "reg_region_not_live_region reg_region_not_work_region"),
+        _typed("smallint", "live_region_not_work_region reg_city_not_live_city"),
+        _typed("smallint", "reg_city_not_work_city live_city_not_work_city"),
         _typed("double", "ext_source_1 ext_source_2 ext_source_3"),
         [
             Field(f"{measure}_{statistic}", "double")
@@ -95,17 +93,13 @@ APPLICATIONS = Table(
         _typed("double", "totalarea_mode"),
         _text(100, "wallsmaterial_mode"),
         _text(10, "emergencystate_mode"),
-        [
-            Field(f"{state}_{days}_cnt_social_circle", "double")
-            for days in (30, 60)
-            for state in ("obs", "def")
-        ],
+        _typed("double", "obs_30_cnt_social_circle def_30_cnt_social_circle"),
+        _typed("double", "obs_60_cnt_social_circle def_60_cnt_social_circle"),
         _typed("double", "days_last_phone_change"),
         [Field(f"flag_document_{number}", "smallint") for number in range(2, 22)],
-        [
-            Field(f"amt_req_credit_bureau_{period}", "double")
-            for period in ("hour", "day", "week", "mon", "qrt", "year")
-        ],
+        _typed("double", "amt_req_credit_bureau_hour amt_req_credit_bureau_day"),
+        _typed("double", "amt_req_credit_bureau_week amt_req_credit_bureau_mon"),
+        _typed("double", "amt_req_credit_bureau_qrt amt_req_credit_bureau_year"),
     ),
     primary_key=APPLICANT,
 )

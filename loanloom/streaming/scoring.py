@@ -1,8 +1,7 @@
 """Answering score requests as they arrive.
 
 Answers are appended to `<output>/responses`, and rejected requests to `<output>/rejected` with
-their payload and the reason. Where a request that was logged twice counts once, request ids are
-remembered without a watermark, since a request must count however late it comes.
+their payload and the reason.
 """
 
 from __future__ import annotations
@@ -37,7 +36,12 @@ ROLLOVER_SCORE_SCHEMA = """request_id bigint, outcome string, model_run_id strin
 
 def distinct_requests(inbox: Inbox) -> DataFrame:
     """The arriving requests, each `request_id` once."""
-    return inbox.rows(SCORE_REQUESTS).dropDuplicates(["request_id"])
+    requests, key = inbox.rows(SCORE_REQUESTS), ["request_id"]
+    if inbox.max_delay is None:
+        return requests.dropDuplicates(key)
+    timed = requests.selectExpr("*", "timestamp(received_at) AS arrival")
+    distinct = timed.withWatermark("arrival", inbox.max_delay).dropDuplicatesWithinWatermark(key)
+    return distinct.drop("arrival")
 
 
 def _answer_batch(

@@ -1,7 +1,7 @@
 """Stored tables that streaming aggregations keep current.
 
-No row is too late and no key expires, so there are no watermarks. Rows are combined within each
-task before they reach the state of their key, so a hot key costs one partial row per task.
+By default no row is too late, and no key ever expires. Rows are combined within each task
+before they reach the state of their key, so a hot key costs one partial row per task.
 """
 
 from __future__ import annotations

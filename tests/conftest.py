@@ -17,9 +17,9 @@ def spark() -> SparkSession:
     session = build_session(
         "loanloom-tests",
         {
-            "spark.master": "local[*, 2]",
+            "spark.master": "local[4, 2]",
             "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.shuffle.partitions": "3",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -47,18 +47,19 @@ def toy_registry(spark, tmp_path_factory) -> ModelRegistry:
 @pytest.fixture
 def set_conf(spark):
     """Change session settings for one test."""
-    changed = []
+    before = {}
 
     def change(name: str, value: object) -> None:
-        changed.append(name)
+        before.setdefault(name, spark.conf.get(name))
         spark.conf.set(name, value)
 
     yield change
-    for name in changed:
-        spark.conf.unset(name)
+    for name, value in before.items():
+        spark.conf.set(name, value)
 
 
 @pytest.fixture
 def many_partitions(set_conf) -> None:
-    """Keep even a few rows spread over all shuffle partitions, as a large table would be."""
+    """Keep even a few rows spread over many partitions, as a large table would be."""
+    set_conf("spark.sql.shuffle.partitions", 8)
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)

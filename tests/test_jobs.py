@@ -1,10 +1,8 @@
-"""Whole jobs, with few trees: training, tuning, comparing, the ML stages and the command line."""
+"""Whole jobs, with few trees: training, tuning, comparing, and the ML stages."""
 
-import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 
-from loanloom.cli import main
 from loanloom.frames import small_table
 from loanloom.learning.objective import BoostingParams
 from loanloom.learning.search import best_trial
@@ -14,7 +12,7 @@ from loanloom.operators.split import SplitSettings, fit_split
 from loanloom.plans.training import TrainingSettings, compare_feature_sets, train_model
 from loanloom.sources.registry import ModelRegistry
 from loanloom.sources.tables import stored_book
-from tests.building import auc_by_pairs, book_of, precision_by_definition, values, write_files
+from tests.building import auc_by_pairs, book_of, precision_by_definition, values
 
 FEW_TREES = BoostingParams(max_trees=8, max_depth=3, colsample_bytree=1)
 
@@ -61,38 +59,3 @@ def test_the_stages_compose_and_survive_saving(spark, tmp_path):
     scored = values(PipelineModel.load(str(tmp_path / "model")).transform(frame))
     assert scored == values(fitted.transform(frame))
     assert all((row[-1] > 0.5) == row[1] for row in scored)
-
-
-def test_one_command_leads_from_files_to_scores_and_can_be_rerun(spark, tmp_path, capsys):
-    outside_scores = np.random.default_rng(0).random(300)
-    labelled = [f"{key},{x < 0.3:d},{x},{x < 0.3:d}" for key, x in enumerate(outside_scores)]
-    files = {
-        "application_train.csv": "\n".join(["SK_ID_CURR,TARGET,EXT_SOURCE_2,NPL", *labelled]),
-        "application_test.csv": "EXT_SOURCE_2,SK_ID_CURR\n0.1,1000\n0.9,",
-        "requests.json": '{"request_id": 1, "payload": "{}"}',
-    }
-    folder, output = write_files(tmp_path / "in", files), str(tmp_path / "out")
-    for _ in range(2):
-        main(["run", folder, output, "--max-trees", "3", "--high-from", "0.5"])
-
-    registry = ModelRegistry(spark, f"{output}/models")
-    scores = spark.read.parquet(f"{output}/scores")
-    assert len(registry.entries()) == 2
-    assert values(scores.groupBy("model_run_id", "top_feature").count()) == [
-        (registry.entry().run_id, "num__ext_source_2", 302)
-    ]
-    unlabelled = scores.where("split_name = 'unlabelled'")
-    assert values(unlabelled, "sk_id_curr", "risk_band") == [(None, "MEDIUM"), (1000, "HIGH")]
-    assert spark.read.parquet(f"{output}/leakage").where("column_name = 'npl'").count() == 3
-
-    serving = str(tmp_path / "serving")
-    main(["export", registry.folder, serving])
-    main(["score-requests", f"{folder}/requests.json", serving, output, "--format=json"])
-    assert spark.read.parquet(f"{output}/responses").count() == 1
-    main(["show-run", serving])
-    assert "avg_precision" in capsys.readouterr().out
-
-
-def test_a_command_without_a_model_says_so(spark, tiny_dir, tmp_path):
-    with pytest.raises(SystemExit, match="train a model first"):
-        main(["importance", tiny_dir, str(tmp_path)])

@@ -4,15 +4,16 @@ import math
 
 import pytest
 
+from loanloom import frames
 from loanloom.frames import small_table
 from loanloom.functions.missing import replace_sentinel
 from loanloom.operators import preprocessing
+from loanloom.operators.categories import one_hot_positions, ordinal_codes
 from loanloom.operators.preprocessing import (
     binary_feature,
     encode,
     fit_encoding,
     indicator_features,
-    set_indicators,
 )
 from loanloom.sources.registry import load_encoding, save_encoding
 from tests.building import values
@@ -88,17 +89,21 @@ def test_rare_levels_are_pooled_from_twenty_levels_on(n_levels, pooled):
     assert {f.name: f.levels for f in features}.get("cat__x_infrequent", ()) == pooled
 
 
-def test_an_unseen_level_is_not_pooled(spark):
-    indicators = {"x": indicator_features("x", {"a": 5, "b": 1, None: 1}, 2), "y": []}
-    rows = [(1, "a", "a"), (2, None, None), (3, "c", "c")]
-    frame = small_table(spark, rows, "id int, x string, y string")
-    found = values(set_indicators(frame, indicators, ["id"]))
-    assert [row[2:] for row in found[::2]] == [
-        (0, "cat__x_a", 2),
-        (1, "cat__x_infrequent", 2),
+@pytest.mark.parametrize("max_broadcast_bytes", [frames.MAX_BROADCAST_BYTES, 0])
+def test_levels_that_stay_in_a_table_need_not_fit_a_model(spark, monkeypatch, max_broadcast_bytes):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
+    monkeypatch.setattr(preprocessing, "MAX_LEVELS", 3)
+    texts = ["é", "é", "Z", "a", None, "unseen"]
+    frame = small_table(spark, [(*x, None) for x in enumerate(texts)], "id int, x string, y string")
+    arguments = frame, frame.where("id < 5"), ["x", "y"], ["id"]
+    codes, indicators = values(ordinal_codes(*arguments)), values(one_hot_positions(*arguments, 2))
+    assert [row[1:] for row in codes] == [(code, -1) for code in (2, 2, 0, 1, 2, -1)]
+    assert [row[2:] for row in indicators[::2]] == [
+        *[(0, "cat__x_é", 2)] * 2,
+        *[(1, "cat__x_infrequent", 2)] * 3,
         (None, None, 2),
     ]
-    assert {row[1:] for row in found[1::2]} == {("y", None, None, 0)}
+    assert {row[1:] for row in indicators[1::2]} == {("y", 0, "cat__y_Unknown", 1)}
 
 
 def test_a_vocabulary_too_large_for_a_model_is_refused(train, monkeypatch):

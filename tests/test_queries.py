@@ -1,5 +1,7 @@
 """The ready-made analyses against their SQL definitions, or against what they promise."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pytest
 
@@ -19,11 +21,25 @@ def defined(name, data_dir):
     return run_sql(sql_definition(name), data_dir).to_pandas()
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """Both results of each selected query. Planning takes most of the time, so four run at once."""
+
+    def run_both(name):
+        actual = all_queries()[name](spark, data_dir).toArrow()
+        return actual, run_sql(sql_definition(name), data_dir)
+
+    selected = " ".join(item.name for item in request.session.items)
+    names = [name for name in DEFINED_IN_SQL if f"[{name}]" in selected]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run_both, name) for name in names}
+
+
 @pytest.mark.parametrize("name", DEFINED_IN_SQL)
-def test_query_equals_its_sql_definition(spark, data_dir, name):
-    actual = all_queries()[name](spark, data_dir).toArrow()
+def test_query_equals_its_sql_definition(results, name):
+    actual, expected = results[name].result()
     assert actual.num_rows > 0
-    assert_same_rows(actual, run_sql(sql_definition(name), data_dir))
+    assert_same_rows(actual, expected)
 
 
 def test_approximate_medians_lie_next_to_the_middle(spark, data_dir):

@@ -47,7 +47,8 @@ def test_quantiles_are_exact_for_awkward_distributions(spark, monkeypatch):
         "two_points": np.repeat([1.0, 4.0], n // 2),
     }
     frame = frame_of(spark, **columns, empty=pa.nulls(n, pa.float64()))
-    assert exact_medians(frame, frame.columns) == {k: np.median(v) for k, v in columns.items()}
+    medians = exact_medians(frame, frame.columns)
+    assert medians == {name: (n, np.median(column)) for name, column in columns.items()}
     deciles = cut_points(frame, list(columns), 10)
     for name, column in columns.items():
         np.testing.assert_array_equal(deciles[name], np.sort(column)[99:900:100])

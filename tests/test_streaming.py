@@ -116,6 +116,16 @@ def test_late_requests_count_once_in_the_day_they_were_sent(rig, toy_registry):
     ]
 
 
+def test_with_a_maximum_delay_only_later_requests_are_ignored(rig, toy_registry):
+    inbox = Inbox(rig.spark, rig.inbox.folder, max_delay="1 day")
+    newest = request(1, {}, hours=100)
+    for requests in ([newest], [newest, request(2, {}, hours=99), request(3, {})]):
+        rig.land(SCORE_REQUESTS, *requests)
+        summaries.monitor_requests(inbox, toy_registry, rig.output).awaitTermination()
+    summary = summaries.daily_summary_table(rig.spark, rig.output).read()
+    assert values(summary, "n_requests") == [(2,)]
+
+
 def test_an_older_request_is_counted_but_replaces_nothing(rig, toy_registry):
     def amendment(request_id, hours, outside_score):
         return request(request_id, {"application_id": "a", "ext_source_2": outside_score}, hours)
