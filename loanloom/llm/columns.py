@@ -30,10 +30,15 @@ def unused_name(frame: DataFrame, stem: str) -> str:
     return name
 
 
+def once(value: Column) -> Column:
+    """The value as a generated column, which the optimizer cannot copy into each of its uses."""
+    return F.explode_outer(F.array(value))
+
+
 def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
     """Add each field of a struct as a column, evaluating the struct once."""
     name = unused_name(frame, "fields")
-    packed = frame.withColumn(name, F.explode(F.array(struct)))
+    packed = frame.withColumn(name, once(struct))
     fields = packed.schema[name].dataType.names
     return packed.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
@@ -46,6 +51,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def rows_with_identity(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row of `docs` for each value in the column `identity` of `chosen`."""
     key = unused_name(docs, "identity")
-    wanted = chosen.select(F.col("identity").alias(key))
+    wanted = chosen.select(F.col("identity").alias(key)).hint("merge")
     matches = docs.withColumn(key, identity()).join(wanted, key, "left_semi")
     return matches.dropDuplicates([key]).drop(key)

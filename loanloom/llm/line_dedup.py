@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.llm.columns import let, unused_name, with_fields
+from loanloom.llm.columns import let, once, unused_name, with_fields
 from loanloom.llm.workspace import Workspace, stored
 
 MAX_RATIO = 0.01
@@ -37,6 +37,27 @@ def remove_boilerplate(
     Only hashes of lines are counted, by partial aggregation. Texts meet their verdicts by page,
     so neither a large site nor a line that is everywhere gathers in one task.
     """
+    judged, result = _with_cleaned_text(docs, site, max_ratio, min_pages)
+    return with_fields(judged, F.col(result)).drop(result)
+
+
+def strip_boilerplate(
+    docs: DataFrame,
+    site: Column | str = "source",
+    max_ratio: float = MAX_RATIO,
+    min_pages: int = MIN_PAGES,
+) -> DataFrame:
+    """As `remove_boilerplate`, but add no columns and drop pages that were all boilerplate."""
+    judged, result = _with_cleaned_text(docs, site, max_ratio, min_pages)
+    cleaned = F.col(result)
+    has_content = (cleaned.n_lines_dropped == 0) | cleaned.text.rlike(r"\S")
+    return judged.where(has_content).withColumn("text", cleaned.text).drop(result)
+
+
+def _with_cleaned_text(
+    docs: DataFrame, site: Column | str, max_ratio: float, min_pages: int
+) -> tuple[DataFrame, str]:
+    """The documents with a struct of their new text and line counts, and that column's name."""
     site = F.col(site) if isinstance(site, str) else site
     site_hash = F.xxhash64(site, site.isNull())
     page = F.struct("doc_id", F.xxhash64(site_hash, "text").alias("content"))
@@ -53,10 +74,10 @@ def remove_boilerplate(
         hits = places.join(boilerplate, ["site", "line"], "left_semi")
         verdicts = stored(hits.groupBy("page").agg(F.collect_set("line_no").alias("nos")), "drops")
 
-    key, dropped = unused_name(docs, "page"), unused_name(docs, "dropped")
+    key, dropped, result = (unused_name(docs, stem) for stem in ("page", "dropped", "cleaned"))
     judged = docs.withColumn(key, page).join(verdicts.toDF(key, dropped), key, "left")
     cleaned = let(_lines(), lambda lines: _without(lines, F.col(dropped)))
-    return with_fields(judged, cleaned).drop(key, dropped)
+    return judged.withColumn(result, once(cleaned)).drop(key, dropped), result
 
 
 def _boilerplate(

@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.llm.chat import format_chats, parse_turns, text_under_mask
 from loanloom.llm.columns import with_fields
 from loanloom.llm.exact_dedup import DigestIndex
+from loanloom.llm.jaccard_join import similarity_groups
+from loanloom.llm.language_id import train_classifier
 from loanloom.llm.licenses import scan_licenses
 from loanloom.llm.line_dedup import remove_boilerplate
+from loanloom.llm.lm_scoring import MaxentModel
+from loanloom.llm.mixing import SourceMixer
+from loanloom.llm.multi_index import MultiIndex
+from loanloom.llm.packing import pack_documents
 from loanloom.sources.storage import scratch_folder, size_in_bytes
 
+SQL_FOLDER = Path(__file__).parent / "sql"
+
 # Spark makes no file split smaller than this, so a smaller share per core leaves cores idle.
 _MIN_SPLIT_BYTES = 4 * 1024 * 1024
 
@@ -37,6 +47,32 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.add(read_documents(spark, data_dir))
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language, by a classifier that never saw a fifth of them."""
+    docs = read_documents(spark, data_dir)
+    predicted = train_classifier(docs.where(~held_out(5))).identify(docs)
+    return predicted.select("doc_id", held_out(5).alias("held_out"), "lang_pred", "score")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A training order with tempered source weights, long enough to hold every document.
+
+    The most reined-in source is read exactly once, and the others repeat to keep their weights.
+    """
+    mixer = SourceMixer(read_documents(spark, data_dir))
+    weights = mixer.tempered_weights()
+    mixed = mixer.mix(weights, total=mixer.covering_total(weights))
+    schedule = ("slot", "block_offset", "block", "release", "deadline", "epoch", "target_weight")
+    return mixed.select("doc_id", "source", *schedule)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a model that never saw a tenth of them."""
+    docs = read_documents(spark, data_dir)
+    scores = MaxentModel.train(docs.where(~held_out(10))).score(docs)
+    return scores.select("doc_id", held_out(10).alias("held_out"), *scores.columns[1:])
+
+
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's best licence match with its passage, and the names of all it matches."""
     matches = F.col("license_matches")
@@ -55,6 +91,24 @@ def text_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "source", "text", "n_lines", "n_lines_dropped")
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all embeddings to each one whose id is a multiple of 50."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return MultiIndex(vectors).search(vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies: five-word shingles, Jaccard similarity of 0.8."""
+    return similarity_groups(read_documents(spark, data_dir))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the packed sequences, with its ids' checksum."""
+    pieces = pack_documents(read_documents(spark, data_dir))
+    places = ("doc_tokens", "sequence_id", "offset", "context_size", "step_id")
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), *places)
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest the turns and trained text read back from the result.
 
