@@ -13,7 +13,7 @@ from tests.building import toy_run
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory) -> SparkSession:
     session = build_session(
         "loanloom-tests",
         {
@@ -21,6 +21,8 @@ def spark() -> SparkSession:
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "3",
             "spark.ui.showConsoleProgress": "false",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
     )
     session.sparkContext.setLogLevel("ERROR")
