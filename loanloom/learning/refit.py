@@ -24,6 +24,9 @@ from loanloom.operators.scoring import ModelInputs, Scenario
 from loanloom.operators.split import ClassCounts
 from loanloom.sources.catalog import LABEL
 
+# The cached margins take in the refitted trees this often; in between, passes add those trees.
+TREES_PER_UPDATE = 32
+
 
 class RefittedLeaf(NamedTuple):
     tree_no: int
@@ -48,13 +51,17 @@ def refit_leaves(
     rows = inputs.encoded([LABEL]).repartition(n_partitions)
     weight = 1.0 if counts.default_weight is None else counts.default_weight
 
-    trees, leaves = [], []
+    trees, leaves, recent = [], [], []
     with BlockCache(spark, as_blocks(rows, partial(_route, routing))) as cache:
         for tree_no, tree in enumerate(run.forest.trees):
-            n_nodes, earlier = len(tree.node_no), [refitted.value for refitted in trees]
-            summarise = partial(_leaf_sums, routing.base_margin, earlier, weight, n_nodes)
+            if len(recent) == TREES_PER_UPDATE:
+                cache.update(partial(_past_trees, recent))
+                recent = []
+            n_nodes = len(tree.node_no)
+            summarise = partial(_leaf_sums, recent, weight, n_nodes)
             n_rows, gradient, hessian = cache.total(summarise, np.zeros((3, n_nodes)))
             value = params.leaf_value(gradient, hessian)
+            recent = [*recent, value]
             trees.append(replace(tree, value=value, cover=_covers(tree, hessian)))
             columns = (tree.node_no, n_rows.astype(np.int64), hessian, value)
             leaves += [
@@ -68,18 +75,23 @@ def _route(forest: Forest, batch: pa.RecordBatch) -> Block:
     labels, inputs = batch.columns
     columns = as_columns(inputs)
     places = np.array([tree.leaves_reached(columns) for tree in forest.trees])
-    return {"labels": labels.to_numpy(), "places": places}
+    margins = np.full(len(labels), forest.base_margin)
+    return {"labels": labels.to_numpy(), "places": places, "margins": margins}
 
 
-def _leaf_sums(
-    base_margin: float, earlier: list[np.ndarray], weight: float, n_nodes: int, block: Block
-) -> np.ndarray:
-    """Rows, gradient and hessian by node of the tree that follows the `earlier` leaf values."""
-    margins = np.full(len(block["labels"]), base_margin)
-    for values, places in zip(earlier, block["places"]):
+def _past_trees(leaf_values: list[np.ndarray], block: Block) -> Block:
+    """The block with its next trees, which have these leaf values, moved into its margins."""
+    margins = block["margins"].copy()
+    for values, places in zip(leaf_values, block["places"]):
         margins += look_up(values, places)
-    amounts = (None, *loss_derivatives(margins, block["labels"], weight))
-    return np.array([np.bincount(block["places"][len(earlier)], row, n_nodes) for row in amounts])
+    return block | {"margins": margins, "places": block["places"][len(leaf_values) :]}
+
+
+def _leaf_sums(recent: list[np.ndarray], weight: float, n_nodes: int, block: Block) -> np.ndarray:
+    """Rows, gradient and hessian by node of the tree that follows the `recent` leaf values."""
+    block = _past_trees(recent, block)
+    amounts = (None, *loss_derivatives(block["margins"], block["labels"], weight))
+    return np.array([np.bincount(block["places"][0], row, n_nodes) for row in amounts])
 
 
 def _covers(tree: Tree, leaf_covers: np.ndarray) -> np.ndarray:

@@ -9,7 +9,8 @@ import pytest
 from pyspark import TaskContext
 
 from loanloom.frames import small_table
-from loanloom.learning import blocks, boosting
+from loanloom.learning import blocks, boosting, refit, replay
+from loanloom.learning.binning import fit_binning
 from loanloom.learning.boosting import Booster, Candidate
 from loanloom.learning.calibration import fit_calibration
 from loanloom.learning.histograms import is_sampled
@@ -20,6 +21,7 @@ from loanloom.learning.validation import EarlyStopping
 from loanloom.models.encoding import NUMERIC, Feature
 from loanloom.models.forest import Forest
 from loanloom.models.run import ModelRun
+from loanloom.operators import quantiles
 from loanloom.operators.split import count_classes
 from tests.building import auc_by_pairs, leaf_by_walking, random_tree
 
@@ -77,7 +79,7 @@ def greedy_tree_outputs(rows, gradients, hessians, depth, params):
 
 
 def test_trees_grown_one_by_one_are_those_of_exhaustive_search(problem):
-    params = replace(SMALL, max_trees=3, subsample=1, colsample_bytree=1, overlap_trees=False)
+    params = replace(SMALL, max_trees=3, subsample=1, colsample_bytree=1)
     forest = Booster(problem.design.where("split_name = 'train'"), N_FEATURES).fit(params).forest
     (rows, labels), margins = problem.train, np.zeros(len(problem.train[1]))
     assert len(forest.trees) == 3
@@ -86,7 +88,7 @@ def test_trees_grown_one_by_one_are_those_of_exhaustive_search(problem):
         np.testing.assert_allclose(found, margins, atol=1e-6)
 
 
-def test_overlapping_trees_take_values_and_covers_from_all_earlier_trees(problem):
+def test_trees_take_values_and_covers_from_all_earlier_trees(problem):
     params = replace(SMALL, max_trees=10, max_depth=5, subsample=1)
     forest = problem.booster.fit(params).forest
     rows, labels = problem.train
@@ -116,13 +118,16 @@ def test_training_stops_early_at_the_best_tree_and_ranks_unseen_rows(problem):
 
 
 def test_a_model_depends_neither_on_partitions_nor_on_test_rows(problem, monkeypatch):
-    expected = problem.booster.fit(SMALL)
+    stumps = Candidate(replace(SMALL, max_depth=1), [0, 2])
+    expected, expected_stumps = problem.booster.fit_all([Candidate(SMALL), stumps])
     booster = Booster(problem.design.where("split_name != 'test'").repartition(3), N_FEATURES)
     monkeypatch.setattr(blocks, "MAX_ROWS_PER_PARTITION", 500)
-    monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 4)
+    monkeypatch.setattr(boosting, "PASSES_PER_UPDATE", 4)
+    monkeypatch.setattr(boosting, "MAX_UPDATES", 2)
     for fan_in in (128, 2):
         monkeypatch.setattr(boosting, "MERGE_FAN_IN", fan_in)
-        fit = booster.fit(SMALL)
+        fit, other = booster.fit_all([Candidate(SMALL), stumps])
+        assert other.forest.nodes() == expected_stumps.forest.nodes()
         assert fit.forest.nodes() == expected.forest.nodes()
         assert fit.val_auc_history == expected.val_auc_history
 
@@ -134,9 +139,11 @@ def test_training_survives_a_lost_cache_and_a_failed_task(problem, monkeypatch):
         assert TaskContext.get().attemptNumber() > 0, "a failure made up for the test"
         return state
 
-    def run_pass_after_losses(self, states, *others):
-        return run_pass(self, states.unpersist(blocking=True).map(fail_at_first), *others)
+    def run_pass_after_losses(self, states, work, earlier):
+        states = states.unpersist(blocking=True).map(fail_at_first)
+        return run_pass(self, states, work, earlier.unpersist(blocking=True))
 
+    monkeypatch.setattr(blocks, "MAX_ROWS_PER_PARTITION", 1000)
     monkeypatch.setattr(Booster, "_run_pass", run_pass_after_losses)
     assert problem.booster.fit(SMALL).forest.nodes() == expected
 
@@ -152,6 +159,32 @@ def test_every_searched_parameter_takes_effect_and_models_do_not_mix(problem):
     assert limited.forest.used_features == [1, 3]
 
 
+def test_cuts_are_exact_quantiles_whatever_the_other_columns(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "PARTS_PER_PASS", 1)
+    rows = np.random.default_rng(0).normal(1000, 1, (5000, 3))
+    binning = fit_binning(spark.createDataFrame(pa.table({"features": rows.tolist()})), 3)
+    expected = np.sort(rows, axis=0)[[k * 5000 // 255 for k in range(255)]]
+    np.testing.assert_allclose(np.transpose(binning.cuts), expected * (1 + 1e-9), rtol=1e-12)
+
+
+def test_replayed_early_stopping_looks_at_no_tree_past_the_stop(spark, problem, monkeypatch):
+    (rows, labels), random, summarise, n_seen = problem.val, np.random.default_rng(2), replay._summarise, []
+    encoding = [Feature(f"x{no}", NUMERIC, f"x{no}", 0.0) for no in range(N_FEATURES)]
+    forest = Forest(0.0, tuple(random_tree(random, N_FEATURES, 2, 1) for _ in range(60)))
+    columns = {feature.name: column for feature, column in zip(encoding, rows.T)}
+    val = spark.createDataFrame(pa.table(columns | {"target": labels})).repartition(3)
+
+    def counting(blocks, stretches):
+        n_seen.append(len(stretches[0]))
+        return summarise(blocks, stretches)
+
+    monkeypatch.setattr(replay, "_summarise", counting)
+    (stopping,) = replay.replay_early_stopping(val, [ModelRun(encoding, forest)], patience=4)
+    staged = [auc_by_pairs(margins, labels) for margins in forest.staged_margins(rows.T)]
+    assert sum(n_seen) == stopping.trees_to_keep + 4 < 60
+    assert stopping.history == pytest.approx(staged[: sum(n_seen)])
+
+
 def test_with_one_class_all_trees_are_kept(problem):
     fit = Booster(problem.design.where("target = 0"), N_FEATURES).fit(replace(SMALL, patience=3))
     assert (len(fit.forest.trees), fit.val_auc) == (3, None)
@@ -186,6 +219,7 @@ def test_ties_go_to_the_earlier_trial_and_the_earlier_tree():
 def test_refitted_leaves_follow_the_new_values_of_earlier_trees(spark, problem, monkeypatch):
     monkeypatch.setattr(blocks, "MAX_ROWS_PER_PARTITION", 500)
     monkeypatch.setattr(blocks, "MERGE_FAN_IN", 2)
+    monkeypatch.setattr(refit, "TREES_PER_UPDATE", 2)
     (rows, labels), random = problem.train, np.random.default_rng(1)
     encoding = [Feature(f"x{no}", NUMERIC, f"x{no}", 0.0) for no in range(N_FEATURES)]
     old = Forest(-1.0, tuple(random_tree(random, N_FEATURES, depth, 0.8) for depth in (4, 0, 5)))
