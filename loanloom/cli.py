@@ -20,18 +20,30 @@ from loanloom.operators.explanations import N_REASONS, N_REPORTED_FEATURES
 from loanloom.operators.leakage import DEFAULT_RULES, LeakageRules, leakage_findings
 from loanloom.operators.quality import schema_conformance
 from loanloom.operators.rollups import ROLLUPS
-from loanloom.plans import end_to_end, features, ingest, maintenance, merging, scoring, training
+from loanloom.plans import (
+    deployment,
+    end_to_end,
+    features,
+    ingest,
+    maintenance,
+    merging,
+    rescoring,
+    scoring,
+    training,
+)
 from loanloom.queries.index import all_queries
 from loanloom.session import build_session
-from loanloom.sources.catalog import APPLICATIONS, BUREAU, MODEL_FACTS
+from loanloom.sources.catalog import APPLICATIONS, BUREAU, LOAN_TABLES, MODEL_FACTS
 from loanloom.sources.database import Database
 from loanloom.sources.delivery import SOURCES, Delivery, sources_of
+from loanloom.sources.feature_store import FeatureStore
 from loanloom.sources.registry import ModelRegistry, NoModelError, fact_rows
 from loanloom.sources.requests import read_requests
 from loanloom.sources.tables import read_table, stored_book
 from loanloom.streaming import ingest as streaming_ingest
 from loanloom.streaming import scoring as streaming_scoring
 from loanloom.streaming import summaries
+from loanloom.streaming.latency import TimedResponder
 from loanloom.streaming.runtime import Inbox
 
 # A command returns a report to print, a stream to wait for, or nothing.
@@ -40,6 +52,7 @@ Handler = Callable[[SparkSession, Namespace], DataFrame | StreamingQuery | None]
 ROWS_SHOWN = 250
 
 _SOURCE_BY_NAME = {source.file_name: source for source in SOURCES}
+_TABLE_BY_NAME = {table.name: table for table in LOAN_TABLES}
 _ROLLUP_BY_TABLE = {rollup.table.name: rollup for rollup in ROLLUPS}
 
 _ARGUMENTS = {
@@ -52,6 +65,7 @@ _ARGUMENTS = {
     "output": {"help": "folder to write to"},
     "query": {"choices": all_queries(), "metavar": "query", "help": "one of: %(choices)s"},
     "source": {"choices": _SOURCE_BY_NAME},
+    "table": {"choices": _TABLE_BY_NAME},
     "history": {"choices": _ROLLUP_BY_TABLE},
     "--save": {"help": "write the result to this new path as Parquet"},
     "--experiment": {"default": DEFAULT_EXPERIMENT},
@@ -67,7 +81,6 @@ _ARGUMENTS = {
     "--reasons": {"type": int, "default": N_REASONS},
     "--format": {"default": "parquet", "help": "format of the input files, such as json"},
     "--every": {"help": "keep running, and look for new files this often, as in '10 seconds'"},
-    "--max-delay": {"help": "forget request ids after this long, as in '7 days'"},
 }
 _RUN = ("--experiment", "--run-id")
 _BANDS = ("--medium-from", "--high-from")
@@ -100,8 +113,7 @@ def _settings(args: Namespace) -> training.TrainingSettings:
 
 
 def _inbox(spark: SparkSession, args: Namespace) -> Inbox:
-    options = {"poll_interval": args.every, "file_format": args.format}
-    return Inbox(spark, args.inbox, max_delay=getattr(args, "max_delay", None), **options)
+    return Inbox(spark, args.inbox, poll_interval=args.every, file_format=args.format)
 
 
 @_command("csv", "output", *_TRAINING, *_BANDS)
@@ -124,6 +136,13 @@ def load_database(spark: SparkSession, args: Namespace) -> DataFrame:
     return ingest.load_database(Database(spark, os.environ["JDBC_URL"]), args.csv, args.output)
 
 
+@_command("table", "csv", "output")
+def load_multiline(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load CSV files whose quoted fields span lines into one table, and count the rejected."""
+    _, rejected = ingest.load_multiline_csv(spark, args.csv, _TABLE_BY_NAME[args.table], args.output)
+    return rejected.groupBy("source_file", "reason").count()
+
+
 @_command("csv")
 def check_delivery(spark: SparkSession, args: Namespace) -> DataFrame:
     """Count a delivery's missing, unfit and overlong cells."""
@@ -138,6 +157,14 @@ def check_leakage(spark: SparkSession, args: Namespace) -> DataFrame:
     return leakage_findings(end_to_end.audit_leakage(spark, args.csv, rules))
 
 
+@_command("csv", "--label", "--high", "--critical")
+def check_files(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Check every CSV file, whatever its name, for leakage on its own."""
+    rules = LeakageRules(args.label, args.high, args.critical)
+    flags = end_to_end.audit_each_file(spark, args.csv, rules)
+    return flags.orderBy("is_critical", "is_warning", "abs_corr", ascending=False)
+
+
 @_command("csv", "tables", "output")
 def merge_applications(spark: SparkSession, args: Namespace) -> None:
     """Merge delivered applications into a stored table, which starts from the loan tables."""
@@ -156,6 +183,14 @@ def merge_bureau(spark: SparkSession, args: Namespace) -> None:
     store.merge(Delivery.from_files(spark, args.csv, sources_of(BUREAU)))
 
 
+@_command("csv", "tables", "models", "output", "--experiment", *_BANDS)
+def rescore(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge a delivery into a stored book, rescore whom it touches, and count the band moves."""
+    book, registry = stored_book(spark, args.tables), _registry(spark, args)
+    scores = rescoring.rescore_after_delivery(book, args.csv, registry, args.output, _bands(args))
+    return scores.groupBy("old_band", "risk_band").count()
+
+
 @_command("tables", "output")
 def build_features(spark: SparkSession, args: Namespace) -> None:
     """Write the feature matrix for training and the feature store for scoring."""
@@ -171,6 +206,14 @@ def train(spark: SparkSession, args: Namespace) -> DataFrame:
     return small_table(spark, fact_rows(trained), MODEL_FACTS.schema)
 
 
+@_command("tables", "models", "output", "--experiment", *_TRAINING)
+def retrain(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Train a candidate, promote it unless it ranks worse than the current run, export the winner."""
+    book, export = stored_book(spark, args.tables), deployment.ModelExport(spark, args.output)
+    contest = deployment.retrain_and_deploy(book, _registry(spark, args), export, _settings(args))
+    return small_table(spark, fact_rows(contest.candidate), MODEL_FACTS.schema)
+
+
 @_command("tables", "models", *_RUN)
 def refit(spark: SparkSession, args: Namespace) -> None:
     """Relearn a run's leaf values on today's tables, and save that as the current run."""
@@ -237,16 +280,24 @@ def stream_responses(spark: SparkSession, args: Namespace) -> StreamingQuery:
     )
 
 
-@_command("inbox", "models", "store", "output", *_RUN, *_BANDS, *_STREAM, "--max-delay")
+@_command("inbox", "models", "output", *_RUN, *_BANDS, "--format")
+def measure_latency(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Answer the waiting requests as a stream, and report the median latency and the rate."""
+    responder = TimedResponder(_registry(spark, args), args.output, args.run_id, _bands(args))
+    responder.start(Inbox(spark, args.inbox, file_format=args.format)).awaitTermination()
+    return responder.latencies().groupBy("p50_latency_ms", "requests_per_second").count()
+
+
+@_command("inbox", "models", "store", "output", *_RUN, *_BANDS, *_STREAM)
 def stream_with_history(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Score arriving requests, filling in history features from the feature store."""
-    inbox, store = _inbox(spark, args), spark.read.parquet(args.store)
+    inbox, store = _inbox(spark, args), FeatureStore(spark, args.store)
     return streaming_scoring.score_with_history(
         inbox, _registry(spark, args), store, args.output, args.run_id, _bands(args)
     )
 
 
-@_command("inbox", "models", "output", "--experiment", *_BANDS, *_STREAM, "--max-delay")
+@_command("inbox", "models", "output", "--experiment", *_BANDS, *_STREAM)
 def stream_rollover(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Score arriving requests with whichever run was in service when they came."""
     return streaming_scoring.score_across_deployments(
@@ -254,7 +305,7 @@ def stream_rollover(spark: SparkSession, args: Namespace) -> StreamingQuery:
     )
 
 
-@_command("inbox", "models", "output", *_RUN, *_BANDS, *_STREAM, "--max-delay")
+@_command("inbox", "models", "output", *_RUN, *_BANDS, *_STREAM)
 def stream_monitor(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep daily counts of scored, rejected and late requests."""
     return summaries.monitor_requests(
@@ -262,7 +313,7 @@ def stream_monitor(spark: SparkSession, args: Namespace) -> StreamingQuery:
     )
 
 
-@_command("inbox", "models", "output", *_RUN, *_BANDS, *_STREAM, "--max-delay")
+@_command("inbox", "models", "output", *_RUN, *_BANDS, *_STREAM)
 def stream_latest(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep one current score for each of the callers' application ids."""
     return summaries.track_latest_scores(
@@ -302,7 +353,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("loanloom").setLevel(logging.INFO)
     try:
         result = args.handler(build_session(), args)
-    except NoModelError as error:
+    except (NoModelError, FileNotFoundError) as error:
         raise SystemExit(str(error)) from error
     if isinstance(result, StreamingQuery):
         result.awaitTermination()

@@ -17,12 +17,21 @@ def plain_numbers(frame: DataFrame) -> DataFrame:
     return frame.selectExpr(*map(_plain_number, frame.schema))
 
 
+def without_nan(frame: DataFrame) -> DataFrame:
+    """Turn NaN into null, and leave every type as it is."""
+    return frame.selectExpr(*map(_without_nan, frame.schema))
+
+
 def _plain_number(field: StructField) -> str:
+    if isinstance(field.dataType, DecimalType):
+        return f"double({quoted(field.name)}) AS {quoted(field.name)}"
+    return _without_nan(field)
+
+
+def _without_nan(field: StructField) -> str:
     name = quoted(field.name)
     if isinstance(field.dataType, (DoubleType, FloatType)):
         return f"nanvl({name}, NULL) AS {name}"
-    if isinstance(field.dataType, DecimalType):
-        return f"double({name}) AS {name}"
     return name
 
 

@@ -19,6 +19,11 @@ _PLAIN_NUMBER = text_literal(r"^-?\d{1,18}+(?:\.\d*+)?\z")
 _PLAIN_WHOLE_NUMBER = text_literal(r"^ *[+-]?\d++(?:\.0*+)? *\z")
 
 _COMMA_AND_FIELD = text_literal(r',(?:"([^"]*+(?:""[^"]*+)*+)"(?=,|\z)|([^,]*+))')
+_COMMA_AND_RAW_FIELD = text_literal(r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)')
+
+
+def count_quotes(text: str) -> str:
+    return f"""(octet_length({text}) - octet_length(replace({text}, '"', '')))"""
 
 
 def csv_fields(line: str) -> str:
@@ -31,6 +36,14 @@ def csv_fields(line: str) -> str:
     return f"""if(contains({line}, '"'), {unquoted}, split({line}, ','))"""
 
 
+def record_fields(record: str) -> str:
+    """As `csv_fields`, for a record whose quoted fields may hold line breaks."""
+    is_quoted = """length(raw) > 1 AND startswith(raw, '"') AND endswith(raw, '"')"""
+    unquoted = """replace(substr(raw, 2, length(raw) - 2), '""', '"')"""
+    raw_fields = f"regexp_extract_all(',' || {record}, {_COMMA_AND_RAW_FIELD})"
+    return f"transform({raw_fields}, raw -> if({is_quoted}, {unquoted}, raw))"
+
+
 def is_missing(cell: str) -> str:
     """Whether a CSV cell is absent, empty or a missing token."""
     return f"({cell} IS NULL OR {cell} IN ({text_list(MISSING_TOKENS)}))"

@@ -29,7 +29,13 @@ _REPLACEMENTS = (("\\\\", "\\u005c"), ('\\"', "\\u0022"), ('"', '" '))
 # Every string is either plain lower case or not followed by a colon.
 _ALL_NAMES_PLAIN = text_literal(r'^(?:[^"]*+" ?+(?:[a-z_0-9]*+"|[^"]*+"(?!\s*+:)))*+[^"]*+\z')
 
-_OPTIONS = """map(
+# By default the parser gives up on numbers, texts and nestings beyond a certain size.
+NO_SIZE_LIMITS = ", ".join(
+    f"'{limit}', '{2**31 - 1}'" for limit in ("maxNestingDepth", "maxNumLen", "maxStringLen")
+)
+
+_OPTIONS = f"""map(
+    {NO_SIZE_LIMITS},
     'allowSingleQuotes', 'false',
     'allowNonNumericNumbers', 'false',
     'columnNameOfCorruptRecord', 'corrupt')"""
@@ -64,9 +70,15 @@ def as_text(name: str) -> str:
 
 
 def as_number(name: str) -> str:
-    """The field if it is a number, a boolean or a string in decimal notation, else null."""
+    """The field if it is a number, a boolean or a string in decimal notation, else null.
+
+    A number beyond the range of a double is infinite, whether or not it was sent in quotes. The
+    parser spells such a bare number as a word, which no string is without its leading space.
+    """
     raw = _raw(name)
-    return f"CASE {raw} WHEN 'true' THEN 1D WHEN 'false' THEN 0D ELSE {decimal_number(raw)} END"
+    return f"""CASE {raw} WHEN 'true' THEN 1D WHEN 'false' THEN 0D
+        WHEN '"Infinity"' THEN double('inf') WHEN '"-Infinity"' THEN double('-inf')
+        ELSE {decimal_number(raw)} END"""
 
 
 def _parse(marked: str, object_type: str) -> str:

@@ -1,4 +1,4 @@
-"""The preprocessor and the booster as `pyspark.ml` stages, for use in a `Pipeline`.
+"""The cleaning steps, the whole preprocessor and the booster as `pyspark.ml` stages.
 
 Fitted stages keep their state in params, so `PipelineModel.save` and `load` work as usual.
 """
@@ -7,27 +7,35 @@ from __future__ import annotations
 
 from dataclasses import asdict, astuple
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.param import Param, Params
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable, DefaultParamsWriter
 from pyspark.sql import DataFrame
 
+from loanloom.functions.missing import replace_sentinel, without_nan
 from loanloom.functions.risk import probability_of
 from loanloom.functions.sql import quoted
 from loanloom.learning.boosting import Booster
 from loanloom.learning.objective import DEFAULT_PARAMS, BoostingParams
 from loanloom.models.encoding import Feature
 from loanloom.models.forest import Forest
-from loanloom.operators.preprocessing import MAX_MISSING_SHARE, NOT_FEATURES, encode, fit_encoding
+from loanloom.operators.preprocessing import (
+    MAX_MISSING_SHARE,
+    NOT_FEATURES,
+    count_missing,
+    encode,
+    fit_encoding,
+)
 from loanloom.operators.scoring import with_margin
+from loanloom.sources.registry import copy_level_tables
 
 
 class _Saveable(DefaultParamsReadable, DefaultParamsWritable):
     """A stage that is saved and loaded through its params."""
 
 
-class Preprocessor(Estimator, _Saveable):
-    """Learns cleaning and encoding, from the train rows alone if there is a `split_name`."""
+class _SparsenessLearner(Estimator, _Saveable):
+    """An estimator that leaves out columns with more than a share of missing values."""
 
     maxMissingShare = Param(Params._dummy(), "maxMissingShare", "sparser columns are dropped")
 
@@ -35,13 +43,52 @@ class Preprocessor(Estimator, _Saveable):
         super().__init__()
         self._set(maxMissingShare=max_missing_share)
 
+
+def _train_rows(dataset: DataFrame) -> DataFrame:
+    return dataset.where("split_name = 'train'") if "split_name" in dataset.columns else dataset
+
+
+class NeverEmployedFlag(Transformer, _Saveable):
+    """Nulls the never-employed marker and adds `days_employed_anom`, if the column is there."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return replace_sentinel(dataset)
+
+
+class SparseColumnFilter(_SparsenessLearner):
+    """Learns which columns are too often null or NaN, from the train rows if they are marked."""
+
+    def _fit(self, dataset: DataFrame) -> SparseColumnFilterModel:
+        columns = [name for name in dataset.columns if name not in NOT_FEATURES]
+        gaps = count_missing(without_nan(_train_rows(dataset)), columns)
+        sparse = gaps.sparse_columns(self.getOrDefault(self.maxMissingShare))
+        return SparseColumnFilterModel()._set(sparseColumns=sparse)
+
+
+class SparseColumnFilterModel(Model, _Saveable):
+    """Drops the learned columns, however full they are now. Absent ones are no error."""
+
+    sparseColumns = Param(Params._dummy(), "sparseColumns", "the columns to drop")
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.drop(*self.getOrDefault(self.sparseColumns))
+
+
+class Preprocessor(_SparsenessLearner):
+    """Learns cleaning and encoding, from the train rows alone if there is a `split_name`."""
+
     def _fit(self, dataset: DataFrame) -> PreprocessorModel:
-        if "split_name" in dataset.columns:
-            dataset = dataset.where("split_name = 'train'")
-        encoding = fit_encoding(dataset, self.getOrDefault(self.maxMissingShare))
+        encoding = fit_encoding(_train_rows(dataset), self.getOrDefault(self.maxMissingShare))
         return PreprocessorModel()._set(features=[astuple(feature) for feature in encoding])
 
 
+class _WriterWithLevelTables(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        encoding = copy_level_tables(self.sparkSession, self.instance.encoding, f"{path}/levels")
+        moved = self.instance.copy()._set(features=[astuple(feature) for feature in encoding])
+        DefaultParamsWriter(moved).saveImpl(path)
+
+
 class PreprocessorModel(Model, _Saveable):
     """Replaces all columns but key, label and `split_name` by the gap-free array `features`."""
 
@@ -50,7 +97,10 @@ class PreprocessorModel(Model, _Saveable):
     @property
     def encoding(self) -> list[Feature]:
         rows = self.getOrDefault(self.features)
-        return [Feature(*values, tuple(levels)) for *values, levels in rows]
+        return [Feature(*values, tuple(levels), table) for *values, levels, table in rows]
+
+    def write(self) -> DefaultParamsWriter:
+        return _WriterWithLevelTables(self)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         keep = [name for name in NOT_FEATURES if name in dataset.columns]

@@ -15,7 +15,8 @@ class Feature:
     """One model input. A missing value gives `fill_value`; any other depends on `kind`.
 
     `NUMERIC` gives the number, `BINARY` the text's place in `levels` (-1 if it is not there), and
-    `INDICATOR` 1 if the text is in `levels` and otherwise 0.
+    `INDICATOR` 1 if the text is in `levels` and otherwise 0. Levels that are too many to list lie
+    in the Parquet table at `level_table` instead, as rows of a `level` and the `code` it gives.
     """
 
     name: str
@@ -23,14 +24,19 @@ class Feature:
     input_column: str
     fill_value: float
     levels: tuple[str, ...] = ()
+    level_table: str | None = None
 
-    def sql(self, source: str) -> str:
-        """The encoded value of the SQL expression `source`. It is never null."""
+    def sql(self, source: str, stored_code: str = "NULL") -> str:
+        """The encoded value of the SQL expression `source`. It is never null.
+
+        With a level table, `stored_code` must be the column that joining it to `source` gives.
+        """
         fill = double_literal(self.fill_value)
         if self.kind == NUMERIC:
             return f"coalesce(double({source}), {fill})"
         if not self.levels:
-            return f"if({source} IS NULL, {fill}, {-1 if self.kind == BINARY else 0}D)"
+            unseen = -1 if self.kind == BINARY else 0
+            return f"if({source} IS NULL, {fill}, coalesce(double({stored_code}), {unseen}D))"
         levels = text_list(self.levels)
         if self.kind == BINARY:
             code = f"array_position(array({levels}), string({source})) - 1"

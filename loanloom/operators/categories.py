@@ -1,7 +1,6 @@
 """Coding text columns by joining them to their training levels, however many there are.
 
-A saved model has to carry its levels with it, so `preprocessing` bounds their number. Here the
-levels stay in a table, and only the few commonest of each column are ever collected.
+The levels stay in a table, and only the few commonest of each column are ever collected.
 """
 
 from __future__ import annotations
@@ -13,17 +12,10 @@ from pyspark.sql import DataFrame
 from loanloom.frames import aggregate, text_cells
 from loanloom.functions.sql import int_at, quoted, text_array, text_at
 from loanloom.operators.joins import lookup, lookup_columns
-from loanloom.operators.ordering import running_totals
-from loanloom.operators.preprocessing import (
-    MAX_INDICATORS,
-    UNKNOWN_LEVEL,
-    collect_levels,
-    indicator_features,
-)
+from loanloom.operators.levels import LEVEL, commonest_levels, level_counts, with_sorted_places
+from loanloom.operators.preprocessing import MAX_INDICATORS, UNKNOWN_LEVEL, indicator_features
 from loanloom.sources.storage import checkpointed
 
-_LEVEL = ["column_no", "value"]
-
 
 def ordinal_codes(
     frame: DataFrame, train: DataFrame, columns: Sequence[str], keep: Sequence[str]
@@ -32,9 +24,7 @@ def ordinal_codes(
 
     A missing value gets the place of the commonest level, and an unseen one -1.
     """
-    counts = aggregate(text_cells(train, columns).dropna(), _LEVEL, {"n": "count(*)", "one": "1L"})
-    places = running_totals(counts, ["column_no"], "value", ["one"])
-    codes = places.selectExpr(*_LEVEL, "n", "int(one_through - 1) AS found")
+    codes = with_sorted_places(level_counts(train, columns)).withColumnRenamed("code", "found")
     modes = dict(aggregate(codes, ["column_no"], {"mode": "min_by(found, (-n, found))"}).collect())
     coded = (
         f"if({name} IS NULL, {modes.get(no, -1)}, coalesce(found[{no}], -1)) AS {name}"
@@ -52,13 +42,11 @@ def one_hot_positions(
 ) -> DataFrame:
     """The sparse form of one-hot encoding: for each row and column, the indicator that is 1."""
     filled = {"value": UNKNOWN_LEVEL}
-    counts = aggregate(text_cells(train, columns).fillna(filled), _LEVEL, {"n": "count(*)"})
+    counts = aggregate(text_cells(train, columns).fillna(filled), LEVEL, {"n": "count(*)"})
     counts = checkpointed(counts)
-    rank = "row_number() OVER (PARTITION BY column_no ORDER BY n DESC, value DESC) AS rank"
-    commonest = counts.selectExpr("*", rank).where(f"rank <= {max_indicators}").drop("rank")
     indicators = [
         indicator_features(name, levels, max_indicators)
-        for name, levels in collect_levels(commonest, columns).items()
+        for name, levels in commonest_levels(counts, columns, max_indicators).items()
     ]
 
     # A training level without an indicator of its own sets the last one, the pool.
@@ -66,8 +54,8 @@ def one_hot_positions(
     names = ", ".join(text_array(f.name for f in features) for features in indicators)
     n_indicators = int_at(map(len, indicators), "column_no")
     own = f"nullif(int(array_position(array({levels})[column_no], value)), 0)"
-    numbers = counts.selectExpr(*_LEVEL, f"coalesce({own}, {n_indicators}) - 1 AS indicator_no")
-    return lookup(text_cells(frame, columns, keep).fillna(filled), numbers, _LEVEL).selectExpr(
+    numbers = counts.selectExpr(*LEVEL, f"coalesce({own}, {n_indicators}) - 1 AS indicator_no")
+    return lookup(text_cells(frame, columns, keep).fillna(filled), numbers, LEVEL).selectExpr(
         *keep,
         f"{text_at(columns, 'column_no')} AS column_name",
         "indicator_no",

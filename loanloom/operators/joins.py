@@ -20,7 +20,11 @@ def lookup_table(table: DataFrame) -> DataFrame:
     shuffle, and since it is then a plain scan, adaptive execution can split the partitions of hot
     keys; it cannot do that for a join that sits directly on an aggregate.
     """
-    stored = checkpointed(table)
+    return measured(checkpointed(table))
+
+
+def measured(stored: DataFrame) -> DataFrame:
+    """A stored table, marked for a broadcast or a shuffle join by the size of its rows."""
     lengths = [f"coalesce(octet_length({quoted(name)}), 0)" for name in text_columns(stored)]
     row_bytes = " + ".join([f"{_fixed_row_bytes(stored)}L", *lengths])
     return broadcast_if_small(stored, stored.selectExpr(f"sum({row_bytes})").first()[0] or 0)

@@ -24,9 +24,13 @@ def application_features(book: LoanBook) -> DataFrame:
     Each table is shuffled once, by applicant: the join reuses the partitioning of the rollups.
     An applicant without rows in a history table has nulls in its features, counts included.
     """
-    applications = plain_numbers(book(APPLICATIONS))
-    history = history_features(book).hint("merge")
-    return with_domain_features(applications.join(history, APPLICANT, "left"))
+    return with_history(book(APPLICATIONS), history_features(book))
+
+
+def with_history(applications: DataFrame, history: DataFrame) -> DataFrame:
+    """Applications with the given history features and their own domain features."""
+    joined = plain_numbers(applications).join(history.hint("merge"), APPLICANT, "left")
+    return with_domain_features(joined)
 
 
 def record_features(book: LoanBook) -> DataFrame:
@@ -43,11 +47,11 @@ def feature_matrix(book: LoanBook) -> DataFrame:
     return labelled(application_features(book))
 
 
-def history_features(book: LoanBook) -> DataFrame:
-    """The 46 history features of every applicant who occurs in any history table.
+def history_features(book: LoanBook, only: DataFrame | None = None) -> DataFrame:
+    """The 46 history features of every applicant in any history table, or of `only` some.
 
     Each rollup has at most one row per applicant, so stacking them and folding each applicant's
     rows into one is a full outer join that needs neither sorts nor another shuffle.
     """
-    stacked = union_all(rollup.of(book(rollup.table)) for rollup in ROLLUPS)
+    stacked = union_all(rollup.of(book(rollup.table), only) for rollup in ROLLUPS)
     return aggregate(stacked, [APPLICANT], {name: f"max({name})" for name in HISTORY_FEATURES})

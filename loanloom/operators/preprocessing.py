@@ -1,22 +1,30 @@
 """Learning how to clean and encode a table from its training rows, and applying that to any rows.
 
-Fitting takes a few aggregations over all columns at once. Applying is a plain projection.
+Fitting takes a few aggregations over all columns at once. Applying is a projection, and a join
+for each column whose levels are too many to list.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from loanloom.frames import collect_bounded, numeric_columns, text_cells, text_columns
+from loanloom.frames import numeric_columns, text_columns
 from loanloom.functions.missing import plain_numbers, replace_sentinel
 from loanloom.functions.sql import double_array, double_literal, quoted, text_at
 from loanloom.models.encoding import BINARY, INDICATOR, NUMERIC, Encoding, Feature
+from loanloom.operators.levels import (
+    FeatureValues,
+    commonest_levels,
+    level_counts,
+    with_sorted_places,
+)
 from loanloom.operators.quantiles import exact_medians
 from loanloom.session import concurrently
 from loanloom.sources.catalog import APPLICANT, IS_LABELLED, LABEL
+from loanloom.sources.storage import scratch_folder
 
 NOT_FEATURES = (APPLICANT, LABEL, "split_name")
 
@@ -26,8 +34,10 @@ UNKNOWN_LEVEL = "Unknown"
 MAX_INDICATORS = 20
 MAX_MISSING_SHARE = 0.6
 
-# An encoding remembers every level it has seen, and is part of a model that each task receives.
-MAX_LEVELS = 200_000
+# Hand-typed text has ever more levels. From this many on, a column's are joined, not listed.
+MAX_LISTED_LEVELS = 500
+
+_IS_UNKNOWN = f"(value IS NULL OR value = '{UNKNOWN_LEVEL}')"
 
 
 def cleaned(frame: DataFrame) -> DataFrame:
@@ -56,21 +66,6 @@ def count_missing(train: DataFrame, columns: Sequence[str]) -> Missingness:
     return Missingness(n_rows, {name: n_rows - n for name, n in zip(columns, n_present)})
 
 
-def count_levels(train: DataFrame, columns: Sequence[str]) -> dict[str, dict[str | None, int]]:
-    """How often each value of each text column occurs, null included."""
-    return collect_levels(text_cells(train, columns).groupBy("column_no", "value").count(), columns)
-
-
-def collect_levels(counts: DataFrame, columns: Sequence[str]) -> dict[str, dict[str | None, int]]:
-    """Rows of (column number, level, count) by column name."""
-    what = "distinct values in the text columns; leave out identifiers and free text"
-    rows = collect_bounded(counts, MAX_LEVELS, what)
-    levels = {name: {} for name in columns}
-    for column_no, level, n_rows in zip(*rows.to_pydict().values()):
-        levels[columns[column_no]][level] = n_rows
-    return levels
-
-
 def numeric_feature(column: str, fill_value: float) -> Feature:
     return Feature(f"{NUMERIC}__{column}", NUMERIC, column, fill_value)
 
@@ -114,22 +109,47 @@ def fit_encoding(train: DataFrame, max_missing_share: float = MAX_MISSING_SHARE)
     """
     rows = cleaned(train)
     numbers, texts = numeric_columns(rows, NOT_FEATURES), text_columns(rows, NOT_FEATURES)
+    counts = level_counts(rows, texts)
     n_rows, medians, levels = concurrently(
         rows.sparkSession,
         rows.count,
         lambda: exact_medians(rows, numbers),
-        lambda: count_levels(rows, texts),
+        lambda: commonest_levels(counts, texts, MAX_LISTED_LEVELS, first=_IS_UNKNOWN),
     )
-    features = [numeric_feature(name, median.value) for name, median in medians.items()]
-    features += [binary_feature(name, levels[name]) for name in BINARY_COLUMNS if levels.get(name)]
-    for name in texts:
-        if name not in BINARY_COLUMNS:
-            features += indicator_features(name, levels[name])
-
     n_missing = {name: n_rows - median.n_values for name, median in medians.items()}
-    n_missing |= {name: counts.get(None, 0) for name, counts in levels.items()}
+    n_missing |= {name: listed.get(None, 0) for name, listed in levels.items()}
     sparse = Missingness(n_rows, n_missing).sparse_columns(max_missing_share)
-    return [feature for feature in features if feature.input_column not in sparse]
+
+    def features_of(name: str) -> list[Feature]:
+        if name in medians:
+            return [numeric_feature(name, medians[name].value)]
+        listed, own = levels[name], counts.where(f"column_no = {texts.index(name)}")
+        if name in BINARY_COLUMNS:
+            *others, last = [binary_feature(name, listed)]
+        else:
+            *others, last = indicator_features(name, listed)
+        if len(listed) == MAX_LISTED_LEVELS:
+            last = _with_level_table(last, others, own)
+        return [*others, last]
+
+    binary = [name for name in BINARY_COLUMNS if levels.get(name)]
+    other_texts = [name for name in texts if name not in BINARY_COLUMNS and levels[name]]
+    dense = (name for name in (*medians, *binary, *other_texts) if name not in sparse)
+    return [feature for name in dense for feature in features_of(name)]
+
+
+def _with_level_table(feature: Feature, siblings: Sequence[Feature], counts: DataFrame) -> Feature:
+    """A code or a pool that was made from the commonest levels, extended to all of them."""
+    if feature.kind == BINARY:
+        codes, mode = with_sorted_places(counts), feature.levels[int(feature.fill_value)]
+        feature = replace(feature, fill_value=float(codes.where(codes.value == mode).first().code))
+    else:
+        levels = counts.select("value").fillna(UNKNOWN_LEVEL).distinct()
+        pooled = levels.where(~levels.value.isin([sibling.levels[0] for sibling in siblings]))
+        codes = pooled.selectExpr("value", "1 AS code")
+    path = f"{scratch_folder(counts.sparkSession, 'levels')}/rows"
+    codes.selectExpr("value AS level", "code").write.parquet(path)
+    return replace(feature, levels=(), level_table=path)
 
 
 def encode(frame: DataFrame, encoding: Encoding, keep: Sequence[str]) -> DataFrame:
@@ -137,10 +157,9 @@ def encode(frame: DataFrame, encoding: Encoding, keep: Sequence[str]) -> DataFra
 
     Columns that the encoding does not know are ignored, and absent ones count as missing.
     """
-    rows = cleaned(frame)
-    columns = set(rows.columns)
-    values = double_array(feature.sql(feature.source_in(columns)) for feature in encoding)
-    return rows.selectExpr(*keep, f"{values} AS features")
+    values = FeatureValues(cleaned(frame))
+    features = double_array(map(values.sql, encoding))
+    return values.rows.selectExpr(*keep, f"{features} AS features")
 
 
 def encoded_cells(encoded: DataFrame, encoding: Encoding) -> DataFrame:

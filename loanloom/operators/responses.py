@@ -41,15 +41,19 @@ def score_requests(
 
 
 def explain_requests(
-    valid: DataFrame, run: ModelRun, n_reasons: int = N_REASONS, bands: RiskBands = DEFAULT_BANDS
+    valid: DataFrame,
+    run: ModelRun,
+    n_reasons: int = N_REASONS,
+    bands: RiskBands = DEFAULT_BANDS,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Score checked requests and give each its strongest `reasons`, all unrounded."""
-    keep = ["request_id", CALLER_ID]
+    keep = ["request_id", CALLER_ID, *keep]
     features = request_features(valid, keep)
     return score_with_reasons(features, run, keep, n_reasons, bands)
 
 
-def as_responses(explained: DataFrame) -> DataFrame:
+def as_responses(explained: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One rounded response per request. Band and directions come from the unrounded figures."""
 
     def as_shown(reason: Column) -> Column:
@@ -66,6 +70,7 @@ def as_responses(explained: DataFrame) -> DataFrame:
         "risk_band",
         "model_run_id",
         F.struct(F.transform("reasons", as_shown).alias("top_drivers")).alias("shap_explanation"),
+        *keep,
     )
 
 

@@ -27,10 +27,15 @@ class Rollup:
     features: Mapping[str, str]
     derive: Callable[[DataFrame], DataFrame] | None = None
 
-    def of(self, history: DataFrame) -> DataFrame:
-        """One row per applicant of a batch or streaming frame. Rows without one are left out."""
+    def of(self, history: DataFrame, only: DataFrame | None = None) -> DataFrame:
+        """One row per applicant of a batch or streaming frame. Rows without one are left out.
+
+        The applicants of `only` are picked from the aggregated rows, so raw rows are never
+        shuffled by applicant. If they are few enough to broadcast, Spark picks them at the scan.
+        """
         rows = plain_numbers(history.where(f"{APPLICANT} IS NOT NULL"))
-        return aggregate(self.derive(rows) if self.derive else rows, [APPLICANT], self.features)
+        rollup = aggregate(self.derive(rows) if self.derive else rows, [APPLICANT], self.features)
+        return rollup if only is None else rollup.join(only, APPLICANT, "left_semi")
 
 
 def _total(column: str) -> str:

@@ -2,7 +2,7 @@
 
 Inputs are encoded in the JVM, and only the features that the trees split on, so the optimizer
 prunes every other column and aggregate from the plan. The trees then run on Arrow batches.
-Nothing here shuffles.
+Nothing here shuffles, unless a feature has a level table too large to broadcast.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from loanloom.functions.sql import double_array
 from loanloom.models.forest import Forest
 from loanloom.models.run import ModelRun
 from loanloom.operators.arrays import as_columns, as_lists
+from loanloom.operators.levels import FeatureValues
 
 # Takes a features-by-rows batch and returns new columns for those rows.
 BatchFunction = Callable[[np.ndarray], list[pa.Array]]
@@ -42,8 +43,7 @@ class ModelInputs:
     """
 
     def __init__(self, frame: DataFrame):
-        self._rows = replace_sentinel(frame)
-        self._available = set(self._rows.columns)
+        self._values = FeatureValues(replace_sentinel(frame))
         self._columns: list[str] = []
 
     def request(self, sql: str) -> int:
@@ -66,12 +66,11 @@ class ModelInputs:
 
     def _feature_sql(self, scenario: Scenario, feature_no: int) -> str:
         feature = scenario.run.encoding[feature_no]
-        own_source = feature.source_in(self._available)
-        return feature.sql(scenario.overrides.get(feature.input_column, own_source))
+        return self._values.sql(feature, scenario.overrides.get(feature.input_column))
 
     def encoded(self, keep: Sequence[str]) -> DataFrame:
         """The `keep` columns and, last, an array of the requested inputs."""
-        return self._rows.selectExpr(*keep, f"{double_array(self._columns)} AS inputs")
+        return self._values.rows.selectExpr(*keep, f"{double_array(self._columns)} AS inputs")
 
     def map(self, keep: Sequence[str], schema: str, compute: BatchFunction) -> DataFrame:
         """The `keep` columns, and those that `compute` makes from each batch of the inputs."""
@@ -128,23 +127,6 @@ def chosen_margins(
     return inputs.map(keep, "margin double", compute)
 
 
-def staged_margins(frame: DataFrame, runs: Sequence[ModelRun], keep: Sequence[str]) -> DataFrame:
-    """One row per input row, `run_no` and `tree_no`, with the `margin` through that tree."""
-    inputs = ModelInputs(frame)
-    forests = [inputs.bind(Scenario(run)) for run in runs]
-
-    def compute(columns: np.ndarray) -> list[pa.Array]:
-        stages = [margins for forest in forests for margins in forest.staged_margins(columns)]
-        lengths = np.tile([len(forest.trees) for forest in forests], columns.shape[1])
-        offsets = np.concatenate([[0], lengths.cumsum()]).astype(np.int32)
-        per_run = pa.ListArray.from_arrays(offsets, np.array(stages, dtype=float).T.ravel())
-        return [as_lists(per_run, columns.shape[1])]
-
-    nested = inputs.map(keep, "runs array<array<double>>", compute)
-    by_run = nested.selectExpr(*keep, "posexplode(runs) AS (run_no, margins)")
-    return by_run.selectExpr(*keep, "run_no", "posexplode(margins) AS (tree_no, margin)")
-
-
 def with_rating(margins: DataFrame, run: ModelRun, bands: RiskBands = DEFAULT_BANDS) -> DataFrame:
     """Add `default_probability`, `risk_band` and `model_run_id` to rows that have a `margin`."""
     return margins.withColumn("default_probability", probability_of("margin")).withColumns(

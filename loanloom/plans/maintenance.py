@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -13,11 +12,10 @@ from loanloom.functions.sql import double_literal
 from loanloom.learning.calibration import Calibration, fit_calibration
 from loanloom.learning.objective import DEFAULT_PARAMS, BoostingParams
 from loanloom.learning.refit import refit_leaves
-from loanloom.learning.validation import EarlyStopping
+from loanloom.learning.replay import replay_early_stopping
 from loanloom.models.run import ModelRun
 from loanloom.operators.matrix import application_features, feature_matrix
-from loanloom.operators.metrics import roc_auc
-from loanloom.operators.scoring import score, staged_margins
+from loanloom.operators.scoring import score
 from loanloom.operators.split import DEFAULT_SPLIT, SplitSettings, fit_split, split_features
 from loanloom.sources.catalog import APPLICANT, APPLICATIONS, LABEL
 from loanloom.sources.registry import ModelRegistry
@@ -27,37 +25,31 @@ from loanloom.sources.tables import LoanBook
 
 def trim_runs(
     book: LoanBook,
-    runs: Sequence[ModelRun],
+    groups: Iterable[Sequence[ModelRun]],
     destination: ModelRegistry,
     patience: int = DEFAULT_PARAMS.patience,
     split: SplitSettings = DEFAULT_SPLIT,
 ) -> DataFrame:
     """Replay early stopping on today's validation rows, and save each run cut off at its best.
 
+    A copy stays in its original's experiment, and copies are made in the order given, so the copy
+    of the current run becomes the current one if runs come oldest first.
+
     Returns every run's validation ROC-AUC tree by tree, up to where training would have stopped.
     """
-    val = split_features(book, ["val"], split)
-    curves = roc_auc(staged_margins(val, runs, [LABEL]), ["run_no", "tree_no"], "margin")
-    stoppings = defaultdict(lambda: EarlyStopping(patience))
-    for run_no, _, auc in sorted(curves.dropna().collect()):
-        if not stoppings[runs[run_no]].should_stop:
-            stoppings[runs[run_no]].record(auc)
-
-    destination.save(
-        *(
-            run.successor(
-                run.forest.first_trees(stopping.trees_to_keep),
-                destination.experiment,
-                {"val": {"roc_auc": stopping.best_auc}},
-            )
-            for run, stopping in stoppings.items()
-        )
-    )
-    report = [
-        (run.run_id, tree_no, auc, tree_no + 1 == stopping.trees_to_keep)
-        for run, stopping in stoppings.items()
-        for tree_no, auc in enumerate(stopping.history)
-    ]
+    val, report = split_features(book, ["val"], split), []
+    for runs in groups:
+        copies = []
+        for run, stopping in zip(runs, replay_early_stopping(val, runs, patience)):
+            if stopping.best_auc is not None:
+                forest = run.forest.first_trees(stopping.trees_to_keep)
+                facts = {"val": {"roc_auc": stopping.best_auc}}
+                copies.append(run.successor(forest, run.experiment, facts))
+                report += [
+                    (run.run_id, tree_no, auc, tree_no + 1 == stopping.trees_to_keep)
+                    for tree_no, auc in enumerate(stopping.history)
+                ]
+        destination.save(*copies)
     schema = "run_id string, round_no int, val_auc double, is_best boolean"
     return small_table(destination.spark, report, schema)
 

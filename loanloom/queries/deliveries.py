@@ -7,13 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.frames import table_cells
-from loanloom.functions.missing import plain_numbers
+from loanloom.ml import NeverEmployedFlag, SparseColumnFilter, SparseColumnFilterModel
+from loanloom.operators.leakage import leakage_by_file
+from loanloom.operators.matrix import labelled
 from loanloom.operators.quality import schema_conformance
 from loanloom.plans import merging
 from loanloom.plans.ingest import ParquetFolder, load_delivery
 from loanloom.session import concurrently
 from loanloom.sources.catalog import APPLICANT, APPLICATIONS, BUREAU, CSV_LINES
-from loanloom.sources.delivery import SOURCES, Delivery, Source, sources_of
+from loanloom.sources.delivery import ANY_FILE, SOURCES, Delivery, Source, sources_of
 from loanloom.sources.storage import scratch_folder
 from loanloom.sources.tables import read_spread, read_table, replace_table
 
@@ -37,6 +39,27 @@ def union_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_cells(read_table(spark, output, APPLICATIONS), [APPLICANT])
 
 
+def file_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns that may give the label away, in each landed file whatever its name."""
+    flags = leakage_by_file(_landed(spark, data_dir, [ANY_FILE]))
+    return flags.withColumnRenamed("source_file", "file_id")
+
+
+def replay_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save two cleaning stages learned on held applications, and apply them to delivered ones."""
+    output = scratch_folder(spark, "cleaning")
+    held = labelled(read_table(spark, data_dir, APPLICATIONS))
+    flag = NeverEmployedFlag()
+    flag.save(f"{output}/flag")
+    SparseColumnFilter().fit(flag.transform(held)).save(f"{output}/filter")
+
+    sources = sources_of(APPLICATIONS)
+    rows = _landed(spark, data_dir, sources).typed(sources)
+    rows = NeverEmployedFlag.load(f"{output}/flag").transform(rows)
+    rows = SparseColumnFilterModel.load(f"{output}/filter").transform(rows)
+    return table_cells(replace_table(rows, f"{output}/applications"), [APPLICANT])
+
+
 def upsert_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge delivered applications into the held ones, and return the merged table's cells."""
     store = merging.ApplicationStore(spark, scratch_folder(spark, "applications"))
@@ -46,7 +69,7 @@ def upsert_applications(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: store.start(read_table(spark, data_dir, APPLICATIONS)),
     )
     store.merge(delivery)
-    cells = table_cells(plain_numbers(store.applications.read()), [APPLICANT, "merge_action"])
+    cells = table_cells(store.applications.read(), [APPLICANT, "merge_action"])
     return cells.selectExpr("* EXCEPT (merge_action)", "merge_action")
 
 

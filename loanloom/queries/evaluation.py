@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.frames import small_table
+from loanloom.frames import small_table, union_all
 from loanloom.functions.risk import probability_of
 from loanloom.operators import fairness, metrics, model_reports
 from loanloom.operators.matrix import application_features, feature_matrix
@@ -28,16 +28,16 @@ def predict_probability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact ROC-AUC, Gini and average precision of every saved run on validation and test."""
-    registry = ModelRegistry(spark, data_dir)
+    groups = ModelRegistry(spark, data_dir).load_in_groups()
     held_out = split_features(stored_book(spark, data_dir), model_reports.HELD_OUT)
-    return model_reports.evaluate_runs(held_out, registry.load_all(registry.entries()))
+    return union_all(model_reports.evaluate_runs(held_out, runs) for runs in groups)
 
 
 def approx_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's ROC-AUC (within 0.002) and average precision (within 0.01) on labelled rows."""
-    registry = ModelRegistry(spark, data_dir)
+    groups = ModelRegistry(spark, data_dir).load_in_groups()
     matrix = feature_matrix(stored_book(spark, data_dir))
-    return model_reports.estimate_runs(matrix, registry.load_all(registry.entries()))
+    return union_all(model_reports.estimate_runs(matrix, runs) for runs in groups)
 
 
 def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from loanloom.functions.derived import (
 )
 from loanloom.functions.missing import plain_numbers
 from loanloom.operators import rollups
+from loanloom.operators.labels import early_defaults
 from loanloom.plans.features import write_feature_matrix
 from loanloom.sources import catalog
 from loanloom.sources.catalog import APPLICANT, LOAN
@@ -40,6 +41,12 @@ def domain_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_domain_features(applications).select(APPLICANT, *DOMAIN_FEATURES)
 
 
+def early_default_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each granted loan, whether it was three days late within its first three instalments."""
+    book = stored_book(spark, data_dir)
+    return early_defaults(book(catalog.INSTALLMENTS_PAYMENTS), book(catalog.PREVIOUS_APPLICATIONS))
+
+
 def _rolled_up(spark: SparkSession, data_dir: str, rollup: rollups.Rollup) -> DataFrame:
     return rollup.of(read_table(spark, data_dir, rollup.table))
 

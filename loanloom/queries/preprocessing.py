@@ -7,7 +7,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.frames import numeric_columns, small_table, table_cells, text_columns
+from loanloom.frames import (
+    aggregate,
+    numeric_columns,
+    small_table,
+    table_cells,
+    text_columns,
+    union_all,
+)
 from loanloom.functions import missing
 from loanloom.operators.categories import one_hot_positions, ordinal_codes
 from loanloom.operators.matrix import feature_matrix, labelled
@@ -38,11 +45,10 @@ def replace_sentinel(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the applications without their mostly missing columns, and report on each column."""
     stored = read_spread(spark, data_dir, APPLICATIONS, APPLICANT)
-    applications = cleaned(stored).drop("days_employed_anom")
-    columns = [name for name in applications.columns if name not in NOT_FEATURES]
-    gaps = count_missing(labelled(applications), columns)
+    columns = [name for name in stored.columns if name not in NOT_FEATURES]
+    gaps = count_missing(labelled(cleaned(stored)), columns)
     sparse = gaps.sparse_columns()
-    scratch_table(applications.drop(*sparse), "dense-applications")
+    scratch_table(stored.drop(*sparse), "dense-applications")
     return small_table(
         spark,
         [(name, n, gaps.share(name), name in sparse) for name, n in gaps.n_missing.items()],
@@ -76,7 +82,15 @@ def fit_preprocessor(spark: SparkSession, data_dir: str) -> DataFrame:
     encoding = fit_encoding(fit_split(matrix).rows_of(matrix, "train"))
     save_encoding(spark, encoding, f"{output}/encoding")
     saved = spark.read.parquet(f"{output}/encoding")
-    return saved.selectExpr("* EXCEPT (levels)", "array_join(levels, '|') AS level_list")
+    stored_levels = [
+        spark.read.parquet(feature.level_table).selectExpr(f"{no}L AS feature_no", "level")
+        for no, feature in enumerate(encoding)
+        if feature.level_table
+    ]
+    levels = union_all([saved.selectExpr("feature_no", "explode(levels) AS level"), *stored_levels])
+    listed = {"level_list": "array_join(sort_array(collect_list(level)), '|')"}
+    lists = aggregate(levels, ["feature_no"], listed)
+    return saved.drop("levels").join(lists, "feature_no", "left").fillna({"level_list": ""})
 
 
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

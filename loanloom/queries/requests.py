@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.frames import union_all
 from loanloom.models.encoding import Encoding
-from loanloom.operators import drift, responses
+from loanloom.operators import drift, responses, serving
 from loanloom.operators.matrix import labelled
 from loanloom.plans import scoring
 from loanloom.sources.catalog import APPLICATIONS, SCORE_REQUESTS
@@ -72,3 +72,11 @@ def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     run = ModelRegistry(spark, data_dir).load()
     valid = _valid_once(spark, data_dir, run.used_inputs)
     return drift.score_drift(responses.score_requests(valid, run, ["sent_at"]))
+
+
+def served_score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Week by week, how well the scores that callers got ranked the outcomes now known."""
+    registry = ModelRegistry(spark, data_dir)
+    groups = (runs[::-1] for runs in registry.load_in_groups(registry.deployments()[::-1]))
+    served = serving.served_scores(_logged(spark, data_dir), groups)
+    return serving.weekly_quality(served, read_table(spark, data_dir, APPLICATIONS))

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from datetime import datetime
 from typing import NamedTuple
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.frames import collect_bounded, small_table
-from loanloom.models.encoding import Feature
+from loanloom.frames import small_table
+from loanloom.models.encoding import Encoding, Feature
 from loanloom.models.forest import Forest
 from loanloom.models.run import DEFAULT_EXPERIMENT, Facts, ModelRun
 from loanloom.session import in_parallel
@@ -18,8 +20,8 @@ from loanloom.sources.catalog import MODEL_FACTS, MODEL_FEATURES, MODEL_NODES, M
 from loanloom.sources.storage import exists
 from loanloom.sources.tables import read_table, table_path
 
-# Models are sent to every task that scores with them; this keeps them near 100 MB at the most.
-MAX_MODEL_ROWS = 2_000_000
+# Models are sent to every task that scores with them; this keeps a group of them near 50 MB.
+NODES_PER_GROUP = 1_000_000
 
 
 class NoModelError(LookupError):
@@ -51,7 +53,7 @@ class ModelRegistry:
         """The runs of all experiments, oldest first; of equal age, the lesser id first."""
         if not exists(self.spark, table_path(self.folder, MODEL_RUNS)):
             return []
-        rows = collect_bounded(self._read(MODEL_RUNS), MAX_MODEL_ROWS, "runs").to_pylist()
+        rows = self._read(MODEL_RUNS).toArrow().to_pylist()
         entries = (RunEntry(**row) for row in rows)
         return sorted(entries, key=lambda entry: (entry.started_at, entry.run_id))
 
@@ -76,7 +78,8 @@ class ModelRegistry:
     def load_encoding(self, run_id: str | None = None) -> list[Feature]:
         """Load a run's encoding without its trees."""
         entry = self.entry(run_id)
-        return _encoding(self._rows_by_run(MODEL_FEATURES, [entry])[entry.run_id])
+        rows = self._rows_by_run(MODEL_FEATURES, [entry])[entry.run_id]
+        return _encoding(rows, self._levels_of(entry.run_id))
 
     def load_all(self, entries: Sequence[RunEntry]) -> list[ModelRun]:
         """Load several runs with one scan of each table."""
@@ -89,7 +92,7 @@ class ModelRegistry:
         )
         return [
             ModelRun(
-                _encoding(features[entry.run_id]),
+                _encoding(features[entry.run_id], self._levels_of(entry.run_id)),
                 Forest.from_nodes(entry.base_margin, nodes[entry.run_id]),
                 entry.run_id,
                 entry.experiment,
@@ -99,11 +102,30 @@ class ModelRegistry:
             for entry in entries
         ]
 
+    def load_in_groups(self, entries: Sequence[RunEntry] | None = None) -> Iterator[list[ModelRun]]:
+        """Load any number of runs, by default all, in order and a bounded group at a time.
+
+        A group holds a single run, or at most `NODES_PER_GROUP` nodes. Without runs there is one
+        empty group.
+        """
+        entries = self.entries() if entries is None else entries
+        n_nodes = dict(self._read(MODEL_NODES).groupBy("run_id").count().collect() if entries else ())
+        group, size = [], 0
+        for entry in entries:
+            if group and size + n_nodes[entry.run_id] > NODES_PER_GROUP:
+                yield self.load_all(group)
+                group, size = [], 0
+            group.append(entry)
+            size += n_nodes[entry.run_id]
+        yield self.load_all(group)
+
     def save(self, *runs: ModelRun) -> None:
         """Add runs. Each gets its own partition of the tables, so others are never touched."""
         taken = {run.run_id for run in runs} & {entry.run_id for entry in self.entries()}
         if taken:
             raise ValueError(f"runs are never replaced, and these exist: {sorted(taken)}")
+        for run in runs:
+            copy_level_tables(self.spark, run.encoding, self._levels_of(run.run_id))
         parts = {
             MODEL_FEATURES: [row for run in runs for row in feature_rows(run.encoding, run.run_id)],
             MODEL_NODES: [(run.run_id, *node) for run in runs for node in run.forest.nodes()],
@@ -115,6 +137,9 @@ class ModelRegistry:
             [(run.run_id, run.experiment, run.started_at, run.forest.base_margin) for run in runs],
         )
 
+    def _levels_of(self, run_id: str) -> str:
+        return f"{self.folder}/model_levels/{quote(run_id, safe='')}"
+
     def _read(self, table: Table) -> DataFrame:
         return read_table(self.spark, self.folder, table)
 
@@ -124,8 +149,7 @@ class ModelRegistry:
             return rows
         stored = self._read(table)
         wanted = stored.where(stored.run_id.isin([entry.run_id for entry in entries]))
-        columns = collect_bounded(wanted, MAX_MODEL_ROWS, f"rows of {table.name}").to_pydict()
-        for run_id, *values in zip(*columns.values()):
+        for run_id, *values in zip(*wanted.toArrow().to_pydict().values()):
             rows[run_id].append(tuple(values))
         return rows
 
@@ -138,13 +162,25 @@ class ModelRegistry:
 
 
 def feature_rows(encoding: Sequence[Feature], run_id: str) -> list[tuple]:
-    """An encoding as rows of the `model_features` table."""
+    """An encoding as rows of the `model_features` table. A level table makes `levels` null."""
     return [
-        (run_id, no, f.name, f.kind, f.input_column, f.fill_value, f.levels)
+        (run_id, no, f.name, f.kind, f.input_column, f.fill_value, _listed_levels(f))
         for no, f in enumerate(encoding)
     ]
 
 
+def copy_level_tables(spark: SparkSession, encoding: Encoding, folder: str) -> list[Feature]:
+    """Copy an encoding's level tables to `<folder>/<feature_no>`, and refer to those copies."""
+
+    def copied(feature: Feature, path: str) -> Feature:
+        if feature.level_table in (None, path):
+            return feature
+        spark.read.parquet(feature.level_table).write.parquet(path, mode="overwrite")
+        return replace(feature, level_table=path)
+
+    return [copied(feature, f"{folder}/{no}") for no, feature in enumerate(encoding)]
+
+
 def fact_rows(run: ModelRun) -> list[tuple]:
     """A run's facts as rows of the `model_facts` table."""
     return [
@@ -156,18 +192,28 @@ def fact_rows(run: ModelRun) -> list[tuple]:
 
 def save_encoding(spark: SparkSession, encoding: Sequence[Feature], path: str) -> None:
     """Save an encoding that belongs to no run, with one row per feature."""
+    copy_level_tables(spark, encoding, f"{path}_levels")
     rows = small_table(spark, feature_rows(encoding, ""), MODEL_FEATURES.schema)
     rows.drop("run_id").coalesce(1).write.parquet(path, mode="overwrite")
 
 
 def load_encoding(spark: SparkSession, path: str) -> list[Feature]:
     """Load what `save_encoding` wrote."""
-    columns = collect_bounded(spark.read.parquet(path), MAX_MODEL_ROWS, "features").to_pydict()
-    return _encoding(list(zip(*columns.values())))
+    columns = spark.read.parquet(path).toArrow().to_pydict()
+    return _encoding(list(zip(*columns.values())), f"{path}_levels")
+
+
+def _listed_levels(feature: Feature) -> tuple[str, ...] | None:
+    return None if feature.level_table else feature.levels
 
 
-def _encoding(rows: list[tuple]) -> list[Feature]:
-    return [Feature(*values, tuple(levels)) for _, *values, levels in sorted(rows)]
+def _encoding(rows: list[tuple], level_tables: str) -> list[Feature]:
+    return [
+        Feature(*values, level_table=f"{level_tables}/{no}")
+        if levels is None
+        else Feature(*values, tuple(levels))
+        for no, *values, levels in sorted(rows)
+    ]
 
 
 def _facts(rows: list[tuple]) -> Facts:

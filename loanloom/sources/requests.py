@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from loanloom.frames import computed_once
 from loanloom.functions.derived import OUTSIDE_SCORES, with_domain_features
 from loanloom.functions.sql import quoted, text_list
-from loanloom.functions.strict_json import IS_MALFORMED, as_number, as_text, is_given, with_parsed
+from loanloom.functions.strict_json import (
+    IS_MALFORMED,
+    NO_SIZE_LIMITS,
+    as_number,
+    as_text,
+    is_given,
+    with_parsed,
+)
 from loanloom.models.encoding import NUMERIC, Feature
 from loanloom.sources.catalog import SCORE_REQUESTS
 from loanloom.sources.storage import cached
@@ -111,11 +118,12 @@ def typed_requests(valid: DataFrame) -> DataFrame:
     """Valid requests with a column per declared field, and the others' texts in `extra_fields`."""
     declared = text_list((CALLER_ID, *TEXT_FIELDS, *NUMBER_FIELDS))
     is_extra = f"(name, text) -> lower(name) NOT IN ({declared})"
+    members = f"from_json(payload, 'map<string, string>', map({NO_SIZE_LIMITS}))"
     return valid.selectExpr(
         "* EXCEPT (payload, outcome, failed_fields, fields)",
         *map(field, TEXT_FIELDS + AMOUNT_FIELDS + OUTSIDE_SCORES),
         *(f"try_cast({field(name)} AS BIGINT) AS {name}" for name in WHOLE_FIELDS),
-        f"map_filter(from_json(payload, 'map<string, string>'), {is_extra}) AS extra_fields",
+        f"map_filter({members}, {is_extra}) AS extra_fields",
     )
 
 

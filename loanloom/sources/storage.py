@@ -34,6 +34,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, location = hadoop_path(spark, path)
+    return file_system.isFile(location)
+
+
+def stamp(spark: SparkSession, path: str) -> int:
+    """Make an empty file unless it exists, and return its time in milliseconds since 1970."""
+    file_system, location = hadoop_path(spark, path)
+    file_system.createNewFile(location)
+    return file_system.getFileStatus(location).getModificationTime()
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     file_system, location = hadoop_path(spark, path)
     return file_system.getContentSummary(location).getLength()
@@ -48,13 +60,18 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
-    """The shared folder for intermediate results. Only a local session may leave it unnamed."""
+    """The shared folder for intermediate results.
+
+    Only a local session may leave it unnamed; it then gets a new one until the application ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="loanloom-")
+        file_system, location = hadoop_path(spark, folder)
+        file_system.deleteOnExit(location)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

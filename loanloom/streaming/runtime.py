@@ -27,9 +27,6 @@ class Inbox:
 
     With a `poll_interval` such as '10 seconds' a job runs until it is stopped. Without one it
     works through the files that are there and ends; the next start takes up the newer ones.
-
-    Jobs that count a request once remember every id. With a `max_delay` such as '7 days' they
-    forget older ones, which bounds their state, and ignore requests that come later than that.
     """
 
     spark: SparkSession
@@ -37,7 +34,6 @@ class Inbox:
     max_files_per_batch: int = 1000
     poll_interval: str | None = None
     file_format: str = "parquet"
-    max_delay: str | None = None
 
     def reader(self, file_format: str, schema: str) -> DataStreamReader:
         options = {

@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loanloom.functions.risk import DEFAULT_BANDS, RiskBands, probability_of
-from loanloom.functions.sql import text_array
+from loanloom.functions.risk import DEFAULT_BANDS, RiskBands
 from loanloom.models.run import ModelRun
 from loanloom.operators.joins import salted_lookup
 from loanloom.operators.responses import as_responses, explain_requests
 from loanloom.operators.rollups import HISTORY_FEATURES
-from loanloom.operators.scoring import chosen_margins, score
+from loanloom.operators.scoring import score
+from loanloom.operators.serving import score_as_of_arrival
 from loanloom.sources.catalog import APPLICANT, SCORE_REQUESTS
+from loanloom.sources.feature_store import FeatureStore
 from loanloom.sources.registry import ModelRegistry, RunEntry
 from loanloom.sources.requests import request_features, triaged
 from loanloom.sources.storage import cached
@@ -35,22 +36,18 @@ ROLLOVER_SCORE_SCHEMA = """request_id bigint, outcome string, model_run_id strin
 
 
 def distinct_requests(inbox: Inbox) -> DataFrame:
-    """The arriving requests, each `request_id` once."""
-    requests, key = inbox.rows(SCORE_REQUESTS), ["request_id"]
-    if inbox.max_delay is None:
-        return requests.dropDuplicates(key)
-    timed = requests.selectExpr("*", "timestamp(received_at) AS arrival")
-    distinct = timed.withWatermark("arrival", inbox.max_delay).dropDuplicatesWithinWatermark(key)
-    return distinct.drop("arrival")
+    """The arriving requests, each `request_id` once however late a copy comes."""
+    return inbox.rows(SCORE_REQUESTS).dropDuplicates(["request_id"])
 
 
-def _answer_batch(
+def answer_batch(
     batch: DataFrame,
     batch_id: int,
     runs: Sequence[ModelRun],
     answer: Callable[[DataFrame], DataFrame],
     output: str,
 ) -> None:
+    """Write a batch's rejected requests and the answers to its valid ones, repeatably."""
     with triaged(batch, [used for run in runs for used in run.used_inputs]) as (valid, rejected):
         append_batch(rejected, f"{output}/rejected", batch_id)
         append_batch(answer(valid), f"{output}/responses", batch_id)
@@ -69,29 +66,29 @@ def answer_stream(
     def answer(valid: DataFrame) -> DataFrame:
         return as_responses(explain_requests(valid, run, bands=bands))
 
-    write_batch = partial(_answer_batch, runs=[run], answer=answer, output=output)
+    write_batch = partial(answer_batch, runs=[run], answer=answer, output=output)
     return inbox.start(inbox.rows(SCORE_REQUESTS), write_batch, output)
 
 
 def score_with_history(
     inbox: Inbox,
     registry: ModelRegistry,
-    feature_store: DataFrame,
+    feature_store: FeatureStore,
     output: str,
     run_id: str | None = None,
     bands: RiskBands = DEFAULT_BANDS,
 ) -> StreamingQuery:
     """Score each request once, taking the history features that it lacks from a feature store."""
     run = registry.load(run_id)
-    known = feature_store.withColumn("has_history", F.lit(True))
     keep = ["request_id", "has_history"]
 
     def answer(valid: DataFrame) -> DataFrame:
+        known = feature_store.covering(valid).withColumn("has_history", F.lit(True))
         joined = salted_lookup(valid, known, APPLICANT, "request_id").fillna({"has_history": False})
         features = request_features(joined, keep, fallbacks=HISTORY_FEATURES)
         return score(features, run, keep, bands).select(*keep, "default_probability", "risk_band")
 
-    write_batch = partial(_answer_batch, runs=[run], answer=answer, output=output)
+    write_batch = partial(answer_batch, runs=[run], answer=answer, output=output)
     return inbox.start(distinct_requests(inbox), write_batch, output)
 
 
@@ -116,22 +113,6 @@ class _RunsInService:
         return list(self._loaded.values())
 
 
-def score_as_of_arrival(
-    valid: DataFrame, runs: Sequence[ModelRun], bands: RiskBands = DEFAULT_BANDS
-) -> DataFrame:
-    """Score each request with the last of `runs` that had started when it was received."""
-    n_started = [f"int(received_at >= TIMESTAMP_NTZ '{run.started_at}')" for run in runs]
-    routed = valid.selectExpr("*", f"{' + '.join(['-1', *n_started])} AS run_no")
-    features = request_features(routed, ["request_id", "run_no"])
-    margins = chosen_margins(features, runs, "run_no", ["request_id", "run_no"])
-    return margins.select(
-        "request_id",
-        F.expr("if(run_no < 0, 'no_model', 'scored') AS outcome"),
-        F.expr(f"get({text_array(run.run_id for run in runs)}, run_no) AS model_run_id"),
-        probability_of("margin").alias("default_probability"),
-    ).withColumn("risk_band", bands.of("default_probability"))
-
-
 def score_across_deployments(
     inbox: Inbox, registry: ModelRegistry, output: str, bands: RiskBands = DEFAULT_BANDS
 ) -> StreamingQuery:
@@ -145,6 +126,6 @@ def score_across_deployments(
         with cached(batch):
             runs = in_service.serving(batch)
             answer = partial(score_as_of_arrival, runs=runs, bands=bands)
-            _answer_batch(batch, batch_id, runs, answer, output)
+            answer_batch(batch, batch_id, runs, answer, output)
 
     return inbox.start(distinct_requests(inbox), write_batch, output)

@@ -1,6 +1,6 @@
 """Stored tables that streaming aggregations keep current.
 
-By default no row is too late, and no key ever expires. Rows are combined within each task
+No row is too late, and no key ever expires. Rows are combined within each task
 before they reach the state of their key, so a hot key costs one partial row per task.
 """
 

@@ -10,15 +10,24 @@ from loanloom.frames import small_table
 from loanloom.functions.parsing import csv_fields, typed_cell
 from loanloom.operators.leakage import LeakageRules
 from loanloom.operators.quality import schema_conformance
-from loanloom.plans.end_to_end import audit_leakage
-from loanloom.plans.ingest import DatabaseTables, ingest_delivery, load_delivery
+from loanloom.operators.rollups import BUREAU_ROLLUP
+from loanloom.plans.end_to_end import audit_each_file, audit_leakage
+from loanloom.plans.ingest import (
+    DatabaseTables,
+    ParquetFolder,
+    ingest_delivery,
+    load_delivery,
+    load_multiline_csv,
+)
 from loanloom.plans.merging import ApplicationStore, BureauStore
+from loanloom.plans.rescoring import ScoredBook, rescore_after_delivery
 from loanloom.plans.scoring import score_delivery
 from loanloom.sources.catalog import APPLICATIONS, BUREAU, BUREAU_BALANCE, LOAN_TABLES
 from loanloom.sources.database import Database
 from loanloom.sources.delivery import Delivery, sources_of
+from loanloom.sources.keyed_table import KeyedTable
 from loanloom.sources.tables import read_table, table_path
-from tests.building import rows_of, values, write_files
+from tests.building import book_of, rows_of, values, write_files
 
 BALANCES = sources_of(BUREAU_BALANCE)
 
@@ -78,6 +87,38 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path, monkeypatch, max_b
     assert values(delivery.rejected(BALANCES), "line_text") == [("X,n,4,",)]
 
 
+def test_only_the_first_line_is_a_header(spark, tmp_path, set_conf):
+    set_conf("spark.sql.files.maxPartitionBytes", 64)
+    files = {"bureau_balance.csv": "status\nstatus\n" + "C\n" * 100 + "status"}
+    delivery = Delivery.from_files(spark, write_files(tmp_path, files))
+    assert values(delivery.typed(BALANCES).groupBy("status").count()) == [("C", 100), ("status", 2)]
+    assert delivery.rejected(BALANCES).isEmpty()
+
+
+def test_a_line_with_an_open_quote_is_set_aside(spark, tmp_path):
+    files = {"bureau_balance.csv": 'sk_id_bureau,status,months_balance\n1,"two\nlines",7\n2,"""",8'}
+    delivery = Delivery.from_files(spark, write_files(tmp_path, files))
+    assert values(delivery.typed(BALANCES)) == [(2, 8, '"')]
+    assert values(delivery.rejected(BALANCES), "line_text") == [('1,"two',), ('lines",7',)]
+
+
+def test_quoted_fields_may_span_lines_and_file_splits(spark, tmp_path, set_conf):
+    set_conf("spark.sql.files.maxPartitionBytes", 100)
+    texts = ["a\r\n\nb\r", '"\n"', "x,\n" * 90, " \\n ", "\n"]
+    records = [f"""{no},"{text.replace('"', '""')}\"""" for no, text in enumerate(texts)]
+    files = {
+        "any name.csv": "\r\n".join(["SK_ID_BUREAU,Status", *records, "", "7", '8,"a\nb",c']),
+        "cut.csv": 'status,sk_id_bureau\nNA,9\n"open\n\nto the end,10\n',
+    }
+    folder = write_files(tmp_path / "in", files)
+    loaded, rejected = load_multiline_csv(spark, folder, BUREAU_BALANCE, str(tmp_path))
+    assert values(loaded, "sk_id_bureau", "status") == [*enumerate(texts), (7, None), (9, None)]
+    assert values(rejected, "reason", "record_text", "n_lines") == [
+        ("too_many_fields", '8,"a\nb",c', 2),
+        ("unclosed_quote", '"open', 3),
+    ]
+
+
 def test_conformance_counts_each_kind_of_bad_cell(spark, tmp_path):
     files = {"bureau_balance.csv": "sk_id_bureau,status\n1,éééééééééé\nx,ééééééééééé\nNA\n1,2,3"}
     report = schema_conformance(Delivery.from_files(spark, write_files(tmp_path, files)))
@@ -121,6 +162,18 @@ def database(spark):
     return Database(spark, f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true")
 
 
+@pytest.mark.parametrize("in_database", [False, True])
+def test_a_file_is_appended_once_however_often_it_lands(spark, tmp_path, database, in_database):
+    output, first = str(tmp_path / "out"), {"a/application_test.csv": "sk_id_curr\n4"}
+    destination = DatabaseTables(database) if in_database else ParquetFolder(spark, output)
+    more = {"b/application_test.csv": "sk_id_curr\n5", "c/application_test.csv": "sk_id_curr\n5"}
+    for files in (first, first | more, {"a/application_test.csv": "sk_id_curr\n6"}):
+        delivery = Delivery.from_files(spark, write_files(tmp_path / "in", files))
+        load_delivery(delivery, destination, output, [APPLICATIONS])
+    stored = database.read(APPLICATIONS) if in_database else read_table(spark, output, APPLICATIONS)
+    assert values(stored, "sk_id_curr") == [(4,), (5,), (5,), (6,)]
+
+
 def test_database_tables_are_replaced_or_extended(spark, tmp_path, database):
     files = {"bureau_balance.csv": "sk_id_bureau,status\n1,longer than declared\n2,"}
     delivery = Delivery.from_files(spark, write_files(tmp_path / "in", files))
@@ -165,6 +218,22 @@ def test_raw_files_are_checked_for_leakage_by_name_and_correlation(spark, tmp_pa
     assert values(by_text_label, "abs_corr") == [(None,)] * 5
 
 
+def test_a_leaky_file_of_any_name_is_flagged_and_no_file_is_an_error(spark, tmp_path):
+    files = {"train_2025.csv": "TARGET,DPD\n1,1\n0,0", "unlabelled.txt": "npl,x\n"}
+    folder = write_files(tmp_path / "in", files)
+    assert values(audit_leakage(spark, f"{folder}/train_2025.csv"), "is_critical") == [(True,)]
+    columns = ("file_name", "column_name", "n_records", "has_label", "is_critical", "is_warning")
+    assert values(audit_each_file(spark, folder), *columns) == [
+        ("train_2025.csv", "dpd", 2, True, True, True),
+        ("unlabelled.txt", "npl", 0, False, False, True),
+        ("unlabelled.txt", "x", 0, False, False, False),
+    ]
+    (tmp_path / "empty").mkdir()
+    for audit, path in ((audit_leakage, folder), (audit_each_file, str(tmp_path / "empty"))):
+        with pytest.raises(FileNotFoundError):
+            audit(spark, path)
+
+
 def test_delivered_records_are_scored_on_their_keys_history(spark, tmp_path, toy_registry):
     files = {
         "application_test.csv": "sk_id_curr,ext_source_2\n1,0.9\n1,0.1\n,0.9",
@@ -194,6 +263,54 @@ def test_the_last_amendment_wins_even_in_a_file_that_is_split(spark, tmp_path, s
     assert spark.read.parquet(f"{store.folder}/without_key").count() == 1
 
 
+def test_held_applications_are_stored_without_nan_and_with_their_types(spark, tmp_path):
+    store = ApplicationStore(spark, str(tmp_path))
+    held = {"sk_id_curr": 1, "ext_source_1": float("nan"), "amt_credit": Decimal("0.10")}
+    store.start(rows_of(spark, APPLICATIONS, held))
+    assert values(store.applications.read(), *held) == [(1, None, Decimal("0.10"))]
+
+
+def test_a_refresh_shuffles_only_partial_aggregates_by_applicant(spark, tiny_dir, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    affected = spark.range(1000).toDF("sk_id_curr")
+    rollup = BUREAU_ROLLUP.of(read_table(spark, tiny_dir, BUREAU), only=affected)
+    plan = rollup._jdf.queryExecution().executedPlan().toString()
+    above_the_scan = plan[: plan.index("FileScan")]
+    assert above_the_scan.rindex("Exchange") < above_the_scan.rindex("partial_count")
+
+
+def test_a_delivery_rescores_whom_it_touches_despite_a_stop(spark, tmp_path, toy_registry, monkeypatch):
+    credits = [{"sk_id_bureau": no, "sk_id_curr": key} for no, key in enumerate([1, 1, 2])]
+    book = book_of(spark, applications=[{"sk_id_curr": key} for key in (1, 2, 3)], bureau=credits)
+    files = {
+        "application_test.csv": "sk_id_curr,ext_source_2\n4,0.9",
+        "bureau.csv": "sk_id_bureau,sk_id_curr\n0,2",
+        "installments_payments.csv": "sk_id_curr,num_instalment_number\n9,1\n9,1",
+    }
+    arguments = book, write_files(tmp_path / "in", files), toy_registry, str(tmp_path / "book")
+    upsert = KeyedTable.upsert
+
+    def stop_at_the_last_table(self, *rows, **options):
+        if self.keys == ["sk_id_prev"]:
+            raise KeyboardInterrupt
+        upsert(self, *rows, **options)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(KeyedTable, "upsert", stop_at_the_last_table)
+        rescore_after_delivery(*arguments)
+    scores = rescore_after_delivery(*arguments)
+    assert values(scores, "sk_id_curr", "old_band", "risk_band", "band_changed") == [
+        (1, "HIGH", "MEDIUM", True),
+        (2, "MEDIUM", "HIGH", True),
+        (3, "MEDIUM", "MEDIUM", False),
+        (4, None, "LOW", False),
+    ]
+    features = ScoredBook(spark, arguments[-1]).features.read()
+    assert values(features, "sk_id_curr", "bureau_count", "inst_count") == [
+        (1, 1, None), (2, 2, None), (9, None, 2),
+    ]
+
+
 def test_a_moved_credit_refreshes_both_applicants_despite_a_stop(spark, tmp_path, monkeypatch):
     store = BureauStore(spark, str(tmp_path / "store"))
     held = [(10, 1), (10, 1), (20, 2), (30, 3), (30, 3), (40, 4)]

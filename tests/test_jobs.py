@@ -1,5 +1,7 @@
 """Whole jobs, with few trees: training, tuning, comparing, and the ML stages."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 
@@ -7,12 +9,22 @@ from loanloom.frames import small_table
 from loanloom.learning.objective import BoostingParams
 from loanloom.learning.search import best_trial
 from loanloom.ml import BoostedTrees, Preprocessor
+from loanloom.operators.rollups import HISTORY_FEATURES
 from loanloom.operators.scoring import score
 from loanloom.operators.split import SplitSettings, fit_split
-from loanloom.plans.training import TrainingSettings, compare_feature_sets, train_model
+from loanloom.plans.deployment import ModelExport, retrain_and_deploy
+from loanloom.plans.features import write_feature_matrix
+from loanloom.plans.maintenance import trim_runs
+from loanloom.plans.training import (
+    TrainingSettings,
+    compare_feature_sets,
+    fit_on_matrix,
+    train_model,
+    train_on_matrix,
+)
 from loanloom.sources.registry import ModelRegistry
 from loanloom.sources.tables import stored_book
-from tests.building import auc_by_pairs, book_of, precision_by_definition, values
+from tests.building import auc_by_pairs, book_of, precision_by_definition, toy_run, values
 
 FEW_TREES = BoostingParams(max_trees=8, max_depth=3, colsample_bytree=1)
 
@@ -50,6 +62,57 @@ def test_a_left_out_column_cannot_help_its_model(spark):
     ]
 
 
+def test_each_compared_model_is_the_one_that_its_columns_give_alone(spark, data_dir, tmp_path):
+    book, settings = stored_book(spark, data_dir), TrainingSettings(BoostingParams(max_trees=8))
+    compared = compare_feature_sets(book, settings=settings)
+    matrix = write_feature_matrix(book, str(tmp_path))
+    for name, own in {"full": matrix, "application_only": matrix.drop(*HISTORY_FEATURES)}.items():
+        run, design, _ = fit_on_matrix(own, settings)
+        alone = score(design.raw.where("split_name = 'test'"), run, ["sk_id_curr"])
+        shared = compared.where(compared.feature_set == name)
+        columns = ("sk_id_curr", "default_probability")
+        assert values(shared, *columns) == values(alone, *columns)
+
+
+def test_a_model_learns_from_more_rare_levels_than_it_could_list(spark, tmp_path):
+    matrix = spark.range(700_000).selectExpr(
+        "id AS sk_id_curr", "int(id % 2) AS target", "string(if(id % 2 = 1, id, id % 38)) AS job"
+    )
+    registry = ModelRegistry(spark, str(tmp_path))
+    design = train_on_matrix(matrix, registry, TrainingSettings(replace(FEW_TREES, max_trees=1))).design
+    run = registry.load()
+    (pool,) = run.used_inputs
+    assert pool.levels == () and spark.read.parquet(pool.level_table).count() == 210_000
+    scored = score(design.raw, run, ["split_name", "target"]).where("margin > 0")
+    assert values(scored.groupBy("split_name", "target").count()) == [("train", 1, 210_000)]
+
+
+@pytest.mark.parametrize(("min_child_weight", "promoted"), [(1, True), (1000, False)])
+def test_only_a_candidate_that_ranks_no_worse_is_deployed(spark, tmp_path, min_child_weight, promoted):
+    people = [{"sk_id_curr": key, "target": key % 2, "ext_source_2": 1 - key % 2} for key in range(50)]
+    registry, export = ModelRegistry(spark, str(tmp_path)), ModelExport(spark, f"{tmp_path}/export")
+    registry.save(toy_run(run_id="incumbent"))
+    settings = TrainingSettings(replace(FEW_TREES, min_child_weight=min_child_weight))
+    contest = retrain_and_deploy(book_of(spark, applications=people), registry, export, settings)
+    winner = contest.candidate.run_id if promoted else "incumbent"
+    # An export that was stopped before it was complete.
+    (tmp_path / "export" / "000002").mkdir()
+    assert registry.entry().run_id == export.load().run_id == winner
+    assert registry.load(contest.candidate.run_id).facts["gate"] == {
+        "incumbent_auc": 1.0, "candidate_auc": 1.0 if promoted else 0.5, "promoted": promoted,
+    }
+
+
+def test_trimmed_copies_stay_in_their_experiments(spark, data_dir, tmp_path):
+    originals, copies = ModelRegistry(spark, data_dir), ModelRegistry(spark, str(tmp_path))
+    report = trim_runs(stored_book(spark, data_dir), originals.load_in_groups(), copies)
+    assert [e.experiment for e in copies.entries()] == [e.experiment for e in originals.entries()]
+    current, original_id = copies.load(), originals.entry().run_id
+    assert list(current.facts["made_from"]) == [original_id]
+    best = report.where((report.run_id == original_id) & report.is_best).first()
+    assert len(current.forest.trees) == best.round_no + 1
+
+
 def test_the_stages_compose_and_survive_saving(spark, tmp_path):
     rows = [(key, int(key % 10 > 6), key % 10, "ab"[key % 2]) for key in range(300)]
     frame = small_table(spark, rows, "sk_id_curr bigint, target int, x int, kind string")

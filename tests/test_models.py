@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from loanloom.frames import small_table
-from loanloom.models.forest import LEAF, Forest
+from loanloom.models.forest import LEAF, Forest, Tree
 from loanloom.models.run import ModelRun
 from loanloom.models.shapley import Explainer
 from loanloom.operators.explanations import (
@@ -61,6 +61,15 @@ def test_attributions_are_shapley_values(depth, fill):
     assert not found[:, -1].any()
 
 
+def test_a_split_between_equal_leaves_is_worth_exactly_nothing():
+    for low, high, a, b, c in np.random.default_rng(0).random((50, 5)):
+        leaves = [(2, high, c), (3, low, a), (4, low, b)]
+        splits = [(0, 0, 0.5, 1, 2, 0.0, a + b + c), (1, 1, 0.5, 3, 4, 0.0, a + b)]
+        tree = Tree.from_nodes(splits + [(no, LEAF, 0.0, LEAF, LEAF, *rest) for no, *rest in leaves])
+        found = Explainer(Forest(0.0, (tree,))).attributions(np.array([[0.0, 0, 1, 1], [0, 1, 0, 1]]))
+        assert found[:, 0].all() and not found[:, 1].any()
+
+
 @pytest.mark.parametrize("depth", [0, 3, 9])
 def test_rows_end_in_the_leaf_that_their_path_leads_to(depth):
     random = np.random.default_rng(depth)

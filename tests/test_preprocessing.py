@@ -3,10 +3,12 @@
 import math
 
 import pytest
+from pyspark.ml import Pipeline, PipelineModel
 
 from loanloom import frames
 from loanloom.frames import small_table
 from loanloom.functions.missing import replace_sentinel
+from loanloom.ml import NeverEmployedFlag, Preprocessor, PreprocessorModel, SparseColumnFilter
 from loanloom.operators import preprocessing
 from loanloom.operators.categories import one_hot_positions, ordinal_codes
 from loanloom.operators.preprocessing import (
@@ -92,7 +94,6 @@ def test_rare_levels_are_pooled_from_twenty_levels_on(n_levels, pooled):
 @pytest.mark.parametrize("max_broadcast_bytes", [frames.MAX_BROADCAST_BYTES, 0])
 def test_levels_that_stay_in_a_table_need_not_fit_a_model(spark, monkeypatch, max_broadcast_bytes):
     monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
-    monkeypatch.setattr(preprocessing, "MAX_LEVELS", 3)
     texts = ["é", "é", "Z", "a", None, "unseen"]
     frame = small_table(spark, [(*x, None) for x in enumerate(texts)], "id int, x string, y string")
     arguments = frame, frame.where("id < 5"), ["x", "y"], ["id"]
@@ -106,7 +107,31 @@ def test_levels_that_stay_in_a_table_need_not_fit_a_model(spark, monkeypatch, ma
     assert {row[1:] for row in indicators[1::2]} == {("y", 0, "cat__y_Unknown", 1)}
 
 
-def test_a_vocabulary_too_large_for_a_model_is_refused(train, monkeypatch):
-    monkeypatch.setattr(preprocessing, "MAX_LEVELS", 3)
-    with pytest.raises(ValueError, match="free text"):
-        fit_encoding(train)
+def test_joined_levels_encode_like_listed_ones_also_after_saving(spark, tmp_path, monkeypatch):
+    texts = [None, "Unknown", AWKWARD, *(f"{no % 70:02}" for no in range(100)), "66", "66", "unseen"]
+    rows = [(no, text, text) for no, text in enumerate(texts)]
+    frame = small_table(spark, rows, "sk_id_curr int, code_gender string, job string")
+    train, key = frame.where("job IS DISTINCT FROM 'unseen'"), ["sk_id_curr"]
+    expected = values(encode(frame, fit_encoding(train), key))
+
+    monkeypatch.setattr(preprocessing, "MAX_LISTED_LEVELS", 25)
+    stage = Preprocessor().fit(train)
+    assert [f.name for f in stage.encoding if f.level_table] == ["bin__code_gender", "cat__job_infrequent"]
+    save_encoding(spark, stage.encoding, str(tmp_path / "encoding"))
+    stage.save(str(tmp_path / "stage"))
+    for reloaded in (
+        load_encoding(spark, str(tmp_path / "encoding")),
+        PreprocessorModel.load(str(tmp_path / "stage")).encoding,
+    ):
+        assert reloaded[-1].level_table.startswith(str(tmp_path))
+        assert values(encode(frame, reloaded, key)) == expected
+
+
+def test_the_two_cleaning_stages_replay_what_they_learned(spark, train, tmp_path):
+    stages = [NeverEmployedFlag(), SparseColumnFilter(max_missing_share=0.5)]
+    Pipeline(stages=stages).fit(train).save(str(tmp_path / "cleaning"))
+    cleaning = PipelineModel.load(str(tmp_path / "cleaning"))
+    schema = "days_employed int, mostly_missing double, code_gender string"
+    later = small_table(spark, [(365243, 1.0, None)], schema)
+    assert cleaning.transform(later).first().asDict() == {"code_gender": None, "days_employed_anom": 1}
+    assert cleaning.transform(later.select("code_gender")).columns == ["code_gender"]

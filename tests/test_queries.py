@@ -1,17 +1,22 @@
 """The ready-made analyses against their SQL definitions, or against what they promise."""
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
-from loanloom.operators.sampled_importance import Tolerance, sampled_importance
+from loanloom.models.forest import Forest
+from loanloom.models.run import ModelRun
+from loanloom.operators import sampled_importance
 from loanloom.queries import evaluation, explanations, preprocessing, training
 from loanloom.queries.definitions import SQL_FOLDER, sql_definition
 from loanloom.queries.index import all_queries
+from loanloom.sources import registry
+from loanloom.sources.catalog import APPLICATIONS
 from loanloom.sources.registry import ModelRegistry
-from loanloom.sources.tables import stored_book
-from tests.building import auc_by_pairs, precision_by_definition
+from loanloom.sources.tables import read_table, scratch_table, stored_book
+from tests.building import auc_by_pairs, precision_by_definition, rows_of, stump, toy_run
 from tests.comparing import assert_same_rows, run_sql
 
 DEFINED_IN_SQL = [name for name in all_queries() if (SQL_FOLDER / f"{name}.sql").exists()]
@@ -54,29 +59,72 @@ def test_approximate_medians_lie_next_to_the_middle(spark, data_dir):
         assert columns[name][first - 1] - 1e-7 <= median <= columns[name][last - 1] + 1e-7
 
 
-def test_approximate_evaluation_is_within_its_errors(spark, data_dir):
-    scored = defined("scored_applications", data_dir).dropna(subset="label")
-    margins, labels = scored.margin.to_numpy(), scored.label.to_numpy()
-    estimates = {row.run_id: row for row in evaluation.approx_evaluation(spark, data_dir).collect()}
-    current = estimates[scored.model_run_id.iloc[0]]
-    assert (current.n_rows, current.n_defaults) == (len(labels), labels.sum())
-    assert current.roc_auc == pytest.approx(auc_by_pairs(margins, labels), abs=0.002)
-    assert abs(current.avg_precision - precision_by_definition(margins, labels)) <= 0.01
+def test_every_run_is_estimated_within_its_errors_a_group_at_a_time(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(registry, "NODES_PER_GROUP", 4000)
+    assert len(list(ModelRegistry(spark, data_dir).load_in_groups())) > 1
+    scored = dict(list(defined("labelled_margins", data_dir).groupby("run_id")))
+    estimates = evaluation.approx_evaluation(spark, data_dir).collect()
+    assert sorted(row.run_id for row in estimates) == sorted(scored)
+    for row in estimates:
+        margins, labels = scored[row.run_id].margin.to_numpy(), scored[row.run_id].label.to_numpy()
+        assert (row.n_rows, row.n_defaults) == (len(labels), labels.sum())
+        assert row.roc_auc == pytest.approx(auc_by_pairs(margins, labels), abs=0.002)
+        assert abs(row.avg_precision - precision_by_definition(margins, labels)) <= 0.01
 
 
-def test_sampled_importance_is_within_its_tolerance(spark, data_dir):
+def test_importance_is_exact_for_a_small_book(spark, data_dir):
     attributions = defined("shap_values", data_dir)
     true = attributions.shap_value.abs().groupby(attributions.feature_no).mean()
-
-    def errors(estimates):
-        found = estimates.toPandas().set_index("feature_no").sort_values("importance_rank")
-        assert found.mean_abs_shap.is_monotonic_decreasing
-        assert not found.drop(index=true.index).mean_abs_shap.any()
-        return (found.mean_abs_shap[true.index] - true).abs()
-
-    assert errors(explanations.approx_importance(spark, data_dir)).max() < 1e-9
-    run, loose = ModelRegistry(spark, data_dir).load(), Tolerance(0.05, 1e6, 0.5, first_sample=1200)
-    assert 0 < errors(sampled_importance(stored_book(spark, data_dir), run, loose)).max() < 0.02
+    found = explanations.approx_importance(spark, data_dir).toPandas().set_index("feature_no")
+    assert found.sort_values("importance_rank").mean_abs_shap.is_monotonic_decreasing
+    assert not found.drop(index=true.index).mean_abs_shap.any()
+    assert (found.mean_abs_shap[true.index] - true).abs().max() < 1e-9
+
+
+def test_a_sample_grows_until_a_rare_effect_is_within_the_default_tolerance(spark, monkeypatch):
+    rare, shares, draw = 0.01, [], sampled_importance._sampled
+    applications = spark.range(1_500_000).selectExpr(
+        "id AS sk_id_curr", f"double(id < 1500000 * {rare}) AS ext_source_2"
+    )
+    tree = replace(stump(1, 0.5, 0.0, 1.0), cover=np.array([1, 1 - rare, rare]))
+    run = ModelRun(toy_run().encoding, Forest(0.0, (tree,)))
+
+    def book(table):
+        return applications if table == APPLICATIONS else rows_of(spark, table)
+
+    def noting_the_share(whole, share):
+        shares.append(share)
+        return draw(whole, share)
+
+    monkeypatch.setattr(sampled_importance, "_sampled", noting_the_share)
+    estimate = sampled_importance.sampled_importance(book, run).where("importance_rank = 1").first()
+    true = 2 * rare * (1 - rare)
+    assert len(shares) > 1 and 1e-9 < abs(estimate.mean_abs_shap - true) <= 0.055 * true
+
+
+def test_the_dense_applications_keep_their_markers(spark, data_dir, monkeypatch):
+    written = []
+    monkeypatch.setattr(preprocessing, "scratch_table", lambda *job: written.append(scratch_table(*job)))
+    report = preprocessing.drop_sparse_columns(spark, data_dir)
+    dropped = [row.column_name for row in report.collect() if row.is_dropped]
+    expected = read_table(spark, data_dir, APPLICATIONS).drop(*dropped)
+    assert dropped and written[0].dtypes == expected.dtypes
+    never_employed = "days_employed = 365243"
+    assert written[0].where(never_employed).count() == expected.where(never_employed).count() > 0
+
+
+def test_refitted_leaves_have_the_values_that_boosting_gives_them(spark, data_dir):
+    found = training.refit_leaves(spark, data_dir).toPandas().set_index(["tree_no", "node_no"])
+    routes = defined("train_routes", data_dir).sort_values(["tree_no", "row_id"])
+    margins = routes.base_margin.iloc[0]
+    for tree_no, rows in routes.groupby("tree_no"):
+        labels, leaves = rows.target.to_numpy(), found.loc[tree_no]
+        weights, p = np.where(labels, (labels == 0).sum() / labels.sum(), 1), 1 / (1 + np.exp(-margins))
+        reaches = leaves.index.to_numpy()[:, None] == rows.node_no.to_numpy()
+        g, h = reaches @ (weights * (p - labels)), reaches @ (weights * p * (1 - p))
+        value = -0.05 * np.sign(g) * np.maximum(np.abs(g) - 0.1, 0) / (h + 1)
+        np.testing.assert_allclose(leaves.to_numpy().T, [reaches.sum(axis=1), h, value], atol=1e-9)
+        margins = margins + value @ reaches
 
 
 def test_calibrated_probabilities_solve_the_likelihood_equations(spark, data_dir):

@@ -32,8 +32,13 @@ VALID = [
     '{"Amt_Credit": [], "amt_credit": null}',
     '{"note": {"A": 1, "A": [2, "\\"]"]}, "bureau_count": "many", "": 0, "closed": "x"}',
     '{"note": "' + 'LONG \\" TEXT: ' * 5000 + '"}',
+    '{"amt_credit": 1e999, "amt_annuity": "1e999", "amt_goods_price": -1e999}',
+    '{"AMT_CREDIT": 1e999}',
+    '{"note": ' + "7" * 1100 + "}",
+    '{"note": ' + "[" * 1100 + "]" * 1100 + "}",
 ]
 INVALID = {
+    '{"ext_source_1": 1e999, "amt_credit": "\\"Infinity\\""}': "amt_credit,ext_source_1",
     '{"ext_source_2": 1.01, "ext_source_1": "-0.1"}': "ext_source_1,ext_source_2",
     '{"cnt_children": 2.5, "application_id": 7}': "application_id,cnt_children",
     '{"code_gender": true, "flag_own_car": ["Y"]}': "code_gender,flag_own_car",

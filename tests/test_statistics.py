@@ -10,9 +10,10 @@ import pytest
 
 from loanloom import frames
 from loanloom.frames import small_table
+from loanloom.learning.validation import roc_auc, shard_tallies, summarise_shard
 from loanloom.operators import neighbours, quantiles
 from loanloom.operators.joins import lookup, salted_lookup
-from loanloom.operators.metrics import approximate_ranking_metrics, ranking_metrics, roc_auc
+from loanloom.operators.metrics import approximate_ranking_metrics, ranking_metrics
 from loanloom.operators.ordering import running_totals
 from loanloom.operators.quantiles import approximate_medians, cut_points, exact_medians
 from loanloom.operators.split import DEFAULT_SPLIT, ClassCounts, SplitSettings, fit_split
@@ -70,12 +71,11 @@ def test_ranking_metrics_match_their_definitions(spark):
 
     exact = {row.part: row for row in ranking_metrics(frame, ["part"], "margin").collect()}
     rough = {row.part: row for row in approximate_ranking_metrics(frame, ["part"]).collect()}
-    assert dict(roc_auc(frame, ["part"], "margin").collect()) == {
-        part: row.roc_auc for part, row in exact.items()
-    }
     for part, margins in scores.items():
         auc, precision = auc_by_pairs(margins, labels), precision_by_definition(margins, labels)
         assert exact[part][3:] == pytest.approx((auc, 2 * auc - 1, precision))
+        shards = [summarise_shard([tally], 3) for _, tally in shard_tallies(margins, labels, 3)]
+        assert roc_auc(shards) == exact[part].roc_auc
         assert rough[part].roc_auc == pytest.approx(auc, abs=0.002)
         assert rough[part].avg_precision == pytest.approx(precision, abs=0.01)
     assert exact["no_defaults"][1:] == (1, 0, None, None, None)

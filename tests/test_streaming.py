@@ -1,17 +1,21 @@
 """Streams that are stopped after writing a batch but before committing it, and then restarted."""
 
 import os
+import zlib
 from datetime import timedelta
 
 import pytest
 
+from loanloom.frames import small_table
 from loanloom.models.forest import sigmoid
 from loanloom.operators.matrix import history_features
 from loanloom.operators.rollups import INSTALLMENT_ROLLUP
 from loanloom.sources.catalog import BUREAU_BALANCE, INSTALLMENTS_PAYMENTS, SCORE_REQUESTS
 from loanloom.sources.delivery import sources_of
+from loanloom.sources.feature_store import FeatureStore
 from loanloom.sources.registry import ModelRegistry, NoModelError
 from loanloom.streaming import ingest, scoring, summaries
+from loanloom.streaming.latency import TimedResponder
 from loanloom.streaming.runtime import Inbox
 from tests.building import MONDAY, book_of, request, rows_of, toy_run, values, write_files
 
@@ -65,7 +69,8 @@ def test_no_stream_starts_without_a_model(rig):
 
 def test_history_fills_only_what_the_caller_left_out(rig, toy_registry):
     credits = [{"sk_id_curr": 7, "sk_id_bureau": credit} for credit in (1, 2)]
-    store = history_features(book_of(rig.spark, bureau=credits))
+    history = history_features(book_of(rig.spark, bureau=credits))
+    store = FeatureStore.write(history, str(rig.folder / "store"))
     first = [request(1, {}, sk_id_curr=7), request(2, {"bureau_count": 0}, sk_id_curr=7)]
     later = [request(3, {"bureau_count": "many"}, sk_id_curr=7), request(4, {}), first[0]]
     rig.run_with_a_stop(
@@ -79,6 +84,44 @@ def test_history_fills_only_what_the_caller_left_out(rig, toy_registry):
     ]
 
 
+def test_a_small_batch_reads_only_its_part_of_the_feature_store(spark, tmp_path):
+    features = spark.range(-500, 500).selectExpr("id AS sk_id_curr", "2 * id AS bureau_count")
+    store = FeatureStore.write(features, str(tmp_path), n_buckets=16)
+    needed = {f"bucket={zlib.crc32(key) % 16}" for key in (b"-3", b"77")}
+    # Every other bucket is spoilt on purpose, so that reading it would fail.
+    for path in tmp_path.glob("*/*/*.parquet"):
+        if path.parent.name not in needed:
+            path.write_bytes(b"spoilt")
+    batch = small_table(spark, zip([-3, 77, 77, None]), "sk_id_curr bigint")
+    assert values(store.covering(batch)) == [(-3, -6), (77, 154)]
+    assert FeatureStore.write(features.limit(0), str(tmp_path)).covering(batch).isEmpty()
+
+
+def test_latency_is_measured_from_arrival_to_the_first_answer(rig, toy_registry):
+    responder = TimedResponder(toy_registry, rig.output)
+    for requests in ([request(1, {}), request(2, "{")], [request(1, {}), request(3, {})]):
+        rig.land(SCORE_REQUESTS, *requests)
+        responder.start(rig.inbox).awaitTermination()
+    first, second = responder.latencies().orderBy("request_id").collect()
+    assert first[:4] == (1, pytest.approx(sigmoid(-1.75), 1e-12), "MEDIUM", "num__ext_source_2")
+    assert 0 < first.arrived_ms < first.answered_ms < second.arrived_ms < second.answered_ms
+    assert first.p50_latency_ms == (first.latency_ms + second.latency_ms) / 2
+    assert first.requests_per_second == 2000 / (second.answered_ms - first.arrived_ms)
+
+
+def test_answers_across_deployments_survive_a_stop(rig):
+    registry = ModelRegistry(rig.spark, str(rig.folder / "models"))
+    later = MONDAY + timedelta(hours=2)
+    registry.save(toy_run(run_id="old", started_at=MONDAY), toy_run(run_id="new", started_at=later))
+    rig.run_with_a_stop(
+        lambda: scoring.score_across_deployments(rig.inbox, registry, rig.output),
+        [request(1, {}, 3), request(2, {}, 1)],
+        [request(1, {}, 3), request(3, {}, 0)],
+    )
+    answers = values(rig.written("responses"), "request_id", "model_run_id")
+    assert answers == [(1, "new"), (2, "old"), (3, "old")]
+
+
 def test_a_running_stream_picks_up_new_deployments(rig):
     registry = ModelRegistry(rig.spark, str(rig.folder / "models"))
     rig.land(SCORE_REQUESTS, request(1, {}))
@@ -116,16 +159,6 @@ def test_late_requests_count_once_in_the_day_they_were_sent(rig, toy_registry):
     ]
 
 
-def test_with_a_maximum_delay_only_later_requests_are_ignored(rig, toy_registry):
-    inbox = Inbox(rig.spark, rig.inbox.folder, max_delay="1 day")
-    newest = request(1, {}, hours=100)
-    for requests in ([newest], [newest, request(2, {}, hours=99), request(3, {})]):
-        rig.land(SCORE_REQUESTS, *requests)
-        summaries.monitor_requests(inbox, toy_registry, rig.output).awaitTermination()
-    summary = summaries.daily_summary_table(rig.spark, rig.output).read()
-    assert values(summary, "n_requests") == [(2,)]
-
-
 def test_an_older_request_is_counted_but_replaces_nothing(rig, toy_registry):
     def amendment(request_id, hours, outside_score):
         return request(request_id, {"application_id": "a", "ext_source_2": outside_score}, hours)
