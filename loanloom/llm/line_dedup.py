@@ -75,7 +75,9 @@ def _with_cleaned_text(
         verdicts = stored(hits.groupBy("page").agg(F.collect_set("line_no").alias("nos")), "drops")
 
     key, dropped, result = (unused_name(docs, stem) for stem in ("page", "dropped", "cleaned"))
-    judged = docs.withColumn(key, page).join(verdicts.toDF(key, dropped), key, "left")
+    # Verdicts grow with the corpus, so they are never broadcast; a hash join saves sorting texts.
+    verdicts = verdicts.toDF(key, dropped).hint("shuffle_hash")
+    judged = docs.withColumn(key, page).join(verdicts, key, "left")
     cleaned = let(_lines(), lambda lines: _without(lines, F.col(dropped)))
     return judged.withColumn(result, once(cleaned)).drop(key, dropped), result
 
