@@ -139,7 +139,8 @@ def load_database(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("table", "csv", "output")
 def load_multiline(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load CSV files whose quoted fields span lines into one table, and count the rejected."""
-    _, rejected = ingest.load_multiline_csv(spark, args.csv, _TABLE_BY_NAME[args.table], args.output)
+    table = _TABLE_BY_NAME[args.table]
+    _, rejected = ingest.load_multiline_csv(spark, args.csv, table, args.output)
     return rejected.groupBy("source_file", "reason").count()
 
 
@@ -208,7 +209,7 @@ def train(spark: SparkSession, args: Namespace) -> DataFrame:
 
 @_command("tables", "models", "output", "--experiment", *_TRAINING)
 def retrain(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Train a candidate, promote it unless it ranks worse than the current run, export the winner."""
+    """Train a candidate, promote it unless it ranks worse, and export the run that wins."""
     book, export = stored_book(spark, args.tables), deployment.ModelExport(spark, args.output)
     contest = deployment.retrain_and_deploy(book, _registry(spark, args), export, _settings(args))
     return small_table(spark, fact_rows(contest.candidate), MODEL_FACTS.schema)

@@ -50,8 +50,8 @@ def read_multiline_csv(
         f"{typed_cell(f'_{no}', field.sql_type)} AS {quoted(field.name)}"
         for no, field in enumerate(table.fields)
     )
-    rejected = judged.where("reason IS NOT NULL")
-    return cells.selectExpr(*typed), rejected.select("source_file", "record_text", "n_lines", "reason")
+    findings = judged.select("source_file", "record_text", "n_lines", "reason")
+    return cells.selectExpr(*typed), findings.where("reason IS NOT NULL")
 
 
 def _records(lines: DataFrame) -> DataFrame:
@@ -104,4 +104,5 @@ def _numbered(lines: DataFrame) -> DataFrame:
         f"sum(ends[inside]) {through_block} - ends[inside] AS first_record",
         "sum(ends[inside]) OVER (PARTITION BY source_file) AS n_closed",
     )
-    return lookup(counted, blocks, _BLOCK).selectExpr("*", "first_record + ends[inside] AS record_no")
+    placed = lookup(counted, blocks, _BLOCK)
+    return placed.selectExpr("*", "first_record + ends[inside] AS record_no")

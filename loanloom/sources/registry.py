@@ -40,6 +40,8 @@ class RunEntry(NamedTuple):
 class ModelRegistry:
     """The tables `model_runs`, `model_features`, `model_nodes` and `model_facts` of a folder.
 
+    Level tables of features lie beside them, in `model_levels/<run_id>/<feature_no>`.
+
     A run exists once its row is in `model_runs`. That row is written last, so a run that was
     stopped half-way is never loaded.
     """
@@ -109,8 +111,8 @@ class ModelRegistry:
         empty group.
         """
         entries = self.entries() if entries is None else entries
-        n_nodes = dict(self._read(MODEL_NODES).groupBy("run_id").count().collect() if entries else ())
-        group, size = [], 0
+        counts = self._read(MODEL_NODES).groupBy("run_id").count().collect() if entries else []
+        n_nodes, group, size = dict(counts), [], 0
         for entry in entries:
             if group and size + n_nodes[entry.run_id] > NODES_PER_GROUP:
                 yield self.load_all(group)

@@ -34,6 +34,9 @@ def folders(spark, tmp_path_factory, toy_registry):
         ("score-requests --format=json ~/requests ~/models", "responses", 1),
         ("merge-applications ~/csv ~/tables", "applications/*-changes", 5),
         ("merge-bureau ~/csv ~/tables", "features/*-changes", 1),
+        ("load-multiline bureau ~/csv/bureau.csv", "bureau.parquet", 1),
+        ("rescore ~/csv ~/tables ~/models", "scores/*-changes", 5),
+        ("measure-latency --format=json ~/requests ~/models", "responses", 1),
         ("report class_balance ~/tables --save", "", 3),
         ("stream-responses --format=json ~/requests ~/models", "responses", 1),
         ("stream-with-history --format=json ~/requests ~/models ~/feature_store", "responses", 1),
@@ -55,8 +58,10 @@ def test_command_writes_its_output(spark, folders, tmp_path, command, written, n
     [
         (["check-delivery ~/csv"], "n_too_long"),
         (["check-leakage ~/csv"], "near_perfect"),
+        (["check-files ~/csv"], "sk_id_bureau"),
         (["importance ~/tables ~/models --run-id toy --features 1"], "num__ext_source_2"),
         (["refit ~/tables ~/models", "show-run ~/models"], "made_from"),
+        (["retrain ~/tables ~/models ~/export --max-trees 1"], "promoted"),
     ],
 )
 def test_command_prints_its_report(folders, capsys, commands, shown):

@@ -279,7 +279,9 @@ def test_a_refresh_shuffles_only_partial_aggregates_by_applicant(spark, tiny_dir
     assert above_the_scan.rindex("Exchange") < above_the_scan.rindex("partial_count")
 
 
-def test_a_delivery_rescores_whom_it_touches_despite_a_stop(spark, tmp_path, toy_registry, monkeypatch):
+def test_a_delivery_rescores_whom_it_touches_despite_a_stop(
+    spark, tmp_path, toy_registry, monkeypatch
+):
     credits = [{"sk_id_bureau": no, "sk_id_curr": key} for no, key in enumerate([1, 1, 2])]
     book = book_of(spark, applications=[{"sk_id_curr": key} for key in (1, 2, 3)], bureau=credits)
     files = {

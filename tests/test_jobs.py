@@ -79,7 +79,8 @@ def test_a_model_learns_from_more_rare_levels_than_it_could_list(spark, tmp_path
         "id AS sk_id_curr", "int(id % 2) AS target", "string(if(id % 2 = 1, id, id % 38)) AS job"
     )
     registry = ModelRegistry(spark, str(tmp_path))
-    design = train_on_matrix(matrix, registry, TrainingSettings(replace(FEW_TREES, max_trees=1))).design
+    one_tree = TrainingSettings(replace(FEW_TREES, max_trees=1))
+    design = train_on_matrix(matrix, registry, one_tree).design
     run = registry.load()
     (pool,) = run.used_inputs
     assert pool.levels == () and spark.read.parquet(pool.level_table).count() == 210_000
@@ -88,8 +89,10 @@ def test_a_model_learns_from_more_rare_levels_than_it_could_list(spark, tmp_path
 
 
 @pytest.mark.parametrize(("min_child_weight", "promoted"), [(1, True), (1000, False)])
-def test_only_a_candidate_that_ranks_no_worse_is_deployed(spark, tmp_path, min_child_weight, promoted):
-    people = [{"sk_id_curr": key, "target": key % 2, "ext_source_2": 1 - key % 2} for key in range(50)]
+def test_only_a_candidate_that_ranks_no_worse_is_deployed(
+    spark, tmp_path, min_child_weight, promoted
+):
+    people = [{"sk_id_curr": no, "target": no % 2, "ext_source_2": 1 - no % 2} for no in range(50)]
     registry, export = ModelRegistry(spark, str(tmp_path)), ModelExport(spark, f"{tmp_path}/export")
     registry.save(toy_run(run_id="incumbent"))
     settings = TrainingSettings(replace(FEW_TREES, min_child_weight=min_child_weight))

@@ -168,7 +168,8 @@ def test_cuts_are_exact_quantiles_whatever_the_other_columns(spark, monkeypatch)
 
 
 def test_replayed_early_stopping_looks_at_no_tree_past_the_stop(spark, problem, monkeypatch):
-    (rows, labels), random, summarise, n_seen = problem.val, np.random.default_rng(2), replay._summarise, []
+    (rows, labels), random = problem.val, np.random.default_rng(2)
+    summarise, n_seen = replay._summarise, []
     encoding = [Feature(f"x{no}", NUMERIC, f"x{no}", 0.0) for no in range(N_FEATURES)]
     forest = Forest(0.0, tuple(random_tree(random, N_FEATURES, 2, 1) for _ in range(60)))
     columns = {feature.name: column for feature, column in zip(encoding, rows.T)}

@@ -62,11 +62,12 @@ def test_attributions_are_shapley_values(depth, fill):
 
 
 def test_a_split_between_equal_leaves_is_worth_exactly_nothing():
+    columns = np.array([[0.0, 0, 1, 1], [0, 1, 0, 1]])
     for low, high, a, b, c in np.random.default_rng(0).random((50, 5)):
         leaves = [(2, high, c), (3, low, a), (4, low, b)]
-        splits = [(0, 0, 0.5, 1, 2, 0.0, a + b + c), (1, 1, 0.5, 3, 4, 0.0, a + b)]
-        tree = Tree.from_nodes(splits + [(no, LEAF, 0.0, LEAF, LEAF, *rest) for no, *rest in leaves])
-        found = Explainer(Forest(0.0, (tree,))).attributions(np.array([[0.0, 0, 1, 1], [0, 1, 0, 1]]))
+        nodes = [(0, 0, 0.5, 1, 2, 0.0, a + b + c), (1, 1, 0.5, 3, 4, 0.0, a + b)]
+        nodes += [(no, LEAF, 0.0, LEAF, LEAF, value, cover) for no, value, cover in leaves]
+        found = Explainer(Forest(0.0, (Tree.from_nodes(nodes),))).attributions(columns)
         assert found[:, 0].all() and not found[:, 1].any()
 
 

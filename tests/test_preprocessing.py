@@ -108,7 +108,8 @@ def test_levels_that_stay_in_a_table_need_not_fit_a_model(spark, monkeypatch, ma
 
 
 def test_joined_levels_encode_like_listed_ones_also_after_saving(spark, tmp_path, monkeypatch):
-    texts = [None, "Unknown", AWKWARD, *(f"{no % 70:02}" for no in range(100)), "66", "66", "unseen"]
+    numbers = [f"{no % 70:02}" for no in range(100)]
+    texts = [None, "Unknown", AWKWARD, *numbers, "66", "66", "unseen"]
     rows = [(no, text, text) for no, text in enumerate(texts)]
     frame = small_table(spark, rows, "sk_id_curr int, code_gender string, job string")
     train, key = frame.where("job IS DISTINCT FROM 'unseen'"), ["sk_id_curr"]
@@ -116,7 +117,8 @@ def test_joined_levels_encode_like_listed_ones_also_after_saving(spark, tmp_path
 
     monkeypatch.setattr(preprocessing, "MAX_LISTED_LEVELS", 25)
     stage = Preprocessor().fit(train)
-    assert [f.name for f in stage.encoding if f.level_table] == ["bin__code_gender", "cat__job_infrequent"]
+    joined = [feature.name for feature in stage.encoding if feature.level_table]
+    assert joined == ["bin__code_gender", "cat__job_infrequent"]
     save_encoding(spark, stage.encoding, str(tmp_path / "encoding"))
     stage.save(str(tmp_path / "stage"))
     for reloaded in (
@@ -133,5 +135,6 @@ def test_the_two_cleaning_stages_replay_what_they_learned(spark, train, tmp_path
     cleaning = PipelineModel.load(str(tmp_path / "cleaning"))
     schema = "days_employed int, mostly_missing double, code_gender string"
     later = small_table(spark, [(365243, 1.0, None)], schema)
-    assert cleaning.transform(later).first().asDict() == {"code_gender": None, "days_employed_anom": 1}
+    cleaned = cleaning.transform(later).first()
+    assert cleaned.asDict() == {"code_gender": None, "days_employed_anom": 1}
     assert cleaning.transform(later.select("code_gender")).columns == ["code_gender"]

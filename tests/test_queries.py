@@ -15,7 +15,7 @@ from loanloom.queries.index import all_queries
 from loanloom.sources import registry
 from loanloom.sources.catalog import APPLICATIONS
 from loanloom.sources.registry import ModelRegistry
-from loanloom.sources.tables import read_table, scratch_table, stored_book
+from loanloom.sources.tables import read_table, scratch_table
 from tests.building import auc_by_pairs, precision_by_definition, rows_of, stump, toy_run
 from tests.comparing import assert_same_rows, run_sql
 
@@ -104,7 +104,11 @@ def test_a_sample_grows_until_a_rare_effect_is_within_the_default_tolerance(spar
 
 def test_the_dense_applications_keep_their_markers(spark, data_dir, monkeypatch):
     written = []
-    monkeypatch.setattr(preprocessing, "scratch_table", lambda *job: written.append(scratch_table(*job)))
+
+    def noting_the_table(rows, purpose):
+        written.append(scratch_table(rows, purpose))
+
+    monkeypatch.setattr(preprocessing, "scratch_table", noting_the_table)
     report = preprocessing.drop_sparse_columns(spark, data_dir)
     dropped = [row.column_name for row in report.collect() if row.is_dropped]
     expected = read_table(spark, data_dir, APPLICATIONS).drop(*dropped)
@@ -119,7 +123,8 @@ def test_refitted_leaves_have_the_values_that_boosting_gives_them(spark, data_di
     margins = routes.base_margin.iloc[0]
     for tree_no, rows in routes.groupby("tree_no"):
         labels, leaves = rows.target.to_numpy(), found.loc[tree_no]
-        weights, p = np.where(labels, (labels == 0).sum() / labels.sum(), 1), 1 / (1 + np.exp(-margins))
+        weights = np.where(labels, (labels == 0).sum() / labels.sum(), 1)
+        p = 1 / (1 + np.exp(-margins))
         reaches = leaves.index.to_numpy()[:, None] == rows.node_no.to_numpy()
         g, h = reaches @ (weights * (p - labels)), reaches @ (weights * p * (1 - p))
         value = -0.05 * np.sign(g) * np.maximum(np.abs(g) - 0.1, 0) / (h + 1)
