@@ -126,8 +126,9 @@ def _reference(character: str) -> str:
 
 def _merge_roles(turns: Column) -> Column:
     """Runs of adjacent turns with one role, as messages of `role` and `texts`."""
-    places = F.sequence(F.lit(0), F.size(turns))
-    borders = F.filter(places, lambda no: ~F.get(turns, no).role.eqNullSafe(F.get(turns, no - 1).role))
+
+    def is_border(no: Column) -> Column:
+        return ~F.get(turns, no).role.eqNullSafe(F.get(turns, no - 1).role)
 
     def messages(edges: Column) -> Column:
         return F.transform(
@@ -138,7 +139,7 @@ def _merge_roles(turns: Column) -> Column:
             ),
         )
 
-    return let(borders, messages)
+    return let(F.filter(F.sequence(F.lit(0), F.size(turns)), is_border), messages)
 
 
 def _segments(message: Column, template: ChatTemplate, trained_roles: Sequence[str]) -> Column:
@@ -172,11 +173,11 @@ def _trained_spans(segments: Column) -> Column:
 def _offsets(lengths: Column) -> Column:
     """For each length, the sum of those before it."""
 
+    def extended(sums: Column, value: Column) -> Column:
+        return F.array_append(sums, F.element_at(sums, -1) + value)
+
     def running(values: Column, first: Column) -> Column:
-        sums = F.aggregate(
-            values, F.array(first), lambda so_far, n: F.array_append(so_far, F.element_at(so_far, -1) + n)
-        )
-        return F.slice(sums, 1, F.size(values))
+        return F.slice(F.aggregate(values, F.array(first), extended), 1, F.size(values))
 
     def by_block(blocks: Column) -> Column:
         totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda a, b: a + b))

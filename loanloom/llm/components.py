@@ -25,7 +25,7 @@ def connected_components(links: DataFrame, workspace: Workspace) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the greater neighbours of each node to its least neighbour."""
-    both_ways = edges.selectExpr("inline(array(struct(node, root), struct(root AS node, node AS root)))")
+    both_ways = edges.selectExpr("stack(2, node, root, root, node) AS (node, root)")
     upward = _with_least_neighbour(both_ways).where("root > node")
     return upward.selectExpr("root AS node", "least(node, least_neighbour) AS root")
 

@@ -40,7 +40,7 @@ class MaxentSettings:
 
 
 class MaxentModel:
-    """Hashed `weights`, and a `vocabulary` of `word`, its spelling's `subclass` and its count `n`."""
+    """Hashed `weights`, and a `vocabulary` of `word`, its spelling's `subclass` and count `n`."""
 
     def __init__(self, vocabulary: DataFrame, weights: np.ndarray, n_listed_words: int):
         self.vocabulary, self.weights, self.n_listed_words = vocabulary, weights, n_listed_words

@@ -22,6 +22,9 @@ MAX_SOURCES = 100_000
 MIN_SLICE_ROWS = 64
 MAX_SLICES = 1 << 18
 
+_SOURCES = "name string, source_no int, share long, supply long, quota long, slices int"
+_SLOTS = "slot int, source_no int, block_in_period long, release int, deadline int"
+
 Weights = Mapping[str | None, float | Fraction]
 Total = int | Fraction | None
 
@@ -141,14 +144,8 @@ class SourceMixer:
             for no, name in enumerate(parts)
         )
         spark = self._docs.sparkSession
-        source_schema = "name string, source_no int, share long, supply long, quota long, slices int"
         slots = ((slot, *block) for slot, block in enumerate(period_of_slots(shares)))
-        slot_schema = "slot int, source_no int, block_in_period long, release int, deadline int"
-        return (
-            small_table(spark, sources, source_schema),
-            small_table(spark, slots, slot_schema),
-            sum(shares),
-        )
+        return small_table(spark, sources, _SOURCES), small_table(spark, slots, _SLOTS), sum(shares)
 
     def _queued(self, sources: DataFrame, seed: int) -> DataFrame:
         """Give each row its `position`: the size of all rows before it in its source.

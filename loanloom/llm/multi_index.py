@@ -81,7 +81,9 @@ class MultiIndex:
             probes = self._probes(self._prepared(queries), max(n_candidates, k + 1))
             return stored(_best(self._rerank(workspace.store(probes), k), k), "neighbours")
 
-    def candidates_for_recall(self, queries: DataFrame, k: int, recall: float = TARGET_RECALL) -> int:
+    def candidates_for_recall(
+        self, queries: DataFrame, k: int, recall: float = TARGET_RECALL
+    ) -> int:
         """How many candidates a query needs for this recall, measured against brute force.
 
         At most `TUNING_QUERIES` queries are compared with all entries. For each true neighbour,

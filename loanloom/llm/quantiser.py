@@ -62,7 +62,7 @@ class HalvesQuantiser:
                 heapq.heappush(frontier, (row_gaps[i] + column_gaps[j + 1], i, j + 1))
 
     def nearest_cells(self, query: np.ndarray, sizes: list[int], n_entries: int) -> list[int]:
-        """The nearest cells that are not empty, until they hold `n_entries` or there are no more."""
+        """The nearest cells that are not empty, until they hold `n_entries` or run out."""
         cells = []
         for cell in self.traverse(query):
             if sizes[cell]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ CLASHING_NAMES = (
     "score", "license", "start", "vector", "turns", "a.b c",
 )
 
-_ASCII_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+_ASCII_LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 
 
 def documents(spark: SparkSession, rows: Sequence[Sequence]) -> DataFrame:
@@ -33,12 +34,12 @@ def with_clashing_columns(frame: DataFrame) -> DataFrame:
     return frame.withColumns({name: F.lit("extra") for name in CLASHING_NAMES})
 
 
-def made_up_words(seed: int, n_words: int, letters: str = "abcdefghijklmnopqrstuvwxyz") -> list[str]:
+def made_up_words(seed: int, n_words: int, letters: str = ascii_lowercase) -> list[str]:
     dice = random.Random(seed)
     return ["".join(dice.choices(letters, k=dice.randint(3, 8))) for _ in range(n_words)]
 
 
-def prose(seed: int, n_words: int, letters: str = "abcdefghijklmnopqrstuvwxyz") -> str:
+def prose(seed: int, n_words: int, letters: str = ascii_lowercase) -> str:
     return " ".join(made_up_words(seed, n_words, letters))
 
 

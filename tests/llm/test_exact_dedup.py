@@ -24,7 +24,7 @@ def test_the_query_equals_its_sql(spark, tiny_dir):
 def test_odd_rows_get_their_documented_decisions(spark, index):
     long = prose(1, 200_000)
     rows = [
-        (5, "a b"), (3, "a \t\r\n b"), (4, "a b "), (6, "A b"), (7, "a b"),
+        (5, "a b"), (3, "a \t\r\n b"), (4, "a b "), (6, "A b"), (7, "a\xa0b"),
         (9, None), (8, ""), (10, "twice"), (10, "twice"), (None, "a b"), (None, "alone"),
         (11, long), (12, long + "!"),
     ]
@@ -44,7 +44,8 @@ def test_a_later_batch_yields_to_the_index_and_can_be_replayed(spark, index, tmp
     index.add(documents(spark, [(50, "old")]))
     reopened = DigestIndex(spark, str(tmp_path / "an index"), n_buckets=99)
     assert reopened.n_buckets == 4
-    batch = with_clashing_columns(documents(spark, [(1, "old"), (2, "new"), (2, "new"), (3, "new")]))
+    rows = [(1, "old"), (2, "new"), (2, "new"), (3, "new")]
+    batch = with_clashing_columns(documents(spark, rows))
     assert unordered(reopened.add(batch).select(*DECISION).collect()) == unordered(
         [(1, 50, 1, False), (2, 2, 3, True), (2, 2, 3, False), (3, 2, 3, False)]
     )

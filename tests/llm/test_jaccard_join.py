@@ -127,5 +127,6 @@ def test_components_of_a_shuffled_chain_and_a_hub(spark):
     chain = random.Random(1).sample(range(100, 140), 40)
     links = [*zip(chain, chain[1:]), *((50, spoke) for spoke in range(10, 90)), (7, 7)]
     with Workspace(spark, "test") as workspace:
-        roots = dict(connected_components(small_table(spark, links, "a long, b long"), workspace).collect())
+        edges = small_table(spark, links, "a long, b long")
+        roots = dict(connected_components(edges, workspace).collect())
     assert roots == dict.fromkeys(range(101, 140), 100) | dict.fromkeys(range(11, 90), 10)

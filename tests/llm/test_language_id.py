@@ -14,9 +14,7 @@ SMALL = LanguageSettings(feature_bits=12, max_examples=30, epochs=2)
 
 @pytest.fixture(scope="module")
 def examples(spark):
-    rows = [
-        (no, prose(no, 20, letters), lang) for lang, letters in ALPHABETS.items() for no in range(50)
-    ]
+    rows = [(no, prose(no, 20, ALPHABETS[lang]), lang) for lang in ALPHABETS for no in range(50)]
     odd = [(1, None, "aa"), (2, "123", "xx"), (None, "no label", None), *[rows[0]] * 20]
     return with_clashing_columns(documents(spark, rows + odd))
 

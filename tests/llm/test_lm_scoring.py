@@ -30,7 +30,8 @@ def assert_counts_match(scores, texts, training_texts):
         own = [counts[token] for token in tokens_of(text)]
         assert (row.n_tokens, row.train_tokens) == (len(own), n_tokens)
         assert row.n_known == np.count_nonzero(own)
-        assert row.base_score == pytest.approx(sum(math.log10((n + 0.1) / whole) for n in own), 1e-9)
+        by_counts = sum(math.log10((n + 0.1) / whole) for n in own)
+        assert row.base_score == pytest.approx(by_counts, 1e-9)
         assert -math.inf < row.score < 0
 
 
@@ -52,8 +53,8 @@ def test_the_query_counts_exactly_and_beats_word_counts_on_held_out_text(spark,
 
 def test_odd_rows_and_unlisted_words_are_counted_exactly(spark, model):
     rows = [
-        (None, "open"), (1, None), (2, ""), (3, f" OPEN\n{FILLERS[7]} unseen É "), (4, "x"), (4, "x"),
-        (5, f"{prose(9, 100_000)} close"),
+        (None, "open"), (1, None), (2, ""), (3, f" OPEN\n{FILLERS[7]} unseen É "),
+        (4, "x"), (4, "x"), (5, f"{prose(9, 100_000)} close"),
     ]
     scores = model.score(with_clashing_columns(documents(spark, rows))).orderBy("doc_id").collect()
     assert len(model.lexicon.words) < model.n_words
@@ -62,7 +63,8 @@ def test_odd_rows_and_unlisted_words_are_counted_exactly(spark, model):
 
 def test_skip_features_see_past_an_unseen_word_also_after_saving(spark, model, tmp_path):
     model.save(str(tmp_path))
-    docs = documents(spark, [(1, "open zzz close north zzz south"), (2, "open zzz south north zzz close")])
+    rows = [(1, "open zzz close north zzz south"), (2, "open zzz south north zzz close")]
+    docs = documents(spark, rows)
     usual, swapped = MaxentModel.load(spark, str(tmp_path)).score(docs).orderBy("doc_id").collect()
     assert usual.base_score == pytest.approx(swapped.base_score)
     assert usual.score > swapped.score + 1

@@ -42,7 +42,8 @@ def test_the_query_reaches_its_recall_with_exact_scores(spark, data_dir):
     ]
     assert recall_of(found, vectors) >= 0.9
     for row in found:
-        assert row.score == pytest.approx(cosines(vectors, vectors[row.query_id])[row.vec_id], 1e-12)
+        exact = cosines(vectors, vectors[row.query_id])[row.vec_id]
+        assert row.score == pytest.approx(exact, 1e-12)
 
 
 def test_clustered_vectors_need_only_a_small_part_of_the_index(spark):

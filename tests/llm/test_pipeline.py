@@ -13,10 +13,8 @@ def clean_text(no):
 
 
 def test_each_stage_removes_what_it_should_and_nothing_else(spark):
-    rows = [
-        (no, clean_text(no) + "\nsubscribe now" * (no < 10), f"l{no % 2}", "big" if no < 60 else None)
-        for no in range(80)
-    ]
+    texts = [clean_text(no) + "\nsubscribe now" * (no < 10) for no in range(80)]
+    rows = [(no, text, f"l{no % 2}", "big" if no < 60 else None) for no, text in enumerate(texts)]
     rows += [
         (100, None, "l0", "big"), (101, "", None, None), (102, "12345 !!!", "l1", "big"),
         (103, clean_text(70) + " abc", "l0", None), rows[71], (None, clean_text(200), None, None),
