@@ -25,7 +25,8 @@ from loanloom.llm.tokenizing import BatchTokenizer, default_tokenizer_file
 
 ID_TYPE = np.dtype("<u4")
 IDS_PER_SHARD = 1 << 32
-PIECES_PER_BATCH = 2048
+PIECES_PER_BATCH = 512
+BYTES_PER_ENCODING = 2 * 1024 * 1024
 # What a row is taken to weigh besides its text, so that a shard of tiny documents stays bounded.
 ROW_BYTES = 256
 
@@ -40,7 +41,7 @@ class PackingSettings:
     tiers: tuple[int, ...] = (256, 512, 1024)
     tokens_per_step: int = 8192
     end_id: int = 0
-    shard_bytes: int = 32 * 1024 * 1024
+    shard_bytes: int = 20 * 1024 * 1024
 
     def __post_init__(self) -> None:
         if not self.tiers or self.tiers[0] < 1 or list(self.tiers) != sorted(set(self.tiers)):
@@ -184,14 +185,15 @@ def _tokenised(
 ) -> tuple[pa.Table, np.ndarray]:
     """A shard's documents in a fixed order, with their `first` place among all its ids."""
     documents, ids = [], []
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, BYTES_PER_ENCODING):
         own, offsets = tokenizer.encode(batch["text"])
+        own = own.astype(np.promote_types(own.dtype, np.min_scalar_type(end_id)), copy=False)
         ids.append(np.insert(own, offsets[1:], end_id))
         keys = batch.select(["doc_id", "luck"]).take(np.arange(batch.num_rows))
         documents.append(keys.append_column("doc_tokens", pa.array(np.diff(offsets) + 1)))
     table = pa.Table.from_batches(documents)
     table = table.append_column("first", [starts_of(table["doc_tokens"].to_numpy())[:-1]])
-    return table.sort_by("luck"), np.concatenate(ids, dtype=ID_TYPE)
+    return table.sort_by("luck"), np.concatenate(ids)
 
 
 def _piece_batches(
@@ -209,7 +211,7 @@ def _piece_batches(
     for begin in range(0, len(table), PIECES_PER_BATCH):
         doc_nos, starts, lengths, *places = table[begin : begin + PIECES_PER_BATCH].T
         own = documents.take(doc_nos).combine_chunks().to_batches()[0]
-        content = ids[ranges(own["first"].to_numpy() + starts, lengths)]
+        content = ids[ranges(own["first"].to_numpy() + starts, lengths)].astype(ID_TYPE)
         borders = (starts_of(lengths) * ID_TYPE.itemsize).astype(np.int32)
         buffers = [None, pa.py_buffer(borders), pa.py_buffer(content)]
         yield pa.record_batch(

@@ -13,12 +13,13 @@ from tokenizers import Tokenizer, pre_tokenizers
 from loanloom.llm.batches import ranges, starts_of
 
 DEFAULT_FILE = "byte_bpe_50k.json"
-TEXTS_PER_CALL = 256
+TEXTS_PER_CALL = 32
 WORDS_PER_RUN = 64
 
-_SPACE = 0x20
-# Bytes that begin a character which is certainly not white space, in UTF-8.
-_IS_VISIBLE = (np.arange(256) > _SPACE) & ~np.isin(np.arange(256), (0xC2, 0xE1, 0xE2, 0xE3))
+_BREAKS, _STOPS = b" \n", b".,"
+# Bytes that begin neither white space, in UTF-8, nor an added token such as `<|endoftext|>`.
+_IS_VISIBLE = np.array([byte > 0x20 and byte not in b"<\xc2\xe1\xe2\xe3" for byte in range(256)])
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
 def default_tokenizer_file() -> str:
@@ -29,25 +30,30 @@ def default_tokenizer_file() -> str:
 class BatchTokenizer:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`.
 
-    A byte-level BPE always starts a new token at a space that something visible follows. With
-    such a tokenizer, texts are cut there and each distinct word is encoded only once, which is
-    several times faster. The words are remembered for the life of the object.
+    A byte-level BPE always starts a new token at a space or line feed that something visible
+    follows, and at a stop or comma after a letter. With such a tokenizer, texts are cut there and
+    each distinct word is encoded only once, which is several times faster. The words are
+    remembered for the life of the object.
     """
 
     def __init__(self, definition: str):
+        # A task has one core, and each further thread would keep memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._token_bytes = _token_bytes(self._tokenizer)
-        self._words = pa.array([], pa.large_string())
-        self._ids, self._lengths = np.empty(0, np.uint32), np.empty(0, np.int64)
+        vocabulary = self._tokenizer.get_vocab()
+        self._id_type = np.min_scalar_type(max(vocabulary.values()))
+        self._token_bytes = _token_bytes(self._tokenizer, vocabulary)
+        self._words = pa.chunked_array([], pa.large_string())
+        self._ids, self._lengths = np.empty(0, self._id_type), np.empty(0, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where each text starts and the last one ends."""
         if self._token_bytes is None:
             return self._encode_each(texts)
         content, borders = _content(texts)
-        is_cut = _token_starts(content)
+        is_cut = _token_starts(content, borders)
         is_cut[borders] = True
         cuts = np.flatnonzero(is_cut)
         encoded = _strings(content, cuts).dictionary_encode()
@@ -58,47 +64,48 @@ class BatchTokenizer:
 
     def _remember(self, words: pa.Array) -> np.ndarray:
         """The places of distinct words in the memory, to which the new ones are added."""
-        known = pc.index_in(self._words, words)
+        known = pc.index_in(self._words, words).combine_chunks()
         places = np.full(len(words), -1)
         places[known.drop_null().to_numpy()] = pc.indices_nonzero(known.is_valid()).to_numpy()
         new = np.flatnonzero(places < 0)
         places[new] = len(self._words) + np.arange(len(new))
-        ids, lengths = self._encode_words(words.take(new))
-        self._words = pa.concat_arrays([self._words, words.take(new)])
+        unseen = words.take(new)
+        ids, lengths = self._encode_words(unseen)
+        self._words = pa.chunked_array([*self._words.chunks, unseen])
         self._ids, self._lengths = np.append(self._ids, ids), np.append(self._lengths, lengths)
         return places
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Encode words in runs, which saves calls, and tell their ids apart by bytes covered."""
         content, borders = _content(words)
-        starts_run = ~_token_starts(content)[borders]
-        starts_run[:-1] |= np.diff(borders) == 1
+        starts_run = ~_token_starts(content, borders)[borders]
         starts_run[::WORDS_PER_RUN] = True
         ids, _ = self._encode_each(_strings(content, borders[starts_run]))
         return ids, np.diff(np.searchsorted(starts_of(self._token_bytes[ids]), borders))
 
     def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths = [np.empty(0, np.uint32)], []
+        ids, lengths = [np.empty(0, self._id_type)], []
         for begin in range(0, len(texts), TEXTS_PER_CALL):
             some = texts.slice(begin, TEXTS_PER_CALL).to_pylist()
             encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
             lists = [encoding.ids for encoding in encodings]
-            ids.append(np.fromiter(chain.from_iterable(lists), np.uint32))
+            ids.append(np.fromiter(chain.from_iterable(lists), self._id_type))
             lengths.extend(map(len, lists))
         return np.concatenate(ids), starts_of(lengths)
 
 
-def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
+def _token_bytes(tokenizer: Tokenizer, vocabulary: dict[str, int]) -> np.ndarray | None:
     """How many bytes each id stands for; None unless texts may be cut into words."""
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder()
-    vocabulary = tokenizer.get_vocab()
+    cut_at = set((_BREAKS + _STOPS).decode())
     if not (
         tokenizer.normalizer is None
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
         and vocabulary.keys() >= set(splitter.alphabet())
-        and not any(" " in each.content or each.lstrip or each.rstrip for each in added.values())
+        and all(it.content.startswith("<") for it in added.values())
+        and not any(cut_at & set(it.content) or it.lstrip or it.rstrip for it in added.values())
     ):
         return None
     sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
@@ -120,9 +127,14 @@ def _strings(content: np.ndarray, cuts: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers)
 
 
-def _token_starts(content: np.ndarray) -> np.ndarray:
-    """For each byte and the end, whether it is a space that something visible follows."""
-    spaces = np.flatnonzero(content[:-1] == _SPACE)
+def _token_starts(content: np.ndarray, borders: np.ndarray) -> np.ndarray:
+    """For each byte and the end, whether a token is certain to start there."""
+    before, after = content[:-1], content[1:]
+    breaks = np.flatnonzero((before == _BREAKS[0]) | (before == _BREAKS[1]))
+    stops = np.flatnonzero((after == _STOPS[0]) | (after == _STOPS[1]))
     marks = np.zeros(len(content) + 1, bool)
-    marks[spaces] = _IS_VISIBLE[content[spaces + 1]]
+    marks[breaks] = _IS_VISIBLE[after[breaks]]
+    # What follows the last byte of a text belongs to another, and says nothing about this one.
+    marks[borders - 1] = False
+    marks[stops + 1] = _IS_LETTER[before[stops]]
     return marks

@@ -21,8 +21,9 @@ from loanloom.llm.tokenizing import BatchTokenizer, default_tokenizer_file
 from tests.llm.corpora import documents, prose, unordered, with_clashing_columns
 
 FRAGMENTS = (
-    " ", " ", "  ", "\n", "\t", "\x85", "\xa0", " ", "　", " ", "\x1c", "\x00", "\x7f",
-    "word", "É", "日本", "😀", "42", "'s", "'", "!?", "—", "<|endoftext|>",
+    " ", " ", "  ", "\n", "\n\n", "\t", "\x85", "\xa0", "\u2003", "\u3000", "\u2028", "\x1c",
+    "\x00", "\x7f", "word", "É", "日本", "😀", "42", "'s", "'", "!?", ".", ",", "—",
+    "<|endoftext|>",
 )
 
 
@@ -44,7 +45,8 @@ def sequence_lengths(pieces):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_batches_get_exactly_the_ids_of_the_tokenizer(name):
     definition = Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
-    plain, batched, dice = Tokenizer.from_str(definition), BatchTokenizer(definition), random.Random(1)
+    plain, batched = Tokenizer.from_str(definition), BatchTokenizer(definition)
+    dice = random.Random(1)
     for n_texts in (0, 1, 3000, 3000):
         texts = ["".join(dice.choices(FRAGMENTS, k=dice.randrange(12))) for _ in range(n_texts)]
         for _ in range(2):
@@ -92,7 +94,8 @@ def test_odd_rows_are_packed_alike_however_they_are_partitioned(spark, ids_of):
     settings = PackingSettings(tiers=(8, 64), shard_bytes=100_000)
     packed = pack_documents(docs, settings=settings)
     pieces = packed.collect()
-    assert unordered(pieces) == unordered(pack_documents(docs.repartition(4), None, settings).collect())
+    repacked = pack_documents(docs.repartition(4), settings=settings)
+    assert unordered(pieces) == unordered(repacked.collect())
     assert [piece.ids for piece in pieces if piece.doc_id in (1, 2)] == [bytes(4)] * 2
 
     found = []
