@@ -20,7 +20,7 @@ class ChatTemplate:
     """A message is `start`, the role, a line feed, its turns joined by `separator`, and `end`.
 
     Inside roles and texts, the first character of a marker or of a `reserved` string becomes a
-    character reference such as `&#60;`, and so does the `&` of anything that looks like one.
+    character entity such as `&#60;`, and so does the `&` of anything that looks like one.
     """
 
     start: str = "<|im_start|>"
@@ -38,12 +38,12 @@ class ChatTemplate:
 
     def escape(self, text: Column, *more: str) -> Column:
         for control in ("&#", *self.control_strings, *more):
-            text = F.replace(text, F.lit(control), F.lit(_reference(control[0]) + control[1:]))
+            text = F.replace(text, F.lit(control), F.lit(_entity(control[0]) + control[1:]))
         return text
 
     def unescape(self, text: Column) -> Column:
         for character in "\n<[&":
-            text = F.replace(text, F.lit(_reference(character)), F.lit(character))
+            text = F.replace(text, F.lit(_entity(character)), F.lit(character))
         return text
 
 
@@ -120,7 +120,7 @@ def text_under_mask(text: Column, spans: Column, template: ChatTemplate = ChatTe
     return F.array_join(F.flatten(F.transform(_blocks(spans), covered)), "")
 
 
-def _reference(character: str) -> str:
+def _entity(character: str) -> str:
     return f"&#{ord(character)};"
 
 

@@ -34,7 +34,7 @@ def remove_boilerplate(
     Each row is a page, repeated rows and null ids included, and counts a line once. Rows with a
     null site form one site. Null text stays null and has no lines; empty text stays empty.
 
-    Only hashes of lines are counted, by partial aggregation. Texts meet their verdicts by page,
+    Only hashes of lines are counted, by partial aggregation. Texts meet their removals by page,
     so neither a large site nor a line that is everywhere gathers in one task.
     """
     judged, result = _with_cleaned_text(docs, site, max_ratio, min_pages)
@@ -72,12 +72,12 @@ def _with_cleaned_text(
         boilerplate = _boilerplate(pages, max_ratio, min_pages, workspace)
         places = pages.select("page", "site", F.posexplode("lines").alias("line_no", "line"))
         hits = places.join(boilerplate, ["site", "line"], "left_semi")
-        verdicts = stored(hits.groupBy("page").agg(F.collect_set("line_no").alias("nos")), "drops")
+        removals = stored(hits.groupBy("page").agg(F.collect_set("line_no").alias("nos")), "drops")
 
     key, dropped, result = (unused_name(docs, stem) for stem in ("page", "dropped", "cleaned"))
-    # Verdicts grow with the corpus, so they are never broadcast; a hash join saves sorting texts.
-    verdicts = verdicts.toDF(key, dropped).hint("shuffle_hash")
-    judged = docs.withColumn(key, page).join(verdicts, key, "left")
+    # Removals grow with the corpus, so they are never broadcast; a hash join saves sorting texts.
+    removals = removals.toDF(key, dropped).hint("shuffle_hash")
+    judged = docs.withColumn(key, page).join(removals, key, "left")
     cleaned = let(_lines(), lambda lines: _without(lines, F.col(dropped)))
     return judged.withColumn(result, once(cleaned)).drop(key, dropped), result
 

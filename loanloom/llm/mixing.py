@@ -152,6 +152,7 @@ class SourceMixer:
 
         A source is cut into ranges of the hash. The running sum stays within such a slice, and
         starts from the sizes of the slices before, so a large source is spread over many tasks.
+        What is broadcast is bounded by `MAX_SOURCES` and `MAX_SLICES`.
         """
         luck = F.xxhash64(F.lit(seed), "doc_id", "text").alias("luck")
         rows = self._docs.select(F.struct("*").alias("doc"), self._source, self._size, luck)

@@ -95,11 +95,8 @@ class MultiIndex:
         homes = dict(homes.groupBy("query_id").agg(F.collect_list("cell")).collect())
         needs = []
         for query_id, query in zip(sample["vec_id"].to_pylist(), _vectors(sample), strict=True):
-            order = np.fromiter(self.quantiser.traverse(query), np.int64)
-            before = np.empty_like(order)
-            before[order] = starts_of(self.cell_sizes[order])[:-1]
-            needs.extend(before[homes.get(query_id, [])] + 1)
-        return int(np.quantile(needs, recall, method="higher")) if needs else 1
+            needs += self.quantiser.entries_before(query, self.cell_sizes, homes.get(query_id, []))
+        return 1 + int(np.quantile(needs or [0], recall, method="higher"))
 
     def measured_recall(self, queries: DataFrame, found: DataFrame, k: int) -> float:
         """The share of the true `k` nearest that a search found, on queries drawn afresh."""
@@ -148,6 +145,7 @@ class MultiIndex:
         return queries.mapInArrow(route, schema)
 
     def _sharded_entries(self) -> DataFrame:
+        """Each entry with its shard. The layout has at most a row per pair of centroids."""
         used = np.flatnonzero(self.cell_sizes)
         starts, sizes = starts_of(self.cell_sizes)[used], self.cell_sizes[used]
         layout = self._spark.createDataFrame(pa.table({"cell": used, "start": starts, "n": sizes}))

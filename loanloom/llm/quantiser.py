@@ -49,9 +49,7 @@ class HalvesQuantiser:
         This is the multi-sequence algorithm: with both halves' centroids sorted by distance, a
         heap holds the frontier of pairs, so only the cells that are asked for are looked at.
         """
-        front, back = np.hsplit(unit_vectors(query[None]), [self.front.shape[1]])
-        rows, row_gaps = _ranked(_distances(front, self.front)[0])
-        columns, column_gaps = _ranked(_distances(back, self.back)[0])
+        (rows, row_gaps), (columns, column_gaps) = map(_ranked, self._gaps(query))
         frontier = [(row_gaps[0] + column_gaps[0], 0, 0)]
         while frontier:
             _, i, j = heapq.heappop(frontier)
@@ -72,6 +70,15 @@ class HalvesQuantiser:
                     break
         return cells
 
+    def entries_before(self, query: np.ndarray, sizes: np.ndarray, cells: list[int]) -> list[int]:
+        """For each of some cells, how many entries a traversal has passed when it gets there."""
+        gaps = np.add.outer(*self._gaps(query)).ravel()
+        return [int(sizes[gaps <= gaps[cell]].sum() - sizes[cell]) for cell in cells]
+
+    def _gaps(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        front, back = np.hsplit(unit_vectors(query[None]), [self.front.shape[1]])
+        return _distances(front, self.front)[0], _distances(back, self.back)[0]
+
 
 def _distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     """Squared distances, less each point's own squared length."""
