@@ -4,6 +4,9 @@
 
 Each stage takes all that the one before it kept. Its result is written as Parquet and read back,
 so a lost executor never costs more than the stage at hand.
+
+Every stage reads texts whole however long they are, treats a row with a null id like any other,
+and gives no rows for an empty table. All but the last pass further columns through untouched.
 """
 
 from __future__ import annotations
