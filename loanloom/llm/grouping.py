@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-N_SALTS = 1024
+N_SALTS = 256
 MIN_SHARDS = 8
 
 

@@ -5,8 +5,8 @@
    bucket, even after each has left out its commonest segments.
 3. Each node is verified against the first node of its buckets. That connects a group of near
    copies with work in proportion to its size.
-4. In buckets that still hold several components, their members are screened against each other by
-   Hamming distance, in tiles of bounded size, and the survivors are verified.
+4. Buckets that still hold several components are pooled by their first node. Their members are
+   screened against each other by Hamming distance, in bounded tiles, and survivors are verified.
 
 So every link is either verified or joins two nodes that are connected already.
 """
@@ -133,10 +133,18 @@ class _SketchJoin:
         return connected_components(roots.union(bridges.drop("jaccard")), self._workspace)
 
     def links_between(self, members: DataFrame) -> DataFrame:
-        """All links between members of a bucket that differ in `component`."""
-        mixed = self._workspace.store(_mixed_buckets(members, self._tile_side))
-        entries = members.join(mixed, "key").join(self._sets.drop("shingles"), "node")
-        return self._verified(_screened(self._workspace.store(entries), self._similarity))
+        """All links between members of a bucket that differ in `component`.
+
+        Near copies share a bucket for every few words. Pooling the buckets of one pivot lets them
+        meet a few times instead, however long they are.
+        """
+        store = self._workspace.store
+        is_mixed = F.expr("min(component) < max(component) AS is_mixed")
+        mixed = store(members.groupBy("key").agg(is_mixed).where("is_mixed"))
+        pools = store(members.join(mixed, "key").select("pivot", "node", "component").distinct())
+        gridded = pools.join(store(_grids(pools, self._tile_side)), "pivot")
+        entries = store(gridded.join(self._sets.drop("shingles"), "node"))
+        return self._verified(_screened(entries, self._similarity))
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
         """The pairs of nodes `a` and `b` that link, with their exact `jaccard`."""
@@ -159,7 +167,9 @@ def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             sets = list(shingle_sets(batch["text"], similarity.width))
-            keys = [[similarity.keys(own, band) for band in similarity.bands(len(own))] for own in sets]
+            keys = [
+                [similarity.keys(own, band) for band in similarity.bands(len(own))] for own in sets
+            ]
             yield pa.record_batch(
                 {
                     "identity": batch["identity"],
@@ -221,25 +231,12 @@ def _shingled(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.select("node", "text").mapInArrow(shingle, schema)
 
 
-def _mixed_buckets(members: DataFrame, tile_side: int) -> DataFrame:
-    """Buckets with several components: the largest as `main`, and the grid of tiles they need.
-
-    Of buckets with the very same members, as told by a 128-bit checksum, one is enough.
-    """
-    parts = members.groupBy("key", "component").agg(
-        F.expr("count(*) AS n"),
-        F.expr("bit_xor(xxhash64(1, node)) AS low"),
-        F.expr("bit_xor(xxhash64(2, node)) AS high"),
-    )
-    buckets = parts.groupBy("key").agg(
-        F.expr("sum(n) AS size"),
-        F.expr("max(struct(n, component)) AS largest"),
-        F.expr("bit_xor(low) AS low"),
-        F.expr("bit_xor(high) AS high"),
-    )
-    mixed = buckets.where("size > largest.n").dropDuplicates(["size", "low", "high"])
-    return mixed.selectExpr(
-        "key",
+def _grids(pools: DataFrame, tile_side: int) -> DataFrame:
+    """For each pool, its largest component as `main`, and the grid of tiles that it needs."""
+    parts = pools.groupBy("pivot", "component").agg(F.count("*").alias("n"))
+    largest = F.max(F.struct("n", "component")).alias("largest")
+    return parts.groupBy("pivot").agg(F.sum("n").alias("size"), largest).selectExpr(
+        "pivot",
         "largest.component AS main",
         f"ceil((size - largest.n) / {tile_side}) AS n_rows",
         f"ceil(size / {tile_side}) AS n_columns",
@@ -249,7 +246,7 @@ def _mixed_buckets(members: DataFrame, tile_side: int) -> DataFrame:
 def _screened(entries: DataFrame, similarity: Similarity) -> DataFrame:
     """Pairs from different components whose sizes and sketches allow a link.
 
-    A bucket's members are dealt over the columns of its grid, and those outside the main
+    A pool's members are dealt over the columns of its grid, and those outside the main
     component also over the rows, so pairs within the main component never meet.
     """
 
@@ -262,10 +259,10 @@ def _screened(entries: DataFrame, similarity: Similarity) -> DataFrame:
     def screen(outsiders: pa.Table, members: pa.Table) -> pa.Table:
         return _close_pairs(outsiders, members, similarity)
 
-    carried = ["key", "node", "component", "main", "n_shingles", "sketch"]
+    carried = ["pivot", "node", "component", "main", "n_shingles", "sketch"]
     outsiders = entries.where("component <> main").select(*carried, *dealt("row", "column"))
     members = entries.toDF(*entries.columns).select(*carried, *dealt("column", "row"))
-    tile = ["key", "row", "column"]
+    tile = ["pivot", "row", "column"]
     tiles = outsiders.groupBy(*tile).cogroup(members.groupBy(*tile))
     return tiles.applyInArrow(screen, "a bigint, b bigint")
 
