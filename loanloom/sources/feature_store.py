@@ -40,7 +40,7 @@ class FeatureStore:
         ordered = dealt.repartitionById(n_buckets, "bucket").sortWithinPartitions(
             "n_buckets", "bucket", APPLICANT
         )
-        writer = ordered.write.options(**_SKIPPABLE_ROW_GROUPS)
+        writer = ordered.write.options(partitionOverwriteMode="static", **_SKIPPABLE_ROW_GROUPS)
         writer.parquet(path, "overwrite", ["n_buckets", "bucket"])
         # A file without rows records the columns even if there are no features at all.
         features.limit(0).write.parquet(f"{path}/{_LAYOUT_PREFIX}{n_buckets}/bucket=0", "append")
