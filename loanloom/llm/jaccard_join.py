@@ -6,7 +6,8 @@
 3. Each node is verified against the first node of its buckets. That connects a group of near
    copies with work in proportion to its size.
 4. Buckets that still hold several components are pooled by their first node. Their members are
-   screened against each other by Hamming distance, in bounded tiles, and survivors are verified.
+   screened against each other by Hamming distance, in bounded tiles. At first a tile proposes
+   only enough pairs to connect it; if any of those fail, all that may still link are verified.
 
 So every link is either verified or joins two nodes that are connected already.
 """
@@ -17,7 +18,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,13 +26,7 @@ from loanloom.llm.batches import long_lists, text_slices
 from loanloom.llm.columns import identity, once, rows_with_identity, seniority, text_or_empty
 from loanloom.llm.components import connected_components
 from loanloom.llm.grouping import with_group_totals
-from loanloom.llm.parity_sketch import (
-    Similarity,
-    bit_sketch,
-    folded,
-    hamming_distances,
-    shingle_sets,
-)
+from loanloom.llm.parity_sketch import BitSketches, Similarity, bit_sketch, shingle_sets
 from loanloom.llm.workspace import Workspace, stored
 
 TILE_SIDE = 512
@@ -70,7 +64,8 @@ def similar_pairs(
     """
     with Workspace(docs.sparkSession, "jaccard") as workspace:
         join = _SketchJoin(docs, similarity, tile_side, workspace)
-        links = join.links_between(join.buckets.withColumn("component", F.col("node")))
+        apart = join.buckets.selectExpr("pivot", "node", "node AS component").distinct()
+        links = join.verified(join.candidates(apart, exhaustive=True))
         heads = join.rows.where("row_no = node").select("node", "doc_id")
         named = links.join(heads.toDF("a", "id_a"), "a").join(heads.toDF("b", "id_b"), "b")
         pairs = named.selectExpr(
@@ -125,30 +120,30 @@ class _SketchJoin:
 
     def roots(self) -> DataFrame:
         """The connected components of all links."""
+        workspace = self._workspace
         spokes = self.buckets.where("node <> pivot").selectExpr("node AS a", "pivot AS b")
-        roots = connected_components(self._verified(spokes).drop("jaccard"), self._workspace)
-        bridges = self.links_between(self._workspace.store(_with_component(self.buckets, roots)))
-        if bridges.isEmpty():
-            return roots
-        return connected_components(roots.union(bridges.drop("jaccard")), self._workspace)
-
-    def links_between(self, members: DataFrame) -> DataFrame:
-        """All links between members of a bucket that differ in `component`.
-
-        Near copies share a bucket for every few words. Pooling the buckets of one pivot lets them
-        meet a few times instead, however long they are.
-        """
+        links = self.verified(workspace.store(spokes.distinct()))
+        roots = connected_components(links.select("a", "b"), workspace)
+        pools = self._mixed_pools(roots)
+        for exhaustive in (False, True):
+            candidates = self.candidates(_with_component(pools, roots), exhaustive)
+            links = self.verified(candidates)
+            if n_links := links.count():
+                roots = connected_components(roots.union(links.select("a", "b")), workspace)
+            if n_links == candidates.count():
+                break
+        return roots
+
+    def candidates(self, pools: DataFrame, exhaustive: bool) -> DataFrame:
+        """Pairs of nodes that have a `pivot` in common, differ in `component`, and may link."""
         store = self._workspace.store
-        is_mixed = F.expr("min(component) < max(component) AS is_mixed")
-        mixed = store(members.groupBy("key").agg(is_mixed).where("is_mixed"))
-        pools = store(members.join(mixed, "key").select("pivot", "node", "component").distinct())
+        pools = store(pools)
         gridded = pools.join(store(_grids(pools, self._tile_side)), "pivot")
         entries = store(gridded.join(self._sets.drop("shingles"), "node"))
-        return self._verified(_screened(entries, self._similarity))
+        return store(_screened(entries, self._similarity, exhaustive).distinct())
 
-    def _verified(self, candidates: DataFrame) -> DataFrame:
+    def verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs of nodes `a` and `b` that link, with their exact `jaccard`."""
-        pairs = self._workspace.store(candidates.distinct())
         sets = self._sets.select("node", "n_shingles", "shingles")
         for side in "ab":
             pairs = pairs.join(sets.toDF(side, f"n_{side}", f"shingles_{side}"), side)
@@ -160,6 +155,18 @@ class _SketchJoin:
             links.selectExpr("a", "b", "shared / (n_a + n_b - shared) AS jaccard")
         )
 
+    def _mixed_pools(self, roots: DataFrame) -> DataFrame:
+        """The nodes of all buckets with several components, pooled by `pivot`.
+
+        Near copies share a bucket for every few words. Pooled, they meet only a few times,
+        however long they are.
+        """
+        store = self._workspace.store
+        members = store(_with_component(self.buckets, roots))
+        is_mixed = F.expr("min(component) < max(component) AS is_mixed")
+        mixed = store(members.groupBy("key").agg(is_mixed).where("is_mixed"))
+        return store(members.join(mixed, "key").select("pivot", "node").distinct())
+
 
 def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's set size, the digest of its set, its keys in one or two bands, and a number."""
@@ -232,10 +239,11 @@ def _shingled(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _grids(pools: DataFrame, tile_side: int) -> DataFrame:
-    """For each pool, its largest component as `main`, and the grid of tiles that it needs."""
+    """For each pool with several components, the largest as `main`, and its grid of tiles."""
     parts = pools.groupBy("pivot", "component").agg(F.count("*").alias("n"))
     largest = F.max(F.struct("n", "component")).alias("largest")
-    return parts.groupBy("pivot").agg(F.sum("n").alias("size"), largest).selectExpr(
+    sizes = parts.groupBy("pivot").agg(F.sum("n").alias("size"), largest)
+    return sizes.where("size > largest.n").selectExpr(
         "pivot",
         "largest.component AS main",
         f"ceil((size - largest.n) / {tile_side}) AS n_rows",
@@ -243,7 +251,7 @@ def _grids(pools: DataFrame, tile_side: int) -> DataFrame:
     )
 
 
-def _screened(entries: DataFrame, similarity: Similarity) -> DataFrame:
+def _screened(entries: DataFrame, similarity: Similarity, exhaustive: bool) -> DataFrame:
     """Pairs from different components whose sizes and sketches allow a link.
 
     A pool's members are dealt over the columns of its grid, and those outside the main
@@ -257,29 +265,42 @@ def _screened(entries: DataFrame, similarity: Similarity) -> DataFrame:
         ]
 
     def screen(outsiders: pa.Table, members: pa.Table) -> pa.Table:
-        return _close_pairs(outsiders, members, similarity)
+        sides = [side.select(carried).sort_by("node") for side in (outsiders, members)]
+        pairs = _close_pairs(pa.concat_tables(sides), outsiders.num_rows, similarity, exhaustive)
+        return pa.table(list(np.hstack([np.empty((2, 0), np.int64), *pairs])), names=["a", "b"])
 
     carried = ["pivot", "node", "component", "main", "n_shingles", "sketch"]
     outsiders = entries.where("component <> main").select(*carried, *dealt("row", "column"))
     members = entries.toDF(*entries.columns).select(*carried, *dealt("column", "row"))
-    tile = ["pivot", "row", "column"]
-    tiles = outsiders.groupBy(*tile).cogroup(members.groupBy(*tile))
+    place = ["pivot", "row", "column"]
+    tiles = outsiders.groupBy(*place).cogroup(members.groupBy(*place))
     return tiles.applyInArrow(screen, "a bigint, b bigint")
 
 
-def _close_pairs(outsiders: pa.Table, members: pa.Table, similarity: Similarity) -> pa.Table:
-    pairs = [np.empty((2, 0), np.int64)]
-    if outsiders.num_rows and members.num_rows:
-        sketches = [side["sketch"].combine_chunks() for side in (outsiders, members)]
-        n_words = min(pc.min(side.value_lengths()).as_py() for side in sketches)
-        own_bits, bits = (folded(side, n_words) for side in sketches)
-        fields = ("node", "component", "n_shingles")
-        nodes, components, sizes = (members[name].to_numpy() for name in fields)
-        in_main = components == members["main"].to_numpy()
-        own = zip(own_bits, *(outsiders[name].to_pylist() for name in fields), strict=True)
-        for sketch, node, component, size in own:
-            due = np.flatnonzero((components != component) & (in_main | (nodes > node)))
-            bound = np.maximum(hamming_distances(sketch, bits[due]), np.abs(sizes[due] - size))
-            close = nodes[due[similarity.within_reach(bound, size, sizes[due])]]
-            pairs.append(np.stack([np.minimum(close, node), np.maximum(close, node)]))
-    return pa.table(list(np.hstack(pairs)), names=["a", "b"])
+def _close_pairs(
+    tile: pa.Table, n_outsiders: int, similarity: Similarity, exhaustive: bool
+) -> Iterator[np.ndarray]:
+    """For each of a tile's first rows, its pairs with those of the other rows that it may link to.
+
+    Unless `exhaustive`, it is paired only with the closest node of each other component, and the
+    rest of the tile takes those components as joined.
+    """
+    fields = ("node", "component", "n_shingles")
+    nodes, components, sizes = (tile[name].to_numpy() for name in fields)
+    is_member = np.arange(len(nodes)) >= n_outsiders
+    in_main = components == tile["main"].to_numpy()
+    sketches = BitSketches(tile["sketch"].combine_chunks())
+    for own in range(n_outsiders):
+        is_due = is_member & (components != components[own]) & (in_main | (nodes > nodes[own]))
+        fits = similarity.within_reach(np.abs(sizes - sizes[own]), sizes[own], sizes)
+        if not len(due := np.flatnonzero(is_due & fits)):
+            continue
+        distances = sketches.distances(own, due)
+        by_distance = np.argsort(distances)
+        may_link = similarity.within_reach(distances, sizes[own], sizes[due])
+        close = due[by_distance][may_link[by_distance]]
+        if len(close) and not exhaustive:
+            joined, closest = np.unique(components[close], return_index=True)
+            close = close[closest]
+            components = np.where(np.isin(components, joined), components[own], components)
+        yield np.stack([np.minimum(nodes[close], nodes[own]), np.maximum(nodes[close], nodes[own])])

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from loanloom.llm.batches import scrambled, sorted_distinct, split_words
+from loanloom.llm.batches import scrambled, sorted_distinct, split_words, starts_of
 
 FIRST_BAND_LIMIT = 96
 BITS_PER_SHINGLE = 8
@@ -110,12 +110,25 @@ def bit_sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(counts & 1).view(np.uint64)
 
 
-def folded(sketches: pa.ListArray, n_words: int) -> np.ndarray:
-    """Bit sketches XOR-folded to one width, as a row each. Folding gives the narrower sketch."""
-    words, borders = sketches.values.to_numpy().view(np.uint64), sketches.offsets.to_numpy()
-    layers = words[borders[0] : borders[-1]].reshape(-1, n_words)
-    return np.bitwise_xor.reduceat(layers, (borders[:-1] - borders[0]) // n_words)
-
-
-def hamming_distances(sketch: np.ndarray, others: np.ndarray) -> np.ndarray:
-    return np.bitwise_count(others ^ sketch).sum(axis=1, dtype=np.int64)
+class BitSketches:
+    """Bit sketches of various widths. XOR-folding one gives the narrower sketch of its set."""
+
+    def __init__(self, sketches: pa.ListArray):
+        self._sketches, self._widths = sketches, sketches.value_lengths().to_numpy()
+        self._folded: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+    def distances(self, own: int, others: np.ndarray) -> np.ndarray:
+        """Hamming distances from one sketch to some others, at the least width among them."""
+        places, bits = self._at_width(min(self._widths[own], self._widths[others].min()))
+        differences = bits[places[others]] ^ bits[places[own]]
+        return np.bitwise_count(differences).sum(axis=1, dtype=np.int64)
+
+    def _at_width(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """All sketches that are wide enough, folded into a row each, and the row of each."""
+        if width not in self._folded:
+            is_wide = self._widths >= width
+            words = self._sketches.filter(is_wide).flatten().to_numpy().view(np.uint64)
+            first_layers = starts_of(self._widths[is_wide] // width)[:-1]
+            bits = np.bitwise_xor.reduceat(words.reshape(-1, width), first_layers)
+            self._folded[width] = is_wide.cumsum() - 1, bits
+        return self._folded[width]

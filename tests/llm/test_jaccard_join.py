@@ -12,8 +12,8 @@ from loanloom.frames import small_table
 from loanloom.llm import queries
 from loanloom.llm.batches import long_lists
 from loanloom.llm.components import connected_components
-from loanloom.llm.jaccard_join import similar_pairs, similarity_groups
-from loanloom.llm.parity_sketch import Similarity, bit_sketch, folded, hamming_distances
+from loanloom.llm.jaccard_join import _close_pairs, similar_pairs, similarity_groups
+from loanloom.llm.parity_sketch import BitSketches, Similarity, bit_sketch
 from loanloom.llm.workspace import Workspace
 from tests.llm.corpora import (
     documents,
@@ -118,9 +118,20 @@ def test_sets_at_the_threshold_share_more_keys_than_they_can_spare(n_shared, per
     shared_keys = np.intersect1d(similarity.keys(a, band), similarity.keys(b, band))
     assert len(shared_keys) > max(similarity.spare(len(a)), similarity.spare(len(b)))
 
-    sketches = long_lists([bit_sketch(a), bit_sketch(b)])
-    bits = folded(sketches, pa.compute.min(sketches.value_lengths()).as_py())
-    assert hamming_distances(bits[0], bits[1:])[0] <= n_union - n_shared
+    sketches = BitSketches(long_lists([bit_sketch(a), bit_sketch(b)]))
+    assert sketches.distances(0, np.array([1]))[0] <= n_union - n_shared
+
+
+def test_a_tile_of_near_copies_proposes_only_enough_pairs_to_connect_it():
+    hashes = np.random.default_rng(0).integers(0, 2**64, 300, np.uint64)
+    nodes = np.arange(40)
+    sketches = long_lists([bit_sketch(np.delete(hashes, node)) for node in nodes])
+    side = pa.table(
+        {"node": nodes, "component": nodes, "main": [-1] * 40, "n_shingles": [299] * 40}
+    ).append_column("sketch", sketches)
+    for exhaustive, n_pairs in ((False, 39), (True, 780)):
+        pairs = _close_pairs(pa.concat_tables([side, side]), 40, Similarity(), exhaustive)
+        assert np.hstack(list(pairs)).shape == (2, n_pairs)
 
 
 def test_components_of_a_shuffled_chain_and_a_hub(spark):
