@@ -31,7 +31,7 @@ def scan_licenses(
     first, ties by licence name. Null, empty and unmatched texts get nulls and an empty list.
 
     Two prunings lose nothing. A passage is compared only with templates whose size allows
-    `min_dice`, and a text is skipped if it has none of the words that any match must contain.
+    `min_dice`, and is skipped altogether if it has none of the words that any match must contain.
     It is one projection, so each row is judged alone, whatever its id, and nothing is shuffled.
     """
     if not 0 < min_dice <= 1:
@@ -40,9 +40,11 @@ def scan_licenses(
     anchors = sorted({word for row in prepared for word in _anchors(row.bigrams, min_dice)})
     catalogue = _catalogue(prepared, min_dice)
 
+    def may_match(text: Column) -> Column:
+        return F.arrays_overlap(_words(text), F.expr(_strings(anchors)))
+
     text = text_or_empty()
-    may_match = F.arrays_overlap(_words(text), F.expr(_strings(anchors)))
-    passages = F.when(may_match, _passages(text)).otherwise(F.array())
+    passages = F.when(may_match(text), F.filter(_passages(text), may_match)).otherwise(F.array())
     closest = F.transform(passages, lambda passage: _closest(passage, catalogue))
     ranked = F.sort_array(F.filter(closest, lambda match: match.dice >= min_dice))
     matches = F.transform(ranked, lambda match: match.dropFields("order"))
