@@ -142,7 +142,9 @@ class MultiIndex:
                     yield copies.append_column("shard", shards).append_column("cells", lists)
 
         schema = "vec_id bigint, vector array<double>, shard bigint, cells array<int>"
-        return queries.mapInArrow(route, schema)
+        # A query is small but costly, so Spark must not merge their partitions by size.
+        n_tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        return queries.repartition(n_tasks, "vec_id").mapInArrow(route, schema)
 
     def _sharded_entries(self) -> DataFrame:
         """Each entry with its shard. The layout has at most a row per pair of centroids."""
