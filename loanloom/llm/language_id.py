@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanloom.frames import collect_bounded
+from loanloom.learning.shipping import share
 from loanloom.llm.batches import sorted_distinct
 from loanloom.llm.columns import text_or_empty, unused_name, with_fields
 from loanloom.llm.grouping import hashed_shards, shard_count
@@ -102,7 +103,7 @@ class LanguageClassifier:
         unknown = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
         if not self.languages:
             return unknown
-        shared = spark.sparkContext.broadcast(self)
+        shared = share(spark, self)
 
         @F.arrow_udf("lang_pred string, score double")
         def predict(texts: pa.Array) -> pa.Array:
@@ -199,9 +200,8 @@ def _fit_weights(
     """In each epoch every shard runs FTRL from the common state, and their states are averaged."""
     shards = hashed_shards(examples, F.xxhash64("draw"), n_shards)
     state = np.zeros((len(model.idf), 2, len(model.languages)), np.float32)
-    context = examples.sparkSession.sparkContext
     for _ in range(settings.epochs):
-        shared = context.broadcast((model, state))
+        shared = share(examples.sparkSession, (model, state))
 
         def progress(rows: pa.Table, shared=shared) -> np.ndarray:
             untrained, start = shared.value
@@ -245,7 +245,7 @@ def _fit_temperature(model: LanguageClassifier, examples: DataFrame) -> float:
     Targets are smoothed by one pseudo-example, as in Platt scaling, so that a sample without a
     single error does not drive the temperature to zero.
     """
-    shared = examples.sparkSession.sparkContext.broadcast(model)
+    shared = share(examples.sparkSession, model)
     doubt = 1 / (examples.count() + 1)
     if doubt == 1:
         return 1.0

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loanloom.learning.shipping import share
 from loanloom.llm import maxent
 from loanloom.llm.batches import starts_of, text_slices
 from loanloom.llm.columns import text_or_empty
@@ -66,8 +67,8 @@ class MaxentModel:
         n_shards = shard_count(model.n_tokens // settings.n_merges, settings.tokens_per_shard)
         seen = np.zeros(len(weights))
         for merge_no in range(settings.n_merges):
-            share = shuffled.where(F.pmod("luck", F.lit(settings.n_merges)) == merge_no)
-            seen += model._learn(share, n_shards, seen)
+            portion = shuffled.where(F.pmod("luck", F.lit(settings.n_merges)) == merge_no)
+            seen += model._learn(portion, n_shards, seen)
         return model
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -117,7 +118,7 @@ class MaxentModel:
 
     def _learn(self, texts: DataFrame, n_shards: int, seen: np.ndarray) -> np.ndarray:
         """Take one distributed step, and return how often it met each row of the weights."""
-        shared = texts.sparkSession.sparkContext.broadcast((self.lexicon, self.weights, seen))
+        shared = share(texts.sparkSession, (self.lexicon, self.weights, seen))
 
         def weighted_change(rows: pa.Table) -> np.ndarray:
             lexicon, start, seen_before = shared.value
@@ -135,7 +136,7 @@ class MaxentModel:
 
     def _partial_scores(self, docs: DataFrame) -> DataFrame:
         """All of each text's score but the counts of its `unlisted` words."""
-        shared = docs.sparkSession.sparkContext.broadcast((self.lexicon, self.weights))
+        shared = share(docs.sparkSession, (self.lexicon, self.weights))
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_slices(batches):

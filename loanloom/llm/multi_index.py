@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanloom.learning.shipping import share
 from loanloom.llm.batches import ranges, sorted_distinct, starts_of
 from loanloom.llm.quantiser import HalvesQuantiser, rescaled, unit_vectors
 from loanloom.llm.workspace import Workspace, stored
@@ -118,7 +119,7 @@ class MultiIndex:
 
     def _exact(self, queries: pa.Table, k: int) -> DataFrame:
         """Brute force for a bounded number of queries, in one scan of the entries."""
-        shared = self._spark.sparkContext.broadcast(queries)
+        shared = share(self._spark, queries)
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -128,7 +129,7 @@ class MultiIndex:
 
     def _probes(self, queries: DataFrame, n_candidates: int) -> DataFrame:
         """A row for each query and shard that it needs, with the `cells` that it visits there."""
-        shared = self._spark.sparkContext.broadcast((self.quantiser, self.cell_sizes))
+        shared = share(self._spark, (self.quantiser, self.cell_sizes))
         shard_rows = self._settings.shard_rows
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
