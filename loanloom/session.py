@@ -21,6 +21,8 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A wide plan needs dozens of generated classes, and jobs run the same plans repeatedly.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Use the JVM's case mapping. ICU's first call costs each executor seconds to build a table.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Describing such plans in full, and recording where each expression was made, is slow.
     "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
