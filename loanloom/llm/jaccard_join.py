@@ -1,6 +1,7 @@
 """An exact Jaccard self-join on word shingles, through parity sketches.
 
-1. Documents with the same set of shingles become one node.
+1. Documents with the same set of shingles become one node. A task sketches such copies only
+   once, so they do not crowd any join key.
 2. Nodes meet in buckets, one per sketch segment and size band. Two linked nodes always share a
    bucket, even after each has left out its commonest segments.
 3. Each node is verified against the first node of its buckets. That connects a group of near
@@ -14,7 +15,7 @@ So every link is either verified or joins two nodes that are connected already.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ from loanloom.llm.parity_sketch import BitSketches, Similarity, bit_sketch, shin
 from loanloom.llm.workspace import Workspace, stored
 
 TILE_SIDE = 512
+REMEMBERED_SETS = 1 << 16
 
 
 def similarity_groups(
@@ -66,7 +68,7 @@ def similar_pairs(
         join = _SketchJoin(docs, similarity, tile_side, workspace)
         apart = join.buckets.selectExpr("pivot", "node", "node AS component").distinct()
         links = join.verified(join.candidates(apart, exhaustive=True))
-        heads = join.rows.where("row_no = node").select("node", "doc_id")
+        heads = join.rows.where("row_no = node").select("node", "set_id")
         named = links.join(heads.toDF("a", "id_a"), "a").join(heads.toDF("b", "id_b"), "b")
         pairs = named.selectExpr(
             "if(id_a > id_b, id_b, id_a) AS left_id",
@@ -169,20 +171,27 @@ class _SketchJoin:
 
 
 def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's set size, the digest of its set, its keys in one or two bands, and a number."""
+    """Each row's set size, the digest of its set, its keys in one or two bands, and a number.
+
+    A row whose set the task has met before gets no keys. Numbers rise within a task, so of all
+    rows with one set, the one with the least number always has them.
+    """
+
+    def keys_of(shingles: np.ndarray) -> list[np.ndarray]:
+        return [similarity.keys(shingles, band) for band in similarity.bands(len(shingles))]
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[bytes] = set()
         for batch in text_slices(batches):
             sets = list(shingle_sets(batch["text"], similarity.width))
-            keys = [
-                [similarity.keys(own, band) for band in similarity.bands(len(own))] for own in sets
-            ]
+            digests = [xxhash.xxh3_128_digest(own) for own in sets]
+            keys = [keys_of(own) if new else [] for own, new in zip(sets, _are_new(digests, seen))]
             yield pa.record_batch(
                 {
                     "identity": batch["identity"],
                     "n_shingles": [len(own) for own in sets],
                     "spare": [similarity.spare(len(own)) for own in sets],
-                    "set_digest": [xxhash.xxh3_128_digest(own) for own in sets],
+                    "set_digest": digests,
                     "keys": pa.ListArray.from_arrays(
                         np.cumsum([0, *map(len, keys)]),
                         long_lists([in_band for own in keys for in_band in own]),
@@ -195,14 +204,24 @@ def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.mapInArrow(sign, schema).withColumn("row_no", F.monotonically_increasing_id())
 
 
+def _are_new(digests: Iterable[bytes], seen: set[bytes]) -> Iterator[bool]:
+    """Whether each digest is not yet among those `seen`, which are forgotten when too many."""
+    for digest in digests:
+        if is_new := digest not in seen:
+            if len(seen) >= REMEMBERED_SETS:
+                seen.clear()
+            seen.add(digest)
+        yield is_new
+
+
 def _with_nodes(signatures: DataFrame) -> DataFrame:
-    """Give each row the number (`node`) and id (`set_id`) of the first row with its set."""
+    """Give each row the least number (`node`) and least id (`set_id`) of the rows with its set."""
     rows = signatures.drop("keys").withColumn("doc_id", F.col("identity.doc_id"))
-    grouped = with_group_totals(rows, ["set_digest"], "row_no", {"first": seniority("row_no")})
-    return grouped.selectExpr(
-        "* EXCEPT (set_digest, first)",
-        "if(n_shingles > 0, first.row_no, row_no) AS node",
-        "if(n_shingles > 0, first.doc_id, doc_id) AS set_id",
+    least = {"least_no": F.col("row_no"), "least_id": F.col("doc_id")}
+    return with_group_totals(rows, ["set_digest"], "row_no", least).selectExpr(
+        "* EXCEPT (set_digest, least_no, least_id)",
+        "if(n_shingles > 0, least_no, row_no) AS node",
+        "if(n_shingles > 0, least_id, doc_id) AS set_id",
     )
 
 

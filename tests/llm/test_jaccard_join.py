@@ -9,10 +9,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from loanloom.frames import small_table
-from loanloom.llm import queries
+from loanloom.llm import jaccard_join, queries
 from loanloom.llm.batches import long_lists
 from loanloom.llm.components import connected_components
-from loanloom.llm.jaccard_join import _close_pairs, similar_pairs, similarity_groups
+from loanloom.llm.jaccard_join import _close_pairs, _signatures, similar_pairs, similarity_groups
 from loanloom.llm.parity_sketch import BitSketches, Similarity, bit_sketch
 from loanloom.llm.workspace import Workspace
 from tests.llm.corpora import (
@@ -88,11 +88,11 @@ def test_groups_equal_brute_force_on_tangled_and_odd_rows(spark, tangled_texts,
 
 
 def test_pairs_equal_brute_force(spark, tangled_texts):
-    rows = [*enumerate(tangled_texts), (900, tangled_texts[0].upper())]
+    rows = [(901, tangled_texts[1]), *enumerate(tangled_texts), (900, tangled_texts[0].upper())]
     pairs, members = similar_pairs(documents(spark, rows), tile_side=16)
     expected = links_by_brute_force([shingles(text) for text in tangled_texts])
     assert sorted(row[:2] for row in pairs.collect()) == expected
-    assert members.where("doc_id <> set_id").collect() == [(900, 0)]
+    assert sorted(members.where("doc_id <> set_id").collect()) == [(900, 0), (901, 1)]
 
 
 def test_the_query_equals_brute_force(spark, tiny_dir):
@@ -101,6 +101,18 @@ def test_the_query_equals_brute_force(spark, tiny_dir):
     assert unordered(row[:4] for row in groups) == groups_by_brute_force(rows)
 
 
+@pytest.mark.parametrize(("remembered", "n_keyed"), [(100, 2), (1, 3)])
+def test_a_task_makes_keys_only_for_the_first_of_its_copies(
+    spark, set_conf, monkeypatch, remembered, n_keyed
+):
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 10)
+    monkeypatch.setattr(jaccard_join, "REMEMBERED_SETS", remembered)
+    texts = [prose(1, 40)] * 50 + [prose(2, 40)] + [prose(1, 40)] * 50
+    rows = small_table(spark, enumerate(texts), "identity long, text string").coalesce(1)
+    keyed = _signatures(rows, Similarity()).where("size(keys) > 0").collect()
+    assert [row.row_no for row in keyed] == [0, 50, 51][:n_keyed]
+
+
 def test_no_documents_give_no_rows(spark):
     assert similarity_groups(documents(spark, [])).count() == 0
 
