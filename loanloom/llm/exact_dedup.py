@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.sql import text_literal
 from loanloom.llm.columns import identity, rows_with_identity, seniority, text_or_empty
-from loanloom.llm.grouping import with_group_totals
+from loanloom.llm.grouping import salted_lookup, with_group_totals
 from loanloom.llm.workspace import Workspace, stored
 from loanloom.sources.storage import child_names, hadoop_path
 
@@ -80,7 +80,7 @@ class DigestIndex:
         fresh = self.unseen(firsts.select("digest", F.col("doc_id").cast("bigint")))
         fresh.write.insertInto(self._table)
         keepers = stored(self._merge(firsts.select("digest"), "inner"), "keepers")
-        return rows.join(keepers, "digest").select(
+        return salted_lookup(rows, keepers, ["digest"], "row_no").select(
             "doc_id",
             "keep_id",
             "group_size",
@@ -109,4 +109,4 @@ def _grouped_by_digest(docs: DataFrame) -> DataFrame:
             digests, ["digest"], "row_no", {"first": seniority("row_no")}, count="group_size"
         )
         marked = grouped.withColumn("is_first", F.col("first.row_no") == F.col("row_no"))
-        return stored(marked.drop("first", "row_no"), "digest-groups")
+        return stored(marked.drop("first"), "digest-groups")

@@ -24,7 +24,7 @@ def with_group_totals(
     A window would bring a whole group into one task. Here a group is salted by the hash of
     `spread_by`, and only one partial result per salt meets the others. Keys must not be null.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(N_SALTS)))
+    salted = _salted(rows, spread_by)
     group = Window.partitionBy(*keys)
     partial = [F.min(value).alias(name) for name, value in minima.items()]
     merged = {name: F.min(name).over(group) for name in minima}
@@ -35,6 +35,23 @@ def with_group_totals(
     return salted.join(totals, [*keys, "_salt"]).drop("_salt")
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str
+) -> DataFrame:
+    """An inner join of rows to a table with one row per key, in which a hot key is salted.
+
+    A row of the table is copied only to the salts that its key's rows use, so the copies never
+    outnumber the rows.
+    """
+    salted = _salted(rows, spread_by)
+    copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
+    return salted.join(copies, [*keys, "_salt"]).drop("_salt")
+
+
+def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(N_SALTS)))
+
+
 def shard_count(total: int, per_shard: int) -> int:
     """Enough shards for `per_shard` each; a modest total still gets a few, to use several cores."""
     return max(1, math.ceil(total / per_shard), min(MIN_SHARDS, 64 * total // per_shard))

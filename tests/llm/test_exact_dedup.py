@@ -61,3 +61,16 @@ def test_a_later_batch_yields_to_the_index_and_can_be_replayed(spark, index, tmp
 
 def test_an_empty_batch_gives_no_rows(spark, index):
     assert index.add(documents(spark, [])).count() == 0
+
+
+def test_a_huge_group_of_copies_is_decided_in_many_tasks(
+    spark, tmp_path, set_conf, many_partitions
+):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    docs = spark.range(4000).selectExpr("id AS doc_id", "'the same' AS text")
+    decisions = DigestIndex(spark, str(tmp_path), 2).add(docs)
+    tasks = decisions.selectExpr("spark_partition_id() AS task", "keep_id", "group_size")
+    loads = tasks.groupBy(*tasks.columns).count().collect()
+    assert {(row.keep_id, row.group_size) for row in loads} == {(0, 4000)}
+    assert sum(row["count"] for row in loads) == 4000
+    assert max(row["count"] for row in loads) < 1000
