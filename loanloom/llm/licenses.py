@@ -15,80 +15,222 @@ from loanloom.llm.license_templates import TEMPLATES, Template
 MIN_DICE = 0.8
 
 _WORD = r"[\p{L}\p{N}]+"
-# What ends a paragraph (a line of nothing but comment marks), a line and a sentence.
-_PASSAGE_ENDS = (r"\n[^\p{L}\p{N}\n]*\n", r"\n", r"(?<=[.!?])\s+|\n")
+# The place after a sentence or a line. Splitting there keeps every character.
+_PIECE_END = r"(?<=[.!?]\s|\n)"
+_PADDING = " \t\n\x0b\x0c\r"
 _ROUNDING = 1e-9
 
+# A run spans the pieces `first` to `last`, which are the words from `begin` up to `end`. Its
+# distinct bigrams are `known` if some template has them, and `foreign` otherwise.
+_RUNS = """array<struct<first: int, last: int, begin: int, end: int,
+    known: array<string>, foreign: array<string>>>"""
+# Matches sort best first, then by licence name, then longest first.
+_MATCHES = """array<struct<order: double, license: string, brevity: int, dice: double,
+    first: int, last: int, begin: int, end: int>>"""
+
 
 def scan_licenses(
     docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_dice: float = MIN_DICE
 ) -> DataFrame:
     """Add `license` and `dice` of each document's best match, and all its `license_matches`.
 
-    The whole text and each paragraph, line and sentence is lower-cased, reduced to its words and
-    compared with the templates. A passage matches its closest template if their coefficient is at
-    least `min_dice`. A match is a struct of `license`, `dice` and `passage`; they are listed best
-    first, ties by licence name. Null, empty and unmatched texts get nulls and an empty list.
+    A text is cut into pieces after each line and sentence. Every run of consecutive pieces, from
+    one to the whole text, is a passage: it is lower-cased, reduced to its words and compared with
+    the templates. A passage matches its closest template if their coefficient is at least
+    `min_dice`. A match is a struct of `license`, `dice` and `passage`; they are listed best first,
+    ties by licence name. Null, empty and unmatched texts get nulls and an empty list.
+
+    The runs around one notice are listed once: a match gives way to a better one that covers half
+    of its words, or that overlaps it and names the same licence.
 
-    Two prunings lose nothing. A passage is compared only with templates whose size allows
-    `min_dice`, and is skipped altogether if it has none of the words that any match must contain.
+    The prunings lose nothing. A text is skipped if it has none of the words that any match must
+    contain, and meets only the templates of which it holds enough bigrams. A run is compared only
+    with templates whose size allows `min_dice`, and ends when it has too many foreign bigrams.
     It is one projection, so each row is judged alone, whatever its id, and nothing is shuffled.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
     prepared = _with_bigrams(docs.sparkSession, templates)
     anchors = sorted({word for row in prepared for word in _anchors(row.bigrams, min_dice)})
+    in_templates = sorted({bigram for row in prepared for bigram in row.bigrams})
     catalogue = _catalogue(prepared, min_dice)
+    text = text_or_empty()
 
-    def may_match(text: Column) -> Column:
-        return F.arrays_overlap(_words(text), F.expr(_strings(anchors)))
+    def search(known: Column) -> Column:
+        def among(candidates: Column) -> Column:
+            found = _text_matches(text, known, candidates, min_dice)
+            return F.when(F.size(candidates) > 0, found).otherwise(F.array())
 
-    text = text_or_empty()
-    passages = F.when(may_match(text), F.filter(_passages(text), may_match)).otherwise(F.array())
-    closest = F.transform(passages, lambda passage: _closest(passage, catalogue))
-    ranked = F.sort_array(F.filter(closest, lambda match: match.dice >= min_dice))
-    matches = F.transform(ranked, lambda match: match.dropFields("order"))
-    return with_fields(docs, let(matches, _summary))
+        return let(F.filter(catalogue, lambda each: _shared(known, each) >= each.min_size), among)
+
+    def scan(words: Column) -> Column:
+        known = F.array_intersect(_pairs(words), F.expr(_strings(in_templates)))
+        may_match = F.arrays_overlap(words, F.expr(_strings(anchors)))
+        return F.when(may_match, let(known, search)).otherwise(F.array())
+
+    return with_fields(docs, let(let(_words(text), scan), _summary))
 
 
 def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
 
 
+def _pairs(words: Column) -> Column:
+    following = F.slice(words, 2, F.size(words))
+    return F.transform(following, lambda word, no: F.concat_ws(" ", words[no], word))
+
+
 def _bigrams(text: Column) -> Column:
-    def pairs(words: Column) -> Column:
-        following = F.slice(words, 2, F.size(words))
-        return F.transform(following, lambda word, no: F.concat_ws(" ", words[no], word))
+    return F.array_distinct(let(_words(text), _pairs))
+
+
+def _shared(bigrams: Column, template: Column) -> Column:
+    return F.size(F.array_intersect(template.bigrams, bigrams))
+
+
+def _size(run: Column) -> Column:
+    return F.size(run.known) + F.size(run.foreign)
+
+
+def _text_matches(text: Column, known: Column, templates: Column, min_dice: float) -> Column:
+    """The matches of a text as they are listed. `known` are its bigrams that a template has."""
+
+    def listed(parts: Column) -> Column:
+        def quoted(match: Column) -> Column:
+            own = F.slice(parts, match.first + 1, match.last - match.first + 1)
+            passage = F.btrim(F.array_join(own, ""), F.lit(_PADDING))
+            return F.struct(
+                match.license.alias("license"), match.dice.alias("dice"), passage.alias("passage")
+            )
+
+        matches = _run_matches(_pieces(parts, known), templates, min_dice)
+        return F.array_distinct(F.transform(_best_of_overlapping(matches), quoted))
+
+    return let(F.split(text, _PIECE_END), listed)
+
+
+def _pieces(parts: Column, known: Column) -> Column:
+    """The parts that have words, with their bigrams `alone` and `joined` to the word before."""
 
-    return F.array_distinct(let(_words(text), pairs))
+    def sorted_out(bigrams: Column) -> Column:
+        return F.struct(
+            F.array_intersect(bigrams, known).alias("known"),
+            F.array_except(bigrams, known).alias("foreign"),
+        )
 
+    def describe(part: Column, before: Column) -> Column:
+        joint = F.concat_ws(" ", F.element_at(before.words, -1), part.words[0])
+        return let(
+            _pairs(part.words),
+            lambda own: F.struct(
+                part.no.alias("no"),
+                F.size(part.words).alias("n_words"),
+                sorted_out(own).alias("alone"),
+                sorted_out(F.concat(own, F.array(joint))).alias("joined"),
+            ),
+        )
 
-def _passages(text: Column) -> Column:
-    return F.array_distinct(F.concat(F.array(text), *(F.split(text, end) for end in _PASSAGE_ENDS)))
+    numbered = F.transform(
+        parts, lambda part, no: F.struct(no.alias("no"), _words(part).alias("words"))
+    )
+    return let(
+        F.filter(numbered, lambda part: F.size(part.words) > 0),
+        lambda worded: F.transform(worded, lambda part, no: describe(part, F.get(worded, no - 1))),
+    )
 
 
-def _closest(passage: Column, catalogue: Column) -> Column:
-    """The passage's best match among the templates of a possible size; null if there is none."""
+def _run_matches(pieces: Column, templates: Column, min_dice: float) -> Column:
+    """One sweep over the pieces, which holds the runs that end at the piece it has reached."""
+    spare = F.array_max(F.transform(templates, lambda each: each.max_size - F.size(each.bigrams)))
 
-    def compare(bigrams: Column) -> Column:
-        size = F.size(bigrams)
+    def found(state: Column) -> Column:
+        closest = F.transform(state.runs, lambda run: _closest(run, templates))
+        matches = F.filter(closest, lambda match: match.dice >= min_dice)
+        return F.concat(state.found, _best_of_overlapping(matches))
 
-        def match(template: Column) -> Column:
-            shared = F.size(F.array_intersect(bigrams, template.bigrams))
-            return let(
-                2 * shared / (size + F.size(template.bigrams)),
-                lambda dice: F.struct(
-                    (-dice).alias("order"),
-                    template.license.alias("license"),
-                    dice.alias("dice"),
-                    passage.alias("passage"),
-                ),
+    def sweep(max_foreign: Column) -> Column:
+        def step(state: Column, piece: Column) -> Column:
+            return F.struct(
+                (state.n_words + piece.n_words).alias("n_words"),
+                _extended(state.runs, piece, state.n_words, max_foreign).alias("runs"),
+                found(state).alias("found"),
             )
 
-        possible = F.filter(catalogue, lambda each: size.between(each.min_size, each.max_size))
-        return F.array_min(F.transform(possible, match))
+        start = F.struct(
+            F.lit(0).alias("n_words"),
+            F.array().cast(_RUNS).alias("runs"),
+            F.array().cast(_MATCHES).alias("found"),
+        )
+        return F.aggregate(pieces, start, step, found)
+
+    return let(spare, sweep)
+
+
+def _extended(runs: Column, piece: Column, position: Column, max_foreign: Column) -> Column:
+    """The runs that end with a piece and may yet match, longest first.
+
+    Each holds the bigrams of the next, so two of one size are alike and only the shorter stays.
+    That bounds their number even in a text that keeps repeating itself.
+    """
+
+    def run(first: Column, begin: Column, known: Column, foreign: Column) -> Column:
+        return F.struct(
+            first.alias("first"),
+            piece.no.alias("last"),
+            begin.alias("begin"),
+            (position + piece.n_words).alias("end"),
+            known.alias("known"),
+            foreign.alias("foreign"),
+        )
+
+    def longer(old: Column) -> Column:
+        known = F.array_union(old.known, piece.joined.known)
+        return run(old.first, old.begin, known, F.array_union(old.foreign, piece.joined.foreign))
+
+    def unlike(alive: Column) -> Column:
+        last = F.size(alive) - 1
+        return F.filter(
+            alive, lambda each, no: (no == last) | (_size(each) > _size(F.get(alive, no + 1)))
+        )
+
+    new = run(piece.no, position, piece.alone.known, piece.alone.foreign)
+    grown = F.concat(F.transform(runs, longer), F.array(new))
+    return let(F.filter(grown, lambda each: F.size(each.foreign) <= max_foreign), unlike)
+
+
+def _closest(run: Column, templates: Column) -> Column:
+    """The run's best match among the templates of a possible size; null if there is none."""
+
+    def is_possible(template: Column) -> Column:
+        return (F.size(run.known) >= template.min_size) & (_size(run) <= template.max_size)
+
+    def match(template: Column) -> Column:
+        return let(
+            2 * _shared(run.known, template) / (_size(run) + F.size(template.bigrams)),
+            lambda dice: F.struct(
+                (-dice).alias("order"),
+                template.license.alias("license"),
+                (run.begin - run.end).alias("brevity"),
+                dice.alias("dice"),
+                *(run[field].alias(field) for field in ("first", "last", "begin", "end")),
+            ),
+        )
+
+    return F.array_min(F.transform(F.filter(templates, is_possible), match))
+
+
+def _best_of_overlapping(matches: Column) -> Column:
+    """The matches in order, without those that are another cut of a better one's notice."""
+
+    def add(kept: Column, match: Column) -> Column:
+        def displaces(better: Column) -> Column:
+            common = F.least(match.end, better.end) - F.greatest(match.begin, better.begin)
+            is_covered = 2 * common >= match.end - match.begin
+            return is_covered | ((common > 0) & (match.license == better.license))
+
+        return F.when(F.exists(kept, displaces), kept).otherwise(F.concat(kept, F.array(match)))
 
-    return let(_bigrams(passage), compare)
+    return F.aggregate(F.sort_array(matches), F.array().cast(_MATCHES), add)
 
 
 def _summary(matches: Column) -> Column:

@@ -1,7 +1,7 @@
 import random
 import re
 import textwrap
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pytest
 
@@ -18,7 +18,9 @@ def bigrams(text):
 def best_by_brute_force(text, min_dice):
     """Every passage against every template, with no pruning."""
     ends = (r"\n[^\w\n]*\n", r"\n", r"(?<=[.!?])\s+|\n")
-    passages = map(bigrams, {text, *(part for end in ends for part in re.split(end, text))})
+    pieces = re.split(ends[-1], text)
+    runs = (" ".join(pieces[begin:end]) for begin, end in combinations(range(len(pieces) + 1), 2))
+    passages = map(bigrams, {text, *runs, *(part for end in ends for part in re.split(end, text))})
     known = [(name, bigrams(wording)) for name, wording in TEMPLATES]
     order, name = min(
         (-2 * len(own & other) / (len(own) + len(other)), name)
@@ -47,6 +49,55 @@ def test_pruning_loses_no_match(spark, min_dice):
     assert 0 < found.count((None, None)) < len(found) / 2
 
 
+def embedded(notice, n_words):
+    return "\n".join([textwrap.fill(prose(1, n_words)), notice, textwrap.fill(prose(2, n_words))])
+
+
+def test_wrapped_licences_and_those_of_several_paragraphs_are_found_in_long_documents(spark):
+    def wrapped(text, width):
+        return textwrap.fill(" ".join(text.split()), width, break_long_words=False)
+
+    notices = [
+        (name, notice)
+        for name, text in TEMPLATES
+        for notice in (
+            wrapped(text, 72),
+            wrapped(text, 20).replace("\n", "\r\n * "),
+            "\n\n".join(wrapped(part, 72) for part in re.split(r"(?<=[a-z][.:])\s", text)),
+        )
+    ]
+    rows = [(no, embedded(notice, 600)) for no, (_, notice) in enumerate(notices)]
+    scanned = scan_licenses(documents(spark, rows)).orderBy("doc_id").collect()
+    assert [list(map(tuple, row.license_matches)) for row in scanned] == [
+        [(name, 1.0, notice)] for name, notice in notices
+    ]
+
+
+@pytest.mark.parametrize("min_dice", [0.6, 0.8])
+def test_pruning_loses_no_run_of_lines(spark, min_dice):
+    dice = random.Random(2)
+    texts = [
+        embedded(textwrap.fill(damaged(template.text, dice), dice.choice([30, 72])), 30)
+        for template in TEMPLATES
+    ]
+    scanned = scan_licenses(documents(spark, list(enumerate(texts))), min_dice=min_dice)
+    found = [(row.license, row.dice) for row in scanned.orderBy("doc_id").collect()]
+    assert found == [best_by_brute_force(text, min_dice) for text in texts]
+
+
+def test_a_run_has_any_number_of_lines_and_may_enclose_another_notice(spark):
+    bsd = next(text for name, text in TEMPLATES if name == "BSD-2-Clause")
+    inserts = ("la la\n" * 5_000, "All rights reserved.\n" * 300)
+    rows = [
+        (no, embedded(bsd.replace("THIS SOFTWARE IS", f"{insert}THIS SOFTWARE IS"), 600))
+        for no, insert in enumerate(inserts)
+    ]
+    scanned = scan_licenses(documents(spark, rows)).orderBy("doc_id").collect()
+    assert [[match.license for match in row.license_matches] for row in scanned] == [
+        ["BSD-2-Clause"], ["Proprietary", "BSD-2-Clause"],
+    ]
+
+
 def test_odd_rows_and_embedded_notices(spark):
     grant = next(text for name, text in TEMPLATES if name == "MIT")
     header = textwrap.indent(f"Copyright Nobody\n\n{textwrap.fill(grant, 50)}\n", " * ", bool)
