@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from loanloom.llm.jaccard_join import drop_near_duplicates
 from loanloom.llm.language_id import train_classifier
-from loanloom.llm.line_dedup import strip_boilerplate
+from loanloom.llm.line_dedup import strip_sparing_copies
 from loanloom.llm.mixing import SourceMixer
 from loanloom.llm.packing import pack_documents
 from loanloom.llm.queries import read_documents
@@ -36,11 +36,11 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove each source's boilerplate lines, and the documents that held nothing else.
+    """Remove each source's boilerplate lines, counting a group of near copies as one page.
 
-    `n_chars` follows the new text. A text that was null or blank to begin with stays.
+    Every row stays, and one that holds nothing else is unchanged. `n_chars` follows the new text.
     """
-    cleaned = strip_boilerplate(docs, site="source")
+    cleaned = strip_sparing_copies(docs, site="source")
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint"))
 
 

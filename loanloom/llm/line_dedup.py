@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.llm.columns import let, once, unused_name, with_fields
+from loanloom.llm.jaccard_join import similarity_groups
+from loanloom.llm.parity_sketch import Similarity
 from loanloom.llm.workspace import Workspace, stored
 
 MAX_RATIO = 0.01
@@ -31,8 +33,9 @@ def remove_boilerplate(
     a line feed and are compared without surrounding white space; blank lines always stay, and so
     does a line exactly at the ratio. Every row comes back, with `n_lines` and `n_lines_dropped`.
 
-    Each row is a page, repeated rows and null ids included, and counts a line once. Rows with a
-    null site form one site. Null text stays null and has no lines; empty text stays empty.
+    Rows of a site with the same text are one page, whatever their ids, so copying a text never
+    makes it boilerplate. A page counts a line once. Rows with a null site form one site. Null text
+    stays null and has no lines; empty text stays empty.
 
     Only hashes of lines are counted, by partial aggregation. Texts meet their removals by page,
     so neither a large site nor a line that is everywhere gathers in one task.
@@ -54,8 +57,31 @@ def strip_boilerplate(
     return judged.where(has_content).withColumn("text", cleaned.text).drop(result)
 
 
+def strip_sparing_copies(
+    docs: DataFrame,
+    site: Column | str = "source",
+    max_ratio: float = MAX_RATIO,
+    min_pages: int = MIN_PAGES,
+    similarity: Similarity = Similarity(),
+) -> DataFrame:
+    """Strip boilerplate ahead of `drop_near_duplicates`, so that it meets every group whole.
+
+    A site's near copies of one text count as one page, or they would shrink to their edited lines.
+    Finding them takes a Jaccard join. A page that is all boilerplate passes unchanged, so every
+    row comes back, with just its own columns.
+    """
+    judged, result = _with_cleaned_text(docs, site, max_ratio, min_pages, similarity)
+    rest = F.col(result).text
+    text = F.when(rest.rlike(r"\S"), rest).otherwise(F.col("text"))
+    return judged.withColumn("text", text).drop(result)
+
+
 def _with_cleaned_text(
-    docs: DataFrame, site: Column | str, max_ratio: float, min_pages: int
+    docs: DataFrame,
+    site: Column | str,
+    max_ratio: float,
+    min_pages: int,
+    similarity: Similarity | None = None,
 ) -> tuple[DataFrame, str]:
     """The documents with a struct of their new text and line counts, and that column's name."""
     site = F.col(site) if isinstance(site, str) else site
@@ -69,7 +95,11 @@ def _with_cleaned_text(
                 F.transform(_lines(), _line_hash).alias("lines"),
             )
         )
-        boilerplate = _boilerplate(pages, max_ratio, min_pages, workspace)
+        counted = pages.withColumn("original", F.col("page.content"))
+        if similarity is not None:
+            texts = docs.select(page.alias("page"), "text")
+            counted = _joining_near_copies(counted, texts, similarity, workspace)
+        boilerplate = _boilerplate(counted, max_ratio, min_pages, workspace)
         places = pages.select("page", "site", F.posexplode("lines").alias("line_no", "line"))
         hits = places.join(boilerplate, ["site", "line"], "left_semi")
         removals = stored(hits.groupBy("page").agg(F.collect_set("line_no").alias("nos")), "drops")
@@ -82,13 +112,26 @@ def _with_cleaned_text(
     return judged.withColumn(result, once(cleaned)).drop(key, dropped), result
 
 
+def _joining_near_copies(
+    pages: DataFrame, texts: DataFrame, similarity: Similarity, workspace: Workspace
+) -> DataFrame:
+    """The pages' `site` and `lines`, with one `original` for each group of near copies."""
+    keyed = texts.select(F.xxhash64("page").alias("doc_id"), "text")
+    copies = similarity_groups(keyed, similarity).where("component_size > 1")
+    groups = workspace.store(copies.select("doc_id", "component_id").distinct())
+    joined = pages.join(groups.hint("shuffle_hash"), F.xxhash64("page") == groups.doc_id, "left")
+    original = F.coalesce("component_id", "original").alias("original")
+    return workspace.store(joined.select("site", "lines", original))
+
+
 def _boilerplate(
     pages: DataFrame, max_ratio: float, min_pages: int, workspace: Workspace
 ) -> DataFrame:
-    """The pairs of `site` and `line` that are over the ratio."""
-    sizes = workspace.store(pages.groupBy("site").agg(F.count("*").alias("site_pages")))
-    lines = pages.select("site", F.explode(F.array_distinct("lines")).alias("line"))
-    counts = lines.dropna().groupBy("site", "line").agg(F.count("*").alias("line_pages"))
+    """The pairs of `site` and `line` that are over the ratio, counting each `original` once."""
+    n_pages = F.count_distinct("original")
+    sizes = workspace.store(pages.groupBy("site").agg(n_pages.alias("site_pages")))
+    lines = pages.select("site", "original", F.explode(F.array_distinct("lines")).alias("line"))
+    counts = lines.dropna().groupBy("site", "line").agg(n_pages.alias("line_pages"))
     recurring = workspace.store(counts.where(F.col("line_pages") >= min_pages))
     over = recurring.join(sizes, "site").where(F.expr("line_pages / site_pages") > max_ratio)
     return workspace.store(over.select("site", "line"))

@@ -1,7 +1,12 @@
 from pyspark.sql import functions as F
 
 from loanloom.llm import queries
-from loanloom.llm.line_dedup import host_of, remove_boilerplate, strip_boilerplate
+from loanloom.llm.line_dedup import (
+    host_of,
+    remove_boilerplate,
+    strip_boilerplate,
+    strip_sparing_copies,
+)
 from loanloom.queries.definitions import sql_definition
 from tests.comparing import assert_same_rows, run_sql
 from tests.llm.corpora import documents, runs_python, unordered, with_clashing_columns
@@ -46,5 +51,18 @@ def test_odd_rows_keep_everything_but_their_boilerplate(spark):
     assert stripped.where(F.col("doc_id") == 2).isEmpty() and stripped.count() == 6
 
 
+def test_copies_of_a_page_count_once(spark):
+    stories = ["often\ncopied"] * 400 + ["first", "second"]
+    rows = [(no, f"Menu\n{story}") for no, story in enumerate(stories)]
+    cleaned = remove_boilerplate(documents(spark, rows)).orderBy("doc_id")
+    assert [row.text for row in cleaned.collect()] == stories
+
+
+def test_sparing_copies_passes_on_a_page_of_nothing_but_boilerplate(spark):
+    rows = [(None, text) for text in ("Menu\nfirst", "Menu\nsecond", "Menu", "Menu", "", None)]
+    stripped = strip_sparing_copies(documents(spark, rows)).select("text").collect()
+    assert unordered(stripped) == unordered(zip(["first", "second", "Menu", "Menu", "", None]))
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_boilerplate(documents(spark, [])).count() == 0

@@ -38,6 +38,23 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark):
     assert ids["packing"].keys() == ids["source_mixing"].keys()
 
 
+def test_one_whole_document_stays_of_groups_that_hold_a_third_of_the_rows(spark):
+    first, second = clean_text(100), clean_text(102)
+    texts = [clean_text(no) for no in range(20)] + [f"{clean_text(101)}\n{clean_text(103)}"] * 20
+    texts += [f"{no} {first}\n{second}" for no in range(10)]
+    texts += [f"{first}\n{second} {no}" for no in range(10)]
+    languages = [no % 2 for no in range(20)] + [1] * 20 + [0] * 20
+    rows = [
+        (no, f"{text}\nsubscribe now", f"l{languages[no]}", "web") for no, text in enumerate(texts)
+    ]
+    docs = documents(spark, rows)
+    with Workspace(spark, "test") as workspace:
+        for _, stage in corpus_pipeline.STAGES[:3]:
+            docs = workspace.store(stage(spark, docs, ""))
+        kept = docs.select("doc_id", "text").orderBy("doc_id").collect()
+    assert kept == [(no, texts[no]) for no in (*range(21), 40)]
+
+
 def test_an_empty_table_gives_no_pieces(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
