@@ -1,7 +1,7 @@
 """Training a maximum-entropy language model on a corpus, and scoring texts with it.
 
-Tasks share only things of a fixed size: the hashed weights and a list of the commonest words. The
-full vocabulary grows with the corpus, so it stays a table, and rarer words are joined to it.
+Tasks share only things of a bounded size: the hashed weights and a list of the commonest words.
+The full vocabulary grows with the corpus, so it stays a table, and rarer words are joined to it.
 """
 
 from __future__ import annotations
@@ -24,17 +24,25 @@ from loanloom.llm.grouping import hashed_shards, shard_count
 from loanloom.llm.maxent import PSEUDO_COUNT, Lexicon
 from loanloom.llm.model_files import load_arrays, save_arrays
 from loanloom.llm.sharded_training import summed_over_shards
-from loanloom.llm.workspace import Workspace, stored
+from loanloom.llm.workspace import Workspace, freeing_shuffles, stored
 
 _PARTIAL_SCORES = """n_tokens bigint, n_listed bigint, listed_logs double, context_logs double,
     unlisted array<string>"""
 
+# Each task holds a few copies of the weights, and at the upper bound one takes 32 MiB.
+MIN_FEATURE_BITS = 17
+MAX_FEATURE_BITS = 19
+
 
 @dataclass(frozen=True)
 class MaxentSettings:
-    """Training is one pass over all texts, a share of them in each of `n_merges` steps."""
+    """Training is one pass over all texts, a share of them in each of `n_merges` steps.
+
+    The weights have `2 ** feature_bits` rows: by default one for each feature of each training
+    token, within `MIN_FEATURE_BITS` and `MAX_FEATURE_BITS`. Features that hash alike share a row.
+    """
 
-    feature_bits: int = 17
+    feature_bits: int | None = None
     n_listed_words: int = 1 << 18
     n_merges: int = 3
     tokens_per_shard: int = 4_000_000
@@ -61,8 +69,10 @@ class MaxentModel:
         weights are then averaged in proportion to how often they met its feature.
         """
         texts = docs.select("doc_id", text_or_empty().alias("text"))
-        weights = np.zeros((1 << settings.feature_bits, maxent.BRANCHES), np.float32)
-        model = cls(stored(_word_counts(texts), "vocabulary"), weights, settings.n_listed_words)
+        vocabulary = stored(_word_counts(texts), "vocabulary")
+        bits = _feature_bits(vocabulary) if settings.feature_bits is None else settings.feature_bits
+        weights = np.zeros((1 << bits, maxent.BRANCHES), np.float32)
+        model = cls(vocabulary, weights, settings.n_listed_words)
         shuffled = texts.select("text", F.xxhash64("doc_id", "text").alias("luck"))
         n_shards = shard_count(model.n_tokens // settings.n_merges, settings.tokens_per_shard)
         seen = np.zeros(len(weights))
@@ -126,12 +136,17 @@ class MaxentModel:
             for batch in text_slices(rows.sort_by("luck").to_batches()):
                 maxent.descend(weights, tally, lexicon, lexicon.encode(batch["text"]))
             met = (tally - seen_before).astype(np.float32)[:, None]
-            return np.hstack([(weights - start) * met, met])
+            weights -= start
+            weights *= met
+            return np.hstack([weights, met])
 
         shards = hashed_shards(texts, F.xxhash64("luck"), n_shards)
-        sums = summed_over_shards(shards, weighted_change, (len(seen), maxent.BRANCHES + 1))
+        # Whether a query's shuffle files are freed is settled when its frame is built.
+        with freeing_shuffles(texts.sparkSession):
+            sums = summed_over_shards(shards, weighted_change, (len(seen), maxent.BRANCHES + 1))
         shared.destroy()
-        self.weights = self.weights + sums[:, :-1] / np.maximum(sums[:, -1:], 1)
+        sums[:, :-1] /= np.maximum(sums[:, -1:], 1)
+        self.weights += sums[:, :-1]
         return sums[:, -1]
 
     def _partial_scores(self, docs: DataFrame) -> DataFrame:
@@ -161,6 +176,11 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return partial.groupBy("word", "subclass").agg(F.sum("n").alias("n"))
 
 
+def _feature_bits(vocabulary: DataFrame) -> int:
+    n_features = len(maxent.FEATURES) * (vocabulary.agg(F.sum("n")).first()[0] or 0)
+    return min(max(n_features.bit_length(), MIN_FEATURE_BITS), MAX_FEATURE_BITS)
+
+
 def _commonest(vocabulary: DataFrame, n_words: int) -> pa.Table:
     """The words above the lowest count that leaves at most `n_words`, commonest first.
 

@@ -14,6 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 from loanloom.llm.batches import Words, split_words
 
@@ -68,6 +69,12 @@ def spelling_subclasses(words: pa.Array) -> np.ndarray:
     return (N_COMMONEST + classes * BRANCHES + digit(0, 2, BRANCHES)).astype(np.int32)
 
 
+def spelling_ids(words: pa.Array) -> np.ndarray:
+    """A hash of each word. It is never 0, which stands for the places before a text."""
+    hashes = map(xxhash.xxh32_intdigest, words.cast(pa.binary()).to_numpy(zero_copy_only=False))
+    return np.maximum(np.fromiter(hashes, np.uint32, len(words)), 1)
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """The commonest words in falling order with their counts, and each subclass's whole count.
@@ -80,15 +87,15 @@ class Lexicon:
     mass: np.ndarray
 
     def encode(self, texts: pa.Array) -> Tokens:
-        """A word beyond the list is known to the features by its subclass alone."""
+        """Every word, listed or not, is known to the features by the hash of its spelling."""
         words = tokenise(texts)
         ranks = pc.index_in(words.distinct, self.words).fill_null(len(self.words)).to_numpy()
         subclasses = np.where(
             ranks < min(N_COMMONEST, len(self.words)), ranks, spelling_subclasses(words.distinct)
         )
-        ids = 1 + np.where(ranks < len(self.words), N_SUBCLASSES + ranks, subclasses)
+        ids = spelling_ids(words.distinct)
         counts = np.append(self.counts, 0)[ranks]
-        return Tokens(words, counts, ids.astype(np.uint32)[words.codes], subclasses[words.codes])
+        return Tokens(words, counts, ids[words.codes], subclasses[words.codes])
 
     def biases(self) -> np.ndarray:
         """Log shares of the classes (row 0) and within each, so zero weights give plain counts."""

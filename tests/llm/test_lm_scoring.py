@@ -70,6 +70,22 @@ def test_skip_features_see_past_an_unseen_word_also_after_saving(spark, model, t
     assert usual.score > swapped.score + 1
 
 
+def test_unlisted_words_that_begin_and_end_alike_are_different_contexts(spark):
+    texts = ["stalling north", "stirring south"] * 200 + ["north", "south"] * 100
+    settings = MaxentSettings(feature_bits=12, n_listed_words=3)
+    model = MaxentModel.train(documents(spark, list(enumerate(texts))), settings)
+    assert set(model.lexicon.words.to_pylist()) == {maxent.END, "north", "south"}
+    docs = documents(spark, [(1, "stalling north"), (2, "stirring north")])
+    usual, swapped = model.score(docs).orderBy("doc_id").collect()
+    assert usual.score > swapped.score + 0.3
+
+
+def test_the_weights_grow_with_the_training_text(spark):
+    corpora = (documents(spark, [(1, prose(1, n_words))]) for n_words in (10, 40_000))
+    small, large = (MaxentModel.train(docs, MaxentSettings(n_merges=1)) for docs in corpora)
+    assert len(small.weights) < len(maxent.FEATURES) * large.n_tokens <= len(large.weights)
+
+
 def test_probabilities_of_all_subclasses_sum_to_one_in_any_context(model):
     tokens = model.lexicon.encode(pa.array(["open zzz close"] * maxent.N_SUBCLASSES))
     every_outcome = tokens._replace(subclasses=np.arange(maxent.N_SUBCLASSES).repeat(4))
