@@ -1,5 +1,7 @@
 """Boosting, the parameter search, leaf refits and calibration, on small generated problems."""
 
+import os
+from contextlib import suppress
 from dataclasses import replace
 from types import SimpleNamespace
 
@@ -148,6 +150,31 @@ def test_training_survives_a_lost_cache_and_a_failed_task(problem, monkeypatch):
     assert problem.booster.fit(SMALL).forest.nodes() == expected
 
 
+def working_files(spark):
+    """The size of each file among the session's shuffle outputs and checkpoints."""
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    sizes = {}
+    for top in (*disk.localDirsString(), spark.conf.get("spark.checkpoint.dir")):
+        for folder, _, names in os.walk(top):
+            for name in names:
+                with suppress(FileNotFoundError):
+                    sizes[folder, name] = os.path.getsize(os.path.join(folder, name))
+    return sizes
+
+
+def test_disk_use_does_not_grow_with_the_number_of_trees(spark, problem, monkeypatch):
+    before, run_pass, used = working_files(spark), Booster._run_pass, []
+
+    def measured_pass(self, *arguments):
+        used.append(sum(size for file, size in working_files(spark).items() if file not in before))
+        return run_pass(self, *arguments)
+
+    monkeypatch.setattr(blocks, "MAX_ROWS_PER_PARTITION", 1000)
+    monkeypatch.setattr(Booster, "_run_pass", measured_pass)
+    problem.booster.fit_all([Candidate(replace(SMALL, seed=seed)) for seed in range(8)])
+    assert len(used) >= 18 and used[-1] < 2 * used[3], used
+
+
 def test_every_searched_parameter_takes_effect_and_models_do_not_mix(problem):
     changes = dict(zip(SEARCH_SPACE, [2, 0.1, 0.6, 0.5, 60, 1.0, 10.0]))
     candidates = [Candidate(replace(SMALL, **{name: value})) for name, value in changes.items()]
