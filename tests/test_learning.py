@@ -8,12 +8,13 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark import TaskContext
+from pyspark import RDD, TaskContext
 
 from loanloom.frames import small_table
 from loanloom.learning import blocks, boosting, refit, replay
-from loanloom.learning.binning import fit_binning
+from loanloom.learning.binning import Binning, Slots, fit_binning
 from loanloom.learning.boosting import Booster, Candidate
+from loanloom.learning.bundles import BundledBins
 from loanloom.learning.calibration import fit_calibration
 from loanloom.learning.histograms import is_sampled
 from loanloom.learning.objective import DEFAULT_PARAMS, BoostingParams
@@ -170,11 +171,63 @@ def test_disk_use_does_not_grow_with_the_number_of_trees(spark, problem, monkeyp
         return run_pass(self, *arguments)
 
     monkeypatch.setattr(blocks, "MAX_ROWS_PER_PARTITION", 1000)
+    monkeypatch.setattr(boosting, "MAX_COLLECTED_BYTES", 0)
     monkeypatch.setattr(Booster, "_run_pass", measured_pass)
     problem.booster.fit_all([Candidate(replace(SMALL, seed=seed)) for seed in range(8)])
     assert len(used) >= 18 and used[-1] < 2 * used[3], used
 
 
+def test_shuffled_sums_are_recovered_after_their_files_were_freed(problem, monkeypatch):
+    params = replace(SMALL, max_trees=2, max_depth=4)
+    expected, run_pass = problem.booster.fit(params).forest.nodes(), Booster._run_pass
+
+    def run_pass_after_losses(self, states, work, sums):
+        return run_pass(self, states.unpersist(blocking=True), work, sums.unpersist(blocking=True))
+
+    monkeypatch.setattr(blocks, "MAX_ROWS_PER_PARTITION", 1000)
+    monkeypatch.setattr(boosting, "MAX_COLLECTED_BYTES", 0)
+    monkeypatch.setattr(boosting, "PASSES_PER_UPDATE", 2)
+    monkeypatch.setattr(boosting, "MAX_UPDATES", 1)
+    monkeypatch.setattr(Booster, "_run_pass", run_pass_after_losses)
+    assert problem.booster.fit(params).forest.nodes() == expected
+
+
+def test_one_model_shuffles_only_to_validate_and_stops_at_the_same_tree(problem, monkeypatch):
+    params = replace(SMALL, max_trees=200, patience=4, learning_rate=0.8)
+    expected, reduce_by_key, shuffles = problem.booster.fit(params), RDD.reduceByKey, []
+
+    def counted(self, *arguments):
+        shuffles.append(self)
+        return reduce_by_key(self, *arguments)
+
+    monkeypatch.setattr(blocks, "MAX_ROWS_PER_PARTITION", 1000)
+    monkeypatch.setattr(RDD, "reduceByKey", counted)
+    fit = problem.booster.fit(params)
+    assert fit.forest.nodes() == expected.forest.nodes()
+    assert fit.val_auc_history == expected.val_auc_history
+    assert len(shuffles) < len(fit.val_auc_history) < params.max_trees
+
+
+def test_bundled_features_take_fewer_bytes_and_give_each_features_own_sums():
+    random, n = np.random.default_rng(3), 20_000
+    indicators = random.integers(0, 20, (n, 1)) == np.arange(20)
+    values = np.hstack([random.integers(0, 255, (n, 2)), indicators, random.integers(0, 5, (n, 1))])
+    binning = Binning([np.unique(column) for column in values.T], [0] * values.shape[1])
+    bins = binning.bins_of(values).T
+    bundled, slots = BundledBins(bins, binning), Slots(binning, [1, 2, 9, 22])
+    assert len(bundled.codes) == 3
+    np.testing.assert_array_equal([bundled[no] for no in range(len(bins))], bins)
+
+    rows = np.flatnonzero(random.random(n) < 0.9)
+    nos, amounts = random.integers(0, 3, len(rows)), random.integers(-9, 9, len(rows)) + 1j
+    found, expected = np.zeros((2, 3, slots.n_slots + 1), dtype=complex)
+    bundled.add_rows(found, slots, rows, nos, amounts)
+    for places in (*(slots.firsts[:, None] + bins[slots.feature_nos][:, rows]), -1):
+        np.add.at(expected, (nos, places), amounts)
+    expected[:, slots.usual] = 0
+    np.testing.assert_array_equal(found, expected)
+
+
 def test_every_searched_parameter_takes_effect_and_models_do_not_mix(problem):
     changes = dict(zip(SEARCH_SPACE, [2, 0.1, 0.6, 0.5, 60, 1.0, 10.0]))
     candidates = [Candidate(replace(SMALL, **{name: value})) for name, value in changes.items()]
