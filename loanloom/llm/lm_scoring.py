@@ -8,10 +8,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,8 +26,8 @@ from loanloom.llm.columns import text_or_empty
 from loanloom.llm.grouping import hashed_shards, shard_count
 from loanloom.llm.maxent import PSEUDO_COUNT, Lexicon
 from loanloom.llm.model_files import load_arrays, save_arrays
-from loanloom.llm.sharded_training import summed_over_shards
-from loanloom.llm.workspace import Workspace, freeing_shuffles, stored
+from loanloom.llm.sharded_training import summed_in_pieces
+from loanloom.llm.workspace import Workspace, stored
 
 _PARTIAL_SCORES = """n_tokens bigint, n_listed bigint, listed_logs double, context_logs double,
     unlisted array<string>"""
@@ -66,7 +69,8 @@ class MaxentModel:
         """Count and learn from every token of every row. Null text counts as empty.
 
         In each step, shards of texts descend from the common weights. Their changes to a row of
-        weights are then averaged in proportion to how often they met its feature.
+        weights are then averaged in proportion to how often they met its feature. A change is as
+        large as the weights, so small shards share a task, which sends only their sum.
         """
         texts = docs.select("doc_id", text_or_empty().alias("text"))
         vocabulary = stored(_word_counts(texts), "vocabulary")
@@ -74,11 +78,14 @@ class MaxentModel:
         weights = np.zeros((1 << bits, maxent.BRANCHES), np.float32)
         model = cls(vocabulary, weights, settings.n_listed_words)
         shuffled = texts.select("text", F.xxhash64("doc_id", "text").alias("luck"))
-        n_shards = shard_count(model.n_tokens // settings.n_merges, settings.tokens_per_shard)
+        n_tokens = model.n_tokens // settings.n_merges
+        n_shards = shard_count(n_tokens, settings.tokens_per_shard)
+        n_tasks = max(1, math.ceil(n_tokens / settings.tokens_per_shard))
+        sharded = shuffled.withColumn("shard_no", F.pmod(F.xxhash64("luck"), F.lit(n_shards)))
         seen = np.zeros(len(weights))
         for merge_no in range(settings.n_merges):
-            portion = shuffled.where(F.pmod("luck", F.lit(settings.n_merges)) == merge_no)
-            seen += model._learn(portion, n_shards, seen)
+            portion = sharded.where(F.pmod("luck", F.lit(settings.n_merges)) == merge_no)
+            model._learn(portion, n_tasks, seen)
         return model
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -94,7 +101,8 @@ class MaxentModel:
         denominator = math.log10(self.n_tokens + PSEUDO_COUNT * (self.n_words + 1))
         unseen = math.log10(PSEUDO_COUNT)
         with Workspace(docs.sparkSession, "scoring") as workspace:
-            partial = workspace.store(self._partial_scores(docs))
+            with self._broadcast() as shared:
+                partial = workspace.store(_partial_scores(docs, shared))
             rare = partial.selectExpr("row_no", "explode(unlisted) AS word")
             found = rare.join(self.vocabulary, "word").groupBy("row_no")
             sums = found.agg(
@@ -126,41 +134,54 @@ class MaxentModel:
         vocabulary = spark.read.parquet(f"{path}/vocabulary")
         return cls(vocabulary, **load_arrays(spark, f"{path}/weights"))
 
-    def _learn(self, texts: DataFrame, n_shards: int, seen: np.ndarray) -> np.ndarray:
-        """Take one distributed step, and return how often it met each row of the weights."""
-        shared = share(texts.sparkSession, (self.lexicon, self.weights, seen))
-
-        def weighted_change(rows: pa.Table) -> np.ndarray:
-            lexicon, start, seen_before = shared.value
-            weights, tally = start.copy(), seen_before.copy()
-            for batch in text_slices(rows.sort_by("luck").to_batches()):
-                maxent.descend(weights, tally, lexicon, lexicon.encode(batch["text"]))
-            met = (tally - seen_before).astype(np.float32)[:, None]
-            weights -= start
-            weights *= met
-            return np.hstack([weights, met])
-
-        shards = hashed_shards(texts, F.xxhash64("luck"), n_shards)
-        # Whether a query's shuffle files are freed is settled when its frame is built.
-        with freeing_shuffles(texts.sparkSession):
-            sums = summed_over_shards(shards, weighted_change, (len(seen), maxent.BRANCHES + 1))
-        shared.destroy()
-        sums[:, :-1] /= np.maximum(sums[:, -1:], 1)
-        self.weights += sums[:, :-1]
-        return sums[:, -1]
-
-    def _partial_scores(self, docs: DataFrame) -> DataFrame:
-        """All of each text's score but the counts of its `unlisted` words."""
-        shared = share(docs.sparkSession, (self.lexicon, self.weights))
-
-        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in text_slices(batches):
-                sums = _sum_by_text(*shared.value, batch["text"])
-                yield pa.record_batch({"doc_id": batch["doc_id"], **sums})
+    def _learn(self, texts: DataFrame, n_tasks: int, seen: np.ndarray) -> None:
+        """Take one distributed step, and add to `seen` how often it met each row of the weights."""
+
+        def weighted_changes(rows: pa.Table) -> np.ndarray:
+            lexicon, start, seen_before = (each.value for each in shared)
+            total = np.zeros((len(start), maxent.BRANCHES + 1))
+            for shard_no in np.unique(rows["shard_no"]):
+                own = rows.filter(pc.equal(rows["shard_no"], shard_no)).sort_by("luck")
+                weights, tally = start.copy(), seen_before.copy()
+                for batch in text_slices(own.to_batches()):
+                    maxent.descend(weights, tally, lexicon, lexicon.encode(batch["text"]))
+                met = (tally - seen_before).astype(np.float32)
+                weights -= start
+                weights *= met[:, None]
+                total[:, :-1] += weights
+                total[:, -1] += met
+            return total
+
+        tasks = hashed_shards(texts, F.col("shard_no"), n_tasks)
+        with self._broadcast(seen) as shared:
+            for rows, sums in summed_in_pieces(tasks, weighted_changes, maxent.BRANCHES + 1):
+                self.weights[rows] += sums[:, :-1] / np.maximum(sums[:, -1:], 1)
+                seen[rows] += sums[:, -1]
+
+    @contextmanager
+    def _broadcast(self, *more: np.ndarray) -> Iterator[list[Broadcast]]:
+        """The lexicon, the weights and further arrays. An array on its own is sent uncopied."""
+        spark = self.vocabulary.sparkSession
+        arrays = map(spark.sparkContext.broadcast, (self.weights, *more))
+        shared = [share(spark, self.lexicon), *arrays]
+        try:
+            yield shared
+        finally:
+            for each in shared:
+                each.destroy()
+
+
+def _partial_scores(docs: DataFrame, shared: list[Broadcast]) -> DataFrame:
+    """All of each text's score but the counts of its `unlisted` words."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            sums = _sum_by_text(*(each.value for each in shared), batch["text"])
+            yield pa.record_batch({"doc_id": batch["doc_id"], **sums})
 
-        texts = docs.select("doc_id", text_or_empty().alias("text"))
-        schema = StructType([texts.schema["doc_id"], *StructType.fromDDL(_PARTIAL_SCORES)])
-        return texts.mapInArrow(score, schema).withColumn("row_no", F.monotonically_increasing_id())
+    texts = docs.select("doc_id", text_or_empty().alias("text"))
+    schema = StructType([texts.schema["doc_id"], *StructType.fromDDL(_PARTIAL_SCORES)])
+    return texts.mapInArrow(score, schema).withColumn("row_no", F.monotonically_increasing_id())
 
 
 def _word_counts(texts: DataFrame) -> DataFrame:

@@ -6,9 +6,9 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import GroupedData
+from pyspark.sql import DataFrame, GroupedData
 
-from loanloom.llm.workspace import freeing_shuffles
+from loanloom.llm.workspace import Workspace, freeing_shuffles
 
 CELLS_PER_BLOCK = 8192
 
@@ -23,10 +23,36 @@ def summed_over_shards(
     Updates are cut into blocks and added up behind a shuffle. Only their sum is collected, which
     has the size of one model however many shards there are.
     """
+    sums, total = _block_sums(shards, update, CELLS_PER_BLOCK), np.zeros(shape, np.float32)
+    with freeing_shuffles(sums.sparkSession):
+        for block_no, cells in sums.collect():
+            begin = block_no * CELLS_PER_BLOCK
+            total.ravel()[begin : begin + CELLS_PER_BLOCK] = np.frombuffer(cells, np.float32)
+    return total
+
 
+def summed_in_pieces(
+    shards: GroupedData, update: Callable[[pa.Table], np.ndarray], n_columns: int
+) -> Iterator[tuple[slice, np.ndarray]]:
+    """As `summed_over_shards` for a large matrix: ranges of its rows, and the sums in each.
+
+    The sum is stored and then fetched piece by piece, so the caller never holds it whole.
+    """
+    rows_per_block = CELLS_PER_BLOCK // n_columns
+    sums = _block_sums(shards, update, rows_per_block * n_columns)
+    with Workspace(sums.sparkSession, "sums") as workspace:
+        for block_no, cells in workspace.store(sums).toLocalIterator(prefetchPartitions=True):
+            piece = np.frombuffer(cells, np.float32).reshape(-1, n_columns)
+            begin = block_no * rows_per_block
+            yield slice(begin, begin + len(piece)), piece
+
+
+def _block_sums(
+    shards: GroupedData, update: Callable[[pa.Table], np.ndarray], cells_per_block: int
+) -> DataFrame:
     def in_blocks(rows: pa.Table) -> pa.Table:
         cells = update(rows).astype(np.float32, copy=False).ravel()
-        blocks = np.split(cells, range(CELLS_PER_BLOCK, len(cells), CELLS_PER_BLOCK))
+        blocks = np.split(cells, range(cells_per_block, len(cells), cells_per_block))
         return pa.table({"block_no": range(len(blocks)), "cells": [b.tobytes() for b in blocks]})
 
     def add_up(
@@ -37,10 +63,4 @@ def summed_over_shards(
         cells = total.astype(np.float32).tobytes()
         yield pa.record_batch({"block_no": [key[0].as_py()], "cells": [cells]})
 
-    sums = shards.applyInArrow(in_blocks, _SCHEMA).groupBy("block_no").applyInArrow(add_up, _SCHEMA)
-    total = np.zeros(shape, np.float32)
-    with freeing_shuffles(sums.sparkSession):
-        for block_no, cells in sums.collect():
-            begin = block_no * CELLS_PER_BLOCK
-            total.ravel()[begin : begin + CELLS_PER_BLOCK] = np.frombuffer(cells, np.float32)
-    return total
+    return shards.applyInArrow(in_blocks, _SCHEMA).groupBy("block_no").applyInArrow(add_up, _SCHEMA)

@@ -1,4 +1,5 @@
 import math
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -6,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from loanloom.llm import maxent, queries
+from loanloom.llm import lm_scoring, maxent, queries
 from loanloom.llm.lm_scoring import MaxentModel, MaxentSettings
 from tests.llm.corpora import documents, made_up_words, prose, with_clashing_columns, words_of
 
@@ -86,6 +87,33 @@ def test_the_weights_grow_with_the_training_text(spark):
     assert len(small.weights) < len(maxent.FEATURES) * large.n_tokens <= len(large.weights)
 
 
+def test_small_shards_share_a_task_and_learn_what_they_would_apart(spark, monkeypatch):
+    docs, hashed_shards, asked = documents(spark, TRAINING), lm_scoring.hashed_shards, []
+    settings = MaxentSettings(feature_bits=12, n_merges=1, tokens_per_shard=3000)
+
+    def one_task_each(rows, row_hash, n_tasks):
+        asked.append(n_tasks)
+        return hashed_shards(rows, row_hash, 8)
+
+    together = MaxentModel.train(docs, settings)
+    monkeypatch.setattr(lm_scoring, "hashed_shards", one_task_each)
+    apart = MaxentModel.train(docs, settings)
+    assert asked == [math.ceil(together.n_tokens / 3000)] == [2]
+    assert np.abs(together.weights).max() > 0.1
+    np.testing.assert_allclose(together.weights, apart.weights, atol=1e-6)
+
+
+def test_the_caller_holds_the_weights_only_once_while_training(spark):
+    docs = documents(spark, TRAINING)
+    tracemalloc.start()
+    try:
+        model = MaxentModel.train(docs, MaxentSettings(feature_bits=19, n_merges=1))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 2 * model.weights.nbytes
+
+
 def test_probabilities_of_all_subclasses_sum_to_one_in_any_context(model):
     tokens = model.lexicon.encode(pa.array(["open zzz close"] * maxent.N_SUBCLASSES))
     every_outcome = tokens._replace(subclasses=np.arange(maxent.N_SUBCLASSES).repeat(4))
