@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanloom.llm import sql_sketch
 from loanloom.llm.batches import long_lists, text_slices
 from loanloom.llm.columns import identity, once, rows_with_identity, seniority, text_or_empty
 from loanloom.llm.components import connected_components
@@ -33,6 +34,8 @@ from loanloom.llm.workspace import Workspace, stored
 TILE_SIDE = 512
 REMEMBERED_SETS = 1 << 16
 
+_TILE = ["pivot", "row", "column"]
+
 
 def similarity_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), tile_side: int = TILE_SIDE
@@ -78,6 +81,18 @@ def similar_pairs(
         return stored(pairs, "links"), stored(join.rows.select("doc_id", "set_id"), "sets")
 
 
+def text_components(docs: DataFrame, similarity: Similarity, workspace: Workspace) -> DataFrame:
+    """The components of `similarity_groups`, found more slowly but with no Python on executors.
+
+    Each distinct text that has words gets a row: its `xxhash64` as `text_hash`, and a number
+    `component` that it shares with its near copies.
+    """
+    with Workspace(docs.sparkSession, "jaccard") as short_lived:
+        join = _SqlSketchJoin(docs, similarity, TILE_SIDE, short_lived)
+        placed = _with_component(join.rows.where("n_shingles > 0"), join.roots())
+        return workspace.store(placed.select("identity.text_hash", "component"))
+
+
 def _groups(docs: DataFrame, similarity: Similarity, tile_side: int) -> DataFrame:
     with Workspace(docs.sparkSession, "jaccard") as workspace:
         join = _SketchJoin(docs, similarity, tile_side, workspace)
@@ -110,7 +125,7 @@ class _SketchJoin:
         self._similarity, self._tile_side, self._workspace = similarity, tile_side, workspace
         texts = docs.select(identity().alias("identity"), text_or_empty().alias("text"))
         with Workspace(docs.sparkSession, "signatures") as short_lived:
-            signatures = short_lived.store(_signatures(texts, similarity))
+            signatures = short_lived.store(self._signatures(texts))
             self.rows = workspace.store(_with_nodes(signatures))
             probes = _rare_shared_keys(signatures, self.rows, short_lived)
             buckets = with_group_totals(probes, ["key"], "node", {"pivot": F.col("node")}, "size")
@@ -118,7 +133,7 @@ class _SketchJoin:
         members = workspace.store(self.buckets.selectExpr("node AS row_no").distinct())
         suspects = workspace.store(self.rows.join(members, "row_no").select("identity", "node"))
         own_texts = texts.join(suspects.hint("shuffle_hash"), "identity")
-        self._sets = workspace.store(_shingled(own_texts.dropDuplicates(["identity"]), similarity))
+        self._sets = workspace.store(self._shingled(own_texts.dropDuplicates(["identity"])))
 
     def roots(self) -> DataFrame:
         """The connected components of all links."""
@@ -132,7 +147,7 @@ class _SketchJoin:
             links = self.verified(candidates)
             if n_links := links.count():
                 roots = connected_components(roots.union(links.select("a", "b")), workspace)
-            if n_links == candidates.count():
+            if self._is_settled(n_links, candidates.count()):
                 break
         return roots
 
@@ -142,7 +157,7 @@ class _SketchJoin:
         pools = store(pools)
         gridded = pools.join(store(_grids(pools, self._tile_side)), "pivot")
         entries = store(gridded.join(self._sets.drop("shingles"), "node"))
-        return store(_screened(entries, self._similarity, exhaustive).distinct())
+        return store(self._screened(entries, exhaustive).distinct())
 
     def verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs of nodes `a` and `b` that link, with their exact `jaccard`."""
@@ -169,6 +184,74 @@ class _SketchJoin:
         mixed = store(members.groupBy("key").agg(is_mixed).where("is_mixed"))
         return store(members.join(mixed, "key").select("pivot", "node").distinct())
 
+    def _signatures(self, texts: DataFrame) -> DataFrame:
+        return _signatures(texts, self._similarity)
+
+    def _shingled(self, texts: DataFrame) -> DataFrame:
+        return _shingled(texts, self._similarity)
+
+    def _screened(self, entries: DataFrame, exhaustive: bool) -> DataFrame:
+        return _screened(entries, self._similarity, exhaustive)
+
+    def _is_settled(self, n_links: int, n_candidates: int) -> bool:
+        """Whether the first candidates have left nothing for an exhaustive screening to find."""
+        return n_links == n_candidates
+
+
+class _SqlSketchJoin(_SketchJoin):
+    """The same join, with sketches made and compared by Spark SQL. Equal texts share one row."""
+
+    def _signatures(self, texts: DataFrame) -> DataFrame:
+        similarity, shingles = self._similarity, F.col("shingles")
+        distinct = texts.select("*", "identity.text_hash").dropDuplicates(["text_hash"])
+        keys = sql_sketch.in_each_band(
+            shingles, similarity, lambda band: sql_sketch.keys(shingles, band, similarity)
+        )
+        return self._with_shingles(distinct).select(
+            "identity",
+            "n_shingles",
+            sql_sketch.spare(F.col("n_shingles"), similarity).alias("spare"),
+            F.expr("struct(xxhash64(shingles), xxhash64(1, shingles)) AS set_digest"),
+            keys.alias("keys"),
+            F.monotonically_increasing_id().alias("row_no"),
+        )
+
+    def _shingled(self, texts: DataFrame) -> DataFrame:
+        similarity, shingles = self._similarity, F.col("shingles")
+        sketches = sql_sketch.in_each_band(
+            shingles, similarity, lambda band: sql_sketch.bit_sketch(shingles, band)
+        )
+        band = sql_sketch.band_of(F.col("n_shingles"), similarity)
+        return self._with_shingles(texts).select(
+            "node", "n_shingles", "shingles", band.alias("band"), sketches.alias("sketches")
+        )
+
+    def _with_shingles(self, texts: DataFrame) -> DataFrame:
+        shingles = once(sql_sketch.shingle_set(F.col("text"), self._similarity.width))
+        sets = texts.withColumn("shingles", shingles)
+        return sets.withColumn("n_shingles", F.size("shingles").cast("bigint"))
+
+    def _screened(self, entries: DataFrame, exhaustive: bool) -> DataFrame:
+        """Unless `exhaustive`, a node is paired only with the least that it may link to."""
+        outsiders = entries.where("component <> main").select("*", *_dealt("row", "column"))
+        members = entries.select("*", *_dealt("column", "row"))
+        # A pair is compared in the higher of its bands, where the other set may have no sketch.
+        distance = sql_sketch.hamming_distance(
+            F.expr("get(x.sketches, int(x.band < y.band))"),
+            F.expr("get(y.sketches, int(y.band < x.band))"),
+        )
+        sizes = F.col("x.n_shingles"), F.col("y.n_shingles")
+        within_reach = self._similarity.within_reach
+        is_due = F.expr("x.component <> y.component AND (y.component = y.main OR y.node < x.node)")
+        fits = within_reach(F.abs(sizes[0] - sizes[1]), *sizes)
+        tiles = outsiders.alias("x").join(members.alias("y").hint("merge"), _TILE)
+        close = tiles.where(F.when(is_due & fits, within_reach(distance, *sizes)))
+        pairs = close.selectExpr("x.node AS a", "y.node AS b")
+        return pairs if exhaustive else pairs.groupBy("a").agg(F.min("b").alias("b"))
+
+    def _is_settled(self, n_links: int, n_candidates: int) -> bool:
+        return n_candidates == 0
+
 
 def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's set size, the digest of its set, its keys in one or two bands, and a number.
@@ -270,6 +353,14 @@ def _grids(pools: DataFrame, tile_side: int) -> DataFrame:
     )
 
 
+def _dealt(side: str, other: str) -> list[Column]:
+    """A node's tiles: one place along `side` of its pool's grid, and all along the `other`."""
+    return [
+        F.pmod(F.xxhash64("node"), F.col(f"n_{side}s")).alias(side),
+        F.explode(F.sequence(F.lit(0), F.col(f"n_{other}s") - 1)).alias(other),
+    ]
+
+
 def _screened(entries: DataFrame, similarity: Similarity, exhaustive: bool) -> DataFrame:
     """Pairs from different components whose sizes and sketches allow a link.
 
@@ -277,22 +368,15 @@ def _screened(entries: DataFrame, similarity: Similarity, exhaustive: bool) -> D
     component also over the rows, so pairs within the main component never meet.
     """
 
-    def dealt(side: str, other: str) -> list[Column]:
-        return [
-            F.pmod(F.xxhash64("node"), F.col(f"n_{side}s")).alias(side),
-            F.explode(F.sequence(F.lit(0), F.col(f"n_{other}s") - 1)).alias(other),
-        ]
-
     def screen(outsiders: pa.Table, members: pa.Table) -> pa.Table:
         sides = [side.select(carried).sort_by("node") for side in (outsiders, members)]
         pairs = _close_pairs(pa.concat_tables(sides), outsiders.num_rows, similarity, exhaustive)
         return pa.table(list(np.hstack([np.empty((2, 0), np.int64), *pairs])), names=["a", "b"])
 
     carried = ["pivot", "node", "component", "main", "n_shingles", "sketch"]
-    outsiders = entries.where("component <> main").select(*carried, *dealt("row", "column"))
-    members = entries.toDF(*entries.columns).select(*carried, *dealt("column", "row"))
-    place = ["pivot", "row", "column"]
-    tiles = outsiders.groupBy(*place).cogroup(members.groupBy(*place))
+    outsiders = entries.where("component <> main").select(*carried, *_dealt("row", "column"))
+    members = entries.toDF(*entries.columns).select(*carried, *_dealt("column", "row"))
+    tiles = outsiders.groupBy(*_TILE).cogroup(members.groupBy(*_TILE))
     return tiles.applyInArrow(screen, "a bigint, b bigint")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.llm.columns import let, once, unused_name, with_fields
-from loanloom.llm.jaccard_join import similarity_groups
+from loanloom.llm.jaccard_join import text_components
 from loanloom.llm.parity_sketch import Similarity
 from loanloom.llm.workspace import Workspace, stored
 
@@ -67,8 +67,8 @@ def strip_sparing_copies(
     """Strip boilerplate ahead of `drop_near_duplicates`, so that it meets every group whole.
 
     A site's near copies of one text count as one page, or they would shrink to their edited lines.
-    Finding them takes a Jaccard join. A page that is all boilerplate passes unchanged, so every
-    row comes back, with just its own columns.
+    Finding them takes a Jaccard join, in Spark SQL like the rest. A page that is all boilerplate
+    passes unchanged, so every row comes back, with just its own columns.
     """
     judged, result = _with_cleaned_text(docs, site, max_ratio, min_pages, similarity)
     rest = F.col(result).text
@@ -93,11 +93,12 @@ def _with_cleaned_text(
                 page.alias("page"),
                 site_hash.alias("site"),
                 F.transform(_lines(), _line_hash).alias("lines"),
+                *([F.xxhash64("text").alias("text_hash")] if similarity else []),
             )
         )
         counted = pages.withColumn("original", F.col("page.content"))
         if similarity is not None:
-            texts = docs.select(page.alias("page"), "text")
+            texts = docs.select(F.xxhash64(page).alias("doc_id"), "text")
             counted = _joining_near_copies(counted, texts, similarity, workspace)
         boilerplate = _boilerplate(counted, max_ratio, min_pages, workspace)
         places = pages.select("page", "site", F.posexplode("lines").alias("line_no", "line"))
@@ -116,11 +117,9 @@ def _joining_near_copies(
     pages: DataFrame, texts: DataFrame, similarity: Similarity, workspace: Workspace
 ) -> DataFrame:
     """The pages' `site` and `lines`, with one `original` for each group of near copies."""
-    keyed = texts.select(F.xxhash64("page").alias("doc_id"), "text")
-    copies = similarity_groups(keyed, similarity).where("component_size > 1")
-    groups = workspace.store(copies.select("doc_id", "component_id").distinct())
-    joined = pages.join(groups.hint("shuffle_hash"), F.xxhash64("page") == groups.doc_id, "left")
-    original = F.coalesce("component_id", "original").alias("original")
+    groups = text_components(texts, similarity, workspace)
+    joined = pages.join(groups.hint("shuffle_hash"), "text_hash", "left")
+    original = F.coalesce("component", "original").alias("original")
     return workspace.store(joined.select("site", "lines", original))
 
 

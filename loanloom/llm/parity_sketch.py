@@ -66,9 +66,14 @@ class Similarity:
         """
         return (100 + self.percent) * distance <= (100 - self.percent) * (size_a + size_b)
 
+    @property
+    def growth(self) -> int:
+        """The ratio of one band's size limit to that of the band before it."""
+        return max(3, math.ceil(100 / self.percent))
+
     def bands(self, size: int) -> list[int]:
         """The size limits of a set's own band and, if a partner may lie there, of the next one."""
-        growth, limit = max(3, math.ceil(100 / self.percent)), FIRST_BAND_LIMIT
+        growth, limit = self.growth, FIRST_BAND_LIMIT
         while limit < size:
             limit *= growth
         return [limit, limit * growth] if size + self._max_distance(size) > limit else [limit]

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from loanloom.frames import small_table
 from loanloom.llm import jaccard_join, queries
@@ -87,6 +88,26 @@ def test_groups_equal_brute_force_on_tangled_and_odd_rows(spark, tangled_texts,
     )
 
 
+def test_components_in_sql_equal_brute_force(spark, tangled_texts, set_conf, monkeypatch):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(jaccard_join, "TILE_SIDE", 7)
+    long = made_up_words(12, 60_000)
+    texts = [
+        *tangled_texts, " Two\tWORDS", "two words", "two words two", "ÉA", "Éa", "éa", "again",
+        "again", "a " * 50, "a a a a a", prose(13, 9), prose(13, 8), prose(14, 8), prose(14, 7),
+        *(" ".join(long[:n_words]) for n_words in (60_000, 50_000, 39_000)),
+    ]
+    rows = list(enumerate(texts))
+    docs = documents(spark, [*rows, (900, None), (901, ""), (902, " \n")])
+    with Workspace(spark, "test") as workspace:
+        components = jaccard_join.text_components(docs, Similarity(), workspace)
+        found = components.join(docs, F.xxhash64("text") == components.text_hash)
+        groups = found.groupBy("component").agg(F.collect_list("doc_id")).collect()
+    assert unordered((no, min(ids), len(ids)) for _, ids in groups for no in ids) == unordered(
+        (no, least, size) for no, _, least, size in groups_by_brute_force(rows)
+    )
+
+
 def test_pairs_equal_brute_force(spark, tangled_texts):
     rows = [(901, tangled_texts[1]), *enumerate(tangled_texts), (900, tangled_texts[0].upper())]
     pairs, members = similar_pairs(documents(spark, rows), tile_side=16)

@@ -7,9 +7,10 @@ from loanloom.llm.line_dedup import (
     strip_boilerplate,
     strip_sparing_copies,
 )
+from loanloom.llm.workspace import Workspace
 from loanloom.queries.definitions import sql_definition
 from tests.comparing import assert_same_rows, run_sql
-from tests.llm.corpora import documents, runs_python, unordered, with_clashing_columns
+from tests.llm.corpora import documents, prose, runs_python, unordered, with_clashing_columns
 
 
 def test_the_query_equals_its_sql(spark, data_dir, set_conf):
@@ -64,5 +65,20 @@ def test_sparing_copies_passes_on_a_page_of_nothing_but_boilerplate(spark):
     assert unordered(stripped) == unordered(zip(["first", "second", "Menu", "Menu", "", None]))
 
 
+def test_near_copies_are_spared_with_no_python_on_the_executors(spark, monkeypatch):
+    store, in_python = Workspace.store, []
+
+    def watched(self, rows):
+        in_python.append(runs_python(rows))
+        return store(self, rows)
+
+    monkeypatch.setattr(Workspace, "store", watched)
+    texts = [f"{prose(1, 60)}\nedit {no}" for no in range(4)] + [prose(2, 9), prose(3, 9)]
+    docs = documents(spark, [(no, f"Menu\n{text}") for no, text in enumerate(texts)])
+    stripped = strip_sparing_copies(docs).orderBy("doc_id")
+    assert [row.text for row in stripped.collect()] == texts
+    assert in_python and not any(in_python) and not runs_python(stripped)
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_boilerplate(documents(spark, [])).count() == 0
