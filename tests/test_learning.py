@@ -8,11 +8,11 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark import RDD, TaskContext
+from pyspark import RDD, TaskContext, cloudpickle
 
 from loanloom.frames import small_table
 from loanloom.learning import blocks, boosting, refit, replay
-from loanloom.learning.binning import Binning, Slots, fit_binning
+from loanloom.learning.binning import Binning, Slots, fit_binning, with_bins
 from loanloom.learning.boosting import Booster, Candidate
 from loanloom.learning.bundles import BundledBins
 from loanloom.learning.calibration import fit_calibration
@@ -20,6 +20,7 @@ from loanloom.learning.histograms import is_sampled
 from loanloom.learning.objective import DEFAULT_PARAMS, BoostingParams
 from loanloom.learning.refit import refit_leaves
 from loanloom.learning.search import SEARCH_SPACE, Trial, best_trial, draw_values
+from loanloom.learning.tallies import counted_cells, tallied
 from loanloom.learning.validation import EarlyStopping
 from loanloom.models.encoding import NUMERIC, Feature
 from loanloom.models.forest import Forest
@@ -208,6 +209,59 @@ def test_one_model_shuffles_only_to_validate_and_stops_at_the_same_tree(problem,
     assert len(shuffles) < len(fit.val_auc_history) < params.max_trees
 
 
+def test_a_pass_is_sent_the_margins_but_not_the_rows(spark, monkeypatch):
+    features = ", ".join(f"double(pmod(hash(id, {no}), 200))" for no in range(30))
+    design = spark.range(60_000).selectExpr(
+        "id AS sk_id_curr",
+        "id % 2 AS target",
+        "'train' AS split_name",
+        f"array({features}) AS features",
+    )
+    run_pass, n_bytes = Booster._run_pass, []
+
+    def measured_pass(self, states, *arguments):
+        n_bytes.append(states.map(lambda state: len(cloudpickle.dumps(state))).sum())
+        return run_pass(self, states, *arguments)
+
+    monkeypatch.setattr(blocks, "MAX_ROWS_PER_PARTITION", 30_000)
+    monkeypatch.setattr(Booster, "_run_pass", measured_pass)
+    Booster(design, 30).fit(replace(SMALL, max_trees=1, max_depth=1))
+    assert max(n_bytes) < 60_000 * 16
+    assert not [name for _, name in working_files(spark) if name.startswith("block-")]
+
+
+def test_training_goes_on_after_executors_have_lost_their_copies(spark, problem, monkeypatch):
+    expected, run_pass, passes, lost = problem.booster.fit(SMALL), Booster._run_pass, [], []
+
+    def run_pass_after_loss(self, states, *arguments):
+        passes.append(states)
+        if len(passes) == 8:
+            lost.extend(name for _, name in working_files(spark) if name.startswith("block-"))
+            states.foreach(lambda state: state[0].discard())
+        return run_pass(self, states, *arguments)
+
+    monkeypatch.setattr(blocks, "MAX_ROWS_PER_PARTITION", 1000)
+    monkeypatch.setattr(Booster, "_run_pass", run_pass_after_loss)
+    fit = problem.booster.fit(SMALL)
+    assert lost and fit.forest.nodes() == expected.forest.nodes()
+    assert fit.val_auc_history == expected.val_auc_history
+
+
+def test_tallies_count_a_repeated_value_once_and_give_each_row_its_bins(spark):
+    random, n = np.random.default_rng(4), 4000
+    odd = random.choice([-np.inf, -1.5, -0.0, 0.0, 1e300], n)
+    values = np.column_stack([random.random(n) < 0.1, odd, random.normal(size=n)])
+    columns = {"no": range(n), "is_train": random.random(n) < 0.7, "features": values.tolist()}
+    tallies = tallied(spark.createDataFrame(pa.table(columns)).repartition(2))
+    cells = counted_cells(tallies.where("is_train"), [0]).collect()
+    assert len(cells) == 4
+    assert sum(cell.value * cell.weight for cell in cells) == values[columns["is_train"], 0].sum()
+
+    binning = Binning([np.array([-1.0, 0.0, 0.5])] * 3, [0] * 3)
+    found = [list(row.bins) for row in with_bins(tallies, binning).orderBy("no").collect()]
+    np.testing.assert_array_equal(found, binning.bins_of(values))
+
+
 def test_bundled_features_take_fewer_bytes_and_give_each_features_own_sums():
     random, n = np.random.default_rng(3), 20_000
     indicators = random.integers(0, 20, (n, 1)) == np.arange(20)
