@@ -3,6 +3,7 @@
 import os
 from contextlib import suppress
 from dataclasses import replace
+from threading import Barrier
 from types import SimpleNamespace
 
 import numpy as np
@@ -293,6 +294,22 @@ def test_every_searched_parameter_takes_effect_and_models_do_not_mix(problem):
     assert limited.forest.used_features == [1, 3]
 
 
+def test_passes_of_several_models_overlap_and_give_the_same_trees(problem, monkeypatch):
+    candidates = [Candidate(replace(SMALL, max_trees=2), range(n)) for n in (2, 3, 4, 6)]
+    expected, run_pass, both = problem.booster.fit_all(candidates), Booster._run_pass, Barrier(2)
+
+    def run_pass_beside_another(self, states, work, sums):
+        if not work.orders[0].n_finished and len(work.orders[0].growing.node_no) == 1:
+            both.wait(timeout=60)
+        return run_pass(self, states, work, sums)
+
+    monkeypatch.setattr(blocks, "MAX_ROWS_PER_PARTITION", 1000)
+    monkeypatch.setattr(Booster, "_run_pass", run_pass_beside_another)
+    for fit, alone in zip(problem.booster.fit_all(candidates), expected, strict=True):
+        assert fit.forest.nodes() == alone.forest.nodes()
+        assert fit.val_auc_history == alone.val_auc_history
+
+
 def test_cuts_are_exact_quantiles_whatever_the_other_columns(spark, monkeypatch):
     monkeypatch.setattr(quantiles, "PARTS_PER_PASS", 1)
     rows = np.random.default_rng(0).normal(1000, 1, (5000, 3))
