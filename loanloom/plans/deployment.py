@@ -6,10 +6,10 @@ from dataclasses import replace
 from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.models.run import ModelRun
-from loanloom.operators.matrix import feature_matrix
+from loanloom.operators.matrix import application_features, labelled
 from loanloom.operators.split import Split
 from loanloom.plans.training import (
     DEFAULT_TRAINING,
@@ -51,7 +51,10 @@ class ModelExport(NamedTuple):
 
 
 class Contest(NamedTuple):
-    """Two runs, their ROC-AUC on the test rows of `split`, and whether the candidate won."""
+    """Two runs, their ROC-AUC on the test rows of `split`, and whether the candidate won.
+
+    `features` are the stored features of every application, labelled or not, ready for scoring.
+    """
 
     incumbent: ModelRun
     candidate: ModelRun
@@ -59,6 +62,7 @@ class Contest(NamedTuple):
     candidate_auc: float | None
     promoted: bool
     split: Split
+    features: DataFrame
 
 
 def retrain_and_deploy(
@@ -74,7 +78,8 @@ def retrain_and_deploy(
     refused one goes into an experiment of its own, so it never becomes the current run.
     """
     incumbent = registry.load()
-    candidate, design, _ = fit_on_matrix(scratch_table(feature_matrix(book), "matrix"), settings)
+    features = scratch_table(application_features(book), "matrix")
+    candidate, design, _ = fit_on_matrix(labelled(features), settings)
     old_auc, new_auc = (
         metrics.get("test", {}).get("roc_auc")
         for metrics in (held_out_metrics(design, incumbent), candidate.facts)
@@ -89,4 +94,4 @@ def retrain_and_deploy(
     )
     (destination or registry).save(candidate)
     export.publish(candidate if promoted else incumbent)
-    return Contest(incumbent, candidate, old_auc, new_auc, promoted, design.split)
+    return Contest(incumbent, candidate, old_auc, new_auc, promoted, design.split, features)

@@ -9,6 +9,7 @@ from loanloom.frames import small_table
 from loanloom.learning.objective import BoostingParams
 from loanloom.learning.search import best_trial
 from loanloom.ml import BoostedTrees, Preprocessor
+from loanloom.operators.matrix import application_features
 from loanloom.operators.rollups import HISTORY_FEATURES
 from loanloom.operators.scoring import score
 from loanloom.operators.split import SplitSettings, fit_split
@@ -106,6 +107,17 @@ def test_only_a_candidate_that_ranks_no_worse_is_deployed(
     }
 
 
+def test_retraining_keeps_everyones_features_for_scoring(spark, toy_registry, tmp_path):
+    people = [{"sk_id_curr": no, "target": no % 2 if no < 40 else None} for no in range(50)]
+    book, export = book_of(spark, applications=people), ModelExport(spark, f"{tmp_path}/export")
+    destination = ModelRegistry(spark, f"{tmp_path}/models")
+    settings = TrainingSettings(FEW_TREES)
+    contest = retrain_and_deploy(book, toy_registry, export, settings, destination)
+    assert contest.features.inputFiles()
+    assert values(contest.features) == values(application_features(book))
+    assert sum(contest.candidate.facts["rows"].values()) == 40
+
+
 def test_trimmed_copies_stay_in_their_experiments(spark, data_dir, tmp_path):
     originals, copies = ModelRegistry(spark, data_dir), ModelRegistry(spark, str(tmp_path))
     report = trim_runs(stored_book(spark, data_dir), originals.load_in_groups(), copies)
